@@ -80,7 +80,9 @@ def write_analyses(
 
 def read_analysis(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """One of the ``ANALYSIS_TABLES`` as it was written."""
-    return read_csv(spark, child(output_dir, name), ANALYSIS_TABLES[name])
+    table = read_csv(spark, child(output_dir, name), ANALYSIS_TABLES[name])
+    # The texts of the other tables are group keys and never null, so an empty field was ''.
+    return table if name == "message_time_gaps" else table.fillna("")
 
 
 def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -111,6 +113,7 @@ def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
     bursts = read_analysis(spark, output_dir, "burst_activity").drop("total_messages")
     gaps = (
         read_analysis(spark, output_dir, "message_time_gaps")
+        .fillna("", ["conversation_uid"])
         .groupBy(*CONVERSATION_KEY)
         .agg(
             F.count("time_gap_seconds").alias("gap_count"),

@@ -18,6 +18,8 @@ from threadtrace.sources.deliveries import file_verdicts, read_deliveries
 from threadtrace.sources.folders import require_apart
 from threadtrace.sources.workspace import materialize
 
+FILES_PER_BATCH = 1_000_000
+
 _FINISHED = schema(file_id=LONG, well_formed=FLAG)
 
 
@@ -26,7 +28,7 @@ def run_resumable_export(
     input_path: str,
     output_dir: str,
     settings: ExportSettings = STANDARD,
-    files_per_batch: int = 1_000_000,
+    files_per_batch: int = FILES_PER_BATCH,
     max_batches: int | None = None,
 ) -> int:
     """Export the files that ``output_dir`` does not hold yet, and return the number of batches run.

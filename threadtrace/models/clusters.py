@@ -52,10 +52,13 @@ def behavior_clusters(messages: DataFrame, kinds: int = 5) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, kinds: int) -> list[Centre]:
-    if points.isEmpty():
-        return [[0.0] * len(CLUSTER_FEATURES)]
-    starts = (KMeans(k=kinds, seed=seed, weightCol="count", maxIter=100, tol=3e-3) for seed in _SEEDS)
-    models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    few = points.select(*CLUSTER_FEATURES).take(kinds + 1)
+    if len(few) <= kinds:
+        return sorted(map(list, few)) or [[0.0] * len(CLUSTER_FEATURES)]
+    # The points are distinct, so a random start always has all its centres; k-means|| may not.
+    kmeans = KMeans(k=kinds, initMode="random", weightCol="count", maxIter=100, tol=3e-3)
+    fits = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in _SEEDS)
+    models = run_together(points.sparkSession, *fits)
     best = min(models, key=lambda model: stable(model.summary.trainingCost))
     return sorted([stable(value) for value in centre] for centre in best.clusterCenters())
 

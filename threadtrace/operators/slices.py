@@ -40,6 +40,17 @@ def task_keys(keys: Sequence[str], slices: Slices | None) -> list[str]:
     return [*keys, SLICE] if slices else list(keys)
 
 
+def join_sliced(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], slices: Slices | None, how: str
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per group, which is repeated for each of its slices."""
+    if slices is None:
+        return rows.join(per_group, list(keys), how)
+    rows = slices.assign(rows)
+    per_slice = rows.select(*keys, SLICE).distinct().join(per_group, list(keys))
+    return rows.join(per_slice, [*keys, SLICE], how).drop(SLICE)
+
+
 def listed_groups(groups: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test on ``keys`` that is true for all of ``groups``, or ``None`` if there are none.
 

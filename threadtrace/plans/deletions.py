@@ -115,9 +115,10 @@ def deleted_text_in_other_copies(messages: DataFrame) -> DataFrame:
     totals of all other exports are those before an export combined with those after it.
     """
     rows = messages.dropna(subset=_SAME_MESSAGE)
+    wanted = materialize(rows.where(IS_DELETED).select(*_SAME_MESSAGE).distinct())
     contested = (
         rows.where(f"{IS_DELETED} OR {HAS_TEXT}")
-        .join(rows.where(IS_DELETED), _SAME_MESSAGE, "left_semi")
+        .join(wanted, _SAME_MESSAGE, "left_semi")
         .selectExpr(*_SAME_MESSAGE, *MESSAGE_KEY, f"if({IS_DELETED}, NULL, message_text) AS text")
     )
     contested = materialize(contested.distinct())

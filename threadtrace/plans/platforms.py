@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.functions.dates import date_reader, is_supported_format
+from threadtrace.operators.slices import join_sliced
 from threadtrace.plans.reconstruction import (
     RawExports,
     assemble_blocks,
@@ -28,7 +29,7 @@ def configured_summary(
 
     ``defaults`` apply where the register has no row or a null. Settings stay data throughout, so
     there may be any number of different ones. Only the register rows that differ from the defaults
-    are joined, and adaptive execution splits a large export if they are too many to broadcast.
+    are joined.
     """
     own_format, own_marker = F.col("datetime_format"), F.col("deleted_marker")
     exceptions = register.where(
@@ -40,7 +41,7 @@ def configured_summary(
         F.when(is_supported_format(own_format), date_reader(own_format)).alias("date_reader"),
     )
     records = (
-        exports.records.join(exceptions, "export_id", "left")
+        join_sliced(exports.records, exceptions, ["export_id"], exports.slices, "left")
         .where("supported IS NOT FALSE")
         .withColumns(
             {

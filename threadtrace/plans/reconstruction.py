@@ -252,16 +252,17 @@ def place_messages(exports: RawExports, settings: ExportSettings = STANDARD) ->
     sequence = F.expr("count_if(kind = 'message')").over(so_far)
 
     if exports.slices:
-        cut_blocks = _cut_blocks(records.where(exports.slices.large), exports.keys)
-        records = records.join(cut_blocks, in_task, "left")
+        records = records.join(_cut_blocks(exports, settings), in_task, "left")
         cut = F.try_element_at("cut_blocks", "conv_seq")
         facts = {fact: F.coalesce(cut[fact], local) for fact, local in facts.items()}
         sequence += F.coalesce(cut["messages_before"], F.lit(0))
     return records.withColumns({**facts, "message_sequence": sequence}).where("kind = 'message'")
 
 
-def _cut_blocks(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cut_blocks(exports: RawExports, settings: ExportSettings) -> DataFrame:
     """Per slice, a map from ``conv_seq`` to the facts of the one or two blocks that it shares."""
+    keys = exports.keys
+    large = with_settings(exports.records.where(exports.slices.large), settings)
     block = Window.partitionBy(*keys, "conv_seq").orderBy(SLICE)
     whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = block.rowsBetween(Window.unboundedPreceding, -1)
@@ -270,7 +271,8 @@ def _cut_blocks(records: DataFrame, keys: Sequence[str]) -> DataFrame:
         *(F.min(fact).over(whole).alias(fact) for fact in BLOCK_FACTS),
     )
     return (
-        records.groupBy(*keys, SLICE, "conv_seq")
+        with_facts(exports.with_records(large).numbered(), exports.position)
+        .groupBy(*keys, SLICE, "conv_seq")
         .agg(*fact_totals())
         .withColumns({"facts": facts, "fragments": F.count("*").over(whole)})
         .where("fragments > 1")

@@ -2,7 +2,7 @@
 
 A batch writes ``<table>/batch=<n>`` for each table and then an empty marker ``_commits/<n>``.
 Readers see marked batches only, so a batch appears in all tables at once or in none. A batch that
-was interrupted is written again under the same number, which replaces its leftovers. Committed
+was interrupted is written again under the same number, and its leftovers are set aside. Committed
 files are never changed: an update is a newer row, and ``read_latest`` picks it. That makes a batch
 cost what it changes, not what is stored. A store has one writer at a time.
 """

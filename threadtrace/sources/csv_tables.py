@@ -17,13 +17,15 @@ from threadtrace.operators.running import through, with_running
 from threadtrace.operators.slices import Slices
 from threadtrace.schemas import CASE_TABLES, LONG, TEXT, message_schema, summary_schema
 from threadtrace.settings import CSV_FILE_ROWS
-from threadtrace.sources.folders import first_data_file
+from threadtrace.sources.folders import first_data_file, set_aside
 from threadtrace.sources.tables import is_parquet
 
-# With the line separator stated, CR and CRLF inside a field are ordinary characters.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # With the line separator stated, CR and CRLF inside a field are ordinary characters.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -32,17 +34,20 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
-    """Write a table, replacing an earlier version of it."""
+    """Write a table in place of any earlier version."""
     ordered = rows.orderBy(*order) if order else rows
     rows_per_file = CSV_FILE_ROWS.get(rows.sparkSession)
     writer = ordered.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite").csv(str(path))
+    set_aside(rows.sparkSession, path)
+    writer.csv(str(path))
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, line_end: str = "\n"
+) -> DataFrame:
     """Load a table. A header or a value that contradicts ``schema`` is an error, never a null."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
-    return reader.options(mode="FAILFAST", enforceSchema=False).csv(path)
+    return reader.options(mode="FAILFAST", enforceSchema=False, lineSep=line_end).csv(path)
 
 
 def with_file_place(table: DataFrame) -> DataFrame:
@@ -88,10 +93,11 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(spark, path):
         return spark.read.schema(CASE_TABLES["stored_messages"]).parquet(str(path))
-    header = spark.read.text(first_data_file(spark, path) or str(path)).first()
-    leading = header.value.split(",")[0] if header else "export_id"
-    if leading in ("export_id", "file_id"):
-        table, export_id = read_csv(spark, str(path), message_schema(**{leading: LONG})), leading
-    else:
-        table, export_id = read_csv(spark, str(path), message_schema()), "0L"
-    return table.selectExpr(f"{export_id} AS export_id", *message_schema().names)
+    first_line = spark.read.text(first_data_file(spark, path) or str(path), lineSep="\n").first()
+    header = first_line.value if first_line else ""
+    leading = header.split(",")[0]
+    source = {leading: LONG} if leading in ("export_id", "file_id") else {}
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    return read_csv(spark, str(path), message_schema(**source), line_end).selectExpr(
+        f"{leading if source else '0L'} AS export_id", *message_schema().names
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,21 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return search(system.globStatus(location))
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new version of a table. An earlier one is kept in ``_replaced`` beside it.
+
+    Nothing is deleted, so neither a rerun nor a mistyped path can destroy what was handed over.
+    """
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+    parent = system.makeQualified(location).getParent().toString()
+    _, kept = locate(spark, child(parent, "_replaced", stamp, location.getName()))
+    if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+        raise OSError(f"Could not move the earlier version of {path} aside")
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create a marker file; fails if it already exists."""
     system, location = locate(spark, path)

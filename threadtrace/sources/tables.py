@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtrace.schemas import CASE_TABLES
-from threadtrace.sources.folders import child, first_data_file
+from threadtrace.sources.folders import child, first_data_file, set_aside
 
 
 def table_path(case_dir: str, name: str) -> str:
@@ -18,13 +18,14 @@ def read_table(spark: SparkSession, case_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
-    """Write a table, replacing an earlier version of it, and return what was written.
+    """Write a table in place of any earlier version, and return what was written.
 
     With ``folder_by``, each value of that column gets a folder. Rebalancing then gathers a rare
     value into few files and still spreads a frequent one over many tasks.
     """
     writer = rows.hint("rebalance", folder_by).write if folder_by else rows.write
-    writer.parquet(str(path), mode="overwrite", partitionBy=folder_by)
+    set_aside(rows.sparkSession, path)
+    writer.parquet(str(path), partitionBy=folder_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
 
 

@@ -16,13 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="threadtrace-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadtrace-"))
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,12 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint: lighter than ``materialize``, but not sized."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a block. The lineage stays, so lost parts are rebuilt."""
