@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from tests.helpers import FINE_TUNING, session_settings, write_case
-from threadtrace.session import build_session
+from tests.helpers import FINE_TUNING, write_case
+from threadtrace.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any use of the session's zone shows up.
@@ -31,7 +31,7 @@ def spark():
 @pytest.fixture
 def finely_sliced(spark):
     """Tune everything so finely that a few rows take the paths meant for huge groups."""
-    with session_settings(spark, FINE_TUNING):
+    with overridden(spark, FINE_TUNING):
         yield
 
 

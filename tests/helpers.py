@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -34,21 +33,6 @@ def at(seconds: float = 0, **more: float) -> datetime:
     return MONDAY_NOON + timedelta(seconds=seconds, **more)
 
 
-@contextmanager
-def session_settings(spark, values: dict):
-    previous = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def message(row_num: int, sender="ann@a.test", text="hello", time=MONDAY_NOON, block=1, **changes):
     """A consistent row of the message table. All names and texts are made up for the tests."""
     deleted = text == settings.DELETED_MARKER

@@ -7,8 +7,9 @@ from random import Random
 import pandas as pd
 import pytest
 
-from tests.helpers import at, bag, frame, message, rows_of, session_settings
+from tests.helpers import at, bag, frame, message, rows_of
 from threadtrace.schemas import LONG, REAL, message_schema, schema
+from threadtrace.session import overridden
 from threadtrace.settings import CSV_FILE_ROWS
 from threadtrace.sources import csv_tables
 
@@ -72,7 +73,7 @@ def test_an_infinite_ratio_survives(spark, tmp_path):
 
 def test_written_order_is_recovered_from_many_files(spark, tmp_path):
     many_files = {CSV_FILE_ROWS.key: 7, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, many_files):
+    with overridden(spark, many_files):
         csv_tables.write_csv(spark.range(200).repartition(5), tmp_path / "t", ["id"])
     assert len(list((tmp_path / "t").glob("*.csv"))) > 25
     table = csv_tables.read_csv(spark, str(tmp_path / "t"), schema(id=LONG))

@@ -4,8 +4,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of, session_settings
+from tests.helpers import rows_of
 from threadtrace.functions.dates import date_reader, is_supported_format, read_datetime
+from threadtrace.session import overridden
 from threadtrace.settings import DATETIME_FORMAT, ExportSettings
 
 SUPPORTED = [
@@ -56,7 +57,7 @@ def test_standard_format(spark, ansi):
         "": None,
         None: None,
     }
-    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         found = read(spark, [(text, DATETIME_FORMAT) for text in expected])
     assert dict(zip(expected, found)) == expected
 

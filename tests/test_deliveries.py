@@ -8,7 +8,8 @@ from random import Random
 import pandas as pd
 import pytest
 
-from tests.helpers import bag, delivery, frame, rows_of, select, session_settings
+from tests.helpers import bag, delivery, frame, rows_of, select
+from threadtrace.session import overridden
 from threadtrace.settings import SLICE_ROWS, WHOLE_FILE_BYTES
 from threadtrace.sources.deliveries import (
     file_verdicts,
@@ -90,7 +91,7 @@ def test_large_files_are_read_in_pieces_with_the_same_result(spark, tmp_path, li
         "spark.sql.files.maxPartitionBytes": 64,
         "spark.sql.files.maxPartitionNum": 16,
     }
-    with session_settings(spark, tuning):
+    with overridden(spark, tuning):
         pieces = read_deliveries(spark, tmp_path)
         assert_read_as_by_hand(pieces, contents)
         stored = sorted(rows_of(pieces.select("file_id", "piece", "content", "file_name")))

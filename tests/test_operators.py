@@ -6,13 +6,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, rows_of, session_settings
+from tests.helpers import bag, rows_of
 from threadtrace.operators import slices as slicing
 from threadtrace.operators.intervals import NODE, nodes_above, nodes_within
 from threadtrace.operators.numbering import with_position
 from threadtrace.operators.pairs import member_pairs
 from threadtrace.operators.quantiles import ranked_values, value_at
 from threadtrace.operators.running import after, before, through, with_group_totals, with_running
+from threadtrace.session import overridden
 
 RANDOM = Random(0)
 ROWS = [
@@ -24,7 +25,7 @@ ROWS = [
 
 @pytest.fixture
 def rows(spark, finely_sliced):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield spark.createDataFrame(ROWS, "key string, place long, value long").coalesce(2)
 
 

@@ -6,8 +6,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.helpers import session_settings
 from threadtrace.queries.catalog import QUERIES
+from threadtrace.session import overridden
 
 STANDARD_TABLES = [
     "read_raw_export",
@@ -30,7 +30,7 @@ def plan_of(spark, awkward_case):
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 10_000,
         }
-        with session_settings(spark, as_if_large), redirect_stdout(io.StringIO()) as output:
+        with overridden(spark, as_if_large), redirect_stdout(io.StringIO()) as output:
             QUERIES[name](spark, awkward_case).explain("formatted")
         return output.getvalue()
 

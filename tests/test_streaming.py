@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import at, bag, export_records, frame, message, rows_of, write_rows
 from threadtrace.functions.records import ID_LABEL
 from threadtrace.settings import DELETED_MARKER
+from threadtrace.sources import batch_store
 from threadtrace.sources.batch_store import BatchStore
 from threadtrace.streaming import monitors
 from threadtrace.streaming.blocks import BlockAssembly
@@ -58,6 +59,22 @@ def test_a_batch_that_is_offered_again_counts_once(spark, tmp_path, arrive, monk
     assert arrive(restarted, [message(3), years_late]) == [(at(days=-9000), 1, 0), (at(0), 3, 1)]
 
 
+def test_a_snapshot_spares_readers_the_older_batches(spark, tmp_path, arrive, monkeypatch):
+    monkeypatch.setattr(batch_store, "BATCHES_PER_SNAPSHOT", 2)
+    job = monitors.TimelineMonitor(spark, tmp_path / "out")
+    arrive(job, [message(1), message(2, time=at(hours=1))])
+    assert arrive(job, [message(3)]) == [(at(0), 2, 0), (at(hours=1), 1, 0)]
+    assert arrive(job, [message(4)]) == [(at(0), 3, 0), (at(hours=1), 1, 0)]
+    assert {path.split("/")[-2] for path in job.result().inputFiles()} == {"2", "batch=2"}
+
+
+def test_tables_without_their_progress_are_refused(spark, tmp_path, arrive):
+    job = monitors.TimelineMonitor(spark, tmp_path / "out")
+    job.store.commit(0)
+    with pytest.raises(ValueError, match="not the progress"):
+        arrive(job, [message(1)])
+
+
 def test_the_monitor_ignores_copies_however_late(spark, tmp_path, arrive):
     job = monitors.ConversationMonitor(spark, tmp_path / "out")
     deleted = message(1, text=DELETED_MARKER)

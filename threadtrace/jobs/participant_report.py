@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from threadtrace.functions.messages import HAS_SENDER
 from threadtrace.plans.reports import participant_measures
 from threadtrace.schemas import LONG, TEXT, TIME, schema
-from threadtrace.sources.batch_store import BatchStore
+from threadtrace.sources.batch_store import BatchStore, StoredTable
 from threadtrace.sources.workspace import materialize
 
-_REPORT = "participant_report"
-_INCLUDED = "included_exports"
-_REPORT_SCHEMA = schema(
-    sender_email=TEXT,
-    message_count=LONG,
-    conversations_involved=LONG,
-    export_count=LONG,
-    first_seen=TIME,
-    last_seen=TIME,
+_INCLUDED = StoredTable("included_exports", schema(export_id=LONG))
+_REPORT = StoredTable(
+    "participant_report",
+    schema(
+        sender_email=TEXT,
+        message_count=LONG,
+        conversations_involved=LONG,
+        export_count=LONG,
+        first_seen=TIME,
+        last_seen=TIME,
+    ),
+    keys=["sender_email"],
 )
 
 
@@ -63,11 +66,13 @@ class ParticipantReport:
             .where("added > 0")
             .drop("added")
         )
-        self._store.write(self._store.next_batch(), {_REPORT: changed, _INCLUDED: new_exports})
+        batch = self._store.next_batch()
+        self._store.write(batch, {_REPORT.name: changed, _INCLUDED.name: new_exports})
+        self._store.snapshot_if_due(_REPORT)
         return True
 
     def included_exports(self) -> DataFrame:
-        return self._store.read(_INCLUDED, schema(export_id=LONG))
+        return self._store.read(_INCLUDED)
 
     def report(self) -> DataFrame:
-        return self._store.read_latest(_REPORT, _REPORT_SCHEMA, ["sender_email"])
+        return self._store.read(_REPORT)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from threadtrace.jobs.export import MESSAGES, SUMMARY
 from threadtrace.plans.delivery_audit import newest_per_export, usable_deliveries
@@ -11,10 +10,12 @@ from threadtrace.plans.reconstruction import RawExports, rebuild_messages, summa
 from threadtrace.plans.validation import require_valid
 from threadtrace.schemas import LONG, TIME, message_schema, schema, summary_schema
 from threadtrace.settings import STANDARD, ExportSettings
-from threadtrace.sources.batch_store import BatchStore
+from threadtrace.sources.batch_store import BatchStore, StoredTable
 from threadtrace.sources.workspace import materialize
 
-_VERSIONS = "versions"
+_VERSIONS = StoredTable(
+    "versions", schema(export_id=LONG, received_at=TIME, file_id=LONG), keys=["export_id"]
+)
 _SOURCE = {"export_id": LONG, "file_id": LONG}
 
 
@@ -51,20 +52,20 @@ class CurrentExports:
         )
         messages = self._store.stage(MESSAGES, batch, rebuild_messages(exports, settings))
         summary = summarize_messages(require_valid(messages), list(_SOURCE))
-        self._store.write(batch, {SUMMARY: summary, _VERSIONS: winners})
+        self._store.write(batch, {SUMMARY: summary, _VERSIONS.name: winners})
+        self._store.snapshot_if_due(_VERSIONS)
         return True
 
     def versions(self) -> DataFrame:
         """The file that each export currently comes from."""
-        history = schema(export_id=LONG, received_at=TIME, file_id=LONG)
-        return self._store.read_latest(_VERSIONS, history, ["export_id"])
+        return self._store.read(_VERSIONS)
 
     def messages(self) -> DataFrame:
-        return self._current(MESSAGES, message_schema(**_SOURCE))
+        return self._current(StoredTable(MESSAGES, message_schema(**_SOURCE)))
 
     def summary(self) -> DataFrame:
-        return self._current(SUMMARY, summary_schema(**_SOURCE))
+        return self._current(StoredTable(SUMMARY, summary_schema(**_SOURCE)))
 
-    def _current(self, table: str, table_schema: StructType) -> DataFrame:
-        rows = self._store.read(table, table_schema)
-        return rows.join(self.versions(), "file_id", "left_semi").select(*table_schema.names)
+    def _current(self, table: StoredTable) -> DataFrame:
+        current = self._store.read(table).join(self.versions(), "file_id", "left_semi")
+        return current.select(*table.schema.names)

@@ -12,7 +12,7 @@ from threadtrace.functions.messages import count_deleted
 from threadtrace.jobs.export import EXPORT_TABLES, FILES, MESSAGES, SUMMARY, export_deliveries
 from threadtrace.schemas import FLAG, LONG, message_schema, schema
 from threadtrace.settings import STANDARD, ExportSettings
-from threadtrace.sources.batch_store import BatchStore
+from threadtrace.sources.batch_store import BatchStore, StoredTable
 from threadtrace.sources.csv_tables import read_csv, written_summary_schema
 from threadtrace.sources.deliveries import file_verdicts, read_deliveries
 from threadtrace.sources.folders import require_apart
@@ -20,7 +20,7 @@ from threadtrace.sources.workspace import materialize
 
 FILES_PER_BATCH = 1_000_000
 
-_FINISHED = schema(file_id=LONG, well_formed=FLAG)
+_FINISHED = StoredTable(FILES, schema(file_id=LONG, well_formed=FLAG))
 
 
 def run_resumable_export(
@@ -40,7 +40,7 @@ def run_resumable_export(
     require_apart(spark, input_path, output_dir, EXPORT_TABLES)
     store = BatchStore(spark, output_dir)
     pieces = read_deliveries(spark, input_path)
-    finished = store.read(FILES, _FINISHED)
+    finished = store.read(_FINISHED)
     delivered = file_verdicts(pieces).select("file_id")
     pending = materialize(delivered.join(finished, "file_id", "left_anti"))
 
@@ -79,7 +79,7 @@ def file_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
         F.count("*").alias("message_count"), count_deleted().alias("deleted_count")
     )
     return (
-        store.read(FILES, _FINISHED)
+        store.read(_FINISHED)
         .selectExpr("file_id", "if(well_formed, 'done', 'rejected') AS status")
         .join(conversations, "file_id", "left")
         .join(contents, "file_id", "left")

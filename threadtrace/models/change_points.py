@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtrace.operators.numbering import with_position
@@ -12,11 +12,11 @@ from threadtrace.sources.workspace import materialize
 # A series has at most one row per day, so windows over it are bounded by the calendar.
 _SERIES = ["sender_email", "metric"]
 # Keeps the test statistic finite for a series that is constant on both sides of a change.
-_MIN_VARIANCE = 0.01
+_MIN_DISPERSION = 0.01
 
 
 def behavior_change_points(
-    messages: DataFrame, min_days: int = 14, min_strength: float = 5.0
+    messages: DataFrame, min_days: int = 14, max_p_value: float = 0.01
 ) -> DataFrame:
     """At most one lasting change per sender and ``metric``, with the levels before and after.
 
@@ -25,12 +25,15 @@ def behavior_change_points(
     taken over the sender's own active days. Days, not messages, are the observations, because the
     messages of one exchange are far from independent.
 
-    The ``change_date`` is the first day of the split with the largest two-sample t statistic
-    (``strength``) among those with ``min_days`` on each side. It is kept only if the series starts
-    near the old level and ends near the new one, which rules out a passing episode.
+    The ``change_date`` is the first day of the split with the largest ``strength``, in standard
+    deviations, among those with ``min_days`` on each side. It is kept only if the series starts near
+    the old level and ends near the new one, which rules out a passing episode. The ``p_value`` is per
+    series: among many senders, up to that share of unchanged series is listed by chance.
     """
+    if min_days < 1:
+        raise ValueError(f"min_days must be at least 1, not {min_days}")
     series = _daily_series(materialize(daily_activity(messages)))
-    splits = _best_splits(series, min_days).where(F.col("strength") >= min_strength)
+    splits = _best_splits(series, min_days).where(F.col("p_value") <= max_p_value)
     first_third, last_third = "ceil(days_before / 3)", "ceil(days_after / 3)"
     return (
         series.join(splits, _SERIES)
@@ -51,6 +54,7 @@ def behavior_change_points(
             "days_before",
             "days_after",
             "strength",
+            "p_value",
         )
     )
 
@@ -87,8 +91,6 @@ def _best_splits(series: DataFrame, min_days: int) -> DataFrame:
     whole = Window.partitionBy(*_SERIES)
     so_far = whole.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     strongest = whole.orderBy(F.desc("strength"), F.desc("change_date"))
-    spread = "squares - days_before * pow(mean_before, 2) - days_after * pow(mean_after, 2)"
-    variance = f"greatest(try_divide({spread}, steps - 2), {_MIN_VARIANCE})"
     return (
         series.withColumns(
             {
@@ -103,23 +105,40 @@ def _best_splits(series: DataFrame, min_days: int) -> DataFrame:
                AS (change_date, days_before, sum_before)""",
         )
         .withColumn("days_after", F.expr("steps - days_before"))
-        .where(F.least("days_before", "days_after") >= max(min_days, 1))
+        .where(f"total > 0 AND least(days_before, days_after) >= {min_days}")
         .selectExpr(
             "*",
             "try_divide(sum_before, days_before) AS mean_before",
             "try_divide(total - sum_before, days_after) AS mean_after",
         )
-        .selectExpr(
+        .withColumn("strength", _strength())
+        .withColumn("place", F.row_number().over(strongest))
+        .where("place = 1")
+        .select(
             *_SERIES,
             "change_date",
             "days_before",
             "days_after",
-            "mean_after - mean_before AS shift",
-            "(mean_after + mean_before) / 2 AS midway",
-            f"abs(mean_after - mean_before) * sqrt(days_before * days_after / steps / {variance})"
-            " AS strength",
+            F.expr("mean_after - mean_before AS shift"),
+            F.expr("(mean_after + mean_before) / 2 AS midway"),
+            "strength",
+            _chance_of_strength(min_days).alias("p_value"),
         )
-        .withColumn("place", F.row_number().over(strongest))
-        .where("place = 1")
-        .drop("place")
     )
+
+
+def _strength() -> Column:
+    """The root of a quasi-Poisson likelihood ratio, which stays fair for mostly idle senders."""
+    sides = ("before", "after")
+    gain = " + ".join(f"nvl(days_{s} * mean_{s} * ln(mean_{s} * steps / total), 0)" for s in sides)
+    explained = " + ".join(f"days_{side} * pow(mean_{side}, 2)" for side in sides)
+    dispersion = f"greatest((squares - ({explained})) / total, {_MIN_DISPERSION})"
+    return F.expr(f"round(sqrt(greatest(2 * ({gain}), 0) / {dispersion}), 6)")
+
+
+def _chance_of_strength(min_days: int) -> Column:
+    """How often the best split of an unchanged series is as strong (Miller and Siegmund, 1982)."""
+    density = "exp(-strength * strength / 2) / sqrt(2 * pi())"
+    search = f"2 * ln(steps / {min_days} - 1)"
+    chance = f"{density} * ((strength - 1 / strength) * {search} + 4 / strength)"
+    return F.expr(f"if(strength > 1, least({chance}, 1), 1)")

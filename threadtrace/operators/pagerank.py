@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.settings import SLICE_ROWS
-from threadtrace.sources.workspace import cached, materialize
+from threadtrace.sources.workspace import materialize
 
 # A step moves only this share of the way, which stops scores from swinging between two nodes that
 # answer each other and leaves the limit as it is.
@@ -33,15 +33,14 @@ def pagerank(
     unsettled = f"abs(score - previous) * {decay / (1 - decay)}D > score * {tolerance}D"
 
     scores = moves.where("parts IS NOT NULL").selectExpr("node", "1D AS score", "parts")
-    # Partitioned once, the edges stay where they are and only the scores are shuffled.
-    with cached(moves.repartition(*join_keys).sortWithinPartitions(*join_keys)) as moves:
-        while True:
-            previous = scores.selectExpr("node", "score AS previous")
-            for _ in range(_STEPS_PER_CHECK):
-                scores = _step(scores, moves, join_keys, damping)
-            scores = materialize(scores)
-            if scores.join(previous, "node").where(unsettled).isEmpty():
-                break
+    while True:
+        previous = scores.selectExpr("node", "score AS previous")
+        # The steps up to a check form one plan, in which the edges are shuffled only once.
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _step(scores, moves, join_keys, damping)
+        scores = materialize(scores)
+        if scores.join(previous, "node").where(unsettled).isEmpty():
+            break
     total = scores.agg(F.sum("score")).first()[0] or 1.0
     return scores.select("node", (F.col("score") / total).alias("rank"))
 

@@ -69,15 +69,25 @@ def approx_heavy_senders(
     """
     most = math.ceil(1 / (0.9 * min_share))
     tracked = math.ceil(27 / min_share)
+    per_export = (
+        messages.where(HAS_SENDER)
+        .groupBy("export_id")
+        .agg(
+            F.count("*").alias("sent"),
+            F.expr(f"approx_top_k_accumulate(sender_email, {tracked}) AS sketch"),
+        )
+    )
     return (
-        in_matters(messages.where(HAS_SENDER), register)
+        in_matters(per_export, register)
         .groupBy("matter_id")
         .agg(
-            F.count("*").alias("matter_messages"),
-            F.expr(f"approx_top_k(sender_email, {most}, {tracked}) AS frequent"),
+            F.sum("sent").alias("matter_messages"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
         .selectExpr(
-            "matter_id", "inline(frequent) AS (sender_email, approx_messages)", "matter_messages"
+            "matter_id",
+            f"inline(approx_top_k_estimate(sketch, {most})) AS (sender_email, approx_messages)",
+            "matter_messages",
         )
         .where(F.expr("approx_messages / matter_messages") >= min_share)
     )
@@ -87,10 +97,15 @@ def approx_active_senders(messages: DataFrame, register: DataFrame) -> DataFrame
     """About how many people were active in each matter per day, and in the 30 days up to it."""
     # Hashed first, because the sketch would skip an empty address.
     senders = _distinct_sketch("xxhash64(sender_email)")
+    per_export = (
+        messages.where(f"{HAS_SENDER} AND {HAS_TIME}")
+        .groupBy("export_id", F.expr("date(conversation_datetime) AS day"))
+        .agg(F.count("*").alias("sent"), senders.alias("senders"))
+    )
     daily = (
-        in_matters(messages.where(f"{HAS_SENDER} AND {HAS_TIME}"), register)
-        .groupBy("matter_id", F.expr("date(conversation_datetime) AS day"))
-        .agg(F.count("*").alias("message_count"), senders.alias("senders"))
+        in_matters(per_export, register)
+        .groupBy("matter_id", "day")
+        .agg(F.sum("sent").alias("message_count"), F.hll_union_agg("senders").alias("senders"))
     )
     month = Window.partitionBy("matter_id").orderBy(F.unix_date("day")).rangeBetween(-29, 0)
     return daily.select(

@@ -248,7 +248,7 @@ def place_messages(exports: RawExports, settings: ExportSettings = STANDARD) ->
     fragment = Window.partitionBy(*in_task, "conv_seq").orderBy(exports.position)
     whole = fragment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = fragment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    facts = {fact: F.min(fact).over(whole) for fact in BLOCK_FACTS}
+    facts = {fact: F.nth_value(fact, 1, ignoreNulls=True).over(whole) for fact in BLOCK_FACTS}
     sequence = F.expr("count_if(kind = 'message')").over(so_far)
 
     if exports.slices:

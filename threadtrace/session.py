@@ -1,21 +1,14 @@
-"""The Spark session used by the command line. The library itself works with any session."""
+"""Sessions and their settings. The library itself works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster has not set a value of its own.
-_PREFERRED = {
-    # Split a hot join key even when that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never drop a row as late, so their state has to live on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Split a hot join key even when that costs the next step another shuffle.
+_PREFERRED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(
@@ -29,7 +22,27 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _PREFERRED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in unset_among(spark, _PREFERRED).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """The ``settings`` for which the cluster has not chosen a value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``settings`` within a block, and then leave the session as it was."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,12 +3,13 @@
 A batch writes ``<table>/batch=<n>`` for each table and then an empty marker ``_commits/<n>``.
 Readers see marked batches only, so a batch appears in all tables at once or in none. A batch that
 was interrupted is written again under the same number, and its leftovers are set aside. Committed
-files are never changed: an update is a newer row, and ``read_latest`` picks it. That makes a batch
-cost what it changes, not what is stored. A store has one writer at a time.
+files are never changed: an update is a newer row with the same key. That makes a batch cost what it
+changes, not what is stored. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,60 +19,92 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtrace.concurrency import run_together
-from threadtrace.sources.folders import child, create_empty_file, names_in
+from threadtrace.sources.folders import child, create_empty_file, exists
 from threadtrace.sources.tables import one_row, write_table
 
+BATCHES_PER_SNAPSHOT = 16
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table of a store. With ``keys``, a later batch's row replaces the one with its key."""
+
+    name: str
+    schema: StructType
+    keys: Sequence[str] = ()
+
 
 @dataclass(frozen=True)
 class BatchStore:
     spark: SparkSession
     folder: str
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches."""
-        names = names_in(self.spark, child(self.folder, "_commits"))
-        return sorted(int(name) for name in names if name.isdigit())
-
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        """How many batches are committed. They count from 0, so a few probes find the end."""
+        bound = 1
+        while self._is_marked(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, key=lambda batch: not self._is_marked(batch))
 
     def path(self, table: str, batch: int) -> str:
         return child(self.folder, table, f"batch={batch}")
 
     def committed_paths(self, table: str) -> list[str]:
-        return [self.path(table, batch) for batch in self.batches()]
-
-    def commit(self, batch: int) -> None:
-        create_empty_file(self.spark, child(self.folder, "_commits", str(batch)))
+        return [self.path(table, batch) for batch in range(self.next_batch())]
 
     def stage(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table of a batch that is not committed yet, and read it back."""
         return write_table(rows, self.path(table, batch))
 
+    def commit(self, batch: int) -> None:
+        create_empty_file(self.spark, self._marker(batch))
+
     def write(self, batch: int, tables: Mapping[str, DataFrame]) -> None:
         """Write the remaining tables of a batch and commit it."""
         stages = [partial(self.stage, table, batch, rows) for table, rows in tables.items()]
         run_together(self.spark, *stages)
         self.commit(batch)
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The rows of all committed batches."""
-        return self._read_with_batch(table, schema).drop("batch")
-
-    def read_latest(self, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-        """For each value of ``keys``, the row of the last batch that wrote one."""
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-        return (
-            self._read_with_batch(table, schema)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_age", "batch")
+    def read(self, table: StoredTable) -> DataFrame:
+        """The table as of the last committed batch."""
+        rows = self.history(table)
+        if table.keys:
+            newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("batch"))
+            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return rows.select(*table.schema.names)
+
+    def history(self, table: StoredTable) -> DataFrame:
+        """``read`` without the shuffle: rows come with their ``batch``, some replaced ones too."""
+        end = self.next_batch()
+        snapshots = range(end - end % BATCHES_PER_SNAPSHOT, 0, -BATCHES_PER_SNAPSHOT)
+        taken = (count for count in snapshots if self._is_marked(f"{table.name}.{count}"))
+        start = next(taken, 0) if table.keys else 0
+        reader = self.spark.read.schema(table.schema)
+        if start:
+            rows = reader.parquet(self._snapshot_path(table, start))
+        else:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
+            rows = one_row(self.spark).select(*nulls).where("false")
+        rows = rows.withColumn("batch", F.lit(start - 1))
+        if start == end:
+            return rows
+        later = (self.path(table.name, batch) for batch in range(start, end))
+        return rows.unionByName(
+            reader.option("basePath", child(self.folder, table.name)).parquet(*later)
         )
 
-    def _read_with_batch(self, table: str, schema: StructType) -> DataFrame:
-        paths = self.committed_paths(table)
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return one_row(self.spark).select(*nulls, F.lit(0).alias("batch")).where("false")
-        reader = self.spark.read.schema(schema).option("basePath", child(self.folder, table))
-        return reader.parquet(*paths)
+    def snapshot_if_due(self, table: StoredTable) -> None:
+        """Now and then save a keyed table whole, so that reading it does not slow down with age."""
+        count = self.next_batch()
+        if table.keys and count % BATCHES_PER_SNAPSHOT == 0:
+            write_table(self.read(table), self._snapshot_path(table, count))
+            create_empty_file(self.spark, self._marker(f"{table.name}.{count}"))
+
+    def _snapshot_path(self, table: StoredTable, count: int) -> str:
+        return child(self.folder, "_snapshots", table.name, str(count))
+
+    def _marker(self, name: int | str) -> str:
+        return child(self.folder, "_commits", str(name))
+
+    def _is_marked(self, name: int | str) -> bool:
+        return exists(self.spark, self._marker(name))

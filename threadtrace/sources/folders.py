@@ -18,12 +18,9 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a folder; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:

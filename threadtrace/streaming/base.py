@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtrace.schemas import CASE_TABLES
-from threadtrace.sources.batch_store import BatchStore
-from threadtrace.sources.folders import child
+from threadtrace.session import overridden, unset_among
+from threadtrace.sources.batch_store import BatchStore, StoredTable
+from threadtrace.sources.folders import child, exists
+
+MAX_BATCH_BYTES = 64 << 30
+
+# State is never dropped, so it has to live on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-class StreamJob(ABC):
-    """Turns arriving rows of the case table ``reads`` into tables under one folder.
+class StreamJob:
+    """Turns arriving rows of the case table ``reads`` into ``table``, kept under one folder.
 
     Exports arrive months after the chats and in any order, so no job sets a watermark and no row is
     dropped as late. Progress is saved in the same folder. Spark may offer a batch again after a
@@ -21,48 +30,62 @@ class StreamJob(ABC):
     """
 
     reads: str
-    output_mode = "append"
+    table: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.store = BatchStore(spark, str(folder))
 
-    def watch(self, landing_dir: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
+    def watch(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The stream of Parquet files that land in a folder."""
         reader = self.spark.readStream.schema(CASE_TABLES[self.reads])
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(str(landing_dir))
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval such as ``"1 minute"``, or else stop when caught up."""
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval such as ``"1 minute"``, or else stop when caught up.
+
+        The first start fixes the number of state ``partitions``, by default the session's.
+        """
+        progress = child(self.store.folder, "_progress")
+        if self.store.next_batch() and not exists(self.spark, progress):
+            raise ValueError(f"{self.store.folder} holds tables, but not the progress behind them")
+        settings = unset_among(self.spark, _STATE_ON_DISK)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._write_once)
-            .option("checkpointLocation", child(self.store.folder, "_progress"))
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, landing_dir: str) -> None:
+        # The query takes a copy of the settings as it starts.
+        with overridden(self.spark, settings):
+            return (
+                self.transform(arrivals)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._write_once)
+                .option("checkpointLocation", progress)
+                .trigger(**trigger)
+                .start()
+            )
+
+    def catch_up(self, landing_dir: str, partitions: int | None = None) -> None:
         """Process what has landed since the last run, then stop."""
-        self.start(self.watch(landing_dir)).awaitTermination()
+        self.start(self.watch(landing_dir), partitions=partitions).awaitTermination()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
         return arrivals
 
-    @abstractmethod
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """Write and commit the tables for one batch of ``transform``'s output."""
+        """Write and commit the tables for the rows that ``transform`` added or changed."""
+        self.store.write(batch, {self.table.name: rows})
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table, as of the last committed batch."""
+        """The job's findings, as of the last committed batch."""
+        return self.store.read(self.table)
 
     def _write_once(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.store.batches():
+        if batch < self.store.next_batch():
             # Only Spark's own commit was lost. Its state advances only if the batch is evaluated.
             rows.write.format("noop").mode("append").save()
         else:
             self.write_batch(rows, batch)
+            self.store.snapshot_if_due(self.table)

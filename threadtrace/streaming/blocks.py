@@ -11,22 +11,12 @@ from threadtrace.operators.slices import by_number
 from threadtrace.plans.reconstruction import fact_totals, with_facts, with_settings
 from threadtrace.schemas import LONG, TEXT, TIME, schema
 from threadtrace.settings import SLICE_OFFSETS, STANDARD, ExportSettings
+from threadtrace.sources.batch_store import StoredTable
 from threadtrace.sources.workspace import cached
 from threadtrace.streaming.base import StreamJob
 
 # A block is known by its marker's offset, which later records cannot change; null in block 0.
 _BLOCK_KEY = ["export_id", "marker_offset"]
-_BLOCKS = schema(
-    export_id=LONG,
-    marker_offset=LONG,
-    start_offset=LONG,
-    extraction_group_id=TEXT,
-    conversation_id=TEXT,
-    conversation_datetime=TIME,
-    message_count=LONG,
-    participant_count=LONG,
-    deleted_count=LONG,
-)
 
 
 class BlockAssembly(StreamJob):
@@ -38,6 +28,21 @@ class BlockAssembly(StreamJob):
     """
 
     reads = "export_records"
+    table = StoredTable(
+        "blocks",
+        schema(
+            export_id=LONG,
+            marker_offset=LONG,
+            start_offset=LONG,
+            extraction_group_id=TEXT,
+            conversation_id=TEXT,
+            conversation_datetime=TIME,
+            message_count=LONG,
+            participant_count=LONG,
+            deleted_count=LONG,
+        ),
+        keys=_BLOCK_KEY,
+    )
 
     def __init__(self, spark: SparkSession, folder: str, settings: ExportSettings = STANDARD):
         super().__init__(spark, folder)
@@ -51,17 +56,17 @@ class BlockAssembly(StreamJob):
         arrived = self.store.stage("records", batch, rows)
         stretches = self._affected_stretches(arrived)
         neighbours = (
-            self.store.read("records", arrived.schema)
+            self.store.read(StoredTable("records", arrived.schema))
             .join(stretches, "export_id")
             .where("(file_offset >= since) IS NOT FALSE AND (file_offset < until) IS NOT FALSE")
         )
         with cached(neighbours.select(*arrived.columns).union(arrived).distinct()) as records:
-            self.store.write(batch, {"blocks": _assemble(records, stretches)})
+            super().write_batch(_assemble(records, stretches), batch)
 
     def _affected_stretches(self, arrived: DataFrame) -> DataFrame:
         """Per export, the known markers around the new records: ``since`` and ``until``, or null."""
         # A marker never goes away, so rows that later batches replaced are as good as current ones.
-        markers = self.store.read("blocks", _BLOCKS).select(*_BLOCK_KEY)
+        markers = self.store.history(self.table).select(*_BLOCK_KEY)
         return (
             arrived.groupBy("export_id")
             .agg(F.min("file_offset").alias("first_new"), F.max("file_offset").alias("last_new"))
@@ -76,8 +81,7 @@ class BlockAssembly(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        blocks = self.store.read_latest("blocks", _BLOCKS, _BLOCK_KEY)
-        return blocks.where("message_count > 0").drop("marker_offset")
+        return super().result().where("message_count > 0").drop("marker_offset")
 
 
 def _assemble(records: DataFrame, stretches: DataFrame) -> DataFrame:

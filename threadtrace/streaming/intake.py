@@ -9,10 +9,11 @@ from threadtrace.plans.reconstruction import RawExports, rebuild_messages, summa
 from threadtrace.plans.validation import require_valid
 from threadtrace.schemas import LONG, TIME, message_schema, summary_schema
 from threadtrace.settings import STANDARD, ExportSettings
+from threadtrace.sources.batch_store import StoredTable
 from threadtrace.sources.csv_files import BINARY_FILE_SCHEMA, as_deliveries
 from threadtrace.sources.deliveries import file_verdicts, inspect_files, malformed_files
 from threadtrace.sources.workspace import cached
-from threadtrace.streaming.base import StreamJob
+from threadtrace.streaming.base import MAX_BATCH_BYTES, StreamJob
 
 _SOURCE = {"file_id": LONG, "export_id": LONG, "received_at": TIME}
 
@@ -21,13 +22,17 @@ class ExportIntake(StreamJob):
     """Adds each file's messages and summary to the tables once; a malformed file is quarantined."""
 
     reads = "export_files"
+    table = StoredTable(SUMMARY, summary_schema(**_SOURCE))
 
     def __init__(self, spark: SparkSession, folder: str, settings: ExportSettings = STANDARD):
         super().__init__(spark, folder)
         self.settings = settings
 
-    def watch_csv(self, landing_dir: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-        """``watch`` for a folder in which the CSV files themselves land."""
+    def watch_csv(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """``watch`` for a folder in which the CSV files themselves land.
+
+        Spark streams each file as one value, so files of 2 GB or more are for the export job.
+        """
         files = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         return as_deliveries(
             files.load(
@@ -48,7 +53,4 @@ class ExportIntake(StreamJob):
             self.store.write(batch, tables)
 
     def messages(self) -> DataFrame:
-        return self.store.read(MESSAGES, message_schema(**_SOURCE))
-
-    def result(self) -> DataFrame:
-        return self.store.read(SUMMARY, summary_schema(**_SOURCE))
+        return self.store.read(StoredTable(MESSAGES, message_schema(**_SOURCE)))

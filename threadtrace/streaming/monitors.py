@@ -15,6 +15,7 @@ from threadtrace.plans.holds import HoldSegments, deletion_alerts
 from threadtrace.plans.reports import hourly_activity
 from threadtrace.schemas import CONVERSATION_KEY, LONG, MESSAGE_KEY, TEXT, TIME, schema
 from threadtrace.settings import BURST_THRESHOLD_SECONDS
+from threadtrace.sources.batch_store import StoredTable
 from threadtrace.sources.workspace import cached, materialize
 from threadtrace.streaming.base import StreamJob
 
@@ -23,24 +24,31 @@ class TimelineMonitor(StreamJob):
     """All and deleted messages per clock hour."""
 
     reads = "stored_messages"
-    output_mode = "update"
+    table = StoredTable(
+        "timeline", schema(hour=TIME, message_count=LONG, deleted_count=LONG), keys=["hour"]
+    )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return hourly_activity(arrivals)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.store.write(batch, {"timeline": rows})
-
-    def result(self) -> DataFrame:
-        timeline = schema(hour=TIME, message_count=LONG, deleted_count=LONG)
-        return self.store.read_latest("timeline", timeline, ["hour"])
-
 
 class ConversationMonitor(StreamJob):
     """Each conversation's size, participants, span and deletions; redelivered rows count once."""
 
     reads = "stored_messages"
-    output_mode = "update"
+    table = StoredTable(
+        "conversations",
+        schema(
+            export_id=LONG,
+            conversation_uid=TEXT,
+            total_messages=LONG,
+            deleted_count=LONG,
+            participant_count=LONG,
+            conversation_start=TIME,
+            conversation_end=TIME,
+        ),
+        keys=CONVERSATION_KEY,
+    )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # A row says two things: this message exists, and this sender takes part. Passing each
@@ -63,26 +71,23 @@ class ConversationMonitor(StreamJob):
             )
         )
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.store.write(batch, {"conversations": rows})
-
-    def result(self) -> DataFrame:
-        conversations = schema(
-            export_id=LONG,
-            conversation_uid=TEXT,
-            total_messages=LONG,
-            deleted_count=LONG,
-            participant_count=LONG,
-            conversation_start=TIME,
-            conversation_end=TIME,
-        )
-        return self.store.read_latest("conversations", conversations, CONVERSATION_KEY)
-
 
 class DeletionAlerts(StreamJob):
     """One alert for each deleted message under a legal hold. The holds are indexed once."""
 
     reads = "stored_messages"
+    table = StoredTable(
+        "alerts",
+        schema(
+            export_id=LONG,
+            row_num=LONG,
+            conversation_uid=TEXT,
+            sender_email=TEXT,
+            conversation_datetime=TIME,
+            hold_count=LONG,
+            first_hold_id=LONG,
+        ),
+    )
 
     def __init__(self, spark: SparkSession, folder: str, holds: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -103,20 +108,7 @@ class DeletionAlerts(StreamJob):
         with cached(rows):
             # The stateful step must run once and in full, even if no hold needs its output.
             rows.count()
-            alerts = deletion_alerts(rows, self._segments, self._first_holds)
-            self.store.write(batch, {"alerts": alerts})
-
-    def result(self) -> DataFrame:
-        alerts = schema(
-            export_id=LONG,
-            row_num=LONG,
-            conversation_uid=TEXT,
-            sender_email=TEXT,
-            conversation_datetime=TIME,
-            hold_count=LONG,
-            first_hold_id=LONG,
-        )
-        return self.store.read("alerts", alerts)
+            super().write_batch(deletion_alerts(rows, self._segments, self._first_holds), batch)
 
 
 class SenderBursts(StreamJob):
@@ -127,24 +119,24 @@ class SenderBursts(StreamJob):
     """
 
     reads = "stored_messages"
-    output_mode = "update"
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        known = arrivals.where(HAS_SENDER)
-        return bursts.time_buckets(known, ["sender_email"], BURST_THRESHOLD_SECONDS)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.store.write(batch, {"buckets": rows})
-
-    def result(self) -> DataFrame:
-        stored = schema(
+    table = StoredTable(
+        "sender_minutes",
+        schema(
             sender_email=TEXT,
             bucket=LONG,
             first_time=TIME,
             last_time=TIME,
             timed_count=LONG,
             deleted_count=LONG,
-        )
-        buckets = self.store.read_latest("buckets", stored, ["sender_email", "bucket"])
+        ),
+        keys=["sender_email", "bucket"],
+    )
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        known = arrivals.where(HAS_SENDER)
+        return bursts.time_buckets(known, ["sender_email"], BURST_THRESHOLD_SECONDS)
+
+    def result(self) -> DataFrame:
+        buckets = super().result()
         numbered = bursts.with_burst_number(buckets, ["sender_email"], BURST_THRESHOLD_SECONDS)
         return bursts.merge_buckets(numbered, ["sender_email"]).drop("burst")

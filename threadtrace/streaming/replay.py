@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadtrace.sources.workspace import new_work_folder
 from threadtrace.streaming.base import StreamJob
 
+_ROWS_PER_PARTITION = 5_000_000
+
 
 def replay(job: StreamJob, rows: DataFrame, waves: int = 3) -> DataFrame:
-    """Land all of ``rows`` in random waves and return the job's result.
+    """Land all of ``rows``, unchanged, in waves of no particular order; return the job's result.
 
     The job stops after each wave and resumes from its saved progress, as a scheduled job would.
     """
     landing_dir = new_work_folder(job.spark, "landing")
-    for wave in rows.randomSplit([1.0] * waves, seed=0):
-        wave.write.mode("append").parquet(landing_dir)
-        job.catch_up(landing_dir)
+    partitions = max(job.spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_PARTITION)
+    wave_of_row = F.pmod(F.xxhash64(*rows.columns), waves)
+    for wave in range(waves):
+        rows.where(wave_of_row == wave).write.mode("append").parquet(landing_dir)
+        job.catch_up(landing_dir, partitions)
     return job.result()
