@@ -19,12 +19,16 @@ ADDRESSES = ["bot@x.test"] * 4 + ["ann@a.test", "Ann@A.test", "bo+x@b.test", "cy
 SENDERS = [*ADDRESSES, None, "", "nobody", "x@y@Z.test", "end@", "～@É.test", "😀@é.test"]
 TEXTS = [
     *[DELETED_MARKER] * 7,
-    *[None, "", " ", "NA", "null", "007", "[deleted message]", "<gone>", "😀é"],
-    *['say "hi", ok', "a\r\nb", "a\rb", "x\nAPD9\n", "back\\slash\\", " 100% ÖL ", "öl", "long " * 90],
+    *[None, "", " ", "NA", "null", "007", "[deleted message]", "<gone>", "😀e\u0301"],
+    *['say "hi", ok', "a\r\nb", "a\rb", "x\nAPD9\n", "back\\slash\\", " 100% ÖL ", "öl"],
+    "long " * 90,
 ]
+TERMS = ["hi", "HI", "hi", "", None, "%", "\\", "öl", "Öl", "a_b", ".", " ", "😀", "'", "deleted"]
+FAULTS = [{"message_len": -1}, {"message_status": "Deleted"}, {"conversation_block_id": 9}]
+SAME_MESSAGE = ["conversation_id", "sender_email", "message_sequence", "conversation_datetime"]
 IDS = [None, "", "unknown", UUID, UUID + "\n", UUID[:20], " 007"]
 DATES = [
-    *[None, "", "3/10/24 2:30:00 AM", "1/ 2/69 12:00:61 am", "12/31/68 11:59:60  PM"],
+    *[None, "", "3/10/24 2:30:00 AM", "1/ 2/69 12:00:61 am", "12/31/68\u00a011:59:60  PM"],
     *["2/30/24 1:00:00 PM", "1/1/24 0:00:00 AM", "1/1/24 1:00:00 PM\n", "2024-02-29 23:05"],
 ]
 OTHER_FIELDS = [None, "", " \t", "System", "apd1", "APD", "APD1\r\n", " a@b.test", "Date and time"]
@@ -43,7 +47,6 @@ INSTANTS = [
 def tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     messages = _messages(random)
-    terms = ["hi", "HI", "hi", "", None, "%", "\\", "öl", "Öl", "a_b", ".", " ", "😀", "'", "deleted"]
     return {
         "export_records": _records(random),
         "export_files": _files(random),
@@ -51,7 +54,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "export_register": _register(random),
         "legal_holds": _holds(random),
         "review_labels": _verdicts(random, messages),
-        "search_terms": [{"term_id": n, "term": term} for n, term in enumerate(terms)],
+        "search_terms": [{"term_id": n, "term": term} for n, term in enumerate(TERMS)],
     }
 
 
@@ -83,16 +86,17 @@ def _records(random: Random) -> list[dict]:
 
 
 def _files(random: Random) -> list[dict]:
-    contents = ["", " \n\t\n", ",", "﻿APD1"]
+    contents = ["", " \n\t\n", ",", "\ufeffAPD1"]
     for _ in range(26):
         text = io.StringIO()
         line_end = random.choice(["\n", "\r\n", "\r", "\n \n"])
         writer = csv.writer(text, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL)
         writer.writerows(_fields(random, random.choice([2, 8, 50]), 1))
         ending = random.choice([""] * 8 + ["APD2", "a,b,", 'a,"open\n', 'a,b,c\n"'])
-        contents.append(random.choice(["", "﻿"]) + text.getvalue() + ending)
+        contents.append(random.choice(["", "\ufeff"]) + text.getvalue() + ending)
+    exports = [30, 30, 30, 31, 32, 33, 34]
     return [
-        delivery(file_id - 3, content, random.choice([30, 30, 30, 31, 32, 33, 34]), random.randrange(4))
+        delivery(file_id - 3, content, random.choice(exports), random.randrange(4))
         for file_id, content in enumerate([*contents, contents[-1]])
     ]
 
@@ -113,23 +117,18 @@ def _messages(random: Random) -> list[dict]:
             if block == 3:
                 row["conversation_uid"] = random.choice(["", "a:b\n"])
             if random.random() < 0.1:
-                column, wrong = random.choice(
-                    [("message_len", -1), ("message_status", "Deleted"), ("conversation_block_id", 9)]
-                )
-                row[column] = wrong
+                row |= random.choice(FAULTS)
             rows.append(row)
     collected_again = [
-        row | message(1000 + n, text=random.choice(TEXTS[:16]), export_id=random.choice([1, 2, 3, 4]))
-        | {name: row[name] for name in _IDENTITY}
+        row
+        | message(1000 + n, text=random.choice(TEXTS[:16]), export_id=random.choice([1, 2, 3, 4]))
+        | {name: row[name] for name in SAME_MESSAGE}
         for n, row in enumerate(random.choices(rows[60:75], k=110))
     ]
     rows += collected_again + random.sample(rows, 40) + [rows[100]] * 25
     return random.sample(rows, len(rows))
 
 
-_IDENTITY = ["conversation_id", "sender_email", "message_sequence", "conversation_datetime"]
-
-
 def _register(random: Random) -> list[dict]:
     formats = {20: "%Y-%m-%d %H:%M", 21: "%d %B %Y"}
     return [

@@ -14,10 +14,11 @@ def test_from_one_file_to_its_features(spark, tmp_path, capsys):
     settings = ["--datetime-format=%Y-%m-%d %H:%M", "--deleted-marker=<gone>", "--missing-tokens"]
     main(["export", f"--input={source}", f"--output={output}", *settings])
     assert "conversations: 1\nmessages: 2\n" in capsys.readouterr().out
-    messages = load_messages(spark, output / "clean_messages").select("message_text", "message_status")
+    table = output / "clean_messages"
+    messages = load_messages(spark, table).select("message_text", "message_status")
     assert rows_of(messages) == [("NA", "normal"), ("<gone>", "deleted")]
 
-    main(["features", f"--input={output}/clean_messages", f"--output={output}", "--burst-seconds=5"])
+    main(["features", f"--input={table}", f"--output={output}", "--burst-seconds=5"])
     assert [row[1:] for row in rows_of(read_analysis(spark, output, "burst_activity"))] == [
         ("APD1-1", 1, 2, 0.5, 5)
     ]

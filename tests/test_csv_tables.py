@@ -16,7 +16,7 @@ from threadtrace.sources import csv_tables
 
 def garbled_messages() -> list[dict]:
     random = Random(0)
-    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", " ", "a", "😀"]
+    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "a", "😀"]
     texts = ["".join(random.choices(alphabet, k=random.randint(1, 5))) for _ in range(3000)]
     texts += ["NA", "null", "007", "1e5", '""', "\\N", "x" * 100_000]
     times = [None, at(0.000001), datetime(2024, 3, 10, 2, 30), datetime.min, datetime.max]
@@ -42,7 +42,8 @@ def test_messages_survive_a_round_trip_and_any_csv_reader(spark, tmp_path):
 
 
 def test_empty_text_loads_as_null(spark, tmp_path):
-    csv_tables.write_messages(frame(spark, "stored_messages", [message(1, text="")]), tmp_path / "t")
+    messages = frame(spark, "stored_messages", [message(1, text="")])
+    csv_tables.write_messages(messages, tmp_path / "t")
     loaded = csv_tables.load_messages(spark, tmp_path / "t")
     assert rows_of(loaded.select("message_text", "message_len")) == [(None, 0)]
 

@@ -41,7 +41,7 @@ def read(spark, cases: list[tuple]) -> list:
 def test_standard_format(spark, ansi):
     expected = {
         "3/4/24 1:02:03 PM": datetime(2024, 3, 4, 13, 2, 3),
-        "03/ 4/24  1:2:3 pm": datetime(2024, 3, 4, 13, 2, 3),
+        "03/ 4/24  1:2:3\u202fpm": datetime(2024, 3, 4, 13, 2, 3),
         "1/1/69 12:00:00 AM": datetime(1969, 1, 1),
         "1/1/68 12:00:00 PM": datetime(2068, 1, 1, 12),
         "12/31/99 11:59:61 PM": datetime(2000, 1, 1, 0, 0, 1),
@@ -67,7 +67,8 @@ def test_damaged_dates_are_read_as_strptime_reads_them(spark):
     cases, expected = [], []
     for _ in range(3000):
         pattern = random.choice(SUPPORTED)
-        text = (datetime(1969, 1, 1) + timedelta(seconds=random.randrange(3 * 10**9))).strftime(pattern)
+        time = datetime(1969, 1, 1) + timedelta(seconds=random.randrange(3 * 10**9))
+        text = time.strftime(pattern)
         place = random.randrange(len(text))
         text = text[:place] + random.choice(["", "0", "3", " ", "\t", "t"]) + text[place + 1 :]
         cases.append((text, pattern))

@@ -1,4 +1,4 @@
-"""Reading delivered CSV files. All file contents, broken ones included, are made up for the tests."""
+"""Reading delivered CSV files. All contents, broken ones included, are made up for the tests."""
 
 import io
 import os
@@ -25,7 +25,7 @@ FINDINGS = ["file_id", "verdict", "first_bad_record", "record_count"]
 def read_by_hand(content: str) -> tuple[tuple, list[tuple]]:
     """A file's findings and records, worked out one character at a time."""
     records, fields, line, state = [], [""], "", "start"
-    for character in content.removeprefix("﻿") + "\n":
+    for character in content.removeprefix("\ufeff") + "\n":
         line += character
         if state == "quoted":
             state = "closed" if character == '"' else state
@@ -52,10 +52,10 @@ def read_by_hand(content: str) -> tuple[tuple, list[tuple]]:
 
 def random_files(count: int, length: int) -> list[str]:
     random = Random(length)
-    parts = ['"', '""', ",", "\n", "\r\n", "\r", " ", "\t", "a", "😀\\", "﻿", '\n"x\n\n,\n"']
+    parts = ['"', '""', ",", "\n", "\r\n", "\r", " ", "\t", "a", "😀\\", "\ufeff", '\n"x\n\n,\n"']
     weights = [1, 1, 1, 5, 1, 1, 1, 0.3, 3, 1, 0.2, 1]
     return [
-        random.choice(["", "", "﻿"])
+        random.choice(["", "", "\ufeff"])
         + "".join(random.choices(parts, weights, k=random.randint(1, length)))
         for _ in range(count)
     ]

@@ -50,12 +50,14 @@ def test_export_job_and_then_the_analyses(spark, tmp_path, either_tuning):
 
     assert file_contents(source) == before
     messages = written_rows(output / "clean_messages")
-    assert [row["message_text"] for row in messages] == [' one, "two"\r\nAPD5 ', "[Deleted Message]", ""] * 6
+    texts = [' one, "two"\r\nAPD5 ', "[Deleted Message]", ""]
+    assert [row["message_text"] for row in messages] == texts * 6
     assert [row["row_num"] for row in messages[-5:]] == ["29", "30", "4", "5", "6"]
     summary = written_rows(output / "conversation_summary")
     assert [row["conv_seq"] for row in summary] == list("123451")
     assert summary[0]["participants"] == "['ann@a.test', 'bo@b.test']"
     assert summary[0]["platform_call_id"] == "007"
+    assert summary[0]["conversation_datetime"] == "2024-03-10 02:30:00"
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert rows_of(quarantine.select("verdict", "content")) == [("unclosed_quote", BROKEN)]
 
@@ -101,9 +103,10 @@ def test_a_rerun_replaces_the_tables_and_keeps_the_earlier_ones_aside(spark, tmp
 
 
 def test_full_case_uses_the_newest_well_formed_delivery(spark, tmp_path):
-    files = [delivery(1, CHAT * 3, 9, day=1), delivery(2, CHAT, 9, day=1), delivery(3, BROKEN, 9, day=2)]
+    files = [delivery(1, CHAT * 3, 9), delivery(2, CHAT, 9), delivery(3, BROKEN, 9, day=1)]
     source = write_rows(tmp_path / "files.parquet", "export_files", files)
-    totals = {name: rest for name, *rest in rows_of(run_full_case_job(spark, source, tmp_path / "out"))}
+    reported = rows_of(run_full_case_job(spark, source, tmp_path / "out"))
+    totals = {name: figures for name, *figures in reported}
     assert totals == {
         "clean_messages": [3, 35],
         "conversation_summary": [1, 3],
@@ -155,7 +158,8 @@ def test_redeliveries_replace_whole_exports_in_any_order(spark, tmp_path, order)
     current = CurrentExports(spark, tmp_path)
     assert [current.upsert(batch) for batch in batches[::order]] == [True, True]
 
-    assert bag(current.versions().select("export_id", "file_id")) == bag([(1, 11), (2, 12), (3, 3), (4, 4)])
+    versions = current.versions().select("export_id", "file_id")
+    assert sorted(rows_of(versions)) == [(1, 11), (2, 12), (3, 3), (4, 4)]
     blocks = [(11, 1), (3, 1), (3, 2), (4, 1), (4, 2)]
     assert bag(current.summary().select("file_id", "conv_seq")) == bag(blocks)
     assert bag(current.messages().select("file_id", "conv_seq")) == bag(blocks * 3)
@@ -167,8 +171,8 @@ def test_an_export_enters_the_participant_report_once(spark, tmp_path):
     first = [message(1), message(2, "bo@b.test", text=""), message(1, None, export_id=3)]
     second = [message(1, time=at(9), export_id=2), message(2, "cy@c.test", time=None, export_id=2)]
     stored = ParticipantReport(spark, tmp_path)
-    merged = [stored.merge(frame(spark, "stored_messages", b)) for b in (first, first + second, second)]
-    assert merged == [True, True, False]
+    batches = [frame(spark, "stored_messages", rows) for rows in (first, first + second, second)]
+    assert [stored.merge(batch) for batch in batches] == [True, True, False]
     assert sorted(rows_of(stored.included_exports())) == [(1,), (2,), (3,)]
     assert sorted(rows_of(stored.report())) == [
         ("ann@a.test", 2, 2, 2, at(0), at(9)),
@@ -178,8 +182,9 @@ def test_an_export_enters_the_participant_report_once(spark, tmp_path):
 
 
 def test_the_review_set_has_one_folder_per_matter(spark, awkward_case, tmp_path):
-    tables = (read(spark, awkward_case) for read in (inputs.messages, inputs.holds, inputs.register))
-    matters = {matter for (matter,) in rows_of(deliver_review_set(*tables, tmp_path).select("matter_id"))}
+    readers = (inputs.messages, inputs.holds, inputs.register)
+    delivered = deliver_review_set(*(read(spark, awkward_case) for read in readers), tmp_path)
+    matters = {matter for (matter,) in rows_of(delivered.select("matter_id"))}
     assert None in matters and len(matters) > 1
     assert {folder.name for folder in tmp_path.glob("review_set/*/")} == {
         f"matter_id={matter or '__HIVE_DEFAULT_PARTITION__'}" for matter in matters

@@ -136,7 +136,7 @@ def test_what_is_unusual_depends_on_who_takes_part(spark):
     chats = [chat(block, "day@a.test", odd=block == 1) for block in range(1, 21)]
     chats += [chat(block, "night@a.test", odd=True) for block in range(21, 41)]
     messages = frame(spark, "stored_messages", [row for rows in chats for row in rows])
-    first, second, *_ = anomalies.anomaly_scores(messages).orderBy(F.desc("anomaly_score")).collect()
+    first, second = anomalies.anomaly_scores(messages).orderBy(F.desc("anomaly_score")).take(2)
     assert (first.conversation_uid, first.baseline_size) == ("APD1-1", 19)
     assert first.main_factor in ("hours", "deletions") and first.deletions_deviation > 2
     assert first.anomaly_score > 5 * second.anomaly_score

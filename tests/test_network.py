@@ -55,8 +55,8 @@ def messages_of(spark, conversations: list):
 
 def test_linked_conversations(spark, any_case):
     links = defaultdict(set)
-    sql = f"SELECT export_id, conversation_uid, conversation_id, platform_call_id {IN_CONVERSATIONS}"
-    for export_id, uid, *identifiers in select(any_case, sql):
+    columns = "export_id, conversation_uid, conversation_id, platform_call_id"
+    for export_id, uid, *identifiers in select(any_case, f"SELECT {columns} {IN_CONVERSATIONS}"):
         keys = {f"{column}:{value}" for column, value in enumerate(identifiers) if value}
         links[export_id, uid] |= keys
         for key in keys:
@@ -76,13 +76,13 @@ def test_contact_groups(spark, any_case):
 
 
 def test_a_long_chain_and_a_hub_are_joined_up_in_few_passes(spark, finely_sliced, monkeypatch):
-    passes, contract = [], components._contract
+    passes, shrink = [], components._shrink
 
     def counted(edges, seed):
         passes.append(seed)
-        return contract(edges, seed)
+        return shrink(edges, seed)
 
-    monkeypatch.setattr(components, "_contract", counted)
+    monkeypatch.setattr(components, "_shrink", counted)
     chain = spark.range(500).selectExpr("'chain' || id AS a", "'chain' || (id + 1) AS b")
     star = spark.range(500).selectExpr("'star' AS a", "'star' || id AS b")
     labels = rows_of(components.connected_components(chain.union(star)))
@@ -96,10 +96,10 @@ def test_custodian_distance(spark, any_case):
     shared = contacts(senders_in_order(any_case))
     held = {email for (email,) in select(any_case, "SELECT custodian_email FROM legal_holds")}
     reach = {custodian: distances(shared, custodian) for custodian in held & shared.keys()}
-    expected = [
-        (sender, *min(((d[sender], c) for c, d in reach.items() if sender in d), default=(None, None)))
-        for sender in shared
-    ]
+    expected = []
+    for sender in shared:
+        routes = [(hops[sender], custodian) for custodian, hops in reach.items() if sender in hops]
+        expected.append((sender, *min(routes, default=(None, None))))
     assert bag(people.custodian_distance(spark, any_case)) == bag(expected)
 
 

@@ -110,7 +110,8 @@ def test_each_pair_of_members_appears_once(spark, finely_sliced):
     members = [(size, member, size) for size in groups for member in groups[size]]
     table = spark.createDataFrame(members, "key int, member int, size int")
     pairs = member_pairs(table, ["key"], "member", "size").select("key", "member_a", "member_b")
-    assert bag(pairs) == bag((key, *pair) for key in groups for pair in combinations(groups[key], 2))
+    expected = [(key, *pair) for key in groups for pair in combinations(groups[key], 2)]
+    assert bag(pairs) == bag(expected)
 
 
 def test_a_range_meets_each_of_its_positions_in_exactly_one_node(spark):

@@ -9,7 +9,7 @@ import pytest
 from threadtrace.queries.catalog import QUERIES
 from threadtrace.session import overridden
 
-STANDARD_TABLES = [
+CORE_QUERIES = [
     "read_raw_export",
     "transform_export",
     "conversation_summary",
@@ -20,6 +20,9 @@ STANDARD_TABLES = [
     "message_time_gaps",
     "conversation_duration",
     "burst_activity",
+    "sort_messages",
+    "hold_scope",
+    "search_term_hits",
 ]
 
 
@@ -41,9 +44,10 @@ def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
 
 
-@pytest.mark.parametrize("name", [*STANDARD_TABLES, "sort_messages", "hold_scope", "search_term_hits"])
+@pytest.mark.parametrize("name", CORE_QUERIES)
 def test_no_python_no_single_task_and_no_nested_loops(plan_of, either_tuning, name):
-    assert not re.search("Python|MapIn|SinglePartition|Cartesian|NestedLoop|Broadcast", plan_of(name))
+    unwanted = "Python|MapIn|SinglePartition|Cartesian|NestedLoop|Broadcast"
+    assert not re.search(unwanted, plan_of(name))
 
 
 def test_files_are_split_into_records_without_a_shuffle(plan_of):
@@ -58,7 +62,8 @@ def test_how_often_message_texts_are_shuffled(plan_of, either_tuning, name, time
 
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("conversations_with_deleted_messages")
-    assert "ReadSchema: struct<export_id:bigint,conversation_uid:string,message_status:string>" in plan
+    needed = "export_id:bigint,conversation_uid:string,message_status:string"
+    assert f"ReadSchema: struct<{needed}>" in plan
     assert re.search(r"PushedFilters: .*\(message_status,deleted\)", plan)
     assert "ReadSchema: struct<conversation_datetime:timestamp_ntz>" in plan_of("timeline_activity")
 

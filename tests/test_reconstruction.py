@@ -119,7 +119,12 @@ def test_analyses_of_the_rebuilt_messages(spark, analysis, expected):
 
 def test_another_platforms_settings(spark):
     settings = ExportSettings("%d.%m.%Y %H:%M", "(*)")
-    fields = [("APD1", ""), ("a@b.io", "(*)"), ("a@b.io", DELETED_MARKER), (DATE_LABEL, "2.1.2024 7:05")]
+    fields = [
+        ("APD1", ""),
+        ("a@b.io", "(*)"),
+        ("a@b.io", DELETED_MARKER),
+        (DATE_LABEL, "2.1.2024 7:05"),
+    ]
     messages = rebuild_messages(exports_of(spark, fields), settings).orderBy("row_num")
     time = datetime(2024, 1, 2, 7, 5)
     found = rows_of(messages.select("message_status", "conversation_datetime"))
@@ -156,7 +161,8 @@ def test_each_export_is_read_by_its_own_settings(spark, any_case):
             LEFT JOIN export_register USING (export_id)
             GROUP BY ALL HAVING bool_or(kind = 'message')""",
     )
-    standard = {row[:2]: row for row in select(any_case, check_sql.statement("conversation_summary"))}
+    summary = select(any_case, check_sql.statement("conversation_summary"))
+    standard = {row[:2]: row for row in summary}
     expected = []
     for export_id, conv_seq, pattern, text, deleted in blocks:
         row = standard[export_id, conv_seq]

@@ -79,8 +79,8 @@ def test_the_monitor_ignores_copies_however_late(spark, tmp_path, arrive):
     job = monitors.ConversationMonitor(spark, tmp_path / "out")
     deleted = message(1, text=DELETED_MARKER)
     assert arrive(job, [deleted, deleted]) == [(1, "APD1-1", 1, 1, 1, at(0), at(0))]
-    later = [deleted, message(2, time=at(-5)), message(3, "Ann@a.test"), message(4, None, time=None)]
-    assert arrive(job, later) == [(1, "APD1-1", 4, 1, 2, at(-5), at(0))]
+    later = [message(2, time=at(-5)), message(3, "Ann@a.test"), message(4, None, time=None)]
+    assert arrive(job, [deleted, *later]) == [(1, "APD1-1", 4, 1, 2, at(-5), at(0))]
 
 
 def test_an_alert_is_raised_once(spark, tmp_path, arrive):
@@ -108,8 +108,8 @@ def test_landed_csv_files_are_taken_in_once_and_bad_ones_quarantined(spark, tmp_
     landing = tmp_path / "landing"
     landing.mkdir()
     job = ExportIntake(spark, tmp_path / "out")
-    for name, content in [("1.csv", "APD1\na@x.io,one"), ("2.csv", "a,b,c"), ("3.csv", "a@x.io,two")]:
-        (landing / name).write_text(content)
+    for number, content in enumerate(["APD1\na@x.io,one", "a,b,c", "a@x.io,two"]):
+        (landing / f"{number}.csv").write_text(content)
         job.start(job.watch_csv(landing)).awaitTermination()
     assert sorted(rows_of(job.messages().select("message_text"))) == [("one",), ("two",)]
     assert bag(job.result().select("conversation_uid")) == bag([("APD1-1",), (None,)])

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, frame, message, rows_of
+from tests.helpers import at, bag, frame, message, rows_of, select
 from threadtrace.plans import temporal
 from threadtrace.plans.conversations import by_conversation
-from threadtrace.queries import inputs
+from threadtrace.queries import check_sql, inputs
 from threadtrace.schemas import CONVERSATION_KEY
+from threadtrace.session import overridden
 
 
 def conversation(spark, *times):
@@ -20,6 +21,18 @@ def test_exactly_the_threshold_is_a_burst_and_a_microsecond_more_is_not(spark):
     assert rows_of(temporal.burst_episodes(messages)) == [(1, "APD1-1", at(0), at(60), 2, 1, 0)]
 
 
+def test_ordered_gaps_are_in_order_across_partitions(spark, awkward_case, either_tuning):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        gaps = temporal.ordered_time_gaps(inputs.messages(spark, awkward_case))
+        found = rows_of(gaps)
+    assert found == select(
+        awkward_case,
+        f"""SELECT {", ".join(gaps.columns)} FROM ({check_sql.statement("messages_with_gaps")})
+            ORDER BY export_id, conversation_uid, conversation_datetime, message_sequence, row_num,
+                time_gap_seconds DESC NULLS FIRST""",
+    )
+
+
 @pytest.mark.parametrize("threshold", [0, 1, 59, 61, 3600])
 def test_counting_by_buckets_equals_flagging_each_message(spark, awkward_case, threshold):
     messages = inputs.messages(spark, awkward_case)

@@ -65,8 +65,14 @@ def _full_case(spark: SparkSession, options: Options) -> None:
 
 def _resume_export(spark: SparkSession, options: Options) -> None:
     """Export, batch by batch, the files that the output does not hold yet."""
-    limits = options.files_per_batch, options.max_batches
-    batches = run_resumable_export(spark, options.input, options.output, _settings(options), *limits)
+    batches = run_resumable_export(
+        spark,
+        options.input,
+        options.output,
+        _settings(options),
+        options.files_per_batch,
+        options.max_batches,
+    )
     print(f"batches: {batches}")
 
 

@@ -1,7 +1,7 @@
 """Split the text of a delivered CSV file into records and fields, inside the JVM.
 
-Spark's CSV reader cannot be used for evidence: it rewrites line breaks inside quotes, accepts a file
-that ends in the middle of a quoted field, and cannot tell an empty third field from none. The
+Spark's CSV reader cannot be used for evidence: it rewrites line breaks inside quotes, accepts a
+file that ends in the middle of a quoted field, and cannot tell an empty third field from none. The
 patterns here use possessive quantifiers only, so they run in linear time and constant stack.
 """
 

@@ -30,7 +30,7 @@ TableWriter = Callable[[DataFrame, str], None]
 
 
 def run_investigation_job(spark: SparkSession, messages_path: str, output_dir: str) -> None:
-    """Write the four reports as CSV, whole and in ranked order, replacing those of an earlier run."""
+    """Write the four reports as CSV, whole and in ranked order, in place of earlier ones."""
     write_analyses(spark, messages_path, output_dir, report_writers())
 
 
@@ -40,7 +40,7 @@ def run_features_job(
     output_dir: str,
     burst_threshold_seconds: int = BURST_THRESHOLD_SECONDS,
 ) -> None:
-    """Write gaps, durations and bursts as CSV by conversation, replacing those of an earlier run."""
+    """Write gaps, durations and bursts as CSV by conversation, in place of earlier ones."""
     write_analyses(spark, messages_path, output_dir, feature_writers(burst_threshold_seconds))
 
 

@@ -41,7 +41,8 @@ def run_full_case_job(
 ) -> DataFrame:
     """Rebuild the newest well-formed delivery of each export, analyse it and return the totals.
 
-    The analyses read the message table back from disk, so they describe exactly what is handed over.
+    The analyses read the message table back from disk, so they describe exactly what is handed
+    over.
     """
     require_apart(spark, input_path, output_dir, [*EXPORT_TABLES, *ANALYSIS_TABLES])
     pieces = read_deliveries(spark, input_path)

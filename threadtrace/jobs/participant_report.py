@@ -36,7 +36,7 @@ class ParticipantReport:
         self._store = BatchStore(spark, folder)
 
     def merge(self, messages: DataFrame) -> bool:
-        """Add the exports of ``messages`` that are not included yet, and say whether there were any."""
+        """Add the exports of ``messages`` that are not included yet; true if there were any."""
         offered = messages.select("export_id").distinct()
         new_exports = materialize(offered.join(self.included_exports(), "export_id", "left_anti"))
         if new_exports.isEmpty():

@@ -33,9 +33,9 @@ def run_resumable_export(
 ) -> int:
     """Export the files that ``output_dir`` does not hold yet, and return the number of batches run.
 
-    The ``files`` table of the committed batches is the record of what is finished or rejected. A run
-    that is killed loses at most its current batch, which the next run writes again from the start.
-    ``max_batches`` ends the run early, for instance to fit a maintenance window.
+    The ``files`` table of the committed batches is the record of what is finished or rejected. A
+    run that is killed loses at most its current batch, which the next run writes again from the
+    start. ``max_batches`` ends the run early, for instance to fit a maintenance window.
     """
     require_apart(spark, input_path, output_dir, EXPORT_TABLES)
     store = BatchStore(spark, output_dir)
@@ -70,7 +70,7 @@ def _id_ranges(pending: DataFrame, files_per_batch: int) -> list[tuple[int, int]
 
 
 def file_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per finished file: whether it is ``done`` or ``rejected``, and what the output holds for it."""
+    """Per finished file: ``done`` or ``rejected``, and what the output holds for it."""
     store = BatchStore(spark, output_dir)
     summary = read_csv(spark, store.committed_paths(SUMMARY), written_summary_schema(file_id=LONG))
     messages = read_csv(spark, store.committed_paths(MESSAGES), message_schema(file_id=LONG))

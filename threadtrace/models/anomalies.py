@@ -29,7 +29,8 @@ def anomaly_scores(messages: DataFrame) -> DataFrame:
     A participant's baseline is the mean and variance over their *other* conversations, so that an
     outlier cannot hide in its own baseline. It is drawn towards the whole collection, which settles
     it for newcomers. A conversation is compared with the average baseline of its participants.
-    ``main_factor`` names the largest deviation and ``baseline_size`` says how much history was used.
+    ``main_factor`` names the largest deviation and ``baseline_size`` says how much history was
+    used.
     """
     names = list(ASPECTS.values())
     features = standardized(conversation_features(messages), names)
@@ -52,16 +53,16 @@ def anomaly_scores(messages: DataFrame) -> DataFrame:
         F.expr("sum(conversations - 1) AS history"), *map(F.expr, moments)
     )
 
+    def deviation(name: str) -> str:
+        return f"round(({name} - nvl(mean_{name}, 0)) / sqrt(nvl(var_{name}, 1)), 6)"
+
     deviations = features.join(baselines, CONVERSATION_KEY, "left").selectExpr(
         *CONVERSATION_KEY,
         "nvl(history, 0) AS baseline_size",
-        *(
-            f"round(({name} - nvl(mean_{name}, 0)) / sqrt(nvl(var_{name}, 1)), 6) AS {aspect}_deviation"
-            for aspect, name in ASPECTS.items()
-        ),
+        *(f"{deviation(name)} AS {aspect}_deviation" for aspect, name in ASPECTS.items()),
     )
     squares = " + ".join(f"pow({aspect}_deviation, 2)" for aspect in ASPECTS)
-    sizes = ", ".join(f"struct(abs({aspect}_deviation), '{aspect}' AS aspect)" for aspect in ASPECTS)
+    sizes = ", ".join(f"struct(abs({name}_deviation), '{name}' AS aspect)" for name in ASPECTS)
     return deviations.selectExpr(
         "*",
         f"sqrt(({squares}) / {len(ASPECTS)}) AS anomaly_score",

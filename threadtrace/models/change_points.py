@@ -26,9 +26,9 @@ def behavior_change_points(
     messages of one exchange are far from independent.
 
     The ``change_date`` is the first day of the split with the largest ``strength``, in standard
-    deviations, among those with ``min_days`` on each side. It is kept only if the series starts near
-    the old level and ends near the new one, which rules out a passing episode. The ``p_value`` is per
-    series: among many senders, up to that share of unchanged series is listed by chance.
+    deviations, among those with ``min_days`` on each side. It is kept only if the series starts
+    near the old level and ends near the new one, which rules out a passing episode. The ``p_value``
+    is per series: among many senders, up to that share of unchanged series is listed by chance.
     """
     if min_days < 1:
         raise ValueError(f"min_days must be at least 1, not {min_days}")
@@ -60,7 +60,7 @@ def behavior_change_points(
 
 
 def _daily_series(daily: DataFrame) -> DataFrame:
-    """Observation ``step`` of ``steps``, as ``level`` and as the ``value`` tested; zeros omitted."""
+    """Per active day: observation ``step`` of ``steps``, its ``level`` and tested ``value``."""
     calendar = with_position(daily.select("day").distinct(), F.asc("day"))
     sender = Window.partitionBy("sender_email")
     return (

@@ -46,15 +46,14 @@ def conversation_features(messages: DataFrame) -> DataFrame:
 
 
 def stable(number: float) -> float:
-    """Drop the last digits of a distributed sum, which depend on the order in which tasks finish."""
+    """Drop the last digits of a distributed sum, which vary with the order of the tasks."""
     return float(f"{number:.10g}")
 
 
 def standardized(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """Scale the named columns to mean 0 and population deviation 1; a constant one becomes 0."""
-    moments = features.selectExpr(
-        *(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in names)
-    ).first()
+    mean_and_deviation = "array(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), 0))"
+    moments = features.selectExpr(*map(mean_and_deviation.format, names)).first()
     return features.withColumns(
         {
             name: (F.col(name) - stable(mean)) / stable(deviation) if deviation else F.lit(0.0)

@@ -109,7 +109,7 @@ def review_priorities(messages: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RankingQuality:
-    """``auc`` is the share of (relevant, irrelevant) pairs in the right order, ties counting half."""
+    """``auc`` is the share of (relevant, irrelevant) pairs in order, ties counting half."""
 
     relevant: int
     irrelevant: int
@@ -117,7 +117,7 @@ class RankingQuality:
 
 
 def held_out_quality(scores: DataFrame) -> RankingQuality:
-    """How well ``review_priorities`` ranks the held-out conversations, from a histogram of scores."""
+    """How well ``review_priorities`` ranks the held-out conversations, from binned scores."""
     histogram = (
         scores.where("held_out AND label IS NOT NULL")
         .groupBy(F.floor(F.col("score") * _SCORE_BINS))

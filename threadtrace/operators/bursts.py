@@ -43,7 +43,7 @@ def bucket_measures() -> list[Column]:
 
 
 def with_leading_gap(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``leading_gap``: the seconds from the previous bucket's last message to this one's first."""
+    """Add ``leading_gap``: the seconds of silence before each bucket's first message."""
     previous = F.lag("last_time").over(Window.partitionBy(*keys).orderBy("bucket"))
     return buckets.withColumn("leading_gap", seconds_between(previous, F.col("first_time")))
 

@@ -21,6 +21,7 @@ from threadtrace.concurrency import run_together
 from threadtrace.sources.workspace import materialize
 
 _PROPOSALS_PER_GROUP = 4
+_LEVEL_DECAY = 4
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,11 @@ def find_communities(
     assigned = seats.selectExpr("member", "member AS community").distinct()
     total = seats.agg(F.sum("degree")).first()[0]
     while total:
-        labels, sweeps = _improve(seats, keys, total, min_gain)
+        labels, gain = _improve(seats, keys, total, min_gain)
         renamed = labels.selectExpr("member AS community", "community AS merged")
         assigned = assigned.join(renamed, "community").selectExpr("member", "merged AS community")
-        if sweeps == 1:
+        # Each level gains a fraction of what the one before it did.
+        if gain < _LEVEL_DECAY * min_gain:
             break
         seats = materialize(
             seats.join(labels.drop("degree"), "member")
@@ -65,17 +67,17 @@ def find_communities(
 
 def _improve(
     seats: DataFrame, keys: Sequence[str], total: int, min_gain: float
-) -> tuple[DataFrame, int]:
-    """Start with every member alone and sweep while it pays; returns the labels and sweep count."""
+) -> tuple[DataFrame, float]:
+    """Start with every member alone and sweep while it pays; returns the labels and the gain."""
     alone = seats.groupBy("member").agg(F.expr("sum(degree) AS degree"))
-    best = _evaluate(alone.selectExpr("*", "member AS community"), seats, keys, total)
+    best = start = _evaluate(alone.selectExpr("*", "member AS community"), seats, keys, total)
     sweeps, gain = 0, min_gain
     while gain >= min_gain:
         moved = _evaluate(_sweep(best, seats, keys, total, sweeps), seats, keys, total)
         sweeps, gain = sweeps + 1, moved.modularity - best.modularity
         if gain > 0:
             best = moved
-    return best.labels, sweeps
+    return best.labels, best.modularity - start.modularity
 
 
 def _evaluate(labels: DataFrame, seats: DataFrame, keys: Sequence[str], total: int) -> _Split:

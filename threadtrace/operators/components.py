@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        roots = materialize(_contract(edges, seed=len(passes)))
+        roots = materialize(_shrink(edges, seed=len(passes)))
         passes.append(roots.selectExpr("node", "roots[0] AS component"))
         edges = roots.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b")
 
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with its local ``roots``: at most one for each share of the edges."""
     join_up = partial(local_roots, max_edges=EDGES_IN_MEMORY.get(edges.sparkSession))
     return (

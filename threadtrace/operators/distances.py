@@ -12,7 +12,7 @@ from threadtrace.sources.workspace import materialize
 
 
 def nearest_origin(memberships: DataFrame, keys: Sequence[str], origins: DataFrame) -> DataFrame:
-    """For each reachable ``member``: the fewest ``hops`` to one of ``origins``, and that ``origin``.
+    """For each reachable ``member``: the nearest ``origin`` and the ``hops`` to it.
 
     Members of the same group (``keys``) are one hop apart; among equally near origins the smallest
     wins. The search steps from members to groups and back, so it never forms pairs of members.

@@ -1,10 +1,10 @@
 """Match points to overlapping ranges without forming (point, range) pairs.
 
 Positions count from 1. A *node* (``level``, ``node``) stands for the positions that equal ``node``
-when shifted right by ``level``. A range is the disjoint union of a logarithmic number of nodes and a
-position lies in one node per level, so the range holds the position exactly if they share a node,
-and then they share just one. Aggregating per node and joining on it therefore replaces a range join,
-at a cost that does not depend on how much the ranges overlap.
+when shifted right by ``level``. A range is the disjoint union of a logarithmic number of nodes and
+a position lies in one node per level, so the range holds the position exactly if they share a node,
+and then they share just one. Aggregating per node and joining on it therefore replaces a range
+join, at a cost that does not depend on how much the ranges overlap.
 """
 
 from __future__ import annotations
@@ -27,17 +27,14 @@ def nodes_above(rows: DataFrame, position: str) -> DataFrame:
 
 def nodes_within(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each row for every node of its range, ``start`` included and ``end`` excluded."""
+    # A node is needed only if its sibling lies outside the range, which leaves the two ends.
+    loose_ends = "array(if(_low & 1 = 1, _low, NULL), if(_high & 1 = 1, _high - 1, NULL))"
     return (
         rows.selectExpr("*", _levels(end))
         .selectExpr(
             "*", f"shiftright({start} - 1, level) + 1 AS _low", f"shiftright({end}, level) AS _high"
         )
         .where("_low < _high")
-        # A node is needed only if its sibling lies outside the range, which leaves the two ends.
-        .selectExpr(
-            *rows.columns,
-            "level",
-            "explode(array(if(_low & 1 = 1, _low, NULL), if(_high & 1 = 1, _high - 1, NULL))) AS node",
-        )
+        .selectExpr(*rows.columns, "level", f"explode({loose_ends}) AS node")
         .where("node IS NOT NULL")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.settings import SLICE_ROWS
@@ -26,18 +26,17 @@ def pagerank(
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
     moves = materialize(_moves(nodes, materialize(edges), damping))
-    has_hubs = not moves.where("parts > 1").isEmpty()
-    join_keys = ["node", "part"] if has_hubs else ["node"]
+    scores = moves.where("parts IS NOT NULL").selectExpr("node", "1D AS score", "parts")
+    step = _step if moves.where("parts > 1").isEmpty() else _step_with_hubs
     # The distance to the limit shrinks at least by this factor from one check to the next.
     decay = (1 - _STEP * (1 - damping)) ** _STEPS_PER_CHECK
     unsettled = f"abs(score - previous) * {decay / (1 - decay)}D > score * {tolerance}D"
 
-    scores = moves.where("parts IS NOT NULL").selectExpr("node", "1D AS score", "parts")
     while True:
         previous = scores.selectExpr("node", "score AS previous")
         # The steps up to a check form one plan, in which the edges are shuffled only once.
         for _ in range(_STEPS_PER_CHECK):
-            scores = _step(scores, moves, join_keys, damping)
+            scores = step(scores, moves, damping)
         scores = materialize(scores)
         if scores.join(previous, "node").where(unsettled).isEmpty():
             break
@@ -70,14 +69,19 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return staying.unionByName(along_edges, allowMissingColumns=True)
 
 
-def _step(scores: DataFrame, moves: DataFrame, join_keys: list[str], damping: float) -> DataFrame:
-    if "part" in join_keys:
-        scores = scores.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+def _next_score(damping: float) -> Column:
+    return F.expr(f"{_STEP * (1 - damping)}D + sum(share * score) AS score")
+
+
+def _step(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    return moves.join(scores, "node").groupBy(F.expr("target AS node")).agg(_next_score(damping))
+
+
+def _step_with_hubs(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """``_step`` with each score sent to every part of its node, which costs one more shuffle."""
+    per_part = scores.selectExpr("node", "score", "explode(sequence(0, parts - 1)) AS part")
     return (
-        moves.join(scores.drop("parts"), join_keys)
+        moves.join(per_part, ["node", "part"])
         .groupBy(F.expr("target AS node"))
-        .agg(
-            F.expr(f"{_STEP * (1 - damping)}D + sum(share * score) AS score"),
-            F.expr("max(parts) AS parts"),
-        )
+        .agg(_next_score(damping), F.expr("max(parts) AS parts"))
     )

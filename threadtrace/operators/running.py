@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtrace.operators.slices import SLICE, Slices
+from threadtrace.operators.slices import SLICE, Slices, task_keys
 
 _IS_DATA = "_is_data"
 
@@ -53,16 +53,25 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     slices: Slices | None,
+    *,
+    in_key_order: bool = False,
     **totals: Running,
 ) -> DataFrame:
     """Add one column per entry of ``totals``, taken within ``keys`` along ``order``, nulls last.
 
     Slice numbers must never fall along that order. The result is partitioned by ``task_keys``, so
-    further work on those columns needs no shuffle.
+    further work on those columns needs no shuffle. With ``in_key_order`` it is partitioned by
+    ranges of them, so that sorting within the partitions sorts the whole result.
     """
+
+    def partitioned(table: DataFrame) -> DataFrame:
+        if not in_key_order:
+            return table
+        return table.repartitionByRange(*map(F.asc_nulls_last, task_keys(keys, slices)))
+
     values = rows.withColumns({name: F.expr(total.value) for name, total in totals.items()})
     if slices is None:
-        return values.withColumns(_accumulated(totals, keys, order))
+        return partitioned(values).withColumns(_accumulated(totals, keys, order))
 
     values = slices.assign(values)
     earlier_slices = {
@@ -75,7 +84,7 @@ def with_running(
         .withColumns(_accumulated(earlier_slices, keys, [SLICE]))
     )
     return (
-        _with_balances(values, balances)
+        partitioned(_with_balances(values, balances))
         .withColumns(_accumulated(totals, [*keys, SLICE], order, first=[_IS_DATA]))
         .where(_IS_DATA)
         .drop(_IS_DATA)
@@ -92,16 +101,16 @@ def with_group_totals(
         return rows.withColumns({name: total.over(group) for name, total in local.items()})
 
     rows = slices.assign(rows)
-    whole = F.struct(*(combine(name).over(group).alias(name) for name, (combine, _) in totals.items()))
+    whole = [combine(name).over(group).alias(name) for name, (combine, _) in totals.items()]
     balances = (
         rows.where(slices.large)
         .groupBy(*keys, SLICE)
         .agg(*(total.alias(name) for name, total in local.items()))
-        .select(*keys, SLICE, whole.alias("_whole"))
+        .select(*keys, SLICE, F.struct(*whole).alias("_whole"))
     )
     in_slice = Window.partitionBy(*keys, SLICE)
     carried = F.max("_whole").over(in_slice)
-    settled = {name: F.coalesce(carried[name], total.over(in_slice)) for name, total in local.items()}
+    settled = {name: F.coalesce(carried[name], local[name].over(in_slice)) for name in totals}
     return (
         _with_balances(rows, balances)
         .withColumns(settled)

@@ -24,7 +24,7 @@ def usable_deliveries(pieces: DataFrame) -> DataFrame:
 
 
 def newest_per_export(deliveries: DataFrame) -> DataFrame:
-    """Of ``usable_deliveries`` rows, the latest of each export; a tie goes to the larger file id."""
+    """Of ``usable_deliveries`` rows, each export's latest; a tie goes to the larger file id."""
     newest = deliveries.groupBy("export_id").agg(F.expr(f"max({_RECENCY}) AS newest"))
     return newest.select("export_id", "newest.*")
 

@@ -47,7 +47,7 @@ def triage_queue(messages: DataFrame, register: DataFrame, length: int = 20) ->
 
 
 def matter_rollup(messages: DataFrame, register: DataFrame) -> DataFrame:
-    """Volumes and deletions by matter, custodian and month, with exact distinct counts per level."""
+    """Volumes and deletions by matter, custodian and month, with exact distinct counts."""
     levels = ["matter_id", "custodian_email", "month"]
     measures = ["total_messages", "deleted_count", "conversation_count", "sender_count"]
     cells = messages.groupBy(

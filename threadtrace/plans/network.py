@@ -70,7 +70,7 @@ def domain_contacts(messages: DataFrame) -> DataFrame:
 
 
 def _with_smallest_and_size(labelled: DataFrame, label: str, member: str) -> DataFrame:
-    """Add the ``smallest`` member and the ``size`` of each label, even one that nearly all share."""
+    """Add the ``smallest`` member and the ``size`` of each label, however many share it."""
     labelled = materialize(labelled)
     slices = by_hash(labelled, [label], member)
     return with_group_totals(labelled, [label], slices, smallest=(F.min, member), size=(F.sum, "1"))

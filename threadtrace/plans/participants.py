@@ -62,7 +62,7 @@ def replies(messages: DataFrame) -> DataFrame:
 
 
 def reply_latency(messages: DataFrame) -> DataFrame:
-    """Who answers whom, how often and how fast. The median is exact; negative delays are untimed."""
+    """Who answers whom, how often and how fast. Negative delays count as untimed."""
     pair = ["responder", "addressee"]
     delays = replies(messages).withColumn("delay", F.expr("if(delay >= 0, delay, NULL)"))
     lower_middle = value_at("delay", "(value_count + 1) div 2")
@@ -127,7 +127,7 @@ def off_hours_activity(messages: DataFrame) -> DataFrame:
 
 
 def concurrent_conversations(messages: DataFrame) -> DataFrame:
-    """The most conversations in which each sender was active at one instant, and when that first was.
+    """The most conversations in which each sender was active at one instant, and when.
 
     A sender is active from their first to their last message in a conversation. The peak is found
     by sweeping over those starts and ends, so conversations are never compared in pairs.

@@ -100,9 +100,10 @@ def with_settings(records: DataFrame, settings: ExportSettings) -> DataFrame:
 
 
 def with_values(records: DataFrame) -> DataFrame:
-    """Take from ``col2`` all that blocks need, by the columns ``date_reader`` and ``deleted_marker``.
+    """Take from ``col2`` all that blocks need.
 
-    From here on, a plan that does not return message texts no longer carries them.
+    The settings come from the columns ``date_reader`` and ``deleted_marker``. From here on, a plan
+    that does not return message texts no longer carries them.
     """
     return records.withColumns(
         {
@@ -172,7 +173,7 @@ def record_ledger(exports: RawExports) -> DataFrame:
 
 
 def assemble_blocks(exports: RawExports) -> DataFrame:
-    """One row per block, with or without messages, from records that went through ``with_values``."""
+    """One row per block, with or without messages, from records prepared by ``with_values``."""
     senders = F.expr("sort_array(collect_set(if(kind = 'message', col1, NULL))) AS participants")
     return (
         with_facts(exports.numbered(), exports.position)

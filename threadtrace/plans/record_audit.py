@@ -145,8 +145,8 @@ def block_fingerprints(exports: RawExports) -> DataFrame:
     """The SHA-256 of each raw block, with which anyone can prove that the source is unchanged.
 
     The digest covers the block's fields in order. A null is spelled ``-`` and any other field as
-    ``<code points>:<text>``. SHA-256 cannot be computed in parts, so the slices of a large block are
-    spelled in parallel and then streamed through one digest, in constant memory.
+    ``<code points>:<text>``. SHA-256 cannot be computed in parts, so the slices of a large block
+    are spelled in parallel and then streamed through one digest, in constant memory.
     """
     fields = [f"coalesce(concat(length({name}), ':', {name}), '-')" for name in ("col1", "col2")]
     spelling = join_in_order(exports.position, F.expr(" || ".join(fields))).cast("binary")

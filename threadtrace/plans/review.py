@@ -57,8 +57,9 @@ def transcript_volumes(messages: DataFrame, entries_per_volume: int = 100) -> Da
 def search_term_hits(messages: DataFrame, terms: DataFrame) -> DataFrame:
     """Per term: the messages that contain it, their conversations, and the size of those.
 
-    Terms are literal and only the case of A-Z is ignored. They are compiled into the scan instead of
-    being joined to every message, up to ``TERMS_PER_PASS`` at a time; more terms take more passes.
+    Terms are literal and only the case of A-Z is ignored. They are compiled into the scan instead
+    of being joined to every message, up to ``TERMS_PER_PASS`` at a time; more terms take more
+    passes.
     """
     terms = terms.withColumn("needle", lower_ascii(F.col("term")))
     per_pass = TERMS_PER_PASS.get(messages.sparkSession)

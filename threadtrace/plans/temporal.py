@@ -42,7 +42,7 @@ def reading_order(messages: DataFrame) -> DataFrame:
     return with_position(messages.select(*order), *map(F.asc_nulls_last, order))
 
 
-def with_time_gaps(messages: DataFrame) -> DataFrame:
+def with_time_gaps(messages: DataFrame, in_key_order: bool = False) -> DataFrame:
     """Add ``prev_message_time`` and ``time_gap_seconds``; both are null outside a conversation."""
     rows, slices = by_range(messages, CONVERSATION_KEY, TIME_ORDER)
     ordered = with_running(
@@ -50,6 +50,7 @@ def with_time_gaps(messages: DataFrame) -> DataFrame:
         CONVERSATION_KEY,
         TIME_ORDER,
         slices,
+        in_key_order=in_key_order,
         latest=before(F.max, "conversation_datetime"),
         all_timed=before(F.min, HAS_TIME),
     )
@@ -70,8 +71,8 @@ def ordered_time_gaps(messages: DataFrame) -> DataFrame:
     """``message_time_gaps`` in reading order; of two copies, the one that has the gap is first."""
     order = map(F.asc_nulls_last, [*CONVERSATION_KEY, *TIME_ORDER])
     return (
-        with_time_gaps(messages.select(*_GAP_COLUMNS, "row_num"))
-        .orderBy(*order, F.desc_nulls_first("time_gap_seconds"))
+        with_time_gaps(messages.select(*_GAP_COLUMNS, "row_num"), in_key_order=True)
+        .sortWithinPartitions(*order, F.desc_nulls_first("time_gap_seconds"))
         .select(*_GAP_TABLE)
     )
 
@@ -109,7 +110,8 @@ def burst_activity(
 ) -> DataFrame:
     """How much of each conversation was sent within the threshold of the previous message.
 
-    Empty messages can be burst messages but are not in ``total_messages``, so the ratio may exceed 1.
+    Empty messages can be burst messages but are not in ``total_messages``, so the ratio may exceed
+    1.
     """
     ratio = burst_ratio(F.col("burst_message_count"), F.col("total_messages"))
     threshold = F.lit(threshold_seconds).cast("long")

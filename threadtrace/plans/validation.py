@@ -52,7 +52,7 @@ def validation_report(
     keys: Sequence[str] = ("export_id",),
     checks: Sequence[RowCheck] = ROW_CHECKS,
 ) -> DataFrame:
-    """Per value of ``keys``: the rows that fail each check, and the first ``error``, in one pass."""
+    """Per value of ``keys``: the rows that fail each check, and the first ``error``."""
     first_error = F.coalesce(*(F.when(F.col(check.count) > 0, check.error) for check in checks))
     return (
         require_columns(messages)
@@ -66,7 +66,7 @@ def validation_report(
 
 
 def require_valid(messages: DataFrame) -> DataFrame:
-    """The checks as a gate: return ``messages``, or raise ``ValidationError`` for the first failure."""
+    """The checks as a gate: return ``messages``, or raise the first ``ValidationError``."""
     error = validation_report(messages, keys=()).first().error
     if error:
         raise ValidationError(error)

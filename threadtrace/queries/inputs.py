@@ -31,7 +31,7 @@ def holds(spark: SparkSession, case_dir: str) -> DataFrame:
 
 
 def halves(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """All rows in two batches for an incremental job, split near the median of a non-null column."""
+    """All rows in two batches, split near the median of a non-null column."""
     # Passed as text, because a Python datetime would be read in the session's time zone.
     median = rows.select(F.percentile_approx(column, 0.5).cast("string")).first()[0]
     is_early = F.col(column) <= F.lit(median).cast(rows.schema[column].dataType)

@@ -53,8 +53,8 @@ def read_large_files(spark: SparkSession, path: str) -> DataFrame | None:
     """The larger files, cut between records into numbered pieces; ``None`` if there are none.
 
     A line break may lie inside a quoted field, so a stretch of lines cannot be read without knowing
-    whether it starts in quotes. Each stretch is therefore tried both ways, in parallel, and only the
-    two answers per stretch are gathered per file to settle which way is right.
+    whether it starts in quotes. Each stretch is therefore tried both ways, in parallel, and only
+    the two answers per stretch are gathered per file to settle which way is right.
     """
     limit = WHOLE_FILE_BYTES.get(spark)
     if _listing(spark, path).where(f"length > {limit}").isEmpty():

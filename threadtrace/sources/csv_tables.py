@@ -15,11 +15,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 from threadtrace.functions.text import list_text
 from threadtrace.operators.running import through, with_running
 from threadtrace.operators.slices import Slices
-from threadtrace.schemas import CASE_TABLES, LONG, TEXT, message_schema, summary_schema
+from threadtrace.schemas import CASE_TABLES, LONG, TEXT, TIME, message_schema, summary_schema
 from threadtrace.settings import CSV_FILE_ROWS
 from threadtrace.sources.folders import first_data_file, set_aside
 from threadtrace.sources.tables import is_parquet
 
+_TIME = TIME.simpleString()
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -36,10 +37,12 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Write a table in place of any earlier version."""
     ordered = rows.orderBy(*order) if order else rows
+    # Spelled this way, a time has a fraction only if it needs one.
+    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == _TIME}
     rows_per_file = CSV_FILE_ROWS.get(rows.sparkSession)
-    writer = ordered.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file)
+    writer = ordered.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     set_aside(rows.sparkSession, path)
-    writer.csv(str(path))
+    writer.csv(str(path), emptyValue="")
 
 
 def read_csv(
@@ -51,7 +54,7 @@ def read_csv(
 
 
 def with_file_place(table: DataFrame) -> DataFrame:
-    """Note, on a table fresh from ``read_csv``, where each row stands; see ``number_as_written``."""
+    """Note where each row of a table fresh from ``read_csv`` stands, for ``number_as_written``."""
     task = r"regexp_extract(_metadata.file_name, '^part-([0-9]+)-', 1)"
     file = r"regexp_extract(_metadata.file_name, '-c([0-9]+)[.]csv', 1)"
     return table.selectExpr(
@@ -62,7 +65,7 @@ def with_file_place(table: DataFrame) -> DataFrame:
 
 
 def number_as_written(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 1 in written order, to ``with_file_place`` rows; ``keys`` name the table."""
+    """Add ``position``, from 1 in written order within each table; ``keys`` tell them apart."""
     each_file = Slices(large=F.lit(True), number=F.col("_file"))
     return with_running(tables, keys, ["_line"], each_file, position=through(F.sum, "1"))
 

@@ -26,7 +26,7 @@ FILE_COLUMNS = ["file_id", "export_id", "file_name", "received_at"]
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The pieces of the deliveries at ``path``: a table of files, a CSV file, a folder or a glob."""
+    """The pieces of what is at ``path``: a table of files, a CSV file, a folder or a glob."""
     if is_parquet(spark, path):
         return inspect_files(spark.read.schema(CASE_TABLES["export_files"]).parquet(str(path)))
     pieces = inspect_files(read_small_files(spark, path))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.functions.records import record_kind
-from threadtrace.operators.running import through, with_running
-from threadtrace.operators.slices import by_number
+from threadtrace.operators.running import before, through, with_running
+from threadtrace.operators.slices import Slices, by_number
 from threadtrace.plans.reconstruction import fact_totals, with_facts, with_settings
 from threadtrace.schemas import LONG, TEXT, TIME, schema
 from threadtrace.settings import SLICE_OFFSETS, STANDARD, ExportSettings
 from threadtrace.sources.batch_store import StoredTable
-from threadtrace.sources.workspace import cached
 from threadtrace.streaming.base import StreamJob
 
 # A block is known by its marker's offset, which later records cannot change; null in block 0.
@@ -54,44 +53,49 @@ class BlockAssembly(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         arrived = self.store.stage("records", batch, rows)
-        stretches = self._affected_stretches(arrived)
-        neighbours = (
-            self.store.read(StoredTable("records", arrived.schema))
-            .join(stretches, "export_id")
-            .where("(file_offset >= since) IS NOT FALSE AND (file_offset < until) IS NOT FALSE")
+        stored = self.store.read(StoredTable("records", arrived.schema))
+        stretches = self.store.stage("stretches", batch, self._affected_stretches(arrived))
+        neighbours = stored.join(stretches, "export_id").where(
+            "(file_offset >= since) IS NOT FALSE AND (file_offset < until) IS NOT FALSE"
         )
-        with cached(neighbours.select(*arrived.columns).union(arrived).distinct()) as records:
-            super().write_batch(_assemble(records, stretches), batch)
+        records = neighbours.select(*arrived.columns).union(arrived)
+        slices = by_number(stored.union(arrived), ["export_id"], "file_offset", SLICE_OFFSETS)
+        super().write_batch(_assemble(records, slices, stretches), batch)
 
     def _affected_stretches(self, arrived: DataFrame) -> DataFrame:
-        """Per export, the known markers around the new records: ``since`` and ``until``, or null."""
-        # A marker never goes away, so rows that later batches replaced are as good as current ones.
-        markers = self.store.history(self.table).select(*_BLOCK_KEY)
-        return (
+        """Per export, the known markers around the new records: ``since`` and ``until``."""
+        # Rebalanced, so that adaptive execution is free to split a large export in the join.
+        spans = (
             arrived.groupBy("export_id")
             .agg(F.min("file_offset").alias("first_new"), F.max("file_offset").alias("last_new"))
             .hint("rebalance")
-            .join(markers, "export_id", "left")
+        )
+        # A marker never goes away, so rows that later batches replaced are as good as current ones.
+        markers = self.store.history(self.table).select(*_BLOCK_KEY)
+        return (
+            markers.join(spans, "export_id")
+            .unionByName(spans, allowMissingColumns=True)
             .groupBy("export_id")
             .agg(
                 F.expr("max(if(marker_offset <= first_new, marker_offset, NULL)) AS since"),
                 F.expr("min(if(marker_offset > last_new, marker_offset, NULL)) AS until"),
             )
-            .hint("rebalance")
         )
 
     def result(self) -> DataFrame:
         return super().result().where("message_count > 0").drop("marker_offset")
 
 
-def _assemble(records: DataFrame, stretches: DataFrame) -> DataFrame:
+def _assemble(records: DataFrame, slices: Slices | None, stretches: DataFrame) -> DataFrame:
     placed = with_running(
         records,
         ["export_id"],
         ["file_offset"],
-        by_number(records, ["export_id"], "file_offset", SLICE_OFFSETS),
+        slices,
         marker_offset=through(F.max, "if(kind = 'marker', file_offset, NULL)"),
-    )
+        # A record that was sent twice sorts next to itself.
+        previous_offset=before(F.max, "file_offset"),
+    ).where("previous_offset IS DISTINCT FROM file_offset")
     # A new marker may take over all of block 0, which must then be stored again as empty.
     block_zero = stretches.where("since IS NULL").select("export_id")
     return (

@@ -114,8 +114,8 @@ class DeletionAlerts(StreamJob):
 class SenderBursts(StreamJob):
     """Each sender's bursts across all conversations.
 
-    What is stored is one row per sender and minute. Bursts are chained from those rows when they are
-    read, so a late message joins two bursts without any stored row having to be withdrawn.
+    What is stored is one row per sender and minute. Bursts are chained from those rows when they
+    are read, so a late message joins two bursts without any stored row having to be withdrawn.
     """
 
     reads = "stored_messages"
