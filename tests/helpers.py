@@ -21,6 +21,7 @@ FINE_TUNING = {
     settings.SLICE_OFFSETS.key: 100,
     settings.TILE_MEMBERS.key: 2,
     settings.WHOLE_FILE_BYTES.key: 400,
+    settings.PIECE_LINES.key: 4,
     settings.CSV_FILE_ROWS.key: 40,
     settings.TERMS_PER_PASS.key: 5,
     settings.EDGES_IN_MEMORY.key: 16,

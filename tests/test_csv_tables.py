@@ -16,7 +16,7 @@ from threadtrace.sources import csv_tables
 
 def garbled_messages() -> list[dict]:
     random = Random(0)
-    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "a", "😀"]
+    alphabet = [*'",\\\n\r \t#\0\ufeff\u2028a😀', "\r\n"]
     texts = ["".join(random.choices(alphabet, k=random.randint(1, 5))) for _ in range(3000)]
     texts += ["NA", "null", "007", "1e5", '""', "\\N", "x" * 100_000]
     times = [None, at(0.000001), datetime(2024, 3, 10, 2, 30), datetime.min, datetime.max]
@@ -65,6 +65,20 @@ def test_a_file_that_contradicts_the_schema_is_an_error(spark, tmp_path, content
         csv_tables.read_csv(spark, str(tmp_path), schema(a=LONG, b=LONG)).collect()
 
 
+def test_other_csv_is_not_taken_for_a_message_table(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("APD1,\n")
+    with pytest.raises(ValueError, match="not a message table"):
+        csv_tables.load_messages(spark, tmp_path)
+
+
+def test_a_failed_rewrite_leaves_the_earlier_table_in_place(spark, tmp_path):
+    csv_tables.write_csv(spark.range(1), tmp_path / "t")
+    with pytest.raises(Exception, match="unreadable"):
+        failing = spark.range(1).selectExpr("bigint(raise_error('unreadable')) AS id")
+        csv_tables.write_csv(failing, tmp_path / "t")
+    assert rows_of(csv_tables.read_csv(spark, str(tmp_path / "t"), schema(id=LONG))) == [(0,)]
+
+
 def test_an_infinite_ratio_survives(spark, tmp_path):
     ratios = [(1, float("inf")), (2, None), (3, 1 / 3), (4, 1e-7)]
     layout = schema(key=LONG, ratio=REAL)

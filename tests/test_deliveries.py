@@ -10,7 +10,7 @@ import pytest
 
 from tests.helpers import bag, delivery, frame, rows_of, select
 from threadtrace.session import overridden
-from threadtrace.settings import SLICE_ROWS, WHOLE_FILE_BYTES
+from threadtrace.settings import PIECE_LINES, WHOLE_FILE_BYTES
 from threadtrace.sources.deliveries import (
     file_verdicts,
     inspect_files,
@@ -87,7 +87,7 @@ def test_large_files_are_read_in_pieces_with_the_same_result(spark, tmp_path, li
         (tmp_path / f"file_id={number}" / "chat 1+%.csv").write_bytes(content.encode())
     tuning = {
         WHOLE_FILE_BYTES.key: 10,
-        SLICE_ROWS.key: lines_per_stretch,
+        PIECE_LINES.key: lines_per_stretch,
         "spark.sql.files.maxPartitionBytes": 64,
         "spark.sql.files.maxPartitionNum": 16,
     }

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from threadtrace.jobs.analyses import run_features_job, run_investigation_job
@@ -171,5 +172,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("threadtrace").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

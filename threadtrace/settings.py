@@ -74,8 +74,9 @@ SLICE_ROWS = Tunable("spark.threadtrace.sliceRows", 1 << 15)
 SLICE_OFFSETS = Tunable("spark.threadtrace.sliceOffsets", 1 << 21)
 # How many members of one conversation are paired with each other in one task.
 TILE_MEMBERS = Tunable("spark.threadtrace.tileMembers", 256)
-# A delivered file of more bytes than this is processed by several tasks.
+# A delivered file of more bytes than this is processed by several tasks, in pieces of some lines.
 WHOLE_FILE_BYTES = Tunable("spark.threadtrace.wholeFileBytes", 8 << 20)
+PIECE_LINES = Tunable("spark.threadtrace.pieceLines", 1024)
 # CSV with line breaks inside fields cannot be split by readers, so written files are kept short.
 CSV_FILE_ROWS = Tunable("spark.threadtrace.csvFileRows", 500_000)
 # How many search terms are matched in one pass over the messages.

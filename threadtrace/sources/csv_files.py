@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadtrace.functions import csv_text
 from threadtrace.functions.text import join_in_order
-from threadtrace.settings import SLICE_ROWS, WHOLE_FILE_BYTES
+from threadtrace.settings import PIECE_LINES, WHOLE_FILE_BYTES
 from threadtrace.sources.workspace import materialize
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -60,14 +60,14 @@ def read_large_files(spark: SparkSession, path: str) -> DataFrame | None:
     if _listing(spark, path).where(f"length > {limit}").isEmpty():
         return None
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    stretches = materialize(_stretches(lines.where(f"_metadata.file_size > {limit}")))
+    stretches = materialize(_stretches(lines.where(f"_metadata.file_size > {limit}")), bulky=True)
     placed = stretches.join(_placements(stretches), ["path", "place"])
-    return materialize(as_deliveries(_cut_between_records(placed), "piece"))
+    return materialize(as_deliveries(_cut_between_records(placed), "piece"), bulky=True)
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
     """Gather consecutive lines into stretches, each with a ``place`` that sorts in file order."""
-    lines_per_stretch = SLICE_ROWS.get(lines.sparkSession)
+    lines_per_stretch = PIECE_LINES.get(lines.sparkSession)
     return (
         lines.selectExpr(
             # The path is a URI here, but plain in the listing of small files.

@@ -17,7 +17,7 @@ from threadtrace.operators.running import through, with_running
 from threadtrace.operators.slices import Slices
 from threadtrace.schemas import CASE_TABLES, LONG, TEXT, TIME, message_schema, summary_schema
 from threadtrace.settings import CSV_FILE_ROWS
-from threadtrace.sources.folders import first_data_file, set_aside
+from threadtrace.sources.folders import first_data_file, replacing
 from threadtrace.sources.tables import is_parquet
 
 _TIME = TIME.simpleString()
@@ -41,8 +41,8 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) ->
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == _TIME}
     rows_per_file = CSV_FILE_ROWS.get(rows.sparkSession)
     writer = ordered.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    set_aside(rows.sparkSession, path)
-    writer.csv(str(path), emptyValue="")
+    with replacing(rows.sparkSession, path) as target:
+        writer.csv(target, emptyValue="")
 
 
 def read_csv(
@@ -100,7 +100,10 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
     header = first_line.value if first_line else ""
     leading = header.split(",")[0]
     source = {leading: LONG} if leading in ("export_id", "file_id") else {}
+    layout = message_schema(**source)
+    if header.rstrip("\r").split(",") != layout.names:
+        raise ValueError(f"{path} is not a message table: its columns must be {layout.names}")
     line_end = "\r\n" if header.endswith("\r") else "\n"
-    return read_csv(spark, str(path), message_schema(**source), line_end).selectExpr(
+    return read_csv(spark, str(path), layout, line_end).selectExpr(
         f"{leading if source else '0L'} AS export_id", *message_schema().names
     )

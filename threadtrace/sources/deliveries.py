@@ -21,6 +21,7 @@ from threadtrace.schemas import CASE_TABLES
 from threadtrace.settings import MISSING_TOKENS
 from threadtrace.sources.csv_files import read_large_files, read_small_files
 from threadtrace.sources.tables import is_parquet
+from threadtrace.sources.workspace import materialize
 
 FILE_COLUMNS = ["file_id", "export_id", "file_name", "received_at"]
 
@@ -59,7 +60,7 @@ def inspect_pieces(pieces: DataFrame) -> DataFrame:
             F.bool_and("well_formed").over(in_file).alias("well_formed"),
         )
     )
-    return _with_verdict(pieces.join(findings, ["file_id", "piece"]))
+    return _with_verdict(pieces.join(materialize(findings), ["file_id", "piece"]))
 
 
 def _text() -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -39,19 +40,30 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return search(system.globStatus(location))
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Make room for a new version of a table. An earlier one is kept in ``_replaced`` beside it.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a free path at which to write the table that is to end up at ``path``.
 
-    Nothing is deleted, so neither a rerun nor a mistyped path can destroy what was handed over.
+    An earlier version stays in place until the new one is complete, and is then kept in
+    ``_replaced`` beside it. So neither a failed rerun nor a mistyped path can destroy anything.
     """
     system, location = locate(spark, path)
     if not system.exists(location):
+        yield str(path)
         return
-    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
     parent = system.makeQualified(location).getParent().toString()
-    _, kept = locate(spark, child(parent, "_replaced", stamp, location.getName()))
-    if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
-        raise OSError(f"Could not move the earlier version of {path} aside")
+    version = child(datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f"), location.getName())
+    incoming = child(parent, "_incoming", version.replace("/", "-"))
+    yield incoming
+    _move(spark, path, child(parent, "_replaced", version))
+    _move(spark, incoming, path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    folder = system.makeQualified(destination).getParent()
+    if not (system.mkdirs(folder) and system.rename(origin, destination)):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

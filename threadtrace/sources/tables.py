@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtrace.schemas import CASE_TABLES
-from threadtrace.sources.folders import child, first_data_file, set_aside
+from threadtrace.sources.folders import child, first_data_file, replacing
 
 
 def table_path(case_dir: str, name: str) -> str:
@@ -24,8 +24,8 @@ def write_table(rows: DataFrame, path: str, folder_by: str | None = None) -> Dat
     value into few files and still spreads a frequent one over many tasks.
     """
     writer = rows.hint("rebalance", folder_by).write if folder_by else rows.write
-    set_aside(rows.sparkSession, path)
-    writer.parquet(str(path), partitionBy=folder_by)
+    with replacing(rows.sparkSession, path) as target:
+        writer.parquet(target, partitionBy=folder_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
 
 

@@ -9,8 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtrace.session import overridden
 from threadtrace.sources.folders import child, locate
 
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 64}
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -29,15 +33,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "threadtrace", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and read it back.
 
     This cuts the lineage, and later joins are planned from the table's real size. The table is
-    removed when the application ends.
+    removed when the application ends. ``bulky`` rows, each of many kilobytes, are stored in small
+    row groups, because a reader loads thousands of rows of a group at once.
     """
     spark = rows.sparkSession
     path = new_work_folder(spark, "intermediate")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.options(**(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
     system, location = locate(spark, path)
     system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
@@ -46,7 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a block. The lineage stays, so lost parts are rebuilt."""
+    # Without this, adaptive execution may neither merge small partitions nor split hot ones.
+    with overridden(rows.sparkSession, {_ADAPT_CACHED_PLANS: "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
