@@ -155,3 +155,22 @@ def test_planted_communities_are_found_whatever_the_layout(spark):
     Random(0).shuffle(conversations)
     shuffled = messages_of(spark, conversations).repartition(5)
     assert bag(network.participant_communities(shuffled)) == expected
+
+
+def dense_halves() -> list:
+    random = Random(0)
+    return [
+        [f"{half ^ (random.random() < 0.02)}-{random.randrange(150)}" for _ in range(2)]
+        for half in (0, 1) * 6000
+    ]
+
+
+def large_rooms() -> list:
+    return [["bot", *map(str, range(200 * room, 200 * room + 220))] for room in range(3)]
+
+
+@pytest.mark.parametrize("shape", [dense_halves, large_rooms])
+def test_communities_are_found_where_the_first_sweeps_gain_almost_nothing(spark, shape):
+    conversations = shape()
+    found = rows_of(network.participant_communities(messages_of(spark, conversations)))
+    assert modularity(contacts(conversations), {sender: name for sender, name, _ in found}) > 0.44

@@ -66,9 +66,8 @@ def write_export_tables(
     messages: DataFrame, key: str, pieces: DataFrame, path_of: Callable[[str], str]
 ) -> ExportTotals:
     """Validate ``messages``, numbered within ``key``, and only then write the four tables."""
-    with cached(messages):
+    with cached(messages), cached(summarize_messages(messages, [key])) as summary:
         require_valid(messages)
-        summary = summarize_messages(messages, [key])
         rebuilt, delivered, _, _ = run_together(
             messages.sparkSession,
             run_totals(summary).first,

@@ -3,8 +3,9 @@
 Two members are tied as strongly as the number of groups they share. The method is that of Blondel
 et al. (2008): move members to the community that gains most, then treat communities as members and
 repeat. It runs on the (group, member) rows, so a group of n members costs n rows and not n squared
-edges. To that end a group proposes only its strongest few communities to its members. The degrees,
-volumes and the modularity that decides whether a sweep is kept are exact, over all ties.
+edges. To that end a group proposes only its strongest few communities to its members in a sweep.
+That steers the search but discards nothing: the modularity by which a sweep is kept or undone is
+exact, over all ties.
 
 Every choice is made on whole numbers or by a hash, so the same input gives the same split.
 """
@@ -12,7 +13,8 @@ Every choice is made on whole numbers or by a hash, so the same input gives the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,23 @@ from threadtrace.concurrency import run_together
 from threadtrace.sources.workspace import materialize
 
 _PROPOSALS_PER_GROUP = 4
-_LEVEL_DECAY = 4
+# A level ends when a sweep gains little and few members still want to move. The gain alone would
+# mislead: in a dense network the first sweeps gain next to nothing.
+_SMALL_GAIN = 0.015
+_FEW_RESTLESS = 0.15
+_MAX_SETBACKS = 3
+# No further level is tried after one that added less than this share of the modularity.
+_SMALL_LEVEL_SHARE = 0.15
+
+
+@dataclass(frozen=True)
+class _Network:
+    """``seats`` has a row per group (``keys``) and ``member``, standing for ``weight`` people."""
+
+    seats: DataFrame
+    keys: Sequence[str]
+    total_degree: int
+    total_weight: int
 
 
 @dataclass(frozen=True)
@@ -32,15 +50,14 @@ class _Split:
     presence: DataFrame
     volumes: DataFrame
     modularity: float
+    restless_share: float
 
 
-def find_communities(
-    memberships: DataFrame, keys: Sequence[str], min_gain: float = 0.015
-) -> DataFrame:
+def find_communities(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give a ``community`` to each ``member`` that shares a group (``keys``) with another.
 
     ``memberships`` holds distinct rows and should be materialized. A community never reaches beyond
-    a connected set of members. Work stops when modularity grows by less than ``min_gain``.
+    a connected set of members.
     """
     sizes = materialize(memberships.groupBy(*keys).count().where("count > 1"))
     seats = materialize(
@@ -48,90 +65,119 @@ def find_communities(
             *keys, "member", "1L AS weight", "count - 1 AS degree"
         )
     )
+    network = _Network(seats, keys, *seats.selectExpr("sum(degree)", "sum(weight)").first())
     assigned = seats.selectExpr("member", "member AS community").distinct()
-    total = seats.agg(F.sum("degree")).first()[0]
-    while total:
-        labels, gain = _improve(seats, keys, total, min_gain)
-        renamed = labels.selectExpr("member AS community", "community AS merged")
+    if not network.total_degree:
+        return assigned
+    while True:
+        split, gain = _improve(network)
+        renamed = split.labels.selectExpr("member AS community", "community AS merged")
         assigned = assigned.join(renamed, "community").selectExpr("member", "merged AS community")
-        # Each level gains a fraction of what the one before it did.
-        if gain < _LEVEL_DECAY * min_gain:
-            break
-        seats = materialize(
-            seats.join(labels.drop("degree"), "member")
-            .groupBy(*keys, F.expr("community AS member"))
-            .agg(F.expr("sum(weight) AS weight"), F.expr("sum(degree) AS degree"))
-        )
-    return assigned
-
-
-def _improve(
-    seats: DataFrame, keys: Sequence[str], total: int, min_gain: float
-) -> tuple[DataFrame, float]:
-    """Start with every member alone and sweep while it pays; returns the labels and the gain."""
-    alone = seats.groupBy("member").agg(F.expr("sum(degree) AS degree"))
-    best = start = _evaluate(alone.selectExpr("*", "member AS community"), seats, keys, total)
-    sweeps, gain = 0, min_gain
-    while gain >= min_gain:
-        moved = _evaluate(_sweep(best, seats, keys, total, sweeps), seats, keys, total)
-        sweeps, gain = sweeps + 1, moved.modularity - best.modularity
+        if gain <= _SMALL_LEVEL_SHARE * max(split.modularity, 0):
+            return assigned
+        network = _merged(network, split)
+
+
+def _merged(network: _Network, split: _Split) -> _Network:
+    """The network whose members are the communities of ``split``."""
+    seats = (
+        network.seats.join(split.labels.select("member", "community"), "member")
+        .groupBy(*network.keys, F.expr("community AS member"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(degree) AS degree"))
+    )
+    return replace(network, seats=materialize(seats))
+
+
+def _improve(network: _Network) -> tuple[_Split, float]:
+    """Start with every member alone and sweep until settled; returns the split and its gain."""
+    alone = network.seats.groupBy("member").agg(F.expr("sum(degree) AS degree"))
+    labels = alone.selectExpr("*", "member AS community", "false AS restless")
+    best = start = _evaluate(network, labels)
+    setbacks = 0
+    for number in count():
+        swept = _evaluate(network, _sweep(network, best, number, setbacks))
+        gain = swept.modularity - best.modularity
         if gain > 0:
-            best = moved
-    return best.labels, best.modularity - start.modularity
+            best = swept
+        else:
+            setbacks += 1
+        settled = gain < _SMALL_GAIN and swept.restless_share < _FEW_RESTLESS
+        if settled or setbacks == _MAX_SETBACKS:
+            break
+    return best, best.modularity - start.modularity
 
 
-def _evaluate(labels: DataFrame, seats: DataFrame, keys: Sequence[str], total: int) -> _Split:
+def _evaluate(network: _Network, labels: DataFrame) -> _Split:
     labels = materialize(labels)
-    in_groups = seats.drop("degree").join(labels, "member").groupBy(*keys, "community")
+    presence = (
+        network.seats.join(labels, "member")
+        .groupBy(*network.keys, "community")
+        .agg(F.expr("sum(weight) AS present"))
+    )
+    volumes = labels.groupBy("community").agg(
+        F.expr("sum(degree) AS volume"), F.expr("sum(if(restless, degree, 0)) AS restless")
+    )
     presence, volumes = run_together(
-        seats.sparkSession,
-        lambda: materialize(in_groups.agg(F.expr("sum(weight) AS present"))),
-        lambda: materialize(labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))),
+        labels.sparkSession, lambda: materialize(presence), lambda: materialize(volumes)
     )
-    # This counts each original member as tied to itself, which adds the same amount to every split.
-    inside, expected = (
-        presence.selectExpr("CAST(present AS DECIMAL(19)) * present AS inside", "0 AS expected")
-        .union(volumes.selectExpr("0", "CAST(volume AS DECIMAL(19)) * volume"))
-        .selectExpr("sum(inside)", "sum(expected)")
+    pairs, chance_pairs, restless = (
+        presence.unionByName(volumes, allowMissingColumns=True)
+        .selectExpr(
+            "sum(CAST(present AS DECIMAL(19)) * present)",
+            "sum(CAST(volume AS DECIMAL(19)) * volume)",
+            "sum(restless)",
+        )
         .first()
     )
-    return _Split(labels, presence, volumes, int(inside) / total - int(expected) / total**2)
+    total = network.total_degree
+    modularity = (int(pairs) - network.total_weight) / total - int(chance_pairs) / total**2
+    return _Split(labels, presence, volumes, modularity, restless / total)
 
 
-def _sweep(
-    split: _Split, seats: DataFrame, keys: Sequence[str], total: int, number: int
-) -> DataFrame:
-    """Let every member pick the best of its own community and those that its groups propose."""
-    strongest = Window.partitionBy(*keys).orderBy(
-        F.desc("present"), F.xxhash64("community"), "community"
-    )
-    proposals = split.presence.withColumn("place", F.row_number().over(strongest)).where(
-        f"place <= {_PROPOSALS_PER_GROUP}"
-    )
-    seated = seats.drop("degree").join(split.labels, "member")
+def _sweep(network: _Network, split: _Split, number: int, setbacks: int) -> DataFrame:
+    """New labels: each member picks the best of its community and those its groups propose."""
     member = ["member", "degree", "community"]
-    staying = seated.join(split.presence, [*keys, "community"]).selectExpr(
-        *member, "community AS option", "weight * (present - weight) AS ties"
-    )
-    leaving = (
-        seated.join(proposals.withColumnRenamed("community", "option"), list(keys))
-        .where("option != community")
-        .selectExpr(*member, "option", "weight * present AS ties")
-    )
-    gain = f"ties - degree / {total}L * (volume - if(option = community, degree, 0))"
+    others = "volume - if(option = community, degree, 0)"
+    gain = f"ties - degree / {network.total_degree}L * ({others})"
     size = "struct(volume, xxhash64(option) AS lot, option)"
-    # If all moved at once, neighbours would swap places for ever. A move to a larger community is
-    # always safe from that; of the others, half are let through after the first sweep.
-    may_move = f"best.size > own OR ({number} > 0 AND xxhash64(member, {number}) > 0)"
+    # If all moved at once, neighbours would swap places for ever. So a move is let through only if
+    # it leads to a larger community or wins a draw, and after each setback fewer draws win.
+    wins_draw = f"pmod(xxhash64(member, {number}), {2 ** max(setbacks, 1)}) = 0"
+    may_move = wins_draw if setbacks else f"best.size > own OR ({number} > 0 AND {wins_draw})"
     return (
-        staying.union(leaving)
+        _options(network, split)
         .groupBy(*member, "option")
         .agg(F.expr("sum(ties) AS ties"))
-        .join(split.volumes.withColumnRenamed("community", "option"), "option")
+        .join(split.volumes.selectExpr("community AS option", "volume"), "option")
         .groupBy(*member)
         .agg(
             F.expr(f"max(struct({gain} AS gain, {size} AS size)) AS best"),
             F.expr(f"max(if(option = community, {size}, NULL)) AS own"),
         )
-        .selectExpr("member", "degree", f"if({may_move}, best.size.option, community) AS community")
+        .selectExpr(
+            "member",
+            "degree",
+            f"if({may_move}, best.size.option, own.option) AS community",
+            "best.size != own AS restless",
+        )
+    )
+
+
+def _options(network: _Network, split: _Split) -> DataFrame:
+    """Per seat: its ``ties`` to its own community and to each ``option`` its group proposes."""
+    keys = list(network.keys)
+    strongest = Window.partitionBy(*keys).orderBy(
+        F.desc("present"), F.xxhash64("community"), "community"
+    )
+    proposals = (
+        split.presence.withColumn("place", F.row_number().over(strongest))
+        .where(f"place <= {_PROPOSALS_PER_GROUP}")
+        .withColumnRenamed("community", "option")
+    )
+    seated = network.seats.drop("degree").join(split.labels, "member")
+    member = ["member", "degree", "community"]
+    staying = seated.join(split.presence, [*keys, "community"]).selectExpr(
+        *member, "community AS option", "weight * (present - weight) AS ties"
     )
+    leaving = seated.join(proposals, keys).where("option != community")
+    return staying.union(leaving.selectExpr(*member, "option", "weight * present AS ties"))

@@ -17,7 +17,7 @@ def build_session(
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = (
         SparkSession.builder.appName("threadtrace")
-        # Recording a Python call site for every column expression triples the time to build plans.
+        # Recording a Python call site for every column expression slows down building plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
