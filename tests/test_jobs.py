@@ -14,6 +14,7 @@ from threadtrace.jobs.redelivery import CurrentExports
 from threadtrace.jobs.review_delivery import deliver_review_set
 from threadtrace.plans.validation import ValidationError
 from threadtrace.queries import inputs
+from threadtrace.schemas import message_schema, summary_schema
 from threadtrace.sources.csv_tables import load_messages
 from threadtrace.sources.deliveries import inspect_files
 from threadtrace.sources.folders import child
@@ -68,6 +69,27 @@ def test_export_job_and_then_the_analyses(spark, tmp_path, either_tuning):
     ]
 
 
+def test_a_single_export_needs_no_source_column(spark, tmp_path):
+    source, output = land(tmp_path / "in", {"chat.csv": CHAT}), tmp_path / "out"
+    assert export.run_single_export(spark, source / "chat.csv", output) == (1, 3, 1, 0)
+    analyses.run_features_job(spark, output / "clean_messages", output)
+    assert list(written_rows(output / "clean_messages")[0]) == message_schema().names
+    assert list(written_rows(output / "conversation_summary")[0]) == summary_schema().names
+    assert [list(row.values()) for row in written_rows(output / "burst_activity")] == [
+        ["APD4-1", "2", "2", "1.0", "60"]
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "error"), [("", "more than one file"), ("bad.csv", "unclosed_quote in record 2")]
+)
+def test_a_single_export_must_be_one_well_formed_file(spark, tmp_path, name, error):
+    source = land(tmp_path / "in", {"chat.csv": CHAT, "bad.csv": BROKEN})
+    with pytest.raises(ValueError, match=error):
+        export.run_single_export(spark, source / name, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_nothing_is_written_if_validation_fails(spark, tmp_path):
     invalid = frame(spark, "stored_messages", [message(1, sender=None)])
     pieces = inspect_files(frame(spark, "export_files", [delivery(1, CHAT)]))

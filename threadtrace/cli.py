@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from threadtrace.jobs.analyses import run_features_job, run_investigation_job
-from threadtrace.jobs.export import run_export_job
+from threadtrace.jobs.export import run_export_job, run_single_export
 from threadtrace.jobs.full_case import run_full_case_job
 from threadtrace.jobs.participant_report import ParticipantReport
 from threadtrace.jobs.redelivery import CurrentExports
@@ -42,7 +42,8 @@ _MESSAGES = "a message table, as CSV or Parquet"
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Turn delivered files into a message table and a conversation summary."""
-    totals = run_export_job(spark, options.input, options.output, _settings(options))
+    job = run_single_export if options.single else run_export_job
+    totals = job(spark, options.input, options.output, _settings(options))
     for name, count in totals._asdict().items():
         print(f"{name}: {count}")
 
@@ -138,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add_job("export", _export, _DELIVERIES, reading)
+    export = add_job("export", _export, _DELIVERIES, reading)
+    export.add_argument("--single", action="store_true", help="one file: write no file_id column")
     add_job("investigate", _investigate, _MESSAGES)
     add_job("features", _features, _MESSAGES, bursts)
     add_job("full-case", _full_case, _DELIVERIES, reading, bursts)

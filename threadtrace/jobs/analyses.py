@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from threadtrace.concurrency import run_together
 from threadtrace.plans import temporal
-from threadtrace.plans.reports import REPORTS, Report
+from threadtrace.plans.reports import REPORTS
 from threadtrace.schemas import ANALYSIS_TABLES, CONVERSATION_KEY
 from threadtrace.settings import BURST_THRESHOLD_SECONDS
 from threadtrace.sources.csv_tables import (
+    is_single_export,
     load_messages,
     number_as_written,
     read_csv,
@@ -25,13 +26,13 @@ from threadtrace.sources.folders import child, require_apart
 from threadtrace.sources.tables import is_parquet
 from threadtrace.sources.workspace import cached
 
-# Derives one table from the messages and writes it to a path.
-TableWriter = Callable[[DataFrame, str], None]
+# Derives one table from the messages, in the order in which it is to be written.
+OrderedTable = Callable[[DataFrame], DataFrame]
 
 
 def run_investigation_job(spark: SparkSession, messages_path: str, output_dir: str) -> None:
     """Write the four reports as CSV, whole and in ranked order, in place of earlier ones."""
-    write_analyses(spark, messages_path, output_dir, report_writers())
+    write_analyses(spark, messages_path, output_dir, report_tables())
 
 
 def run_features_job(
@@ -41,41 +42,44 @@ def run_features_job(
     burst_threshold_seconds: int = BURST_THRESHOLD_SECONDS,
 ) -> None:
     """Write gaps, durations and bursts as CSV by conversation, in place of earlier ones."""
-    write_analyses(spark, messages_path, output_dir, feature_writers(burst_threshold_seconds))
+    write_analyses(spark, messages_path, output_dir, feature_tables(burst_threshold_seconds))
 
 
-def report_writers() -> dict[str, TableWriter]:
-    def write(report: Report, messages: DataFrame, path: str) -> None:
-        write_csv(report.build(messages), path, report.order())
+def report_tables() -> dict[str, OrderedTable]:
+    return {name: report.ranked for name, report in REPORTS.items()}
 
-    return {name: partial(write, report) for name, report in REPORTS.items()}
 
+def feature_tables(threshold_seconds: int = BURST_THRESHOLD_SECONDS) -> dict[str, OrderedTable]:
+    def durations(messages: DataFrame) -> DataFrame:
+        return temporal.conversation_duration(messages).orderBy(*CONVERSATION_KEY)
 
-def feature_writers(threshold_seconds: int = BURST_THRESHOLD_SECONDS) -> dict[str, TableWriter]:
-    def gaps(messages: DataFrame, path: str) -> None:
-        write_csv(temporal.ordered_time_gaps(messages), path)
+    def bursts(messages: DataFrame) -> DataFrame:
+        return temporal.burst_activity(messages, threshold_seconds).orderBy(*CONVERSATION_KEY)
 
-    def durations(messages: DataFrame, path: str) -> None:
-        write_csv(temporal.conversation_duration(messages), path, CONVERSATION_KEY)
-
-    def bursts(messages: DataFrame, path: str) -> None:
-        write_csv(temporal.burst_activity(messages, threshold_seconds), path, CONVERSATION_KEY)
-
-    return {"message_time_gaps": gaps, "conversation_duration": durations, "burst_activity": bursts}
+    return {
+        "message_time_gaps": temporal.ordered_time_gaps,
+        "conversation_duration": durations,
+        "burst_activity": bursts,
+    }
 
 
 def write_analyses(
-    spark: SparkSession, messages_path: str, output_dir: str, writers: Mapping[str, TableWriter]
+    spark: SparkSession, messages_path: str, output_dir: str, tables: Mapping[str, OrderedTable]
 ) -> None:
-    """Load the message table once and run all ``writers`` on it at the same time."""
-    require_apart(spark, messages_path, output_dir, writers)
+    """Load the message table once and write all ``tables`` of it at the same time.
+
+    If the messages are a single export without a source column, the tables get none either.
+    """
+    require_apart(spark, messages_path, output_dir, tables)
     messages = load_messages(spark, messages_path)
+    omitted = ["export_id"] if is_single_export(spark, messages_path) else []
+
+    def write(name: str) -> None:
+        write_csv(tables[name](messages).drop(*omitted), child(output_dir, name))
+
     # From Parquet each table reads just its own columns; CSV is worth parsing only once.
     with nullcontext() if is_parquet(spark, messages_path) else cached(messages):
-        run_together(
-            spark,
-            *(partial(write, messages, child(output_dir, name)) for name, write in writers.items()),
-        )
+        run_together(spark, *(partial(write, name) for name in tables))
 
 
 def read_analysis(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -54,26 +54,46 @@ def run_export_job(
     return export_deliveries(pieces, partial(child, output_dir), settings)
 
 
+def run_single_export(
+    spark: SparkSession, input_path: str, output_dir: str, settings: ExportSettings = STANDARD
+) -> ExportTotals:
+    """``run_export_job`` for exactly one file, whose tables then need no ``file_id`` column.
+
+    With nothing else to go on with, a malformed file is an error here and nothing is written.
+    """
+    require_apart(spark, input_path, output_dir, EXPORT_TABLES)
+    pieces = read_deliveries(spark, input_path)
+    files = file_verdicts(pieces).take(2)
+    if len(files) > 1:
+        raise ValueError(f"{input_path} holds more than one file")
+    if files and not files[0].well_formed:
+        place = f" in record {files[0].first_bad_record}" if files[0].first_bad_record else ""
+        raise ValueError(f"{input_path} is malformed: {files[0].verdict}{place}")
+    exports = RawExports.from_deliveries(pieces, settings.missing_tokens)
+    messages = rebuild_messages(exports, settings).drop(*exports.keys)
+    return write_export_tables(messages, (), pieces, partial(child, output_dir))
+
+
 def export_deliveries(
     pieces: DataFrame, path_of: Callable[[str], str], settings: ExportSettings = STANDARD
 ) -> ExportTotals:
     """``run_export_job`` for loaded deliveries; ``path_of`` gives the path of each table."""
     exports = RawExports.from_deliveries(pieces, settings.missing_tokens)
-    return write_export_tables(rebuild_messages(exports, settings), "file_id", pieces, path_of)
+    return write_export_tables(rebuild_messages(exports, settings), exports.keys, pieces, path_of)
 
 
 def write_export_tables(
-    messages: DataFrame, key: str, pieces: DataFrame, path_of: Callable[[str], str]
+    messages: DataFrame, keys: Sequence[str], pieces: DataFrame, path_of: Callable[[str], str]
 ) -> ExportTotals:
-    """Validate ``messages``, numbered within ``key``, and only then write the four tables."""
-    with cached(messages), cached(summarize_messages(messages, [key])) as summary:
+    """Validate ``messages``, numbered within ``keys``, and only then write the four tables."""
+    with cached(messages), cached(summarize_messages(messages, keys)) as summary:
         require_valid(messages)
         rebuilt, delivered, _, _ = run_together(
             messages.sparkSession,
             run_totals(summary).first,
             lambda: _count_files(quarantine_deliveries(pieces, path_of)),
-            lambda: write_messages(messages, path_of(MESSAGES), key),
-            lambda: write_summary(summary, path_of(SUMMARY), key),
+            lambda: write_messages(messages, path_of(MESSAGES), keys),
+            lambda: write_summary(summary, path_of(SUMMARY), keys),
         )
     totals = ExportTotals(*rebuilt, *delivered)
     log.info("Wrote %d conversations with %d messages from %d files, %d of them rejected", *totals)

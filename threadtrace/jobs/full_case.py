@@ -7,7 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrace.jobs.analyses import feature_writers, report_writers, write_analyses
+from threadtrace.jobs.analyses import feature_tables, report_tables, write_analyses
 from threadtrace.jobs.export import EXPORT_TABLES, MESSAGES, SUMMARY, write_export_tables
 from threadtrace.plans.delivery_audit import newest_per_export, usable_deliveries
 from threadtrace.plans.reconstruction import RawExports, rebuild_messages
@@ -51,9 +51,9 @@ def run_full_case_job(
         pieces.join(newest, "file_id", "left_semi"), settings.missing_tokens, ["export_id"]
     )
     messages = rebuild_messages(exports, settings)
-    write_export_tables(messages, "export_id", pieces, partial(child, output_dir))
-    writers = report_writers() | feature_writers(burst_threshold_seconds)
-    write_analyses(spark, child(output_dir, MESSAGES), output_dir, writers)
+    write_export_tables(messages, exports.keys, pieces, partial(child, output_dir))
+    tables = report_tables() | feature_tables(burst_threshold_seconds)
+    write_analyses(spark, child(output_dir, MESSAGES), output_dir, tables)
     return control_totals(spark, output_dir)
 
 

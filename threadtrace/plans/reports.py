@@ -82,6 +82,9 @@ class Report(NamedTuple):
         by_keys = [F.asc(key) for key in self.keys]
         return [F.desc(self.measure), *by_keys] if self.measure else by_keys
 
+    def ranked(self, messages: DataFrame) -> DataFrame:
+        return self.build(messages).orderBy(*self.order())
+
 
 REPORTS = {
     "conversations_with_deleted_messages": Report(

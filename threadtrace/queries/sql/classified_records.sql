@@ -12,10 +12,11 @@ WITH kinds AS (
 ), numbered AS (
     SELECT *,
         row_number() OVER in_file AS row_num,
-        count(*) FILTER (kind = 'marker') OVER in_file AS conv_seq
+        sum((kind = 'marker')::INT) OVER in_file::BIGINT AS conv_seq
     FROM kinds
-    WINDOW in_file AS (PARTITION BY export_id ORDER BY file_offset)
+    WINDOW in_file AS (PARTITION BY export_id ORDER BY file_offset ROWS UNBOUNDED PRECEDING)
 )
 SELECT *,
-    max(col1) FILTER (kind = 'marker') OVER (PARTITION BY export_id, conv_seq) AS extraction_group_id
+    max(if(kind = 'marker', col1, NULL)) OVER (PARTITION BY export_id, conv_seq)
+        AS extraction_group_id
 FROM numbered

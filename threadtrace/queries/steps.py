@@ -211,6 +211,6 @@ def sort_timeline(spark: SparkSession, case_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, case_dir: str) -> DataFrame:
     """Write all seven analysis tables as CSV, and return their control totals."""
     output_dir = new_work_folder(spark, "analyses")
-    writers = analyses.report_writers() | analyses.feature_writers()
-    analyses.write_analyses(spark, table_path(case_dir, "stored_messages"), output_dir, writers)
-    return full_case.control_totals(spark, output_dir, writers)
+    tables = analyses.report_tables() | analyses.feature_tables()
+    analyses.write_analyses(spark, table_path(case_dir, "stored_messages"), output_dir, tables)
+    return full_case.control_totals(spark, output_dir, tables)

@@ -20,6 +20,7 @@ from threadtrace.settings import CSV_FILE_ROWS
 from threadtrace.sources.folders import first_data_file, replacing
 from threadtrace.sources.tables import is_parquet
 
+_SOURCE_COLUMNS = ("export_id", "file_id")
 _TIME = TIME.simpleString()
 _DIALECT = {
     "header": True,
@@ -70,15 +71,15 @@ def number_as_written(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_running(tables, keys, ["_line"], each_file, position=through(F.sum, "1"))
 
 
-def write_messages(messages: DataFrame, path: str, key: str = "export_id") -> None:
+def write_messages(messages: DataFrame, path: str, keys: Sequence[str] = ("export_id",)) -> None:
     """Write a message table in source order."""
-    write_csv(messages, path, [key, "row_num"])
+    write_csv(messages, path, [*keys, "row_num"])
 
 
-def write_summary(summary: DataFrame, path: str, key: str = "export_id") -> None:
+def write_summary(summary: DataFrame, path: str, keys: Sequence[str] = ("export_id",)) -> None:
     """Write a conversation summary in block order, its participants spelled as one list."""
     spelled = summary.withColumn("participants", list_text(F.col("participants")))
-    write_csv(spelled, path, [key, "conv_seq"])
+    write_csv(spelled, path, [*keys, "conv_seq"])
 
 
 def written_summary_schema(**source: DataType) -> StructType:
@@ -96,10 +97,9 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(spark, path):
         return spark.read.schema(CASE_TABLES["stored_messages"]).parquet(str(path))
-    first_line = spark.read.text(first_data_file(spark, path) or str(path), lineSep="\n").first()
-    header = first_line.value if first_line else ""
+    header = _header(spark, path)
     leading = header.split(",")[0]
-    source = {leading: LONG} if leading in ("export_id", "file_id") else {}
+    source = {leading: LONG} if leading in _SOURCE_COLUMNS else {}
     layout = message_schema(**source)
     if header.rstrip("\r").split(",") != layout.names:
         raise ValueError(f"{path} is not a message table: its columns must be {layout.names}")
@@ -107,3 +107,13 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, str(path), layout, line_end).selectExpr(
         f"{leading if source else '0L'} AS export_id", *message_schema().names
     )
+
+
+def is_single_export(spark: SparkSession, path: str) -> bool:
+    """Whether the message table at ``path`` has no source column."""
+    return not is_parquet(spark, path) and not _header(spark, path).startswith(_SOURCE_COLUMNS)
+
+
+def _header(spark: SparkSession, path: str) -> str:
+    first_line = spark.read.text(first_data_file(spark, path) or str(path), lineSep="\n").first()
+    return first_line.value if first_line else ""
