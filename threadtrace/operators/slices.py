@@ -8,6 +8,7 @@ large groups are cut, so the extra work is in proportion to the skew that is rea
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from threadtrace.settings import LARGE_GROUP_ROWS, SLICE_ROWS, Tunable
 from threadtrace.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # Up to this many large groups are listed in the plan. With more, every group is cut.
@@ -61,6 +64,7 @@ def listed_groups(groups: DataFrame, keys: Sequence[str]) -> Column | None:
     if not found:
         return None
     if len(found) > _MAX_LISTED_GROUPS:
+        log.warning("Too many large groups of %s to list, so all are cut into slices", keys)
         return F.lit(True)
     return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for (value,) in found)})")
 

@@ -53,8 +53,9 @@ class BatchStore:
         return [self.path(table, batch) for batch in range(self.next_batch())]
 
     def stage(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
-        """Write one table of a batch that is not committed yet, and read it back."""
-        return write_table(rows, self.path(table, batch))
+        """Write one table of an uncommitted batch, and read it back in the store's session."""
+        write_table(rows, self.path(table, batch))
+        return self.spark.read.schema(rows.schema).parquet(self.path(table, batch))
 
     def commit(self, batch: int) -> None:
         create_empty_file(self.spark, self._marker(batch))

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """Some file that Spark would read at ``path``, which may be a file, a folder or a glob."""
     system, location = locate(spark, path)

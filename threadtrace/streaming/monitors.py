@@ -14,9 +14,9 @@ from threadtrace.operators import bursts
 from threadtrace.plans.holds import HoldSegments, deletion_alerts
 from threadtrace.plans.reports import hourly_activity
 from threadtrace.schemas import CONVERSATION_KEY, LONG, MESSAGE_KEY, TEXT, TIME, schema
-from threadtrace.settings import BURST_THRESHOLD_SECONDS
+from threadtrace.settings import BURST_THRESHOLD_SECONDS, SLICE_ROWS
 from threadtrace.sources.batch_store import StoredTable
-from threadtrace.sources.workspace import cached, materialize
+from threadtrace.sources.workspace import materialize
 from threadtrace.streaming.base import StreamJob
 
 
@@ -51,21 +51,25 @@ class ConversationMonitor(StreamJob):
     )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # A row says two things: this message exists, and this sender takes part. Passing each
-        # statement on only the first time makes even the count of participants a plain count.
-        statements = arrivals.where(IN_CONVERSATION).selectExpr(
-            *CONVERSATION_KEY,
-            "conversation_datetime",
-            f"stack(2, row_num, NULL, {IS_DELETED}, NULL, sender_email, false)"
-            " AS (message, participant, deleted)",
+        rows = arrivals.where(IN_CONVERSATION)
+        new_messages = rows.selectExpr(
+            *CONVERSATION_KEY, "row_num", "conversation_datetime", f"{IS_DELETED} AS deleted"
+        ).dropDuplicates(MESSAGE_KEY)
+        # Letting each participant through once makes their exact number a plain count. It takes two
+        # steps, so that a bot's messages in a huge conversation do not all meet in one task.
+        seat = [*CONVERSATION_KEY, "sender_email"]
+        new_participants = (
+            rows.selectExpr(*seat, f"row_num div {SLICE_ROWS.get(self.spark)} AS slice")
+            .dropDuplicates([*seat, "slice"])
+            .dropDuplicates(seat)
         )
         return (
-            statements.dropDuplicates([*CONVERSATION_KEY, "message", "participant"])
+            new_messages.unionByName(new_participants, allowMissingColumns=True)
             .groupBy(*CONVERSATION_KEY)
             .agg(
-                F.count("message").alias("total_messages"),
+                F.count("row_num").alias("total_messages"),
                 F.count_if("deleted").alias("deleted_count"),
-                F.count("participant").alias("participant_count"),
+                F.count("sender_email").alias("participant_count"),
                 F.min("conversation_datetime").alias("conversation_start"),
                 F.max("conversation_datetime").alias("conversation_end"),
             )
@@ -105,10 +109,10 @@ class DeletionAlerts(StreamJob):
         ).dropDuplicates(MESSAGE_KEY)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            # The stateful step must run once and in full, even if no hold needs its output.
-            rows.count()
-            super().write_batch(deletion_alerts(rows, self._segments, self._first_holds), batch)
+        # Written down first: the stateful step then runs exactly once, and the joins that follow
+        # get adaptive execution, which Spark turns off within a stateful stream.
+        deletions = self.store.stage("deletions", batch, rows)
+        super().write_batch(deletion_alerts(deletions, self._segments, self._first_holds), batch)
 
 
 class SenderBursts(StreamJob):

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtrace.sources.folders import bytes_in
 from threadtrace.sources.workspace import new_work_folder
 from threadtrace.streaming.base import StreamJob
 
-_ROWS_PER_PARTITION = 5_000_000
+_SMALLEST_PARTITION_BYTES = 2 << 20
+_LARGEST_PARTITION_BYTES = 128 << 20
 
 
 def replay(job: StreamJob, rows: DataFrame, waves: int = 3) -> DataFrame:
@@ -17,9 +19,16 @@ def replay(job: StreamJob, rows: DataFrame, waves: int = 3) -> DataFrame:
     The job stops after each wave and resumes from its saved progress, as a scheduled job would.
     """
     landing_dir = new_work_folder(job.spark, "landing")
-    partitions = max(job.spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_PARTITION)
     wave_of_row = F.pmod(F.xxhash64(*rows.columns), waves)
+    partitions = None
     for wave in range(waves):
         rows.where(wave_of_row == wave).write.mode("append").parquet(landing_dir)
+        partitions = partitions or _partitions(job.spark, waves * bytes_in(job.spark, landing_dir))
         job.catch_up(landing_dir, partitions)
     return job.result()
+
+
+def _partitions(spark: SparkSession, total_bytes: int) -> int:
+    """Size the state as adaptive execution sizes a shuffle, which it cannot do for a stream."""
+    cores = min(spark.sparkContext.defaultParallelism, total_bytes // _SMALLEST_PARTITION_BYTES)
+    return max(2, cores, total_bytes // _LARGEST_PARTITION_BYTES)
