@@ -19,9 +19,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def time_bucket(time: Column, seconds: int) -> Column:
-    """The number of the period of ``seconds`` that holds ``time``; it rises with the time."""
-    elapsed = (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long")
-    return F.call_function("div", elapsed, F.lit(seconds))
+    """The number of the period of ``seconds`` that holds ``time``; for 0, of its microsecond."""
+    elapsed = time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    period = f"INTERVAL {seconds} SECONDS" if seconds else "INTERVAL 1 MICROSECOND"
+    return F.call_function("div", elapsed, F.expr(period))
 
 
 def at_hour(day: Column, hour: Column) -> Column:

@@ -1,28 +1,28 @@
 """Find runs of messages that follow each other closely.
 
 Messages are first reduced to time buckets as wide as the threshold. Within a bucket every message
-is close enough to the one before, so only the gaps between buckets are left to check. A key has at
-most one row per bucket, so the windows here are bounded by the calendar (about half a million rows
-for a year at 60 seconds) however many messages the key has, and whether or not their times tie.
+is close enough to the one before, so only the gaps between buckets are left to check. That also
+settles ties: a million messages that share their block's time are one row before any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.functions.messages import HAS_TIME, count_deleted
 from threadtrace.functions.times import seconds_between, time_bucket
+from threadtrace.operators.running import before, through, with_running
+from threadtrace.operators.slices import Slices, by_number
 
 
 def bucket_of(seconds: int) -> Column:
     """The bucket of a message's time, for a threshold of ``seconds``."""
     if seconds < 0 or seconds != int(seconds):
         raise ValueError(f"A burst threshold is a whole number of seconds from 0, not {seconds}")
-    time = F.col("conversation_datetime")
-    return (time_bucket(time, int(seconds)) if seconds else time).alias("bucket")
+    return time_bucket(F.col("conversation_datetime"), int(seconds)).alias("bucket")
 
 
 def time_buckets(messages: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -42,10 +42,15 @@ def bucket_measures() -> list[Column]:
     ]
 
 
-def with_leading_gap(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bucket_slices(rows: DataFrame, keys: Sequence[str]) -> Slices | None:
+    """How to cut the buckets of the keys that have very many ``rows``, messages or buckets."""
+    return by_number(rows, keys, "bucket")
+
+
+def with_leading_gap(buckets: DataFrame, keys: Sequence[str], slices: Slices | None) -> DataFrame:
     """Add ``leading_gap``: the seconds of silence before each bucket's first message."""
-    previous = F.lag("last_time").over(Window.partitionBy(*keys).orderBy("bucket"))
-    return buckets.withColumn("leading_gap", seconds_between(previous, F.col("first_time")))
+    ordered = with_running(buckets, keys, ["first_time"], slices, latest=before(F.max, "last_time"))
+    return ordered.withColumn("leading_gap", seconds_between(F.col("latest"), F.col("first_time")))
 
 
 def count_close(seconds: int) -> Column:
@@ -56,22 +61,26 @@ def count_close(seconds: int) -> Column:
     return F.expr(f"sum(greatest(timed_count - 1, 0) + if(leading_gap <= {seconds}, 1, 0))")
 
 
-def with_burst_number(buckets: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Add ``burst``, which is equal for the buckets of one unbroken run."""
-    so_far = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    openings = F.expr(f"sum(if(leading_gap <= {seconds}, 0, 1))")
-    return with_leading_gap(buckets, keys).withColumn("burst", openings.over(so_far))
+def chain_buckets(
+    buckets: DataFrame, keys: Sequence[str], slices: Slices | None, seconds: int, *measures: Column
+) -> DataFrame:
+    """One row per unbroken run of two or more messages, with any further ``measures``.
 
-
-def merge_buckets(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per run of two or more messages, from the rows of ``with_burst_number``."""
+    ``buckets`` are rows of ``time_buckets``, which may be divided more finely than by ``keys``.
+    """
+    continues = F.expr(f"(leading_gap <= {seconds}) IS TRUE")
+    linked = with_leading_gap(buckets, keys, slices).withColumn("continues", continues)
+    openings = through(F.sum, "int(NOT continues)")
     return (
-        numbered.groupBy(*keys, "burst")
+        with_running(linked, keys, ["first_time", "continues"], slices, burst=openings)
+        .groupBy(*keys, "burst")
         .agg(
             F.min("first_time").alias("burst_start"),
             F.max("last_time").alias("burst_end"),
             F.sum("timed_count").alias("total_messages"),
+            *measures,
             F.sum("deleted_count").alias("deleted_count"),
         )
         .where("total_messages >= 2")
+        .drop("burst")
     )

@@ -44,7 +44,8 @@ def _shrink(edges: DataFrame, seed: int) -> DataFrame:
     return (
         # Rebalancing keeps a node's edges together, but splits those of a hub over many tasks.
         edges.hint("rebalance", "a")
-        .sortWithinPartitions("a")
+        # A total order, so that a retried task forms the same shares and picks the same roots.
+        .sortWithinPartitions("a", "b")
         .selectExpr(
             "a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority"
         )

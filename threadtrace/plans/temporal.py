@@ -102,7 +102,8 @@ def _gap_buckets(messages: DataFrame, seconds: int) -> DataFrame:
     buckets = by_conversation(messages, bursts.bucket_of(seconds)).agg(
         *bursts.bucket_measures(), count_with_text().alias("with_text")
     )
-    return bursts.with_leading_gap(buckets, CONVERSATION_KEY)
+    slices = bursts.bucket_slices(messages.where(IN_CONVERSATION), CONVERSATION_KEY)
+    return bursts.with_leading_gap(buckets, CONVERSATION_KEY, slices)
 
 
 def burst_activity(
@@ -160,24 +161,11 @@ def burst_episodes(
 ) -> DataFrame:
     """Each rapid exchange of two or more messages: when it ran, who took part, what was deleted."""
     timed = messages.where(f"{IN_CONVERSATION} AND {HAS_TIME}")
-    buckets = bursts.time_buckets(timed, CONVERSATION_KEY, threshold_seconds)
-    numbered = bursts.with_burst_number(buckets, CONVERSATION_KEY, threshold_seconds)
-    participants = (
-        timed.select(*CONVERSATION_KEY, bursts.bucket_of(threshold_seconds), "sender_email")
-        .distinct()
-        .join(numbered, [*CONVERSATION_KEY, "bucket"])
-        .groupBy(*CONVERSATION_KEY, "burst")
-        .agg(count_participants().alias("participant_count"))
-    )
-    return (
-        bursts.merge_buckets(numbered, CONVERSATION_KEY)
-        .join(participants, [*CONVERSATION_KEY, "burst"])
-        .selectExpr(
-            *CONVERSATION_KEY,
-            "burst_start AS episode_start",
-            "burst_end AS episode_end",
-            "total_messages",
-            "participant_count",
-            "deleted_count",
-        )
-    )
+    buckets = bursts.time_buckets(timed, [*CONVERSATION_KEY, "sender_email"], threshold_seconds)
+    return bursts.chain_buckets(
+        buckets,
+        CONVERSATION_KEY,
+        bursts.bucket_slices(timed, CONVERSATION_KEY),
+        threshold_seconds,
+        count_participants().alias("participant_count"),
+    ).withColumnsRenamed({"burst_start": "episode_start", "burst_end": "episode_end"})

@@ -141,6 +141,6 @@ class SenderBursts(StreamJob):
         return bursts.time_buckets(known, ["sender_email"], BURST_THRESHOLD_SECONDS)
 
     def result(self) -> DataFrame:
-        buckets = super().result()
-        numbered = bursts.with_burst_number(buckets, ["sender_email"], BURST_THRESHOLD_SECONDS)
-        return bursts.merge_buckets(numbered, ["sender_email"]).drop("burst")
+        buckets, sender = super().result(), ["sender_email"]
+        slices = bursts.bucket_slices(self.store.history(self.table), sender)
+        return bursts.chain_buckets(buckets, sender, slices, BURST_THRESHOLD_SECONDS)
