@@ -1,11 +1,12 @@
-"""The command line. The export is made up for the test."""
+"""The command line. The exports are made up for the tests."""
 
 import pytest
 
-from tests.helpers import rows_of
+from tests.helpers import at, delivery, message, rows_of, write_rows
 from threadtrace.cli import main
 from threadtrace.jobs.analyses import read_analysis
 from threadtrace.sources.csv_tables import load_messages
+from threadtrace.streaming.monitors import TimelineMonitor
 
 
 def test_from_one_file_to_its_features(spark, tmp_path, capsys):
@@ -24,6 +25,22 @@ def test_from_one_file_to_its_features(spark, tmp_path, capsys):
     ]
 
 
+def test_a_redelivery_replaces_the_published_tables(spark, tmp_path):
+    folders = [f"--output={tmp_path}/store", f"--publish={tmp_path}/current"]
+    for file_id, content in enumerate(["a@x.io,one\na@x.io,two", "a@x.io,three"]):
+        files = [delivery(file_id, content, export_id=7)]
+        source = write_rows(tmp_path / f"{file_id}.parquet", "export_files", files)
+        main(["upsert", f"--input={source}", *folders])
+    published = load_messages(spark, tmp_path / "current" / "clean_messages")
+    assert rows_of(published.select("export_id", "message_text")) == [(7, "three")]
+
+
+def test_a_stream_catches_up_and_stops(spark, tmp_path):
+    write_rows(tmp_path / "landing" / "0.parquet", "stored_messages", [message(1)])
+    main(["stream", "timeline", f"--input={tmp_path}/landing", f"--output={tmp_path}/out"])
+    assert rows_of(TimelineMonitor(spark, tmp_path / "out").result()) == [(at(0), 1, 0)]
+
+
 def test_a_named_query_is_written_to_a_new_folder(spark, awkward_case, tmp_path):
     main(["query", "run_totals", f"--case={awkward_case}", f"--output={tmp_path}/totals"])
     assert spark.read.parquet(f"{tmp_path}/totals").count() == 1

@@ -90,11 +90,12 @@ def test_a_single_export_must_be_one_well_formed_file(spark, tmp_path, name, err
     assert not (tmp_path / "out").exists()
 
 
-def test_nothing_is_written_if_validation_fails(spark, tmp_path):
-    invalid = frame(spark, "stored_messages", [message(1, sender=None)])
+@pytest.mark.parametrize("dropped", [[], ["conversation_id"]])
+def test_nothing_is_written_if_validation_fails(spark, tmp_path, dropped):
+    invalid = frame(spark, "stored_messages", [message(1, sender=None)]).drop(*dropped)
     pieces = inspect_files(frame(spark, "export_files", [delivery(1, CHAT)]))
     with pytest.raises(ValidationError):
-        export.write_export_tables(invalid, "export_id", pieces, partial(child, tmp_path))
+        export.write_export_tables(invalid, ["export_id"], pieces, partial(child, tmp_path))
     assert not list(tmp_path.iterdir())
 
 

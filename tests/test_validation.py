@@ -2,6 +2,7 @@ import pytest
 
 from tests.helpers import frame, message
 from threadtrace.plans.validation import ValidationError, require_valid
+from threadtrace.queries.evidence import validate_messages
 
 
 def table(spark, *rows):
@@ -31,6 +32,12 @@ def test_missing_columns_are_named_first_and_in_order(spark):
     assert str(failure.value) == "Missing required columns: ['message_text', 'sender_email']"
 
 
+def test_a_column_missing_from_the_stored_files_is_reported(spark, tmp_path):
+    table(spark).drop("platform_call_id").write.parquet(f"{tmp_path}/stored_messages.parquet")
+    with pytest.raises(ValidationError, match=r"\['platform_call_id'\]"):
+        validate_messages(spark, tmp_path)
+
+
 def test_what_the_gate_lets_through(spark):
     messages = table(spark, message(2, sender=""), message(3, message_sequence=None))
     for passing in (messages, messages.drop("row_num", "export_id"), messages.where("false")):

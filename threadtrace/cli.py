@@ -80,8 +80,10 @@ def _resume_export(spark: SparkSession, options: Options) -> None:
 
 def _upsert(spark: SparkSession, options: Options) -> None:
     """Replace the stored exports for which a newer delivery has come."""
-    pieces = read_deliveries(spark, options.input)
-    print(f"changed: {CurrentExports(spark, options.output).upsert(pieces, _settings(options))}")
+    current = CurrentExports(spark, options.output)
+    print(f"changed: {current.upsert(read_deliveries(spark, options.input), _settings(options))}")
+    if options.publish:
+        current.publish(options.publish)
 
 
 def _refresh_participants(spark: SparkSession, options: Options) -> None:
@@ -147,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     resume = add_job("resume-export", _resume_export, _DELIVERIES, reading)
     resume.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     resume.add_argument("--max-batches", type=int, help="stop after this many batches")
-    add_job("upsert", _upsert, _DELIVERIES, reading)
+    upsert = add_job("upsert", _upsert, _DELIVERIES, reading)
+    upsert.add_argument("--publish", help="also write the current tables as CSV to this folder")
     add_job("refresh-participants", _refresh_participants, _MESSAGES)
     stream = add_job("stream", _stream, "the folder in which files land")
     stream.add_argument("job", choices=STREAMS)

@@ -86,15 +86,16 @@ def write_export_tables(
     messages: DataFrame, keys: Sequence[str], pieces: DataFrame, path_of: Callable[[str], str]
 ) -> ExportTotals:
     """Validate ``messages``, numbered within ``keys``, and only then write the four tables."""
-    with cached(messages), cached(summarize_messages(messages, keys)) as summary:
+    with cached(messages):
         require_valid(messages)
-        rebuilt, delivered, _, _ = run_together(
-            messages.sparkSession,
-            run_totals(summary).first,
-            lambda: _count_files(quarantine_deliveries(pieces, path_of)),
-            lambda: write_messages(messages, path_of(MESSAGES), keys),
-            lambda: write_summary(summary, path_of(SUMMARY), keys),
-        )
+        with cached(summarize_messages(messages, keys)) as summary:
+            rebuilt, delivered, _, _ = run_together(
+                messages.sparkSession,
+                run_totals(summary).first,
+                lambda: _count_files(quarantine_deliveries(pieces, path_of)),
+                lambda: write_messages(messages, path_of(MESSAGES), keys),
+                lambda: write_summary(summary, path_of(SUMMARY), keys),
+            )
     totals = ExportTotals(*rebuilt, *delivered)
     log.info("Wrote %d conversations with %d messages from %d files, %d of them rejected", *totals)
     return totals

@@ -11,12 +11,16 @@ from threadtrace.plans.validation import require_valid
 from threadtrace.schemas import LONG, TIME, message_schema, schema, summary_schema
 from threadtrace.settings import STANDARD, ExportSettings
 from threadtrace.sources.batch_store import BatchStore, StoredTable
+from threadtrace.sources.csv_tables import write_messages, write_summary
+from threadtrace.sources.folders import child
 from threadtrace.sources.workspace import materialize
 
 _VERSIONS = StoredTable(
     "versions", schema(export_id=LONG, received_at=TIME, file_id=LONG), keys=["export_id"]
 )
 _SOURCE = {"export_id": LONG, "file_id": LONG}
+_ALL_MESSAGES = StoredTable("message_history", message_schema(**_SOURCE))
+_ALL_SUMMARIES = StoredTable("summary_history", summary_schema(**_SOURCE))
 
 
 class CurrentExports:
@@ -50,9 +54,9 @@ class CurrentExports:
         exports = RawExports.from_deliveries(
             pieces.join(winners, "file_id", "left_semi"), settings.missing_tokens, list(_SOURCE)
         )
-        messages = self._store.stage(MESSAGES, batch, rebuild_messages(exports, settings))
+        messages = self._store.stage(_ALL_MESSAGES.name, batch, rebuild_messages(exports, settings))
         summary = summarize_messages(require_valid(messages), list(_SOURCE))
-        self._store.write(batch, {SUMMARY: summary, _VERSIONS.name: winners})
+        self._store.write(batch, {_ALL_SUMMARIES.name: summary, _VERSIONS.name: winners})
         self._store.snapshot_if_due(_VERSIONS)
         return True
 
@@ -61,10 +65,15 @@ class CurrentExports:
         return self._store.read(_VERSIONS)
 
     def messages(self) -> DataFrame:
-        return self._current(StoredTable(MESSAGES, message_schema(**_SOURCE)))
+        return self._current(_ALL_MESSAGES)
 
     def summary(self) -> DataFrame:
-        return self._current(StoredTable(SUMMARY, summary_schema(**_SOURCE)))
+        return self._current(_ALL_SUMMARIES)
+
+    def publish(self, output_dir: str) -> None:
+        """Write both current tables as CSV, as the analysis jobs and other programs read them."""
+        write_messages(self.messages().drop("file_id"), child(output_dir, MESSAGES))
+        write_summary(self.summary().drop("file_id"), child(output_dir, SUMMARY))
 
     def _current(self, table: StoredTable) -> DataFrame:
         current = self._store.read(table).join(self.versions(), "file_id", "left_semi")

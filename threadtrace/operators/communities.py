@@ -3,9 +3,9 @@
 Two members are tied as strongly as the number of groups they share. The method is that of Blondel
 et al. (2008): move members to the community that gains most, then treat communities as members and
 repeat. It runs on the (group, member) rows, so a group of n members costs n rows and not n squared
-edges. To that end a group proposes only its strongest few communities to its members in a sweep.
-That steers the search but discards nothing: the modularity by which a sweep is kept or undone is
-exact, over all ties.
+edges. To that end all members of a group vote with their community, and the group pulls each member
+towards the winner among the communities other than its own. The modularity by which a sweep is kept
+or undone is exact, over all ties.
 
 Every choice is made on whole numbers or by a hash, so the same input gives the same split.
 """
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from threadtrace.concurrency import run_together
 from threadtrace.sources.workspace import materialize
 
-_PROPOSALS_PER_GROUP = 4
 # A level ends when a sweep gains little and few members still want to move. The gain alone would
 # mislead: in a dense network the first sweeps gain next to nothing.
 _SMALL_GAIN = 0.015
@@ -135,7 +134,7 @@ def _evaluate(network: _Network, labels: DataFrame) -> _Split:
 
 
 def _sweep(network: _Network, split: _Split, number: int, setbacks: int) -> DataFrame:
-    """New labels: each member picks the best of its community and those its groups propose."""
+    """New labels: each member picks the best of its community and those its groups vote for."""
     member = ["member", "degree", "community"]
     others = "volume - if(option = community, degree, 0)"
     gain = f"ties - degree / {network.total_degree}L * ({others})"
@@ -145,7 +144,7 @@ def _sweep(network: _Network, split: _Split, number: int, setbacks: int) -> Data
     wins_draw = f"pmod(xxhash64(member, {number}), {2 ** max(setbacks, 1)}) = 0"
     may_move = wins_draw if setbacks else f"best.size > own OR ({number} > 0 AND {wins_draw})"
     return (
-        _options(network, split)
+        _options(network, split, number)
         .groupBy(*member, "option")
         .agg(F.expr("sum(ties) AS ties"))
         .join(split.volumes.selectExpr("community AS option", "volume"), "option")
@@ -163,21 +162,31 @@ def _sweep(network: _Network, split: _Split, number: int, setbacks: int) -> Data
     )
 
 
-def _options(network: _Network, split: _Split) -> DataFrame:
-    """Per seat: its ``ties`` to its own community and to each ``option`` its group proposes."""
+def _options(network: _Network, split: _Split, number: int) -> DataFrame:
+    """Per seat: its ``ties`` to its own community, and to the strongest other one in its group."""
     keys = list(network.keys)
-    strongest = Window.partitionBy(*keys).orderBy(
-        F.desc("present"), F.xxhash64("community"), "community"
+    # A tied vote is decided by a new draw in every sweep.
+    by_votes = Window.partitionBy(*keys).orderBy(
+        F.desc("present"), F.xxhash64("community", F.lit(number)), "community"
     )
-    proposals = (
-        split.presence.withColumn("place", F.row_number().over(strongest))
-        .where(f"place <= {_PROPOSALS_PER_GROUP}")
-        .withColumnRenamed("community", "option")
+    standing = "struct(place, community AS option, present)"
+    votes = (
+        split.presence.withColumn("place", F.row_number().over(by_votes))
+        .where("place <= 2")
+        .groupBy(*keys)
+        .agg(F.expr(f"min({standing}) AS winner"), F.expr(f"max({standing}) AS runner_up"))
+        .where("winner != runner_up")
+        # Rebalanced, so that adaptive execution is free to split a large group in the join.
+        .hint("rebalance")
     )
     seated = network.seats.drop("degree").join(split.labels, "member")
     member = ["member", "degree", "community"]
     staying = seated.join(split.presence, [*keys, "community"]).selectExpr(
         *member, "community AS option", "weight * (present - weight) AS ties"
     )
-    leaving = seated.join(proposals, keys).where("option != community")
-    return staying.union(leaving.selectExpr(*member, "option", "weight * present AS ties"))
+    leaving = (
+        seated.join(votes, keys)
+        .withColumn("pull", F.expr("if(winner.option = community, runner_up, winner)"))
+        .selectExpr(*member, "pull.option", "weight * pull.present AS ties")
+    )
+    return staying.union(leaving)

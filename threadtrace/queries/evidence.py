@@ -11,7 +11,7 @@ from threadtrace.sources.tables import read_table
 
 def validate_messages(spark: SparkSession, case_dir: str) -> DataFrame:
     """The output checks on every export, with the first failure."""
-    return validation.validation_report(inputs.messages(spark, case_dir))
+    return validation.validation_report(inputs.unchecked_messages(spark, case_dir))
 
 
 def message_table_audit(spark: SparkSession, case_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtrace.plans.reconstruction import RawExports
 from threadtrace.sources.deliveries import read_deliveries
-from threadtrace.sources.tables import read_table, table_path
+from threadtrace.sources.tables import read_as_stored, read_table, table_path
 
 
 def raw_exports(spark: SparkSession, case_dir: str) -> RawExports:
@@ -22,6 +22,11 @@ def messages(spark: SparkSession, case_dir: str) -> DataFrame:
     return read_table(spark, case_dir, "stored_messages")
 
 
+def unchecked_messages(spark: SparkSession, case_dir: str) -> DataFrame:
+    """``messages`` with just the columns that are really stored, for the checks to judge."""
+    return read_as_stored(spark, table_path(case_dir, "stored_messages"), "stored_messages")
+
+
 def register(spark: SparkSession, case_dir: str) -> DataFrame:
     return read_table(spark, case_dir, "export_register")
 

@@ -134,18 +134,18 @@ def summary_deleted_flag(spark: SparkSession, case_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, case_dir: str) -> DataFrame:
     """The columns that the analyses require, and how often each is null."""
-    return validation.required_column_nulls(inputs.messages(spark, case_dir))
+    return validation.required_column_nulls(inputs.unchecked_messages(spark, case_dir))
 
 
 def check_sender_not_null(spark: SparkSession, case_dir: str) -> DataFrame:
     """The sender check alone, per export."""
-    messages = inputs.messages(spark, case_dir)
+    messages = inputs.unchecked_messages(spark, case_dir)
     return validation.validation_report(messages, checks=[validation.SENDER_CHECK])
 
 
 def check_sequence_positive(spark: SparkSession, case_dir: str) -> DataFrame:
     """The sequence check alone, per export."""
-    messages = inputs.messages(spark, case_dir)
+    messages = inputs.unchecked_messages(spark, case_dir)
     return validation.validation_report(messages, checks=[validation.SEQUENCE_CHECK])
 
 

@@ -15,10 +15,10 @@ from pyspark.sql.types import DataType, StructField, StructType
 from threadtrace.functions.text import list_text
 from threadtrace.operators.running import through, with_running
 from threadtrace.operators.slices import Slices
-from threadtrace.schemas import CASE_TABLES, LONG, TEXT, TIME, message_schema, summary_schema
+from threadtrace.schemas import LONG, TEXT, TIME, message_schema, summary_schema
 from threadtrace.settings import CSV_FILE_ROWS
 from threadtrace.sources.folders import first_data_file, replacing
-from threadtrace.sources.tables import is_parquet
+from threadtrace.sources.tables import is_parquet, read_as_stored
 
 _SOURCE_COLUMNS = ("export_id", "file_id")
 _TIME = TIME.simpleString()
@@ -95,7 +95,7 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
     all is taken to be a single export, with id 0.
     """
     if is_parquet(spark, path):
-        return spark.read.schema(CASE_TABLES["stored_messages"]).parquet(str(path))
+        return read_as_stored(spark, path, "stored_messages")
     header = _header(spark, path)
     leading = header.split(",")[0]
     source = {leading: LONG} if leading in _SOURCE_COLUMNS else {}

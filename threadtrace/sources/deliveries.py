@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtrace.functions import csv_text
-from threadtrace.schemas import CASE_TABLES
 from threadtrace.settings import MISSING_TOKENS
 from threadtrace.sources.csv_files import read_large_files, read_small_files
-from threadtrace.sources.tables import is_parquet
+from threadtrace.sources.tables import is_parquet, read_as_stored
 from threadtrace.sources.workspace import materialize
 
 FILE_COLUMNS = ["file_id", "export_id", "file_name", "received_at"]
@@ -29,7 +28,7 @@ FILE_COLUMNS = ["file_id", "export_id", "file_name", "received_at"]
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The pieces of what is at ``path``: a table of files, a CSV file, a folder or a glob."""
     if is_parquet(spark, path):
-        return inspect_files(spark.read.schema(CASE_TABLES["export_files"]).parquet(str(path)))
+        return inspect_files(read_as_stored(spark, path, "export_files"))
     pieces = inspect_files(read_small_files(spark, path))
     large = read_large_files(spark, path)
     return pieces if large is None else pieces.unionByName(inspect_pieces(large))

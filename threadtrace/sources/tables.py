@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from threadtrace.schemas import CASE_TABLES
 from threadtrace.sources.folders import child, first_data_file, replacing
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, case_dir: str, name: str) -> DataFrame:
     return spark.read.schema(CASE_TABLES[name]).parquet(table_path(case_dir, name))
 
 
+def read_as_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table like ``CASE_TABLES[name]``, in which a column that the files lack stays absent.
+
+    A declared schema alone would turn that column into nulls, and so hide the fault.
+    """
+    stored = spark.read.parquet(str(path)).columns
+    present = StructType([field for field in CASE_TABLES[name] if field.name in stored])
+    return spark.read.schema(present).parquet(str(path))
+
+
 def write_table(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
     """Write a table in place of any earlier version, and return what was written.
 
