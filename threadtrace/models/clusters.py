@@ -23,6 +23,7 @@ CLUSTER_FEATURES = (
 )
 _SEEDS = (1, 2, 3)
 _POINTS_PER_PARTITION = 200_000
+_MIN_PARTITIONS = 4
 
 Centre = Sequence[float]
 
@@ -34,10 +35,11 @@ def behavior_clusters(messages: DataFrame, kinds: int = 5) -> DataFrame:
     """
     features = standardized(conversation_features(messages), CLUSTER_FEATURES)
     # A layout that depends on the data alone makes the seeded sampling repeatable.
+    partitions = max(_MIN_PARTITIONS, features.count() // _POINTS_PER_PARTITION)
     points = (
         features.groupBy(*CLUSTER_FEATURES)
         .count()
-        .repartition(features.count() // _POINTS_PER_PARTITION + 1, *CLUSTER_FEATURES)
+        .repartition(partitions, *CLUSTER_FEATURES)
         .sortWithinPartitions(*CLUSTER_FEATURES)
         .select("*", as_vector(CLUSTER_FEATURES))
     )

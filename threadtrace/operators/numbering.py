@@ -17,7 +17,9 @@ def with_position(rows: DataFrame, *order: Column) -> DataFrame:
     not change afterwards. Only one count per range is collected.
     """
     placed = materialize(
-        rows.repartitionByRange(*order)
+        # The partition a row comes from lets even a mass of exact copies be split.
+        rows.withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(*order, "_range")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
