@@ -11,19 +11,47 @@ from tests.helpers import rows_of
 from threadtrace.concurrency import run_together
 from threadtrace.functions import arrow_batches
 from threadtrace.sources.batch_store import BatchStore
-from threadtrace.sources.workspace import materialize, shared_folder
+from threadtrace.sources.folders import exists
+from threadtrace.sources.workspace import materialize, release, scratch, shared_folder
 
 
-def cluster_session(settings: dict):
+def cluster_session(spark, settings: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=settings, sparkContext=context, _jsc=spark._jsc, _jvm=spark._jvm)
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+def is_stored(table) -> bool:
+    return all(exists(table.sparkSession, path) for path in table.inputFiles())
+
+
+def test_a_cluster_on_local_disks_has_to_name_its_shared_folder(spark):
+    named = cluster_session(spark, {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(cluster_session(spark, {}))
+
+
+def test_the_callers_checkpoint_folder_is_left_unset(spark):
+    materialize(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_scratch_block_removes_what_it_made_and_did_not_keep(spark):
+    earlier = materialize(spark.range(1))
+    with scratch(spark):
+        with scratch(spark) as inner:
+            (passing,) = run_together(spark, lambda: materialize(spark.range(2)))
+            kept = inner.keep(passing.where("id > 0"))
+            assert inner.keep(earlier) is earlier
+        assert not is_stored(passing) and rows_of(kept) == [(1,)]
+    assert not is_stored(kept) and is_stored(earlier)
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    own, intermediate = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(1))
+    release(own, intermediate)
+    assert is_stored(own) and not is_stored(intermediate)
 
 
 def test_a_materialized_table_is_read_from_the_shared_folder(spark):

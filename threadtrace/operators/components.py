@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from threadtrace.functions.arrow_batches import local_roots
 from threadtrace.settings import EDGES_IN_MEMORY
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the text edges (``a``, ``b``) with a ``component``.
+    """Label each ``node`` of the edges (``a``, ``b``) with a ``component``.
 
     In each pass, every task joins up its share of the edges under local roots. A node that was seen
     under several roots connects them, and those connections are the smaller graph of the next pass.
@@ -21,35 +21,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor each time: the passes grow with the logarithm of a component's size, not its diameter.
     The label is an arbitrary member of the component.
     """
-    passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        roots = materialize(_shrink(edges, seed=len(passes)))
-        passes.append(roots.selectExpr("node", "roots[0] AS component"))
-        edges = roots.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b")
-
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        merged = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = materialize(
-            earlier.join(merged, "component", "left").selectExpr(
-                "node", "coalesce(merged_into, component) AS component"
+    with scratch(edges.sparkSession) as work:
+        passes: list[DataFrame] = []
+        edges = materialize(edges)
+        while (edge_count := edges.count()) or not passes:
+            roots = materialize(_shrink(edges, edge_count, seed=len(passes)))
+            passes.append(roots.selectExpr("node", "roots[0] AS component"))
+            edges = roots.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b")
+
+        labels = passes.pop()
+        for earlier in reversed(passes):
+            merged = labels.selectExpr("node AS component", "component AS merged_into")
+            labels = materialize(
+                earlier.join(merged, "component", "left").selectExpr(
+                    "node", "coalesce(merged_into, component) AS component"
+                )
             )
-        )
-    return labels
+        return work.keep(labels)
 
 
-def _shrink(edges: DataFrame, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """Each node with its local ``roots``: at most one for each share of the edges."""
-    join_up = partial(local_roots, max_edges=EDGES_IN_MEMORY.get(edges.sparkSession))
+    share = EDGES_IN_MEMORY.get(edges.sparkSession)
+    node = edges.schema["a"].dataType.simpleString()
     return (
         # Rebalancing keeps a node's edges together, but splits those of a hub over many tasks.
         edges.hint("rebalance", "a")
+        # The fuller the shares, the fewer the passes.
+        .coalesce(edge_count // share + 1)
         # A total order, so that a retried task forms the same shares and picks the same roots.
         .sortWithinPartitions("a", "b")
         .selectExpr(
             "a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority"
         )
-        .mapInArrow(join_up, "node string, root string")
+        .mapInArrow(partial(local_roots, max_edges=share), f"node {node}, root {node}")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))
     )

@@ -19,6 +19,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -81,13 +87,8 @@ def require_apart(
     spark: SparkSession, input_path: str, output_dir: str, tables: Iterable[str]
 ) -> None:
     """Refuse output ``tables`` that would replace their own input, or be read as part of it."""
-
-    def qualified(path: str) -> str:
-        system, location = locate(spark, path)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
-
-    source = qualified(input_path)
+    source = child(qualified(spark, input_path), "")
     for table in tables:
-        target = qualified(child(output_dir, table))
+        target = child(qualified(spark, child(output_dir, table)), "")
         if source.startswith(target) or target.startswith(source):
             raise ValueError(f"Input {source} and output {target} must not contain each other")

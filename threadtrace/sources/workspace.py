@@ -1,31 +1,42 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Only tables that ``materialize`` wrote in this application are ever removed: by ``release``, at the
+end of a ``scratch`` block, or at the latest when the application ends.
+"""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtrace.session import overridden
-from threadtrace.sources.folders import child, locate
+from threadtrace.sources.folders import child, locate, qualified
 
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 64}
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``, else ``hadoop.tmp.dir`` of the default file system.
+
+    A cluster whose default file system is the local disk has to name a folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.split("[")[0] != "local":
+    folder = qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    if folder.startswith("file:") and context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadtrace-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,19 +44,78 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "threadtrace", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a work folder that goes with the enclosing ``scratch`` block, or the application."""
+    path = new_work_folder(spark, purpose)
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    if block := _innermost.get():
+        block.folders.add(path)
+    return path
+
+
 def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and read it back.
 
-    This cuts the lineage, and later joins are planned from the table's real size. The table is
-    removed when the application ends. ``bulky`` rows, each of many kilobytes, are stored in small
-    row groups, because a reader loads thousands of rows of a group at once.
+    This cuts the lineage, and later joins are planned from the table's real size. ``bulky`` rows,
+    each of many kilobytes, are stored in small row groups, because a reader loads thousands of rows
+    of a group at once.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, "intermediate")
-    rows.write.options(**(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
+    path = temporary_folder(spark, "intermediate")
+    rows.write.mode("append").options(**(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing reads any more. Other tables are left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
-    system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
+class Scratch:
+    """The temporary folders made within a ``scratch`` block."""
+
+    def __init__(self, outer: Scratch | None) -> None:
+        self.folders: set[str] = set()
+        self._outer = outer
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as a materialized table that outlives this block."""
+        table = rows if rows in _paths else materialize(rows)
+        if _paths[table] in self.folders:
+            self.folders.remove(_paths[table])
+            if self._outer:
+                self._outer.folders.add(_paths[table])
+        return table
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """Remove the intermediate tables made within the block, except those given to ``keep``."""
+    block = Scratch(_innermost.get())
+    token = _innermost.set(block)
+    try:
+        yield block
+    finally:
+        _innermost.reset(token)
+        for path in block.folders:
+            _remove(spark, path)
+
+
+def shuffles_dropped(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, free each action's shuffle files when it ends, not at some later time."""
+    return overridden(spark, {_DROP_SHUFFLE_FILES: "true"})
 
 
 @contextmanager
