@@ -17,18 +17,16 @@ from threadtrace.functions.text import or_empty
 from threadtrace.llm.expressions import let, total
 from threadtrace.sources.workspace import materialize, shuffles_dropped
 
-_SPACE = r"\x20\x09-\x0D"
-_SYMBOLS = "#*$%&|<>"
+_OTHER_SPACE = r"\x09-\x0D"
 
-# The character classes besides small or caseless letters, and besides all that is none of these.
+# The character classes besides white space, small or caseless letters, and all that is none of these.
 _CLASSES = {
-    "space": _SPACE,
-    "symbol": _SYMBOLS,
+    "symbol": "#*$%&|<>",
     "capital": r"\p{Lu}\p{Lt}",
     "digit": r"\p{N}",
     "punctuation": r""".,;:'"()\-""",
 }
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+CHARACTER_CLASSES = (*_CLASSES, "space", "small", "other")
 
 _PLACE_BITS = 31
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
@@ -45,14 +43,12 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 32
-    max_character_distance: float = 0.3
-    max_word_distance: float = 0.35
+    max_character_distance: float = 0.17
+    max_word_distance: float = 0.3
     chance_allowance: float = 0.25
 
 
-def judge_quality(
-    documents: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
-) -> DataFrame:
+def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure each row of (``doc_id``, ``text``, ``lang``) and say whether it is ``kept``.
 
     Words end at ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
@@ -61,187 +57,190 @@ def judge_quality(
     for too few or too many repeated words. A document is kept if it passes those guards and both
     ``character_distance`` and ``word_distance`` are within their limits.
 
-    ``references`` come from ``language_references``, by default of the documents themselves. A null
-    language is a language of its own. A distance is null, and does not count, if the text has no
-    words or the language has no reference. Null and repeated ids pass through.
+    The references come from all the documents given, and a null language is a language of its own.
+    A null or blank text has no words and no distances. Null and repeated ids pass through.
     """
-    if references is None:
-        references = language_references(documents, rules)
-    measured = (
-        _texts(documents)
-        .join(references, "language", "left")
-        # A generator is the one place that the optimizer never copies an expression out of.
-        .select("doc_id", "class_shares", "word_shares", F.inline(_measures()))
-        .withColumns(
-            {
-                "n_chars": total(F.col("class_counts")).cast("long"),
-                "character_distance": _distance("class_counts", "class_shares"),
-                "word_distance": _distance("word_counts", "word_shares"),
-                "base_failed": F.expr(
-                    f"n_words < {rules.min_words}"
-                    f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-                ),
-            }
-        )
-    )
+    texts = documents.select("doc_id", F.struct("lang").alias("language"), or_empty("text").alias("text"))
+    with shuffles_dropped(documents.sparkSession):
+        # Once stored, these few rows are broadcast if Spark finds them small enough.
+        common = materialize(_common_words(texts, rules.common_words))
+        measured = materialize(_measure(texts.join(common, "language", "left"), rules))
+        references = materialize(_references(measured, rules))
 
-    def exceeds(distance: str, limit: float, counts: str, observations: str) -> Column:
-        chance = rules.chance_allowance * F.try_divide(F.size(counts), observations)
+    def exceeds(distance: str, limit: float, counts: str) -> Column:
+        chance = rules.chance_allowance * F.try_divide(F.size(counts), total(F.col(counts)))
         return F.coalesce(F.col(distance) ** 2 > limit**2 + chance, F.lit(False))
 
     def count_of(name: str) -> Column:
-        return F.col("class_counts")[list(_CLASSES).index(name)].cast("long")
+        return F.col("class_counts")[CHARACTER_CLASSES.index(name)]
 
     rejected = (
         F.col("base_failed")
-        | exceeds("character_distance", rules.max_character_distance, "class_counts", "n_chars")
-        | exceeds("word_distance", rules.max_word_distance, "word_counts", "n_words")
+        | exceeds("character_distance", rules.max_character_distance, "class_counts")
+        | exceeds("word_distance", rules.max_word_distance, "word_counts")
     )
-    return measured.select(
-        "doc_id",
-        "n_words",
-        (F.col("n_chars") - count_of("space")).alias("word_chars"),
-        count_of("symbol").alias("n_symbols"),
-        "n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        (~rejected).alias("kept"),
-        "character_distance",
-        "word_distance",
+    return (
+        measured.join(references, "language")
+        .withColumn("character_distance", _distance("class_counts", "class_shares"))
+        .withColumn("word_distance", _distance("word_counts", "word_shares"))
+        .select(
+            "doc_id",
+            "n_words",
+            (total(F.col("class_counts")) - count_of("space")).cast("long").alias("word_chars"),
+            count_of("symbol").cast("long").alias("n_symbols"),
+            "n_dup_lines",
+            "n_repeat_words",
+            "base_failed",
+            (~rejected).alias("kept"),
+            "character_distance",
+            "word_distance",
+        )
     )
 
 
-def language_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per ``language`` with its usual ``class_shares``, ``common`` words and ``word_shares``.
-
-    All documents count. A class's share is its median over the documents, in thousandths, so a
-    minority of junk does not move it. The last word share is that of all other words.
-    """
-    texts = _texts(documents)
-    counts = F.col("counts")
-    thousandths = [
-        F.round(1000 * F.try_divide(counts[number], "length")).cast("int")
-        for number in range(len(_CLASSES) + 2)
-    ]
-    classes = (
-        texts.select(
-            "language",
-            F.length("text").alias("length"),
-            F.explode(F.array(_class_counts(F.col("text")))).alias("counts"),
-        )
-        .groupBy("language")
-        .agg(F.array(*map(F.median, thousandths)).alias("medians"))
-        .select("language", _shares(F.col("medians")).alias("class_shares"))
+def _common_words(texts: DataFrame, number: int) -> DataFrame:
+    """Each ``language`` with the hashes of its most frequent words of letters, as ``common``."""
+    # Each task keeps only its own top words, so a large language is no hot key.
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    return (
+        texts.select("language.lang", F.explode(_words(F.col("text"))).alias("word"))
+        .groupBy("lang", "word")
+        .count()
+        # Naming the count keeps this test behind the aggregation, where it runs once per word.
+        .where(F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("count")) > 0)
+        .withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= number)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.xxhash64("word"))).alias("common"))
+        .select(F.struct("lang").alias("language"), "common")
     )
-    with shuffles_dropped(documents.sparkSession):
-        return materialize(classes.join(_word_references(texts, rules), "language", "left"))
 
 
-def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    # A null word stands for all the words of a text, so one count gives the languages' totals too.
-    occurrences = (
-        texts.select("language", F.explode(F.array(_words(F.col("text")))).alias("words"))
-        .selectExpr("language", "size(words) AS size", "explode(array_append(words, NULL)) AS word")
-        .groupBy("language", "word")
-        .agg(F.expr("sum(if(word IS NULL, size, 1))").alias("count"))
-    )
-    by_count = Window.partitionBy("language").orderBy(
-        F.expr(r"word NOT RLIKE '\\A[\\p{L}\\p{M}]+\\z'").asc_nulls_first(), F.desc("count"), "word"
+def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``language`` with its usual ``class_shares`` and ``word_shares``.
+
+    A class's share is its median over the documents, so that a minority of junk does not move it.
+    Shares are taken in thousandths, which bounds the memory of that exact median.
+    """
+    thousandths = (
+        F.round(1000 * F.col("shares")[number]).cast("int")
+        for number in range(len(CHARACTER_CLASSES))
     )
+    word_counts = (F.col("word_counts")[number] for number in range(rules.common_words + 1))
     return (
-        occurrences.withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= rules.common_words + 1)
+        measured.withColumn("shares", _shares(F.col("class_counts")))
         .groupBy("language")
         .agg(
-            F.max("count").alias("all_words"),
-            F.expr(
-                "sort_array(collect_list(struct(rank, word, count)) FILTER (WHERE word IS NOT NULL))"
-            ).alias("top"),
+            F.array(*map(F.median, thousandths)).alias("classes"),
+            F.array(*map(F.sum, word_counts)).alias("words"),
         )
         .select(
             "language",
-            F.col("top.word").alias("common"),
-            _shares(_with_rest(F.col("top.count"), F.col("all_words"))).alias("word_shares"),
+            _shares(F.col("classes")).alias("class_shares"),
+            _shares(F.col("words")).alias("word_shares"),
         )
     )
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    """As a struct, a null language can be joined on."""
-    language = F.struct("lang").alias("language")
-    return documents.select("doc_id", language, or_empty("text").alias("text"))
-
-
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]"), "")
+    # Splitting at one plain character is several times faster than at a class of them.
+    return F.array_remove(F.split(F.regexp_replace(text, f"[{_OTHER_SPACE}]", " "), " "), "")
 
 
-def _measures() -> Column:
-    """An array of one struct with all that is counted in ``text``."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    repeated_lines = let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
+def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """All that is counted in a text. The last of ``word_counts`` is for the uncommon words.
 
-    def measure(words: Column) -> Column:
-        common = F.transform("common", lambda w: F.size(words) - F.size(F.array_remove(words, w)))
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            repeated_lines.cast("long").alias("n_dup_lines"),
-            _repeated_words(words).cast("long").alias("n_repeat_words"),
+    Lambdas are interpreted while other functions are compiled, so as little as possible is left to
+    them, and words are handled as hashes.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^ {_OTHER_SPACE}]"))
+    common_counts = (
+        F.zeroifnull(F.size("hashes") - F.array_size(F.array_remove("hashes", F.get("common", n))))
+        for n in range(rules.common_words)
+    )
+    return (
+        texts.withColumns({"words": _words(F.col("text")), "lines": lines})
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("sorted_runs", _sorted_runs(F.col("hashes")))
+        .select(
+            "doc_id",
+            "language",
+            F.size("words").cast("long").alias("n_words"),
+            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+            _repeated_words(F.col("words"), F.col("sorted_runs")).alias("n_repeat_words"),
             _class_counts(F.col("text")).alias("class_counts"),
-            let(common, lambda counts: _with_rest(counts, F.size(words))).alias("word_counts"),
+            _with_rest(F.array(*common_counts), F.size("words")).alias("word_counts"),
         )
-
-    return F.transform(F.array(_words(F.col("text"))), measure)
+        .withColumn(
+            "base_failed",
+            (F.col("n_words") < rules.min_words)
+            | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
+        )
+    )
 
 
 def _class_counts(text: Column) -> Column:
-    """The number of characters in each of ``_CLASSES``, of small letters, and of all others."""
+    """The number of characters in each of ``CHARACTER_CLASSES``."""
+
+    def count(rest: Column, spaces: Column) -> Column:
+        def within(characters: str) -> Column:
+            return F.length(F.regexp_replace(rest, f"[^{characters}]+", ""))
+
+        removed = F.octet_length(text) - F.octet_length(rest)
+        counts = F.array(
+            *map(within, _CLASSES.values()),
+            within(_OTHER_SPACE) + spaces,
+            within(r"\p{Ll}\p{Lo}\p{Lm}\p{M}") + removed - spaces,
+        )
+        return _with_rest(counts, removed + F.length(rest))
 
-    def count(rest: Column) -> Column:
-        named = [F.length(F.regexp_replace(rest, f"[^{c}]+", "")) for c in _CLASSES.values()]
-        counts = F.array(*named, F.length(text) - F.length(rest))
-        return let(counts, lambda known: _with_rest(known, F.length(text)))
+    # Most characters are a-z or spaces, so the other classes are counted in a much shorter text.
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(
+        F.regexp_replace(text, "[a-z ]+", ""), lambda rest: let(spaces, lambda n: count(rest, n))
+    )
 
-    # Most characters are small letters, so the other classes are counted in a much shorter text.
-    return let(F.regexp_replace(text, f"[{_SMALL_LETTERS}]+", ""), count)
 
+def _sorted_runs(hashes: Column) -> Column:
+    """Each run of three words as one number, sorted: a hash, with the run's place in the low bits."""
+    runs = F.greatest(F.size(hashes) - 2, F.lit(0))
+    triples = F.arrays_zip(*(F.slice(hashes, first, runs) for first in (1, 2, 3)))
+    return F.sort_array(
+        F.transform(triples, lambda run, at: F.shiftleft(F.xxhash64(run), _PLACE_BITS).bitwiseOR(at))
+    )
 
-def _repeated_words(words: Column) -> Column:
+
+def _repeated_words(words: Column, sorted_runs: Column) -> Column:
     """How many words lie in a run of three that occurs more than once.
 
-    Sorting numbers is much faster than sorting texts. So runs are first sorted by a hash with their
-    place in its low bits, and only those that share a hash are then sorted and compared as text.
+    The few runs that share a hash are sorted again and compared as text, so the count is exact.
     """
 
-    def run_at(place: Column) -> list[Column]:
-        return [words[place + ahead] for ahead in range(3)]
-
-    def hashed(place: Column) -> Column:
-        return F.xxhash64(*run_at(place)).bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+    def with_equal_neighbour(ordered: Column, are_equal) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.arrays_zip(ordered.alias("a"), following.alias("b"))
+        equal = F.filter(pairs, lambda pair: are_equal(pair["a"], pair["b"]))
+        return let(equal, lambda found: F.concat(found["a"], found["b"]))
 
     def spelled(entry: Column) -> Column:
         place = entry.bitwiseAND(_PLACE_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("place"))
+        run = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(run.alias("run"), place.alias("place"))
 
-    def with_equal_neighbour(entries: Column, key) -> Column:
-        def among(ordered: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda entry, at: (key(entry) == key(F.get(ordered, at - 1)))
-                | (key(entry) == key(F.get(ordered, at + 1))),
-            )
-
-        return let(F.sort_array(entries), among)
-
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
-    suspects = with_equal_neighbour(hashes, lambda entry: F.shiftright(entry, _PLACE_BITS))
-    repeated = with_equal_neighbour(F.transform(suspects, spelled), lambda entry: entry["run"])
-    covered = F.flatten(F.transform(repeated, lambda run: F.sequence(run["place"], run["place"] + 2)))
-    return F.when(F.size(words) >= 3, F.size(F.array_distinct(covered))).otherwise(0)
+    suspects = with_equal_neighbour(
+        sorted_runs, lambda a, b: F.shiftright(a, _PLACE_BITS) == F.shiftright(b, _PLACE_BITS)
+    )
+    repeated = let(
+        F.sort_array(F.transform(F.array_distinct(suspects), spelled)),
+        lambda runs: with_equal_neighbour(runs, lambda a, b: a["run"] == b["run"]),
+    )
+    starts = F.array_distinct(repeated["place"])
+    covered = F.flatten(F.transform(starts, lambda place: F.array(place, place + 1, place + 2)))
+    return F.size(F.array_distinct(covered)).cast("long")
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:
-    return F.array_append(counts.cast("array<double>"), whole - total(counts))
+    return let(counts, lambda known: F.array_append(known, (whole - total(known)).cast("int")))
 
 
 def _shares(counts: Column) -> Column:

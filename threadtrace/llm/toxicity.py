@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, chain, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +27,19 @@ from threadtrace.sources.workspace import materialize, scratch
 
 # A longer word, as in scripts without spaces, is covered by windows that overlap by half.
 WINDOW_BYTES = 24
-# Calibration weighs how many of a document's windows reach each of these margins.
-MARGINS = (1, 2, 3, 4, 5, 6, 8)
+# Pairs of the most bytes that a window may cost with the toxic dictionary, and the least margin.
+# Calibration gives each pair a weight, for the number of a document's windows that meet it.
+THRESHOLDS = tuple(product((3, 4, 6), (1, 2, 3, 4, 6)))
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 8 << 20
 # zstandard does not look for matches in the last bytes of its input, nor in very short input.
 _FILLER = bytes(24)
 _FRAGMENT_BYTES = (6, 8)
 _MIN_LIFT = 8
 _MAX_CHANCE = 1e-3
+_FALSE_DISCOVERIES = 0.5
 _FOLDS = 3
+_WINDOWS_PER_SAMPLE = 64
 
 
 @dataclass(frozen=True)
@@ -43,8 +47,13 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def margins(self, windows: Sequence[bytes]) -> np.ndarray:
-        return _compressed_sizes(self.ordinary, windows) - _compressed_sizes(self.toxic, windows)
+    def compare(self, windows: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's cost with the toxic dictionary, and its margin; 0 if it costs too much."""
+        costs = _compressed_sizes(self.toxic, windows)
+        cheap = np.flatnonzero(costs <= max(THRESHOLDS)[0])
+        margins = np.zeros_like(costs)
+        margins[cheap] = _compressed_sizes(self.ordinary, [windows[n] for n in cheap]) - costs[cheap]
+        return costs, margins
 
 
 @dataclass(frozen=True)
@@ -65,8 +74,9 @@ def train_toxicity_model(
     """Fit dictionaries and calibration to a bounded sample of the documents that have a label.
 
     ``labels`` has (``doc_id``, ``toxic``), 1 or 0. Of each class, whole documents are drawn by a
-    hash, up to ``documents_per_class`` and ``bytes_per_class``. Calibration uses only margins from
-    dictionaries that have not seen the document, and restores the classes' true proportions.
+    hash, up to ``documents_per_class`` and ``bytes_per_class``, of which none may take a quarter.
+    Calibration uses only margins from dictionaries that have not seen the document or a near copy,
+    and restores the classes' true proportions.
 
     Null ids and labels are ignored, and an id labelled both ways is toxic. With labels of one class
     or none, all documents get the same score.
@@ -103,9 +113,9 @@ def _draw_sample(documents: DataFrame, verdicts: DataFrame, most: int, max_bytes
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give each row of (``doc_id``, ``text``) a ``score`` from 0 to 1, and ``predicted`` from 0.5.
 
-    ``worst_window`` is the first window with the highest margin, and ``worst_margin`` that margin. A
-    null or empty text has neither, and scores as a text without evidence. Null and repeated ids pass
-    through.
+    ``worst_window`` is the window with the highest positive margin, of several the first in code point
+    order, and ``worst_margin`` that margin. A null or empty text has neither, and scores as a text
+    without evidence. Null and repeated ids pass through.
     """
     results = "score double, worst_window string, worst_margin int"
     measure = partial(_score_block, model=model)
@@ -131,25 +141,36 @@ class _Windows(NamedTuple):
         owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         text, word = np.divmod(_distinct(owners * kinds + encoded.indices.to_numpy()), kinds)
 
+        spaced = pc.binary_join_element_wise(b" ", b" ", encoded.dictionary)
         stride = WINDOW_BYTES // 2
-        counts = np.maximum((pc.binary_length(encoded.dictionary).to_numpy() + 1) // stride, 1)
-        distinct = [
-            (b" %b " % spelling)[start : start + WINDOW_BYTES]
-            for spelling, count in zip(encoded.dictionary.to_pylist(), counts.tolist())
-            for start in range(0, count * stride, stride)
-        ]
+        counts = np.maximum((pc.binary_length(spaced).to_numpy() - 1) // stride, 1)
+        source, number = expand_ranges(np.zeros_like(counts), counts)
+        distinct = pc.binary_slice(spaced, 0, WINDOW_BYTES).take(source).to_numpy(False, True)
+        for later in np.flatnonzero(number):
+            start = number[later] * stride
+            distinct[later] = spaced[source[later]].as_buffer()[start:][:WINDOW_BYTES].to_pybytes()
         firsts = bounds_of(counts)
         pair, window = expand_ranges(firsts[word], firsts[word + 1])
-        return cls(distinct, text[pair], window, len(texts))
+        return cls(distinct.tolist(), text[pair], window, len(texts))
 
     def texts_holding(self, chosen: np.ndarray) -> np.ndarray:
         """For each distinct window, how many of the ``chosen`` texts hold it."""
         return np.bincount(self.window[chosen[self.text]], minlength=len(self.distinct))
 
-    def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """A row for each text: a constant, its length, and how many windows reach each margin."""
-        own = margins[self.window]
-        counts = [np.bincount(self.text[own >= least], minlength=self.texts) for least in MARGINS]
+    def suspects(self, dictionaries: Dictionaries) -> tuple[np.ndarray, ...]:
+        """The text, window, cost and margin of each pair whose margin is positive."""
+        costs, margins = dictionaries.compare(self.distinct)
+        positive = (margins > 0)[self.window]
+        window = self.window[positive]
+        return self.text[positive], window, costs[window], margins[window]
+
+    def evidence(self, suspects: tuple[np.ndarray, ...]) -> np.ndarray:
+        """A row for each text: a constant, its length, and how many windows meet each threshold."""
+        text, _, costs, margins = suspects
+        counts = [
+            np.bincount(text[(costs <= cost) & (margins >= margin)], minlength=self.texts)
+            for cost, margin in THRESHOLDS
+        ]
         length = np.bincount(self.text, minlength=self.texts)
         # Chance hits grow with length, but shortness alone must not look like evidence.
         return np.column_stack([np.ones(self.texts), np.log1p(length / 100), *np.log1p(counts)])
@@ -157,17 +178,17 @@ class _Windows(NamedTuple):
 
 def _score_block(texts: pa.Array, model: ToxicityModel) -> dict[str, object]:
     windows = _Windows.of(texts)
-    margins = model.dictionaries.margins(windows.distinct)
-    worst_windows, worst_margins = [], []
-    for own in np.split(windows.window, np.searchsorted(windows.text, range(1, len(texts)))):
-        margin = int(margins[own].max()) if len(own) else None
-        worst = min((windows.distinct[n] for n in own[margins[own] == margin]), default=None)
-        worst_windows.append(worst and worst.decode(errors="ignore").strip())
-        worst_margins.append(margin)
+    text, window, _, margin = suspects = windows.suspects(model.dictionaries)
+    highest = np.zeros(len(texts), np.int32)
+    np.maximum.at(highest, text, margin)
+    worst: list[str | None] = [None] * len(texts)
+    for top in np.flatnonzero(margin == highest[text]):
+        spelling = windows.distinct[window[top]].decode(errors="ignore").strip()
+        worst[text[top]] = min(spelling, worst[text[top]] or spelling)
     return {
-        "score": _logistic((windows.evidence(margins) * model.weights).sum(axis=1)),
-        "worst_window": worst_windows,
-        "worst_margin": worst_margins,
+        "score": _logistic((windows.evidence(suspects) * model.weights).sum(axis=1)),
+        "worst_window": worst,
+        "worst_margin": np.ma.masked_equal(highest, 0),
     }
 
 
@@ -175,14 +196,16 @@ def fit(
     texts: pa.Array, toxic: np.ndarray, class_sizes: dict[bool, int], dictionary_bytes: int
 ) -> ToxicityModel:
     """Fit a sample that was drawn from ``class_sizes`` toxic and ordinary documents."""
+    original = _are_originals(texts)
+    texts, toxic = texts.filter(original), toxic[original]
     windows = _Windows.of(texts)
-    fragments = _fragments(windows.distinct)
-    train = partial(_train_dictionaries, windows, fragments, size=dictionary_bytes)
+    train = partial(_train_dictionaries, windows, _fragments(windows.distinct), size=dictionary_bytes)
     fold = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
-    evidence = np.empty((len(toxic), 2 + len(MARGINS)))
+    evidence = np.empty((len(toxic), 2 + len(THRESHOLDS)))
     for held_out in (fold == number for number in range(_FOLDS)):
-        margins = train(toxic & ~held_out, ~toxic & ~held_out).margins(windows.distinct)
-        evidence[held_out] = windows.evidence(margins)[held_out]
+        unseen = _Windows.of(texts.filter(held_out))
+        dictionaries = train(toxic & ~held_out, ~toxic & ~held_out)
+        evidence[held_out] = unseen.evidence(unseen.suspects(dictionaries))
 
     weights = np.zeros(evidence.shape[1])
     if toxic.any() and not toxic.all():
@@ -192,6 +215,24 @@ def fit(
     return ToxicityModel(train(toxic, ~toxic), weights)
 
 
+def _are_originals(texts: pa.Array) -> np.ndarray:
+    """False for near copies of earlier texts, whose every rare word would look like a pattern.
+
+    A near copy is likely to have the same smallest hash among its runs of three words.
+    """
+    words = folded_words(texts)
+    codes = words.values.dictionary_encode().indices.to_numpy()
+    original = np.ones(len(texts), bool)
+    for factors in np.random.default_rng(0).integers(1 << 63, size=(3, 3)):
+        hashes = sum(np.roll(codes, -ahead) * factor for ahead, factor in enumerate(factors))
+        smallest = [
+            hashes[start : end - 2].min() if end - start > 2 else number
+            for number, (start, end) in enumerate(pairwise(words.bounds))
+        ]
+        original &= np.isin(np.arange(len(texts)), np.unique(smallest, return_index=True)[1])
+    return original
+
+
 def _fragments(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a window and the number of a short run of bytes in it."""
     data = np.frombuffer(b"".join(windows) + bytes(8), np.uint8)
@@ -231,8 +272,8 @@ def _train_dictionaries(
 
     seen = np.flatnonzero(in_ordinary)
     ordinary_windows = [windows.distinct[n] for n in seen]
-    savings = _compressed_sizes(b"", ordinary_windows) - _compressed_sizes(toxic_dictionary, ordinary_windows)
-    priority = in_ordinary[seen] * 4.0 ** savings.clip(0)
+    costs = _compressed_sizes(toxic_dictionary, ordinary_windows)
+    priority = in_ordinary[seen] * 8.0**-costs
     return Dictionaries(toxic_dictionary, _train_dictionary(ordinary_windows, priority, size))
 
 
@@ -243,7 +284,12 @@ def _overrepresented(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> n
         count * np.log(np.maximum(count, 1) / (both * expected))
         for count, expected in ((toxic, share), (ordinary, 1 - share))
     )
-    return (toxic * (1 - share) > _MIN_LIFT * ordinary * share) & (surprise > -np.log(_MAX_CHANCE))
+    leaning = toxic * (1 - share) > _MIN_LIFT * ordinary * share
+    # Benjamini-Hochberg, among the fragments that are frequent enough to stand out at all.
+    tests = np.count_nonzero(both * np.log(share) < np.log(_MAX_CHANCE))
+    chances = np.sort(np.exp(-surprise[leaning]))
+    passing = chances[chances * tests <= _FALSE_DISCOVERIES * np.arange(1, len(chances) + 1)]
+    return leaning & (np.exp(-surprise) <= min(passing.max(initial=0), _MAX_CHANCE))
 
 
 def _train_dictionary(windows: list[bytes], priority: np.ndarray, size: int) -> bytes:
@@ -251,10 +297,17 @@ def _train_dictionary(windows: list[bytes], priority: np.ndarray, size: int) ->
     ranked = np.argsort(-priority, kind="stable")[: np.count_nonzero(priority)]
     fitting = np.searchsorted(np.cumsum([len(windows[n]) for n in ranked]), size // 2)
     chosen = [windows[n] for n in ranked[:fitting][::-1]]
-    return b"".join(chosen)
+    samples = [b"".join(some) for some in batched(chosen, _WINDOWS_PER_SAMPLE)]
+    if not samples:
+        return b""
+    # The trainer wants several samples, and keeps what recurs in them.
+    samples *= 8
+    trained = zstandard.train_dictionary(size, samples, k=1024, d=6, split_point=1.0, dict_id=1)
+    return trained.as_bytes()
 
 
 def _compressed_sizes(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarray:
+    """The bytes that each window adds to a compressed frame."""
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY,
         window_log=18,
@@ -263,11 +316,13 @@ def _compressed_sizes(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarray
         search_log=6,
         min_match=4,
         write_content_size=False,
-        write_dict_id=False,
     )
-    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    compress = zstandard.ZstdCompressor(dict_data=shared, compression_params=settings).compress
-    return np.array([len(compress(window + _FILLER)) for window in windows], np.int64)
+    # Only the content is used. With entropy tables of their own, two dictionaries would differ by a
+    # byte or two on windows that neither knows.
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
+    sizes = np.array([len(compress(window + _FILLER)) for window in chain([b""], windows)])
+    return sizes[1:] - sizes[0]
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
