@@ -8,6 +8,7 @@ the values, and everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -186,7 +187,9 @@ def redact_secrets(
     def without_values(characters: Column) -> Column:
         def stretch(kept: Column) -> Column:
             length = F.coalesce(4 * (kept["end"] - kept["start"]), F.length(characters))
-            return F.decode(F.substring(characters, 4 * kept["start"] + 1, length), "UTF-32")
+            part = F.substring(characters, 4 * kept["start"] + 1, length)
+            # Decoding swallows a leading byte-order mark, so it is given one that is not the text's.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         return F.array_join(F.transform(cuts, stretch), replacement)
 
