@@ -43,6 +43,8 @@ def either_tuning(request):
 
 @pytest.fixture(scope="session")
 def sample_case() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample cases")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import os
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -18,10 +21,9 @@ from threadtrace.schemas import CASE_TABLES
 FINE_TUNING = {
     settings.LARGE_GROUP_ROWS.key: 6,
     settings.SLICE_ROWS.key: 4,
-    settings.SLICE_OFFSETS.key: 100,
     settings.TILE_MEMBERS.key: 2,
     settings.WHOLE_FILE_BYTES.key: 400,
-    settings.PIECE_LINES.key: 4,
+    settings.PIECE_BYTES.key: 100,
     settings.CSV_FILE_ROWS.key: 40,
     settings.TERMS_PER_PASS.key: 5,
     settings.EDGES_IN_MEMORY.key: 16,
@@ -117,5 +119,21 @@ def select(case_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def land(folder: Path, files: dict[str, str | bytes], day: int | None = None) -> Path:
+    """Write files, dated that many days after 1970 if ``day`` is given."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+        if day is not None:
+            os.utime(folder / name, (0, day * 86_400))
+    return folder
+
+
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def file_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}

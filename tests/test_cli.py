@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.helpers import at, delivery, message, rows_of, write_rows
+from tests.helpers import at, delivery, land, message, rows_of, write_rows
 from threadtrace.cli import main
 from threadtrace.jobs.analyses import read_analysis
-from threadtrace.sources.csv_tables import load_messages
+from threadtrace.sources.message_files import load_messages
 from threadtrace.streaming.monitors import TimelineMonitor
 
 
@@ -46,6 +46,47 @@ def test_a_named_query_is_written_to_a_new_folder(spark, awkward_case, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/totals").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "files"),
+    [
+        ("scoped_review_set", "review_set/matter_id=*/*.parquet"),
+        ("conversation_transcripts", "transcripts/*.parquet"),
+        ("unrecognized_records", "unrecognized_records/*.parquet"),
+        ("configured_transform", "unsupported_date_formats/*.parquet"),
+        ("review_priority_model", "ranking_quality/*.parquet"),
+    ],
+)
+def test_a_query_delivers_its_tables_under_the_output(spark, awkward_case, tmp_path, name, files):
+    main(["query", name, f"--case={awkward_case}", f"--output={tmp_path}"])
+    assert list(tmp_path.glob(files))
+
+
+def test_a_stream_publishes_its_bursts(spark, tmp_path):
+    rows = [message(1), message(2, time=at(5)), message(3, time=at(500))]
+    write_rows(tmp_path / "in" / "0.parquet", "stored_messages", rows)
+    main(["stream", "bursts", f"--input={tmp_path}/in", f"--output={tmp_path}/out", "--publish"])
+    published = spark.read.parquet(f"{tmp_path}/out/current/bursts")
+    assert rows_of(published) == [("ann@a.test", at(0), at(5), 2, 0)]
+
+
+def test_a_stream_takes_the_reading_options(spark, tmp_path):
+    write_rows(tmp_path / "in" / "0.parquet", "export_files", [delivery(1, "a@x.io,<gone>")])
+    folders = [f"--input={tmp_path}/in", f"--output={tmp_path}/out"]
+    main(["stream", "intake", *folders, "--deleted-marker=<gone>"])
+    messages = load_messages(spark, tmp_path / "out" / "clean_messages")
+    assert rows_of(messages.select("message_status")) == [("deleted",)]
+
+
+def test_a_breach_of_custody_fails_the_command(spark, tmp_path, capsys):
+    command = ["custody", f"--input={tmp_path}/in", f"--output={tmp_path}/out"]
+    land(tmp_path / "in", {"chat.csv": "a@x.io,yes"})
+    main(command)
+    land(tmp_path / "in", {"chat.csv": "a@x.io,no"})
+    with pytest.raises(SystemExit):
+        main([*command, "--verify"])
+    assert "1 files are missing, added or changed" in capsys.readouterr().err
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "Messages per clock hour." in capsys.readouterr().out

@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from tests.helpers import at, bag, frame, message, rows_of
+from threadtrace.jobs.message_import import IMPORTED, run_message_import
 from threadtrace.schemas import LONG, REAL, message_schema, schema
 from threadtrace.session import overridden
 from threadtrace.settings import CSV_FILE_ROWS
 from threadtrace.sources import csv_tables
+from threadtrace.sources.message_files import load_messages
 
 
 def garbled_messages() -> list[dict]:
@@ -31,7 +33,7 @@ def test_messages_survive_a_round_trip_and_any_csv_reader(spark, tmp_path):
     rows = garbled_messages()
     messages = frame(spark, "stored_messages", rows)
     csv_tables.write_messages(messages, tmp_path / "table")
-    loaded, written = bag(csv_tables.load_messages(spark, tmp_path / "table")), bag(messages)
+    loaded, written = bag(load_messages(spark, tmp_path / "table")), bag(messages)
     assert (loaded - written, written - loaded) == ({}, {})
 
     texts = []
@@ -44,7 +46,7 @@ def test_messages_survive_a_round_trip_and_any_csv_reader(spark, tmp_path):
 def test_empty_text_loads_as_null(spark, tmp_path):
     messages = frame(spark, "stored_messages", [message(1, text="")])
     csv_tables.write_messages(messages, tmp_path / "t")
-    loaded = csv_tables.load_messages(spark, tmp_path / "t")
+    loaded = load_messages(spark, tmp_path / "t")
     assert rows_of(loaded.select("message_text", "message_len")) == [(None, 0)]
 
 
@@ -54,7 +56,7 @@ def test_a_single_export_written_by_pandas_loads(spark, tmp_path, time, line_end
     rows = [message(1, text='two\r\nlines, "quoted"', time=time, export_id=0)]
     table = pd.DataFrame(rows)[message_schema().names]
     table.to_csv(tmp_path / "messages.csv", index=False, lineterminator=line_end)
-    loaded = csv_tables.load_messages(spark, tmp_path / "messages.csv")
+    loaded = load_messages(spark, tmp_path / "messages.csv")
     assert loaded.toArrow().to_pylist() == rows
 
 
@@ -68,7 +70,32 @@ def test_a_file_that_contradicts_the_schema_is_an_error(spark, tmp_path, content
 def test_other_csv_is_not_taken_for_a_message_table(spark, tmp_path):
     (tmp_path / "export.csv").write_text("APD1,\n")
     with pytest.raises(ValueError, match="not a message table"):
-        csv_tables.load_messages(spark, tmp_path)
+        load_messages(spark, tmp_path)
+
+
+def test_each_file_is_matched_by_the_names_in_its_own_header(spark, tmp_path):
+    rows = [message(n, text=f'"{n}",\n') for n in range(3)]
+    table, source = pd.DataFrame(rows), tmp_path / "in"
+    source.mkdir()
+    table[:1].iloc[:, ::-1].to_csv(source / "reversed [1].csv", index=False, encoding="utf-8-sig")
+    table[1:2].assign(note="seen, kept", Row_Num=7).to_csv(source / "more.csv.gz")
+    table[2:].drop(columns="message_len").to_csv(source / "fewer", index=False, quoting=csv.QUOTE_ALL)
+    run_message_import(spark, source, tmp_path / "out")
+    loaded = load_messages(spark, tmp_path / "out" / IMPORTED).orderBy("row_num")
+    assert loaded.toArrow().to_pylist() == [*rows[:2], rows[2] | {"message_len": None}]
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped", "error"),
+    [
+        ("a.csv", ["sender_email", "message_text"], r"\['message_text', 'sender_email'\]"),
+        ("_a.csv", [], "because of its name"),
+    ],
+)
+def test_a_file_that_cannot_be_loaded_whole_is_refused(spark, tmp_path, name, dropped, error):
+    pd.DataFrame([message(1)]).drop(columns=dropped).to_csv(tmp_path / name, index=False)
+    with pytest.raises(ValueError, match=error):
+        load_messages(spark, tmp_path)
 
 
 def test_a_failed_rewrite_leaves_the_earlier_table_in_place(spark, tmp_path):

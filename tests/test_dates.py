@@ -4,8 +4,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import bag, export_records, frame, rows_of, select
 from threadtrace.functions.dates import date_reader, is_supported_format, read_datetime
+from threadtrace.functions.records import DATE_LABEL
+from threadtrace.plans.platforms import date_format_audit
+from threadtrace.queries import check_sql, records
 from threadtrace.session import overridden
 from threadtrace.settings import DATETIME_FORMAT, ExportSettings
 
@@ -17,18 +20,17 @@ SUPPORTED = [
     "[%p %I|%M]  (%d\\%m$%Y)",
     "%Y年%m月%d日 %H時%M分",
 ]
-UNSUPPORTED = [
-    "",
+ONLY_AS_SETTINGS = [
     "%m/%d/%y",
-    "%d %B %Y %H:%M",
-    "%Y%m%d %H:%M",
+    "%d %b %Y %H:%M",
+    "%A, %B %d, %Y",
+    "%Y-%m-%d %H:%M:%S.%f",
+    "%Y%m%d %H%M",
     "%m/%d/%y %I:%M",
-    "%m/%d/%y %H:%M %p",
-    "%m/%d/%y %Y %H:%M",
-    "%m/%d/%y %H:%M:%M",
-    "%m/%d/%y %H:%M %",
-    "%m/%d/%y %H:%M %%",
+    "%a %m/%d/%y %H:%M %p",
+    "%H:%M %%d",
 ]
+UNSUPPORTED = ["", "%c", "%m %b %Y", "%m/%d/%y %Y %H:%M", "%m/%d/%y %H:%M:%M", "%m/%d/%y %H:%M %"]
 
 
 def read(spark, cases: list[tuple]) -> list:
@@ -65,9 +67,9 @@ def test_standard_format(spark, ansi):
 def test_damaged_dates_are_read_as_strptime_reads_them(spark):
     random = Random(0)
     cases, expected = [], []
-    for _ in range(3000):
-        pattern = random.choice(SUPPORTED)
-        time = datetime(1969, 1, 1) + timedelta(seconds=random.randrange(3 * 10**9))
+    for _ in range(7000):
+        pattern = random.choice(SUPPORTED + ONLY_AS_SETTINGS)
+        time = datetime(1969, 1, 1) + timedelta(seconds=random.uniform(0, 3 * 10**9))
         text = time.strftime(pattern)
         place = random.randrange(len(text))
         text = text[:place] + random.choice(["", "0", "3", " ", "\t", "t"]) + text[place + 1 :]
@@ -76,15 +78,56 @@ def test_damaged_dates_are_read_as_strptime_reads_them(spark):
             expected.append(datetime.strptime(text, pattern))
         except ValueError:
             expected.append(None)
-    assert 500 < expected.count(None) < 2500
+    assert 1000 < expected.count(None) < 6000
     assert list(zip(cases, read(spark, cases))) == list(zip(cases, expected))
 
 
-def test_register_formats_are_judged_like_settings(spark):
-    formats = spark.createDataFrame([(f,) for f in SUPPORTED + UNSUPPORTED], "format string")
+def test_register_formats_are_judged_more_strictly_than_settings(spark):
+    known = SUPPORTED + ONLY_AS_SETTINGS + UNSUPPORTED
+    formats = spark.createDataFrame([(f,) for f in known], "format string")
     assert [f for (f,) in rows_of(formats.where(is_supported_format(F.col("format"))))] == SUPPORTED
-    for supported in SUPPORTED:
+    for supported in SUPPORTED + ONLY_AS_SETTINGS:
         ExportSettings(datetime_format=supported)
     for unsupported in UNSUPPORTED:
         with pytest.raises(ValueError, match="Unsupported date format"):
             ExportSettings(datetime_format=unsupported)
+
+
+def test_fractions_are_cut_to_microseconds(spark):
+    cases = [(f"2024 7.{digits}", "%Y %S.%f") for digits in ("5", "999999999", "1234567890")]
+    whole = datetime(2024, 1, 1, 0, 0, 7)
+    expected = [whole.replace(microsecond=500_000), whole.replace(microsecond=999_999), None]
+    assert read(spark, cases) == expected
+
+
+def test_the_audit_shows_which_formats_read_an_exports_dates(spark):
+    texts = {1: ["3/4/24", "3/4/24", "13/4/24", None, "soon"], 2: ["4 MAR 2024"], 3: [None]}
+    rows = [r for n in texts for r in export_records([(DATE_LABEL, t) for t in texts[n]], n)]
+    register = frame(spark, "export_register", [{"export_id": 1, "datetime_format": "%m/%d/%y"}])
+    candidates = ["%m/%d/%y", "%d/%m/%y", "%d %b %Y", DATETIME_FORMAT]
+    march, april, later = datetime(2024, 3, 4), datetime(2024, 4, 3), datetime(2024, 4, 13)
+    assert bag(date_format_audit(frame(spark, "export_records", rows), register, candidates)) == bag(
+        [
+            (1, "%m/%d/%y", 4, 2, march, march, True),
+            (1, "%d/%m/%y", 4, 3, april, later, False),
+            (1, "%d %b %Y", 4, 0, None, None, False),
+            (1, DATETIME_FORMAT, 4, 0, None, None, False),
+            (2, "%m/%d/%y", 1, 0, None, None, False),
+            (2, "%d/%m/%y", 1, 0, None, None, False),
+            (2, "%d %b %Y", 1, 1, march, march, False),
+            (2, DATETIME_FORMAT, 1, 0, None, None, True),
+        ]
+    )
+
+
+def test_the_audit_agrees_with_the_standard_reading(spark, any_case):
+    audit = records.date_format_audit(spark, any_case)
+    standard = audit.where(F.col("datetime_format") == DATETIME_FORMAT)
+    expected = select(
+        any_case,
+        f"""SELECT export_id, count(*), count(parsed_datetime), min(parsed_datetime),
+                max(parsed_datetime)
+            FROM ({check_sql.statement("parse_export_dates")})
+            WHERE datetime_raw IS NOT NULL GROUP BY export_id""",
+    )
+    assert bag(standard.drop("datetime_format", "is_registered")) == bag(expected)

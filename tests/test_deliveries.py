@@ -1,5 +1,6 @@
 """Reading delivered CSV files. All contents, broken ones included, are made up for the tests."""
 
+import gzip
 import io
 import os
 from datetime import datetime
@@ -8,9 +9,9 @@ from random import Random
 import pandas as pd
 import pytest
 
-from tests.helpers import bag, delivery, frame, rows_of, select
+from tests.helpers import bag, delivery, frame, land, rows_of, select
 from threadtrace.session import overridden
-from threadtrace.settings import PIECE_LINES, WHOLE_FILE_BYTES
+from threadtrace.settings import PIECE_BYTES, WHOLE_FILE_BYTES
 from threadtrace.sources.deliveries import (
     file_verdicts,
     inspect_files,
@@ -79,19 +80,13 @@ def test_random_files_are_read_as_by_hand(spark):
     assert_read_as_by_hand(pieces_of(spark, *contents), contents)
 
 
-@pytest.mark.parametrize("lines_per_stretch", [1, 3])
-def test_large_files_are_read_in_pieces_with_the_same_result(spark, tmp_path, lines_per_stretch):
+@pytest.mark.parametrize("stretch_bytes", [1, 9])
+def test_large_files_are_read_in_pieces_with_the_same_result(spark, tmp_path, stretch_bytes):
     contents = random_files(120, 60)
     for number, content in enumerate(contents):
         (tmp_path / f"file_id={number}").mkdir()
         (tmp_path / f"file_id={number}" / "chat 1+%.csv").write_bytes(content.encode())
-    tuning = {
-        WHOLE_FILE_BYTES.key: 10,
-        PIECE_LINES.key: lines_per_stretch,
-        "spark.sql.files.maxPartitionBytes": 64,
-        "spark.sql.files.maxPartitionNum": 16,
-    }
-    with overridden(spark, tuning):
+    with overridden(spark, {WHOLE_FILE_BYTES.key: 10, PIECE_BYTES.key: stretch_bytes}):
         pieces = read_deliveries(spark, tmp_path)
         assert_read_as_by_hand(pieces, contents)
         stored = sorted(rows_of(pieces.select("file_id", "piece", "content", "file_name")))
@@ -149,5 +144,36 @@ def test_ids_and_arrival_come_from_the_path_and_the_file(spark, tmp_path):
     files = file_verdicts(read_deliveries(spark, tmp_path)).toArrow().to_pylist()
     first, loose, second = sorted(files, key=lambda file: os.path.basename(file["file_name"]))
     assert (first["export_id"], second["export_id"], second["file_id"]) == (7, 7, 3)
-    assert loose["export_id"] == loose["file_id"] != first["file_id"]
+    assert loose["export_id"] != 7 and loose["file_id"] not in (3, first["file_id"])
     assert loose["received_at"] == datetime(1970, 1, 2)
+
+
+def test_every_file_gets_the_same_verdict_at_any_size(spark, tmp_path, either_tuning):
+    chat = "".join(f"a@b.test,message {Random(n).random()}\n" for n in range(100))
+    packed = gzip.compress(chat.encode())
+    files = {
+        "_x.csv": (chat, "accepted", 100),
+        ".x.csv": (chat, "accepted", 100),
+        "_folder/x.csv": (chat, "accepted", 100),
+        "old mac.csv": (chat.replace("\n", "\r"), "accepted", 100),
+        "not packed.csv.gz": (chat, "accepted", 100),
+        "empty.csv": ("", "empty", 0),
+        "packed.csv.gz": (packed, "invalid_encoding", None),
+        "cut.csv.gz": (packed[:-50], "invalid_encoding", None),
+    }
+    pieces = read_deliveries(spark, land(tmp_path, {name: file[0] for name, file in files.items()}))
+    verdicts = file_verdicts(pieces).select("file_name", "verdict", "record_count")
+    assert bag(verdicts) == bag((f"file:{tmp_path}/{name}", *file[1:]) for name, file in files.items())
+
+    stored = sorted(rows_of(pieces.selectExpr("piece", "file_name", "binary(content)")))
+    for name in files:
+        parts = [content for _, path, content in stored if path == f"file:{tmp_path}/{name}"]
+        assert b"".join(parts) == (tmp_path / name).read_bytes()
+        if name == "old mac.csv":
+            assert max(map(len, parts)) <= WHOLE_FILE_BYTES.get(spark)
+
+
+def test_what_hadoop_leaves_beside_a_file_is_no_delivery_of_its_export(spark, tmp_path):
+    spark.sql("SELECT 'a@b.test,hi'").write.text(str(tmp_path / "export_id=7" / "file_id=1"))
+    verdicts = file_verdicts(read_deliveries(spark, f"{tmp_path}/export_id=*"))
+    assert bag(verdicts.selectExpr("export_id = 7", "verdict")) == bag([(True, "accepted"), (False, "empty")])

@@ -1,13 +1,24 @@
 """The batch jobs, on real files. All exports, broken ones included, are made up for the tests."""
 
 import csv
+import hashlib
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, bag, delivery, file_contents, frame, message, rows_of, write_rows
-from threadtrace.jobs import analyses, export, resumable_export
+from tests.helpers import (
+    at,
+    bag,
+    delivery,
+    file_contents,
+    frame,
+    land,
+    message,
+    rows_of,
+    write_rows,
+)
+from threadtrace.jobs import analyses, custody, export, resumable_export
 from threadtrace.jobs.full_case import run_full_case_job
 from threadtrace.jobs.participant_report import ParticipantReport
 from threadtrace.jobs.redelivery import CurrentExports
@@ -15,9 +26,10 @@ from threadtrace.jobs.review_delivery import deliver_review_set
 from threadtrace.plans.validation import ValidationError
 from threadtrace.queries import inputs
 from threadtrace.schemas import message_schema, summary_schema
-from threadtrace.sources.csv_tables import load_messages
-from threadtrace.sources.deliveries import inspect_files
+from threadtrace.sources.batch_store import BatchStore
+from threadtrace.sources.deliveries import JudgedDeliveries, inspect_files, read_deliveries
 from threadtrace.sources.folders import child
+from threadtrace.sources.message_files import load_messages
 
 CHAT = (
     "APD4\r\nPlatform Call ID:,007\r\nDate and time:,3/10/24 2:30:00 AM\r\n"
@@ -29,19 +41,12 @@ BROKEN = 'APD1\nann@a.test,"cut off'
 def written_rows(table: Path) -> list[dict]:
     """A CSV table as a program other than Spark would read it."""
     rows = []
-    for path in sorted(table.glob("*.csv")):
+    for path in sorted(table.rglob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
 
 
-def land(folder: Path, files: dict[str, str]) -> Path:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
-    return folder
-
-
 def test_export_job_and_then_the_analyses(spark, tmp_path, either_tuning):
     files = {"file_id=1/a.csv": CHAT * 5, "file_id=2/a.csv": CHAT, "bad file.csv": BROKEN}
     source, output = land(tmp_path / "in", files), tmp_path / "out"
@@ -93,9 +98,9 @@ def test_a_single_export_must_be_one_well_formed_file(spark, tmp_path, name, err
 @pytest.mark.parametrize("dropped", [[], ["conversation_id"]])
 def test_nothing_is_written_if_validation_fails(spark, tmp_path, dropped):
     invalid = frame(spark, "stored_messages", [message(1, sender=None)]).drop(*dropped)
-    pieces = inspect_files(frame(spark, "export_files", [delivery(1, CHAT)]))
+    judged = JudgedDeliveries.of(inspect_files(frame(spark, "export_files", [delivery(1, CHAT)])))
     with pytest.raises(ValidationError):
-        export.write_export_tables(invalid, ["export_id"], pieces, partial(child, tmp_path))
+        export.write_export_tables(invalid, ["export_id"], judged, partial(child, tmp_path))
     assert not list(tmp_path.iterdir())
 
 
@@ -144,7 +149,8 @@ def test_full_case_uses_the_newest_well_formed_delivery(spark, tmp_path):
     assert all(len(written_rows(tmp_path / "out" / name)) == n for name, (n, _) in totals.items())
 
 
-def test_export_resumes_after_a_crash_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("failing", [(export, "write_summary"), (BatchStore, "commit")])
+def test_export_resumes_after_a_crash_within_a_batch(spark, tmp_path, monkeypatch, failing):
     files = [delivery(n, content) for n, content in enumerate([CHAT, BROKEN, "", CHAT * 2])]
     source, output = write_rows(tmp_path / "files.parquet", "export_files", files), tmp_path / "out"
     run = partial(resumable_export.run_resumable_export, spark, source, output)
@@ -155,9 +161,10 @@ def test_export_resumes_after_a_crash_in_the_middle_of_a_batch(spark, tmp_path,
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(export, "write_summary", crash)
+        patch.setattr(*failing, crash)
         run()
-    assert len(written_rows(output / "clean_messages" / "batch=1")) == 6
+    assert load_messages(spark, output / "clean_messages").count() == 3
+    assert "commit" in failing or file_contents(output) == finished
     first_half = [(0, "done", 1, 3, 1), (1, "rejected", 0, 0, 0)]
     assert bag(resumable_export.file_outcomes(spark, output)) == bag(first_half)
 
@@ -167,9 +174,8 @@ def test_export_resumes_after_a_crash_in_the_middle_of_a_batch(spark, tmp_path,
     outcomes = [*first_half, (2, "done", 0, 0, 0), (3, "done", 2, 6, 2)]
     assert bag(resumable_export.file_outcomes(spark, output)) == bag(outcomes)
     export.run_export_job(spark, source, tmp_path / "at_once")
-    assert bag(load_messages(spark, output / "clean_messages")) == bag(
-        load_messages(spark, tmp_path / "at_once" / "clean_messages")
-    )
+    for table in ("clean_messages", "conversation_summary"):
+        assert written_rows(output / table) == written_rows(tmp_path / "at_once" / table)
     assert run() == 0 and file_contents(output) == complete
 
 
@@ -190,6 +196,56 @@ def test_redeliveries_replace_whole_exports_in_any_order(spark, tmp_path, order)
     assert not any(map(current.upsert, batches)) and file_contents(tmp_path) == stored
 
 
+@pytest.mark.parametrize("name", ["chat.csv", "file_id=1/chat.csv"])
+def test_an_overwritten_file_leaves_one_version(spark, tmp_path, name):
+    current = CurrentExports(spark, tmp_path / "out")
+    for day, text in enumerate(["secret", "hidden"]):
+        source = land(tmp_path / "in", {name: f"APD1\na@b.test,{text}"}, day)
+        assert current.upsert(read_deliveries(spark, source))
+    assert rows_of(current.messages().select("row_num", "message_text")) == [(2, "hidden")]
+    assert current.summary().count() == 1
+
+
+def test_batches_that_are_mostly_replaced_are_no_longer_read(spark, tmp_path):
+    current = CurrentExports(spark, tmp_path)
+    for day, exports in enumerate([range(5), range(3)]):
+        files = [delivery(10 * day + n, CHAT, n, day) for n in exports]
+        current.upsert(inspect_files(frame(spark, "export_files", files)))
+    messages = current.messages()
+    assert bag(messages.select("file_id")) == bag([(10,), (11,), (12,), (3,), (4,)] * 3)
+    assert not any("message_history/batch=0" in path for path in messages.inputFiles())
+
+
+def test_resuming_takes_an_overwritten_file_as_a_new_delivery(spark, tmp_path):
+    for day, text in enumerate(["first", "again"]):
+        source = land(tmp_path / "in", {"chat.csv": f"a@b.test,{text}"}, day)
+        assert resumable_export.run_resumable_export(spark, source, tmp_path / "out") == 1
+    written = written_rows(tmp_path / "out" / "clean_messages")
+    assert [row["message_text"] for row in written] == ["first", "again"]
+    assert written[0]["file_id"] != written[1]["file_id"]
+
+
+def test_a_repeated_file_id_is_refused(spark, tmp_path):
+    source = land(tmp_path / "in", {"file_id=1/a.csv": CHAT, "file_id=1/b.csv": CHAT})
+    with pytest.raises(ValueError, match="same file_id 1"):
+        export.run_export_job(spark, source, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_manifest_shows_what_happened_to_the_files_since(spark, tmp_path, finely_sliced):
+    files = {"large": CHAT * 9, "touched": CHAT, "edited": CHAT, "lost": BROKEN, "_empty": ""}
+    source, output = land(tmp_path / "in", files, day=0), tmp_path / "out"
+    manifest = custody.write_manifest(spark, source, output)
+    assert bag(manifest.selectExpr("split_part(file_name, '/', -1)", "sha256")) == bag(
+        (name, hashlib.sha256(content.encode()).hexdigest()) for name, content in files.items()
+    )
+    land(source, {"touched": CHAT, "edited": CHAT.upper(), "new": CHAT}, day=1)
+    breaches = custody.verify_deliveries(spark, f"{source}/*[^t]", output)
+    assert bag(breaches.selectExpr("split_part(file_name, '/', -1)", "finding")) == bag(
+        [("edited", "changed"), ("new", "added"), ("lost", "missing")]
+    )
+
+
 def test_an_export_enters_the_participant_report_once(spark, tmp_path):
     first = [message(1), message(2, "bo@b.test", text=""), message(1, None, export_id=3)]
     second = [message(1, time=at(9), export_id=2), message(2, "cy@c.test", time=None, export_id=2)]

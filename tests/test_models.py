@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,37 @@ def test_lasting_changes_are_found_and_passing_ones_are_not(spark):
     )
 
 
+def daily_messages(spark, volumes: dict[str, list[int]]):
+    """That many messages a day from each sender, at random hours and a tenth of them deleted."""
+    return (
+        spark.createDataFrame(pa.table({"sender_email": list(volumes), "days": list(volumes.values())}))
+        .selectExpr("sender_email", "posexplode(days) AS (day, volume)")
+        .selectExpr("*", "posexplode(array_repeat(0, int(volume)))")
+        .selectExpr(
+            "sender_email",
+            f"""TIMESTAMP_NTZ '{at(0).date()}'
+                + make_dt_interval(day, pmod(hash(sender_email, day, pos), 24))
+                AS conversation_datetime""",
+            "if(xxhash64(sender_email, day, pos) % 10 = 0, 'deleted', 'normal') AS message_status",
+        )
+    )
+
+
+def test_each_of_several_changes_is_found_with_its_own_levels(spark):
+    levels = {"rising": (2, 10, 40), "settling": (5, 30, 12)}
+    volumes = {name: [n + (-1) ** day for n in own for day in range(40)] for name, own in levels.items()}
+    changes = change_points.behavior_change_points(daily_messages(spark, volumes))
+    assert bag(changes.select("sender_email", "change_date", "level_before", "level_after")) == bag(
+        (name, at(days=40 * n).date(), own[n - 1], own[n]) for name, own in levels.items() for n in (1, 2)
+    )
+
+
+def test_a_thousand_steady_senders_give_next_to_no_changes(spark):
+    rng = np.random.default_rng(0)
+    volumes = {str(n): rng.poisson([0.3, 1, 3, 8][n % 4], 120).tolist() for n in range(1000)}
+    assert change_points.behavior_change_points(daily_messages(spark, volumes)).count() <= 1
+
+
 def test_change_points_lie_within_each_series(spark, any_case):
     for change in statistics.behavior_change_points(spark, any_case).collect():
         assert min(change.days_before, change.days_after) >= 14

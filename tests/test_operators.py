@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows_of
+from threadtrace.operators import bursts
 from threadtrace.operators import slices as slicing
 from threadtrace.operators.intervals import NODE, nodes_above, nodes_within
 from threadtrace.operators.numbering import with_position
@@ -14,7 +15,9 @@ from threadtrace.operators.pairs import member_pairs
 from threadtrace.operators.quantiles import ranked_values, value_at
 from threadtrace.operators.running import after, before, through, with_group_totals, with_running
 from threadtrace.session import overridden
+from threadtrace.settings import LARGE_GROUP_ROWS, SLICE_ROWS
 
+THOUSANDS = {LARGE_GROUP_ROWS.key: 5000, SLICE_ROWS.key: 1000}
 RANDOM = Random(0)
 ROWS = [
     (key, place, RANDOM.choice([None, *range(-3, 9)]))
@@ -37,11 +40,9 @@ def total(numbers: list[int]) -> int | None:
     return sum(numbers) if numbers else None
 
 
-@pytest.mark.parametrize("cut", ["not at all", "by number", "by range", "every group"])
-def test_running_totals(rows, cut, monkeypatch):
+@pytest.mark.parametrize("cut", ["not at all", "by number", "by range"])
+def test_running_totals(rows, cut):
     slices = None
-    if cut == "every group":
-        monkeypatch.setattr(slicing, "_MAX_LISTED_GROUPS", 1)
     if cut == "by range":
         rows, slices = slicing.by_range(rows, ["key"], ["place"])
     elif cut != "not at all":
@@ -72,6 +73,44 @@ def test_small_groups_are_left_whole(rows):
     assert {key for key, *_ in rows_of(large)} == {"hot", None}
 
 
+def test_of_very_many_large_groups_only_the_largest_are_cut(rows, monkeypatch):
+    monkeypatch.setattr(slicing, "MOST_GROUPS", 1)
+    large = rows.where(slicing.large_groups(rows, ["key"]))
+    assert {key for key, *_ in rows_of(large)} == {"hot"}
+
+
+def slice_sizes(rows, slices) -> list[int]:
+    return [size for _, size in rows_of(slices.assign(rows).groupBy(slicing.SLICE).count())]
+
+
+@pytest.mark.parametrize("place", ["id", "id * 4194304", "if(id < 30000, id, id * id * id)"])
+def test_slices_hold_about_equal_rows_however_the_numbers_are_spread(spark, place):
+    records = spark.range(60_000).selectExpr("1 AS key", f"{place} AS place")
+    with overridden(spark, THOUSANDS):
+        sizes = slice_sizes(records, slicing.by_number(records, ["key"], "place"))
+    assert max(sizes) < 2500 and 40 < len(sizes) < 80
+
+
+def test_slices_grow_so_that_their_balances_stay_few(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "MOST_SLICES", 10)
+    records = spark.range(60_000).selectExpr("1 AS key", "id")
+    with overridden(spark, THOUSANDS):
+        assert 5 < len(slice_sizes(records, slicing.by_number(records, ["key"], "id"))) < 15
+
+
+def test_a_busy_week_is_cut_by_its_rows_and_not_by_the_calendar(spark):
+    week = spark.range(100_000).selectExpr(
+        "1 AS key",
+        "id % 500 AS sender",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 6 SECONDS AS conversation_datetime",
+        "'normal' AS message_status",
+    )
+    with overridden(spark, THOUSANDS):
+        slices = bursts.bucket_slices(week, ["key"], 60)
+    sizes = slice_sizes(bursts.time_buckets(week, ["key", "sender"], 60), slices)
+    assert max(sizes) < 2500 and len(sizes) < 130
+
+
 def test_exact_copies_are_spread_over_ranges(spark, rows):
     copies = spark.range(800, numPartitions=8).selectExpr("'hot' AS key", "1 AS place")
     copies, slices = slicing.by_range(copies, ["key"], ["place"])

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether the queries hold up on a large cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import plan_text, rows_of
+from threadtrace.jobs.export import messages_in_order
+from threadtrace.queries import inputs
 from threadtrace.queries.catalog import QUERIES
 from threadtrace.session import overridden
+from threadtrace.settings import STANDARD
+from threadtrace.sources.deliveries import JudgedDeliveries
 
 CORE_QUERIES = [
     "read_raw_export",
@@ -33,9 +37,8 @@ def plan_of(spark, awkward_case):
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 10_000,
         }
-        with overridden(spark, as_if_large), redirect_stdout(io.StringIO()) as output:
-            QUERIES[name](spark, awkward_case).explain("formatted")
-        return output.getvalue()
+        with overridden(spark, as_if_large):
+            return plan_text(QUERIES[name](spark, awkward_case))
 
     return explain
 
@@ -60,6 +63,27 @@ def test_how_often_message_texts_are_shuffled(plan_of, either_tuning, name, time
     assert shuffles and sum("col2#" in columns for columns in shuffles) == times
 
 
+@pytest.mark.parametrize("name", ["transform_export", "configured_transform"])
+def test_sliced_records_are_scanned_twice_and_once_only_in_part(plan_of, finely_sliced, name):
+    filters = re.findall(r"export_records.parquet\]\n(PushedFilters.*)?", plan_of(name))
+    assert len(filters) == 2 and sum("In(export_id" in pushed for pushed in filters) == 1
+
+
+def test_the_export_job_judges_files_once_and_shuffles_texts_once(spark, awkward_case, either_tuning):
+    judged = JudgedDeliveries.of(inputs.deliveries(spark, awkward_case))
+    plan = plan_text(messages_in_order(judged, STANDARD))
+    assert "isValid" in plan_text(inputs.deliveries(spark, awkward_case))
+    assert "isValid" not in plan + plan_text(judged.quarantine) + plan_text(judged.files)
+    assert sum(bool(re.search("content#|col2#|text#", row)) for row in shuffled_columns(plan)) == 1
+
+
+def test_only_blocks_that_span_slices_count_as_cut(spark, awkward_case, finely_sliced):
+    records = inputs.raw_exports(spark, awkward_case).numbered_with_cuts()
+    spread = F.count_distinct("_slice") > 1
+    blocks = records.groupBy("export_id", "conv_seq").agg(spread, F.every(F.isnotnull("cut")))
+    assert {row[2:] for row in rows_of(blocks)} == {(True, True), (False, False)}
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("conversations_with_deleted_messages")
     needed = "export_id:bigint,conversation_uid:string,message_status:string"

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import at, bag, export_records, frame, message, rows_of, write_rows
+from tests.helpers import at, bag, export_records, frame, land, message, rows_of, write_rows
 from threadtrace.functions.records import ID_LABEL
 from threadtrace.settings import DELETED_MARKER
 from threadtrace.sources import batch_store
@@ -104,13 +104,37 @@ def test_a_late_message_joins_two_bursts(spark, tmp_path, arrive):
     assert arrive(job, [link]) == [("ann@a.test", at(0), at(160), 5, 1)]
 
 
-def test_landed_csv_files_are_taken_in_once_and_bad_ones_quarantined(spark, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
+def test_a_batch_redoes_only_the_bursts_that_it_touches(spark, tmp_path, arrive):
+    job = monitors.SenderBursts(spark, tmp_path / "out")
+    arrive(job, [message(n, time=at(n % 2, hours=n // 2)) for n in range(40)])
+    bursts = arrive(job, [message(40, time=at(-60, hours=7))])
+    assert len(bursts) == 20 and ("ann@a.test", at(-60, hours=7), at(1, hours=7), 3, 0) in bursts
+    rewritten = spark.read.parquet(job.store.path("bursts", 1))
+    assert bag(rewritten.select("total_messages")) == bag([(3,), (0,)])
+
+
+def test_a_late_record_opens_only_the_batches_around_it(spark, tmp_path, arrive, monkeypatch):
+    job, opened = BlockAssembly(spark, tmp_path / "out"), []
+    records = export_records([("APD1", None), ("a@x.io", "hi"), ("b@x.io", "ho")] * 2)
+    arrive(job, records[:2])
+    arrive(job, records[3:])
+    batches = BatchStore.batches
+
+    def watched(store, table, numbers):
+        opened.extend(numbers if table.name == "records" else [])
+        return batches(store, table, numbers)
+
+    monkeypatch.setattr(BatchStore, "batches", watched)
+    assert [block[5] for block in arrive(job, records[2:3])] == [2, 2]
+    assert opened == [0]
+
+
+def test_landed_csv_files_are_taken_in_once_and_bad_ones_quarantined(spark, tmp_path, finely_sliced):
     job = ExportIntake(spark, tmp_path / "out")
-    for number, content in enumerate(["APD1\na@x.io,one", "a,b,c", "a@x.io,two"]):
-        (landing / f"{number}.csv").write_text(content)
-        job.start(job.watch_csv(landing)).awaitTermination()
+    large = "\r" * 500 + "a@x.io,two"
+    for files in [{"a.csv": "APD1\na@x.io,one"}, {}, {".b.csv": "a,b,c", "_c.csv": large}]:
+        job.start(job.watch_csv(land(tmp_path / "landing", files))).awaitTermination()
+    assert job.store.next_batch() == 2
     assert sorted(rows_of(job.messages().select("message_text"))) == [("one",), ("two",)]
     assert bag(job.result().select("conversation_uid")) == bag([("APD1-1",), (None,)])
     quarantine = spark.read.parquet(*job.store.committed_paths("quarantine"))

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from tests.helpers import rows_of
 from threadtrace.concurrency import run_together
 from threadtrace.functions import arrow_batches
+from threadtrace.queries.catalog import QUERIES
 from threadtrace.sources.batch_store import BatchStore
 from threadtrace.sources.folders import exists
 from threadtrace.sources.workspace import materialize, release, scratch, shared_folder
@@ -31,9 +32,10 @@ def test_a_cluster_on_local_disks_has_to_name_its_shared_folder(spark):
         shared_folder(cluster_session(spark, {}))
 
 
-def test_the_callers_checkpoint_folder_is_left_unset(spark):
-    materialize(spark.range(1))
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_a_local_session_may_use_the_default_file_system(spark):
+    local = cluster_session(spark, {})
+    local.sparkContext.master = "local[2]"
+    assert shared_folder(local) == f"file:{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}"
 
 
 def test_a_scratch_block_removes_what_it_made_and_did_not_keep(spark):
@@ -61,6 +63,14 @@ def test_a_materialized_table_is_read_from_the_shared_folder(spark):
     assert table.inputFiles() and all(folder in path for path in table.inputFiles())
 
 
+@pytest.mark.parametrize("name", ["participant_communities", "participant_influence"])
+def test_an_iterative_query_leaves_only_the_tables_it_returns(spark, awkward_case, name):
+    with scratch(spark) as block:
+        QUERIES[name](spark, awkward_case)
+        left = [path for path in block.folders if exists(spark, path)]
+    assert 1 <= len(left) <= 3
+
+
 def test_tasks_do_not_need_the_package(tmp_path):
     shipped = cloudpickle.dumps([arrow_batches.local_roots, arrow_batches.digest_fragments])
     script = "import pickle, sys; sys.modules['threadtrace'] = None; pickle.load(sys.stdin.buffer)"

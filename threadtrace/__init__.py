@@ -1,3 +1,8 @@
 """Rebuild conversations from raw chat exports and analyse them, on Spark."""
 
-__version__ = "0.1.0"
+from threadtrace.plans.reconstruction import rebuild
+from threadtrace.settings import ExportSettings
+from threadtrace.sources.message_files import load_messages
+
+__all__ = ["ExportSettings", "load_messages", "rebuild"]
+__version__ = "0.2.0"

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from threadtrace.jobs import custody
 from threadtrace.jobs.analyses import run_features_job, run_investigation_job
 from threadtrace.jobs.export import run_export_job, run_single_export
 from threadtrace.jobs.full_case import run_full_case_job
+from threadtrace.jobs.message_import import run_message_import
 from threadtrace.jobs.participant_report import ParticipantReport
 from threadtrace.jobs.redelivery import CurrentExports
 from threadtrace.jobs.resumable_export import FILES_PER_BATCH, run_resumable_export
@@ -19,8 +22,9 @@ from threadtrace.queries.catalog import QUERIES
 from threadtrace.schemas import CASE_TABLES
 from threadtrace.session import build_session
 from threadtrace.settings import BURST_THRESHOLD_SECONDS, STANDARD, ExportSettings
-from threadtrace.sources.csv_tables import load_messages
 from threadtrace.sources.deliveries import read_deliveries
+from threadtrace.sources.folders import child
+from threadtrace.sources.message_files import load_messages
 from threadtrace.streaming import monitors
 from threadtrace.streaming.blocks import BlockAssembly
 from threadtrace.streaming.intake import ExportIntake
@@ -92,25 +96,47 @@ def _refresh_participants(spark: SparkSession, options: Options) -> None:
     print(f"changed: {ParticipantReport(spark, options.output).merge(messages)}")
 
 
+def _import_messages(spark: SparkSession, options: Options) -> None:
+    """Gather message CSV files of differing layouts into one table."""
+    print(f"messages: {run_message_import(spark, options.input, options.output).count()}")
+
+
+def _custody(spark: SparkSession, options: Options) -> None:
+    """Write a manifest of the delivered files, or check them against it."""
+    if not options.verify:
+        print(f"files: {custody.write_manifest(spark, options.input, options.output).count()}")
+    elif breaches := custody.verify_deliveries(spark, options.input, options.output).count():
+        report = child(options.output, custody.BREACHES)
+        raise ValueError(f"{breaches} files are missing, added or changed; see {report}")
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job over a landing folder."""
-    more = []
+    more = {}
     if options.job == "alerts":
         if not options.holds:
             raise ValueError("The alerts job needs --holds")
-        more = [spark.read.schema(CASE_TABLES["legal_holds"]).parquet(options.holds)]
-    job = STREAMS[options.job](spark, options.output, *more)
+        more["holds"] = spark.read.schema(CASE_TABLES["legal_holds"]).parquet(options.holds)
+    elif STREAMS[options.job].reads != "stored_messages":
+        more["settings"] = _settings(options)
+    if options.publish and options.every:
+        raise ValueError("--publish needs a run that ends, so leave out --every")
+    job = STREAMS[options.job](spark, options.output, **more)
     watch = job.watch_csv if options.job == "csv-intake" else job.watch
     job.start(watch(options.input), options.every).awaitTermination()
+    if options.publish:
+        job.publish(child(options.output, "current"))
 
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a case folder."""
-    result = QUERIES[options.name](spark, options.case)
-    if options.output:
-        result.write.parquet(options.output)
+    query = QUERIES[options.name]
+    if not options.output:
+        query(spark, options.case).show()
+    elif "output_dir" in inspect.signature(query).parameters:
+        query(spark, options.case, output_dir=options.output)
     else:
-        result.show()
+        query(spark, options.case).write.parquet(options.output)
 
 
 def _settings(options: Options) -> ExportSettings:
@@ -152,7 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     upsert = add_job("upsert", _upsert, _DELIVERIES, reading)
     upsert.add_argument("--publish", help="also write the current tables as CSV to this folder")
     add_job("refresh-participants", _refresh_participants, _MESSAGES)
-    stream = add_job("stream", _stream, "the folder in which files land")
+    add_job("import-messages", _import_messages, "a folder of message CSV files with headers")
+    manifest = add_job("custody", _custody, _DELIVERIES)
+    manifest.add_argument("--verify", action="store_true", help="check against the manifest")
+    stream = add_job("stream", _stream, "the folder in which files land", reading)
+    stream.add_argument("--publish", action="store_true", help="then write the result to current/")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch every such as "1 minute"')
     stream.add_argument("--holds", help="the Parquet table of legal holds, for alerts")
@@ -160,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--case", required=True, help="the folder of the case's Parquet tables")
-    query.add_argument("--output", help="a new folder for the result; else its start is shown")
+    query.add_argument("--output", help="a folder for the result; else its start is shown")
     query.set_defaults(run=_query)
     commands.add_parser("list", help="List the named queries.")
     return parser

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +17,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OUTPUT_ROWS = 10_000
 
 
-def digest_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 of each block, fed one fragment at a time so that no block is ever held whole.
+def digest_fragments(batches: Iterable[pa.RecordBatch], key_count: int) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each value, fed one fragment at a time so that no value is ever held whole.
 
-    Takes (export_id, conv_seq, record_count, text) rows in order; the digest replaces the text.
+    Takes rows of keys, numbers to add up, and a fragment, in order. The digest replaces the fragment.
     """
-
-    def blocks() -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for block, fragments in groupby(rows, key=lambda row: row[:2]):
-            digest, total = hashlib.sha256(), 0
-            for _, _, record_count, text in fragments:
-                digest.update(text)
-                total += record_count
-            yield *block, total, digest.hexdigest()
-
-    finished = blocks()
-    while rows := list(islice(finished, _OUTPUT_ROWS)):
-        columns = [pa.array(column) for column in zip(*rows)]
-        yield pa.record_batch(columns, ["export_id", "conv_seq", "record_count", "fingerprint"])
+    batches = iter(batches)
+    if (first := next(batches, None)) is None:
+        return
+    schema = first.schema.set(first.num_columns - 1, pa.field("sha256", pa.string()))
+
+    def values() -> Iterator[tuple]:
+        rows = (row for batch in chain([first], batches) for row in zip(*batch.to_pydict().values()))
+        for key, fragments in groupby(rows, key=lambda row: row[:key_count]):
+            digest, totals = hashlib.sha256(), [0] * (len(schema) - key_count - 1)
+            for row in fragments:
+                digest.update(row[-1])
+                totals = [total + number for total, number in zip(totals, row[key_count:])]
+            yield *key, *totals, digest.hexdigest()
+
+    for finished in batched(values(), _OUTPUT_ROWS):
+        yield pa.record_batch(list(zip(*finished)), schema)
 
 
 def local_roots(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The English names of the months and of the days of the week.
+_MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
+_WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+
 # The text that each supported directive accepts.
 _DIRECTIVES = {
     "Y": "(?!0000)[0-9]{4}",
@@ -24,12 +30,17 @@ _DIRECTIVES = {
     "M": "[0-5]?[0-9]",
     "S": "6[01]|[0-5]?[0-9]",
     "p": "AM|PM",
+    "f": "[0-9]{1,9}",
+    "B": "|".join(_MONTHS),
+    "b": "|".join(name[:3] for name in _MONTHS),
+    "A": "|".join(_WEEKDAYS),
+    "a": "|".join(name[:3] for name in _WEEKDAYS),
 }
 _WHITE_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
 # Two-digit years stand for the hundred years that start here.
 _FIRST_YEAR = 1969
 
-# Valid for both Python and Java, so settings and register rows are judged by the same rule.
+# Nobody checks the formats in a register before they are used, so they must leave nothing to guess.
 _SUPPORTED_FORMAT = (
     r"(?s)\A"
     r"(?!.*(%.).*\1)"  # no directive twice
@@ -41,15 +52,19 @@ _SUPPORTED_FORMAT = (
 )
 
 
-def require_supported_format(datetime_format: str) -> None:
-    if not re.match(_SUPPORTED_FORMAT, datetime_format):
+def require_readable_format(datetime_format: str) -> None:
+    """Refuse a format with an unknown directive, with none, or with two for the same field."""
+    used = [letter for letter in re.findall("(?s)%(.?)", datetime_format) if letter != "%"]
+    fields = "".join(used).translate(str.maketrans("ybBIa", "YmmHA"))
+    if not used or not set(used) <= _DIRECTIVES.keys() or len(set(fields)) < len(fields):
+        known = " ".join(f"%{letter}" for letter in _DIRECTIVES)
         raise ValueError(
-            f"Unsupported date format {datetime_format!r}: use %m, %d, %y or %Y, %H or %I with %p, "
-            "%M and optionally %S, once each and with separators between them"
+            f"Unsupported date format {datetime_format!r}: use {known}, and give each field once"
         )
 
 
 def is_supported_format(datetime_format: Column) -> Column:
+    """Whether a registered format has a numeric date and time, with separators between the fields."""
     return datetime_format.rlike(_SUPPORTED_FORMAT)
 
 
@@ -61,18 +76,20 @@ def date_reader(datetime_format: Column) -> Column:
     """
     pattern = F.regexp_replace(datetime_format, r"[\p{Punct}&&[^%]]", r"\\$0")
     pattern = F.regexp_replace(pattern, _WHITE_SPACE, _WHITE_SPACE.replace("\\", "\\\\"))
+    pattern = F.replace(pattern, F.lit("%%"), F.lit(r"\x25"))
     for directive, accepted in _DIRECTIVES.items():
         pattern = F.replace(pattern, F.lit(f"%{directive}"), F.lit(f"({accepted})"))
     return F.struct(
         F.concat(F.lit(r"(?i)\A"), pattern, F.lit(r"\z")).alias("pattern"),
-        F.regexp_replace(datetime_format, "%(.)|[^%]", "$1").alias("directives"),
+        F.regexp_replace(datetime_format, "%%|%(.)|[^%]", "$1").alias("directives"),
     )
 
 
 def read_datetime(text: str, reader: str) -> Column:
     """The ``timestamp_ntz`` that column ``text`` spells, or null if it does not fit or exist.
 
-    ``reader`` names a column made by ``date_reader``.
+    ``reader`` names a column made by ``date_reader``. As with ``strptime``, fields that the format
+    lacks are those of midnight on 1 January 1900, and the name of a weekday is not checked.
     """
 
     def field(directive: str) -> str:
@@ -82,10 +99,21 @@ def read_datetime(text: str, reader: str) -> Column:
     def number(directive: str) -> str:
         return f"try_cast({field(directive)} AS INT)"
 
-    year = f"coalesce({number('Y')}, {_FIRST_YEAR} + pmod({number('y')} - {_FIRST_YEAR}, 100))"
-    hour = f"coalesce({number('H')}, {number('I')} % 12 + if({field('p')} RLIKE '[Pp]', 12, 0))"
+    short_year = f"{_FIRST_YEAR} + pmod({number('y')} - {_FIRST_YEAR}, 100)"
+    month_name = f"lower(coalesce({field('b')}, left({field('B')}, 3)))"
+    named_month = f"find_in_set({month_name}, '{_DIRECTIVES['b'].replace('|', ',')}')"
+    half_day_hour = f"{number('I')} % 12 + if({field('p')} RLIKE '[Pp]', 12, 0)"
+    fraction = f"try_cast('0.' || left({field('f')}, 6) AS DECIMAL(6, 6))"
     # Adding the seconds afterwards lets 60 and 61 carry into the next minute.
     return F.expr(
-        f"try_make_timestamp_ntz({year}, {number('m')}, {number('d')}, {hour}, {number('M')}, 0)"
-        f" + make_dt_interval(0, 0, 0, coalesce({number('S')}, 0))"
+        f"""if({text} RLIKE {reader}.pattern,
+            try_make_timestamp_ntz(
+                coalesce({number("Y")}, {short_year}, 1900),
+                coalesce({number("m")}, {named_month}, 1),
+                coalesce({number("d")}, 1),
+                coalesce({number("H")}, {half_day_hour}, 0),
+                coalesce({number("M")}, 0),
+                0
+            ) + make_dt_interval(0, 0, 0, coalesce({number("S")}, 0) + coalesce({fraction}, 0)),
+            NULL)"""
     )

@@ -14,17 +14,11 @@ from threadtrace.plans import temporal
 from threadtrace.plans.reports import REPORTS
 from threadtrace.schemas import ANALYSIS_TABLES, CONVERSATION_KEY
 from threadtrace.settings import BURST_THRESHOLD_SECONDS
-from threadtrace.sources.csv_tables import (
-    is_single_export,
-    load_messages,
-    number_as_written,
-    read_csv,
-    with_file_place,
-    write_csv,
-)
+from threadtrace.sources.csv_tables import number_as_written, read_csv, with_file_place, write_csv
 from threadtrace.sources.folders import child, require_apart
+from threadtrace.sources.message_files import open_messages
 from threadtrace.sources.tables import is_parquet
-from threadtrace.sources.workspace import cached
+from threadtrace.sources.workspace import cached, scratch
 
 # Derives one table from the messages, in the order in which it is to be written.
 OrderedTable = Callable[[DataFrame], DataFrame]
@@ -71,14 +65,14 @@ def write_analyses(
     If the messages are a single export without a source column, the tables get none either.
     """
     require_apart(spark, messages_path, output_dir, tables)
-    messages = load_messages(spark, messages_path)
-    omitted = ["export_id"] if is_single_export(spark, messages_path) else []
+    messages, single_export = open_messages(spark, messages_path)
+    omitted = ["export_id"] if single_export else []
 
     def write(name: str) -> None:
         write_csv(tables[name](messages).drop(*omitted), child(output_dir, name))
 
     # From Parquet each table reads just its own columns; CSV is worth parsing only once.
-    with nullcontext() if is_parquet(spark, messages_path) else cached(messages):
+    with scratch(spark), nullcontext() if is_parquet(spark, messages_path) else cached(messages):
         run_together(spark, *(partial(write, name) for name in tables))
 
 

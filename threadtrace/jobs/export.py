@@ -18,11 +18,11 @@ from threadtrace.plans.reconstruction import (
 )
 from threadtrace.plans.validation import require_valid
 from threadtrace.settings import STANDARD, ExportSettings
-from threadtrace.sources.csv_tables import write_messages, write_summary
-from threadtrace.sources.deliveries import file_verdicts, malformed_files, read_deliveries
+from threadtrace.sources.csv_tables import write_csv, write_summary
+from threadtrace.sources.deliveries import JudgedDeliveries, read_deliveries
 from threadtrace.sources.folders import child, require_apart
 from threadtrace.sources.tables import write_table
-from threadtrace.sources.workspace import cached
+from threadtrace.sources.workspace import cached, scratch
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,9 @@ def run_export_job(
     malformed file. The input is only read.
     """
     require_apart(spark, input_path, output_dir, EXPORT_TABLES)
-    pieces = read_deliveries(spark, input_path)
-    return export_deliveries(pieces, partial(child, output_dir), settings)
+    with scratch(spark):
+        pieces = read_deliveries(spark, input_path)
+        return export_deliveries(pieces, partial(child, output_dir), settings)
 
 
 def run_single_export(
@@ -62,38 +63,53 @@ def run_single_export(
     With nothing else to go on with, a malformed file is an error here and nothing is written.
     """
     require_apart(spark, input_path, output_dir, EXPORT_TABLES)
-    pieces = read_deliveries(spark, input_path)
-    files = file_verdicts(pieces).take(2)
-    if len(files) > 1:
-        raise ValueError(f"{input_path} holds more than one file")
-    if files and not files[0].well_formed:
-        place = f" in record {files[0].first_bad_record}" if files[0].first_bad_record else ""
-        raise ValueError(f"{input_path} is malformed: {files[0].verdict}{place}")
-    exports = RawExports.from_deliveries(pieces, settings.missing_tokens)
-    messages = rebuild_messages(exports, settings).drop(*exports.keys)
-    return write_export_tables(messages, (), pieces, partial(child, output_dir))
+    with scratch(spark):
+        deliveries = JudgedDeliveries.of(read_deliveries(spark, input_path))
+        files = deliveries.files.take(2)
+        if len(files) > 1:
+            raise ValueError(f"{input_path} holds more than one file")
+        if files and not files[0].well_formed:
+            place = f" in record {files[0].first_bad_record}" if files[0].first_bad_record else ""
+            raise ValueError(f"{input_path} is malformed: {files[0].verdict}{place}")
+        messages = messages_in_order(deliveries, settings).drop("file_id")
+        return write_export_tables(messages, (), deliveries, partial(child, output_dir))
 
 
 def export_deliveries(
     pieces: DataFrame, path_of: Callable[[str], str], settings: ExportSettings = STANDARD
 ) -> ExportTotals:
     """``run_export_job`` for loaded deliveries; ``path_of`` gives the path of each table."""
-    exports = RawExports.from_deliveries(pieces, settings.missing_tokens)
-    return write_export_tables(rebuild_messages(exports, settings), exports.keys, pieces, path_of)
+    deliveries = JudgedDeliveries.of(pieces)
+    messages = messages_in_order(deliveries, settings)
+    return write_export_tables(messages, ["file_id"], deliveries, path_of)
+
+
+def messages_in_order(
+    deliveries: JudgedDeliveries, settings: ExportSettings, keys: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """The messages of the accepted files in source order, with a single shuffle of their texts."""
+    exports = RawExports.from_deliveries(
+        deliveries.accepted, settings.missing_tokens, keys, deliveries.files, in_key_order=True
+    )
+    return rebuild_messages(exports, settings)
 
 
 def write_export_tables(
-    messages: DataFrame, keys: Sequence[str], pieces: DataFrame, path_of: Callable[[str], str]
+    messages: DataFrame,
+    keys: Sequence[str],
+    deliveries: JudgedDeliveries,
+    path_of: Callable[[str], str],
 ) -> ExportTotals:
-    """Validate ``messages``, numbered within ``keys``, and only then write the four tables."""
+    """Validate ``messages_in_order``, numbered within ``keys``; only then write the four tables."""
     with cached(messages):
         require_valid(messages)
         with cached(summarize_messages(messages, keys)) as summary:
-            rebuilt, delivered, _, _ = run_together(
+            rebuilt, delivered, *_ = run_together(
                 messages.sparkSession,
                 run_totals(summary).first,
-                lambda: _count_files(quarantine_deliveries(pieces, path_of)),
-                lambda: write_messages(messages, path_of(MESSAGES), keys),
+                deliveries.files.selectExpr("count(*)", "count_if(NOT well_formed)").first,
+                lambda: quarantine_deliveries(deliveries, path_of),
+                lambda: write_csv(messages, path_of(MESSAGES)),
                 lambda: write_summary(summary, path_of(SUMMARY), keys),
             )
     totals = ExportTotals(*rebuilt, *delivered)
@@ -101,15 +117,11 @@ def write_export_tables(
     return totals
 
 
-def quarantine_deliveries(pieces: DataFrame, path_of: Callable[[str], str]) -> DataFrame:
+def quarantine_deliveries(deliveries: JudgedDeliveries, path_of: Callable[[str], str]) -> DataFrame:
     """Write the ``files`` and ``quarantine`` tables, and return the first."""
-    verdicts, _ = run_together(
-        pieces.sparkSession,
-        lambda: write_table(file_verdicts(pieces), path_of(FILES)),
-        lambda: write_table(malformed_files(pieces), path_of(QUARANTINE)),
+    files, _ = run_together(
+        deliveries.files.sparkSession,
+        lambda: write_table(deliveries.files, path_of(FILES)),
+        lambda: write_table(deliveries.quarantine, path_of(QUARANTINE)),
     )
-    return verdicts
-
-
-def _count_files(verdicts: DataFrame) -> tuple[int, int]:
-    return verdicts.selectExpr("count(*)", "count_if(NOT well_formed)").first()
+    return files

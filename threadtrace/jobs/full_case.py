@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtrace.jobs.analyses import feature_tables, report_tables, write_analyses
-from threadtrace.jobs.export import EXPORT_TABLES, MESSAGES, SUMMARY, write_export_tables
-from threadtrace.plans.delivery_audit import newest_per_export, usable_deliveries
-from threadtrace.plans.reconstruction import RawExports, rebuild_messages
+from threadtrace.jobs.export import (
+    EXPORT_TABLES,
+    MESSAGES,
+    SUMMARY,
+    messages_in_order,
+    write_export_tables,
+)
+from threadtrace.plans.delivery_audit import newest_per_export
 from threadtrace.schemas import ANALYSIS_TABLES, LONG, message_schema
 from threadtrace.settings import BURST_THRESHOLD_SECONDS, STANDARD, ExportSettings
 from threadtrace.sources.csv_tables import read_csv, written_summary_schema
-from threadtrace.sources.deliveries import read_deliveries
+from threadtrace.sources.deliveries import JudgedDeliveries, read_deliveries
 from threadtrace.sources.folders import child, require_apart
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, scratch
 
 _WRITTEN = {
     MESSAGES: message_schema(export_id=LONG),
@@ -45,13 +51,12 @@ def run_full_case_job(
     over.
     """
     require_apart(spark, input_path, output_dir, [*EXPORT_TABLES, *ANALYSIS_TABLES])
-    pieces = read_deliveries(spark, input_path)
-    newest = materialize(newest_per_export(usable_deliveries(pieces)))
-    exports = RawExports.from_deliveries(
-        pieces.join(newest, "file_id", "left_semi"), settings.missing_tokens, ["export_id"]
-    )
-    messages = rebuild_messages(exports, settings)
-    write_export_tables(messages, exports.keys, pieces, partial(child, output_dir))
+    with scratch(spark):
+        deliveries = JudgedDeliveries.of(read_deliveries(spark, input_path))
+        newest = materialize(newest_per_export(deliveries.files.where("well_formed")))
+        current = replace(deliveries, accepted=deliveries.accepted.join(newest, "file_id", "left_semi"))
+        messages = messages_in_order(current, settings, ["export_id"])
+        write_export_tables(messages, ["export_id"], deliveries, partial(child, output_dir))
     tables = report_tables() | feature_tables(burst_threshold_seconds)
     write_analyses(spark, child(output_dir, MESSAGES), output_dir, tables)
     return control_totals(spark, output_dir)

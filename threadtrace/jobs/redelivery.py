@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtrace.jobs.export import MESSAGES, SUMMARY
-from threadtrace.plans.delivery_audit import newest_per_export, usable_deliveries
+from threadtrace.plans.delivery_audit import newest_per_export
 from threadtrace.plans.reconstruction import RawExports, rebuild_messages, summarize_messages
 from threadtrace.plans.validation import require_valid
 from threadtrace.schemas import LONG, TIME, message_schema, schema, summary_schema
 from threadtrace.settings import STANDARD, ExportSettings
 from threadtrace.sources.batch_store import BatchStore, StoredTable
 from threadtrace.sources.csv_tables import write_messages, write_summary
+from threadtrace.sources.deliveries import file_verdicts
 from threadtrace.sources.folders import child
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, scratch
 
 _VERSIONS = StoredTable(
-    "versions", schema(export_id=LONG, received_at=TIME, file_id=LONG), keys=["export_id"]
+    "versions",
+    schema(export_id=LONG, received_at=TIME, file_id=LONG, stored_in=LONG, size_bytes=LONG),
+    keys=["export_id"],
 )
+_SIZES = StoredTable("batch_sizes", schema(batch_bytes=LONG))
 _SOURCE = {"export_id": LONG, "file_id": LONG}
 _ALL_MESSAGES = StoredTable("message_history", message_schema(**_SOURCE))
 _ALL_SUMMARIES = StoredTable("summary_history", summary_schema(**_SOURCE))
@@ -26,9 +31,11 @@ _ALL_SUMMARIES = StoredTable("summary_history", summary_schema(**_SOURCE))
 class CurrentExports:
     """A message table and a summary that show the newest well-formed delivery of each export.
 
-    A batch writes the rows of the exports it replaces and nothing else; the ``versions`` table says
-    which file each export comes from. Replaced rows leave both tables the moment a batch commits,
-    but their files stay on disk as a record of what was held before.
+    A batch writes the rows of the exports it replaces; the ``versions`` table says which file each
+    export comes from and which batch has its rows. Replaced rows leave both tables the moment a batch
+    commits, but their files stay on disk as a record of what was held before. Once more than half of
+    a batch is replaced, the rest is carried into the new one and the old one is never read again. So
+    reading costs at most twice the current rows, however long the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,41 +47,67 @@ class CurrentExports:
         Malformed files and files that are not newer than the version held are ignored, so batches
         may come in any order and any number of times.
         """
+        with scratch(self._store.spark):
+            held = materialize(self.versions())
+            winners = materialize(_newer_than(held, file_verdicts(pieces).where("well_formed")))
+            if winners.isEmpty():
+                return False
+            contents = pieces.join(winners, "file_id", "left_semi").withColumn("well_formed", F.lit(True))
+            exports = RawExports.from_deliveries(contents, settings.missing_tokens, list(_SOURCE), winners)
+            staying = held.join(winners, "export_id", "left_anti")
+            self._write_batch(winners, rebuild_messages(exports, settings), self._stranded(staying))
+        return True
+
+    def _write_batch(self, winners: DataFrame, messages: DataFrame, carried: DataFrame) -> None:
         batch = self._store.next_batch()
-        held = self.versions().selectExpr("export_id", "struct(received_at, file_id) AS held")
-        newer = (
-            newest_per_export(usable_deliveries(pieces))
-            .join(held, "export_id", "left")
-            .where("held IS NULL OR struct(received_at, file_id) > held")
-            .drop("held")
+        rows = messages.union(self._rows_of(_ALL_MESSAGES, carried))
+        stored = require_valid(self._store.stage(_ALL_MESSAGES.name, batch, rows))
+        versions = winners.unionByName(carried.drop("stored_in"))
+        self._store.write(
+            batch,
+            {
+                _ALL_SUMMARIES.name: summarize_messages(stored, list(_SOURCE)),
+                _VERSIONS.name: versions.withColumn("stored_in", F.lit(batch).cast("long")),
+                _SIZES.name: versions.agg(F.sum("size_bytes").alias("batch_bytes")),
+            },
         )
-        winners = materialize(newer)
-        if winners.isEmpty():
-            return False
-        exports = RawExports.from_deliveries(
-            pieces.join(winners, "file_id", "left_semi"), settings.missing_tokens, list(_SOURCE)
-        )
-        messages = self._store.stage(_ALL_MESSAGES.name, batch, rebuild_messages(exports, settings))
-        summary = summarize_messages(require_valid(messages), list(_SOURCE))
-        self._store.write(batch, {_ALL_SUMMARIES.name: summary, _VERSIONS.name: winners})
         self._store.snapshot_if_due(_VERSIONS)
-        return True
+
+    def _stranded(self, staying: DataFrame) -> DataFrame:
+        """The versions whose batch is less than half current."""
+        current = dict(staying.groupBy("stored_in").sum("size_bytes").collect())
+        written = self._store.batches(_SIZES, current).select("batch", "batch_bytes").collect()
+        sparse = [batch for batch, size in written if 2 * current[batch] < size]
+        return staying.where(F.col("stored_in").isin(sparse))
 
     def versions(self) -> DataFrame:
         """The file that each export currently comes from."""
         return self._store.read(_VERSIONS)
 
     def messages(self) -> DataFrame:
-        return self._current(_ALL_MESSAGES)
+        return self._rows_of(_ALL_MESSAGES, self.versions())
 
     def summary(self) -> DataFrame:
-        return self._current(_ALL_SUMMARIES)
+        return self._rows_of(_ALL_SUMMARIES, self.versions())
 
     def publish(self, output_dir: str) -> None:
         """Write both current tables as CSV, as the analysis jobs and other programs read them."""
         write_messages(self.messages().drop("file_id"), child(output_dir, MESSAGES))
         write_summary(self.summary().drop("file_id"), child(output_dir, SUMMARY))
 
-    def _current(self, table: StoredTable) -> DataFrame:
-        current = self._store.read(table).join(self.versions(), "file_id", "left_semi")
-        return current.select(*table.schema.names)
+    def _rows_of(self, table: StoredTable, versions: DataFrame) -> DataFrame:
+        places = versions.selectExpr("export_id", "stored_in AS batch")
+        batches = [batch for (batch,) in places.select("batch").distinct().collect()]
+        rows = self._store.batches(table, batches).join(places, ["export_id", "batch"], "left_semi")
+        return rows.select(*table.schema.names)
+
+
+def _newer_than(held: DataFrame, files: DataFrame) -> DataFrame:
+    """Each export's latest file, unless the version ``held`` is at least as new."""
+    versions = held.selectExpr("export_id", "struct(received_at, file_id) AS held")
+    return (
+        newest_per_export(files, "size_bytes")
+        .join(versions, "export_id", "left")
+        .where("held IS NULL OR struct(received_at, file_id) > held")
+        .drop("held")
+    )

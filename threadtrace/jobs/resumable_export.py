@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.functions.messages import count_deleted
 from threadtrace.jobs.export import EXPORT_TABLES, FILES, MESSAGES, SUMMARY, export_deliveries
-from threadtrace.schemas import FLAG, LONG, message_schema, schema
+from threadtrace.schemas import FLAG, LONG, TIME, message_schema, schema
 from threadtrace.settings import STANDARD, ExportSettings
 from threadtrace.sources.batch_store import BatchStore, StoredTable
+from threadtrace.sources.csv_files import identified
 from threadtrace.sources.csv_tables import read_csv, written_summary_schema
-from threadtrace.sources.deliveries import file_verdicts, read_deliveries
+from threadtrace.sources.deliveries import not_yet_taken, read_deliveries, read_listed
 from threadtrace.sources.folders import require_apart
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.raw_files import list_files
+from threadtrace.sources.tables import is_parquet
+from threadtrace.sources.workspace import scratch
 
 FILES_PER_BATCH = 1_000_000
 
-_FINISHED = StoredTable(FILES, schema(file_id=LONG, well_formed=FLAG))
+_FINISHED = StoredTable(FILES, schema(file_id=LONG, received_at=TIME, well_formed=FLAG))
 
 
 def run_resumable_export(
@@ -35,28 +38,31 @@ def run_resumable_export(
 
     The ``files`` table of the committed batches is the record of what is finished or rejected. A
     run that is killed loses at most its current batch, which the next run writes again from the
-    start. ``max_batches`` ends the run early, for instance to fit a maintenance window.
+    start; a batch enters the tables' folders only when it is complete. A file that was overwritten
+    since is a new delivery. ``max_batches`` ends the run early, for instance to fit a maintenance window.
     """
     require_apart(spark, input_path, output_dir, EXPORT_TABLES)
     store = BatchStore(spark, output_dir)
-    pieces = read_deliveries(spark, input_path)
-    finished = store.read(_FINISHED)
-    delivered = file_verdicts(pieces).select("file_id")
-    pending = materialize(delivered.join(finished, "file_id", "left_anti"))
-
-    batches = _id_ranges(pending, files_per_batch)[:max_batches]
-    for first_id, last_id in batches:
-        in_range = pieces.where(F.col("file_id").between(first_id, last_id))
-        batch = store.next_batch()
-        export_deliveries(
-            in_range.join(pending, "file_id", "left_semi"),
-            partial(store.path, batch=batch),
-            settings,
-        )
-        store.commit(batch)
+    with scratch(spark):
+        delivered, read = _open_input(spark, input_path)
+        pending = not_yet_taken(delivered, store.read(_FINISHED))
+        batches = _id_ranges(pending, files_per_batch)[:max_batches]
+        for first_id, last_id in batches:
+            with store.new_batch(EXPORT_TABLES) as path_of:
+                files = pending.where(F.col("file_id").between(first_id, last_id))
+                export_deliveries(read(files), path_of, settings)
     return len(batches)
 
 
+def _open_input(spark: SparkSession, path: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """One row per delivered file, without its content, and how to read the pieces of some of them."""
+    if is_parquet(spark, path):
+        pieces = read_deliveries(spark, path)
+        files = pieces.select("file_id", "received_at")
+        return files, lambda some: pieces.join(some, "file_id", "left_semi")
+    return identified(list_files(spark, path)), read_listed
+
+
 def _id_ranges(pending: DataFrame, files_per_batch: int) -> list[tuple[int, int]]:
     """Adjoining ranges that cover all pending file ids. A range lets the scan skip other files."""
     count, lowest, highest = pending.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()

@@ -1,54 +1,65 @@
-"""Find the day on which a participant's behaviour changed and did not change back."""
+"""Find the days on which a participant's behaviour changed and did not change back."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtrace.models.segmentation import CHANGES, MIN_DISPERSION, ChangeRules, lasting_changes
 from threadtrace.operators.numbering import with_position
 from threadtrace.plans.participants import daily_activity
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, scratch
 
-# A series has at most one row per day, so windows over it are bounded by the calendar.
+# A series has at most one row per day, so windows and groups over it are bounded by the calendar.
 _SERIES = ["sender_email", "metric"]
-# Keeps the test statistic finite for a series that is constant on both sides of a change.
-_MIN_DISPERSION = 0.01
+# A series is segmented from this share of the least strength on, because a second change makes the
+# first look weaker.
+_WORTH_SEGMENTING = 0.75
 
 
-def behavior_change_points(
-    messages: DataFrame, min_days: int = 14, max_p_value: float = 0.01
-) -> DataFrame:
-    """At most one lasting change per sender and ``metric``, with the levels before and after.
+def behavior_change_points(messages: DataFrame, rules: ChangeRules = ChangeRules()) -> DataFrame:
+    """Every lasting change per sender and ``metric``, with the levels just before and after it.
 
     ``volume`` is messages per day, over all days on which anyone wrote; counting only those keeps a
     few stray dates from adding decades of silence. ``off_hours_share`` and ``deletion_rate`` are
     taken over the sender's own active days. Days, not messages, are the observations, because the
     messages of one exchange are far from independent.
 
-    The ``change_date`` is the first day of the split with the largest ``strength``, in standard
-    deviations, among those with ``min_days`` on each side. It is kept only if the series starts
-    near the old level and ends near the new one, which rules out a passing episode. The ``p_value``
-    is per series: among many senders, up to that share of unchanged series is listed by chance.
+    The ``change_date`` is the first day at the new level. A passing episode is no change. ``p_value``
+    is the chance that a steady series shows so strong a split anywhere, and the changes listed are
+    those that hold up when that is corrected for the number of series (Benjamini and Hochberg, 1995).
     """
-    if min_days < 1:
-        raise ValueError(f"min_days must be at least 1, not {min_days}")
-    series = _daily_series(materialize(daily_activity(messages)))
-    splits = _best_splits(series, min_days).where(F.col("p_value") <= max_p_value)
-    first_third, last_third = "ceil(days_before / 3)", "ceil(days_after / 3)"
-    return (
-        series.join(splits, _SERIES)
-        .groupBy(*splits.columns)
-        .agg(
-            F.expr("sum(if(step <= days_before, level, 0)) / days_before AS level_before"),
-            F.expr("sum(if(step > days_before, level, 0)) / days_after AS level_after"),
-            F.expr(f"sum(if(step <= {first_third}, value, 0)) / {first_third} AS at_start"),
-            F.expr(f"sum(if(step > steps - {last_third}, value, 0)) / {last_third} AS at_end"),
+    with scratch(messages.sparkSession) as work:
+        daily = materialize(daily_activity(messages))
+        calendar = with_position(daily.select("day").distinct(), F.asc("day"))
+        series = materialize(_daily_series(daily, calendar))
+        tested = materialize(_best_splits(series, rules.min_days))
+        uneven = tested.where(F.col("strength") >= _WORTH_SEGMENTING * rules.min_strength)
+        changes = (
+            series.join(uneven, _SERIES, "left_semi")
+            .groupBy(*_SERIES)
+            .applyInPandas(lambda one: lasting_changes(one, rules), CHANGES)
+            .withColumn("p_value", _chance_of_strength(rules.min_days))
         )
-        .where("(at_end - midway) * shift > 0 AND (at_start - midway) * shift < 0")
+        found = _discoveries(materialize(changes), tested.count(), rules.false_discovery_rate)
+        return work.keep(_dated(found, series, calendar))
+
+
+def _discoveries(changes: DataFrame, tests: int, rate: float) -> DataFrame:
+    ranked = with_position(changes.select("p_value"), F.asc("p_value"))
+    passing = ranked.where(F.col("p_value") * tests <= rate * F.col("position"))
+    return changes.where(F.col("p_value") <= passing.agg(F.max("p_value")).first()[0])
+
+
+def _dated(changes: DataFrame, series: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Turn steps into dates. Only a volume can change on a day without a row in its series."""
+    return (
+        changes.join(series.select(*_SERIES, "step", "day"), [*_SERIES, "step"], "left")
+        .join(calendar.selectExpr("position AS step", "day AS idle_day"), "step", "left")
         .selectExpr(
             *_SERIES,
-            "change_date",
-            "if(shift > 0, 'up', 'down') AS direction",
+            "coalesce(day, idle_day) AS change_date",
+            "if(level_after > level_before, 'up', 'down') AS direction",
             "level_before",
             "level_after",
             "days_before",
@@ -59,9 +70,8 @@ def behavior_change_points(
     )
 
 
-def _daily_series(daily: DataFrame) -> DataFrame:
+def _daily_series(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per active day: observation ``step`` of ``steps``, its ``level`` and tested ``value``."""
-    calendar = with_position(daily.select("day").distinct(), F.asc("day"))
     sender = Window.partitionBy("sender_email")
     return (
         daily.join(calendar, "day")
@@ -90,7 +100,6 @@ def _best_splits(series: DataFrame, min_days: int) -> DataFrame:
     """The strongest split of each series. Only one next to an active day can be the strongest."""
     whole = Window.partitionBy(*_SERIES)
     so_far = whole.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    strongest = whole.orderBy(F.desc("strength"), F.desc("change_date"))
     return (
         series.withColumns(
             {
@@ -99,11 +108,7 @@ def _best_splits(series: DataFrame, min_days: int) -> DataFrame:
                 "squares": F.expr("sum(value * value)").over(whole),
             }
         )
-        .selectExpr(
-            "*",
-            """stack(2, day, step - 1, sum - value, date_add(day, 1), step, sum)
-               AS (change_date, days_before, sum_before)""",
-        )
+        .selectExpr("*", "stack(2, step - 1, sum - value, step, sum) AS (days_before, sum_before)")
         .withColumn("days_after", F.expr("steps - days_before"))
         .where(f"total > 0 AND least(days_before, days_after) >= {min_days}")
         .selectExpr(
@@ -111,19 +116,8 @@ def _best_splits(series: DataFrame, min_days: int) -> DataFrame:
             "try_divide(sum_before, days_before) AS mean_before",
             "try_divide(total - sum_before, days_after) AS mean_after",
         )
-        .withColumn("strength", _strength())
-        .withColumn("place", F.row_number().over(strongest))
-        .where("place = 1")
-        .select(
-            *_SERIES,
-            "change_date",
-            "days_before",
-            "days_after",
-            F.expr("mean_after - mean_before AS shift"),
-            F.expr("(mean_after + mean_before) / 2 AS midway"),
-            "strength",
-            _chance_of_strength(min_days).alias("p_value"),
-        )
+        .groupBy(*_SERIES)
+        .agg(F.max(_strength()).alias("strength"))
     )
 
 
@@ -132,7 +126,7 @@ def _strength() -> Column:
     sides = ("before", "after")
     gain = " + ".join(f"nvl(days_{s} * mean_{s} * ln(mean_{s} * steps / total), 0)" for s in sides)
     explained = " + ".join(f"days_{side} * pow(mean_{side}, 2)" for side in sides)
-    dispersion = f"greatest((squares - ({explained})) / total, {_MIN_DISPERSION})"
+    dispersion = f"greatest((squares - ({explained})) / total, {MIN_DISPERSION})"
     return F.expr(f"round(sqrt(greatest(2 * ({gain}), 0) / {dispersion}), 6)")
 
 

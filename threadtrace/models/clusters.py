@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.concurrency import run_together
+from threadtrace.models.convergence import MAX_ITERATIONS, require_converged
 from threadtrace.models.features import as_vector, conversation_features, stable, standardized
 from threadtrace.schemas import CONVERSATION_KEY
 from threadtrace.sources.workspace import cached
@@ -58,10 +59,11 @@ def _best_centres(points: DataFrame, kinds: int) -> list[Centre]:
     if len(few) <= kinds:
         return sorted(map(list, few)) or [[0.0] * len(CLUSTER_FEATURES)]
     # The points are distinct, so a random start always has all its centres; k-means|| may not.
-    kmeans = KMeans(k=kinds, initMode="random", weightCol="count", maxIter=100, tol=3e-3)
+    kmeans = KMeans(k=kinds, initMode="random", weightCol="count", maxIter=MAX_ITERATIONS, tol=3e-3)
     fits = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in _SEEDS)
     models = run_together(points.sparkSession, *fits)
     best = min(models, key=lambda model: stable(model.summary.trainingCost))
+    require_converged("k-means", best.summary.numIter)
     return sorted([stable(value) for value in centre] for centre in best.clusterCenters())
 
 

@@ -9,10 +9,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtrace.models.convergence import MAX_ITERATIONS, require_converged
 from threadtrace.models.features import as_vector, conversation_features
 from threadtrace.schemas import CONVERSATION_KEY
 from threadtrace.sources.tables import one_row
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, release
 
 RISK_FEATURES = ("log_messages", "log_participants", "burst_share", "off_hours")
 PRIORITY_FEATURES = (
@@ -61,11 +62,17 @@ def fit_logistic(
     coefficients = {}
     if len(counts) == 2:
         regression = LogisticRegression(
-            weightCol="count", regParam=_L2_PENALTY, standardization=standardize, tol=1e-7
+            weightCol="count",
+            regParam=_L2_PENALTY,
+            standardization=standardize,
+            tol=1e-7,
+            maxIter=MAX_ITERATIONS,
         )
         model = regression.fit(examples.select(as_vector(features), "label", "count"))
+        require_converged("Logistic regression", model.summary.totalIterations)
         fitted = zip([*features, "intercept"], [*model.coefficients.toArray(), model.intercept])
         coefficients = {name: round(float(value), _COEFFICIENT_DIGITS) for name, value in fitted}
+    release(examples)
     return LogisticFit(sum(counts.values()), counts.get(1.0, 0), coefficients)
 
 

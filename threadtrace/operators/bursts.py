@@ -17,6 +17,8 @@ from threadtrace.functions.times import seconds_between, time_bucket
 from threadtrace.operators.running import before, through, with_running
 from threadtrace.operators.slices import Slices, by_number
 
+IS_BURST = "total_messages >= 2"
+
 
 def bucket_of(seconds: int) -> Column:
     """The bucket of a message's time, for a threshold of ``seconds``."""
@@ -42,9 +44,9 @@ def bucket_measures() -> list[Column]:
     ]
 
 
-def bucket_slices(rows: DataFrame, keys: Sequence[str]) -> Slices | None:
-    """How to cut the buckets of the keys that have very many ``rows``, messages or buckets."""
-    return by_number(rows, keys, "bucket")
+def bucket_slices(messages: DataFrame, keys: Sequence[str], seconds: int) -> Slices | None:
+    """How to cut the buckets of the keys that have very many messages: the busier, the shorter."""
+    return by_number(messages.select(*keys, bucket_of(seconds)), keys, "bucket")
 
 
 def with_leading_gap(buckets: DataFrame, keys: Sequence[str], slices: Slices | None) -> DataFrame:
@@ -64,7 +66,7 @@ def count_close(seconds: int) -> Column:
 def chain_buckets(
     buckets: DataFrame, keys: Sequence[str], slices: Slices | None, seconds: int, *measures: Column
 ) -> DataFrame:
-    """One row per unbroken run of two or more messages, with any further ``measures``.
+    """One row per unbroken run, with any further ``measures``. A run of two or more ``IS_BURST``.
 
     ``buckets`` are rows of ``time_buckets``, which may be divided more finely than by ``keys``.
     """
@@ -81,6 +83,5 @@ def chain_buckets(
             *measures,
             F.sum("deleted_count").alias("deleted_count"),
         )
-        .where("total_messages >= 2")
         .drop("burst")
     )

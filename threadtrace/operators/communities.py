@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtrace.concurrency import run_together
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, release, scratch
 
 # A level ends when a sweep gains little and few members still want to move. The gain alone would
 # mislead: in a dense network the first sweeps gain next to nothing.
 _SMALL_GAIN = 0.015
 _FEW_RESTLESS = 0.15
-_MAX_SETBACKS = 3
+# It also ends when setbacks have thinned the draw so far that hardly anyone would be let through.
+_FEW_MOVERS = 0.03
 # No further level is tried after one that added less than this share of the modularity.
 _SMALL_LEVEL_SHARE = 0.15
 
@@ -58,6 +59,11 @@ def find_communities(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``memberships`` holds distinct rows and should be materialized. A community never reaches beyond
     a connected set of members.
     """
+    with scratch(memberships.sparkSession) as work:
+        return work.keep(_search(memberships, keys))
+
+
+def _search(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = materialize(memberships.groupBy(*keys).count().where("count > 1"))
     seats = materialize(
         memberships.join(sizes, list(keys)).selectExpr(
@@ -96,12 +102,11 @@ def _improve(network: _Network) -> tuple[_Split, float]:
     for number in count():
         swept = _evaluate(network, _sweep(network, best, number, setbacks))
         gain = swept.modularity - best.modularity
-        if gain > 0:
-            best = swept
-        else:
-            setbacks += 1
-        settled = gain < _SMALL_GAIN and swept.restless_share < _FEW_RESTLESS
-        if settled or setbacks == _MAX_SETBACKS:
+        best, beaten = (swept, best) if gain > 0 else (best, swept)
+        release(beaten.labels, beaten.presence, beaten.volumes)
+        setbacks += gain <= 0
+        restless = swept.restless_share
+        if gain < _SMALL_GAIN and (restless < _FEW_RESTLESS or restless / 2**setbacks < _FEW_MOVERS):
             break
     return best, best.modularity - start.modularity
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.settings import SLICE_ROWS
-from threadtrace.sources.workspace import materialize
+from threadtrace.sources.workspace import materialize, release, scratch
 
 # A step moves only this share of the way, which stops scores from swinging between two nodes that
 # answer each other and leaves the limit as it is.
@@ -25,21 +25,25 @@ def pagerank(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    moves = materialize(_moves(nodes, materialize(edges), damping))
+    with scratch(edges.sparkSession) as work:
+        moves = work.keep(_moves(nodes, materialize(edges), damping))
     scores = moves.where("parts IS NOT NULL").selectExpr("node", "1D AS score", "parts")
     step = _step if moves.where("parts > 1").isEmpty() else _step_with_hubs
     # The distance to the limit shrinks at least by this factor from one check to the next.
     decay = (1 - _STEP * (1 - damping)) ** _STEPS_PER_CHECK
     unsettled = f"abs(score - previous) * {decay / (1 - decay)}D > score * {tolerance}D"
 
-    while True:
-        previous = scores.selectExpr("node", "score AS previous")
+    settled = False
+    while not settled:
+        earlier = scores
         # The steps up to a check form one plan, in which the edges are shuffled only once.
         for _ in range(_STEPS_PER_CHECK):
             scores = step(scores, moves, damping)
         scores = materialize(scores)
-        if scores.join(previous, "node").where(unsettled).isEmpty():
-            break
+        previous = earlier.selectExpr("node", "score AS previous")
+        settled = scores.join(previous, "node").where(unsettled).isEmpty()
+        release(earlier)
+    release(moves)
     total = scores.agg(F.sum("score")).first()[0] or 1.0
     return scores.select("node", (F.col("score") / total).alias("rank"))
 

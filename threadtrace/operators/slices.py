@@ -4,35 +4,45 @@
 sender may hold a third of all rows. The functions here count the groups first, which is a short job
 that reads the key columns only. They return ``None`` if every group is small. Otherwise only the
 large groups are cut, so the extra work is in proportion to the skew that is really there.
+
+A group is large if it has more than ``LARGE_GROUP_ROWS`` rows and is among the ``MOST_GROUPS``
+largest. Any other group holds less than one part in ``MOST_GROUPS`` of the table, which is no skew.
+So at any scale the list of large groups is short enough to be part of the plan.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtrace.settings import LARGE_GROUP_ROWS, SLICE_ROWS, Tunable
+from threadtrace.settings import LARGE_GROUP_ROWS, SLICE_ROWS
 from threadtrace.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 SLICE = "_slice"
 
-# Up to this many large groups are listed in the plan. With more, every group is cut.
-_MAX_LISTED_GROUPS = 10_000
+MOST_GROUPS = 1 << 14
+# Slices grow beyond ``SLICE_ROWS`` so that there are about this many at most, over all groups.
+MOST_SLICES = 1 << 15
+
+_SAMPLES_PER_SLICE = 16
 _HASH_SLICES = 8192
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 @dataclass(frozen=True)
 class Slices:
-    """``large`` is true for all rows of the groups to cut, and ``number`` is a row's slice."""
+    """``large`` is true for all rows of the groups to cut, and ``number`` is a row's slice.
+
+    ``numbers``, where the keys alone decide it, is the array of all slices of a row's group.
+    """
 
     large: Column
     number: Column
+    numbers: Column | None = None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, F.when(self.large, self.number).otherwise(0))
@@ -50,43 +60,92 @@ def join_sliced(
     if slices is None:
         return rows.join(per_group, list(keys), how)
     rows = slices.assign(rows)
-    per_slice = rows.select(*keys, SLICE).distinct().join(per_group, list(keys))
+    if slices.numbers is None:
+        per_slice = rows.select(*keys, SLICE).distinct().join(per_group, list(keys))
+    else:
+        numbers = F.when(slices.large, slices.numbers).otherwise(F.lit([0]))
+        per_slice = per_group.withColumn(SLICE, F.explode(numbers))
     return rows.join(per_slice, [*keys, SLICE], how).drop(SLICE)
 
 
-def listed_groups(groups: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test on ``keys`` that is true for all of ``groups``, or ``None`` if there are none.
-
-    It may be true for other groups too, which is harmless: cutting a small group changes nothing.
-    """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    found = groups.selectExpr(fingerprint).take(_MAX_LISTED_GROUPS + 1)
-    if not found:
-        return None
-    if len(found) > _MAX_LISTED_GROUPS:
-        log.warning("Too many large groups of %s to list, so all are cut into slices", keys)
-        return F.lit(True)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for (value,) in found)})")
+@dataclass(frozen=True)
+class LargeGroups:
+    """``test`` is true for the rows of these groups, and ``size`` is the sum of their sizes."""
+
+    test: Column
+    size: int
+
+    @classmethod
+    def among(cls, groups: DataFrame, keys: Sequence[str], size: str) -> LargeGroups | None:
+        """The largest of ``groups`` by the column ``size``, or ``None`` if there are none.
+
+        The test names the values of the first key, so that a scan can skip all other rows.
+        """
+        largest = groups.orderBy(F.desc(size)).select(keys[0], F.xxhash64(*keys), size)
+        if not (found := largest.take(MOST_GROUPS)):
+            return None
+        leading, fingerprints, sizes = zip(*found)
+        first_key = F.col(keys[0])
+        test = first_key.isNotNull() & first_key.isin(sorted(set(leading) - {None}))
+        if None in leading:
+            test |= first_key.isNull()
+        if len(keys) > 1:
+            test &= F.xxhash64(*keys).isin(*fingerprints)
+        return cls(test, sum(sizes))
+
+    @classmethod
+    def counted_in(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
+        limit = LARGE_GROUP_ROWS.get(rows.sparkSession)
+        return cls.among(rows.groupBy(*keys).count().where(f"count > {limit}"), keys, "count")
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """``listed_groups`` for the groups of more than ``LARGE_GROUP_ROWS`` rows.
+    """A test on ``keys`` that is true for the large groups, or ``None`` if there are none.
 
     ``rows`` may be any table whose groups are at least as large as those to be processed. Pass the
     stored table instead of a derived one, so that the derivation does not run twice.
     """
-    limit = LARGE_GROUP_ROWS.get(rows.sparkSession)
-    return listed_groups(rows.groupBy(*keys).count().where(f"count > {limit}"), keys)
+    large = LargeGroups.counted_in(rows, keys)
+    return large.test if large else None
 
 
-def by_number(
-    rows: DataFrame, keys: Sequence[str], number: str, width: Tunable = SLICE_ROWS
-) -> Slices | None:
-    """Cut along a whole number. If it is unique in a group, no slice exceeds ``width`` rows."""
-    large = large_groups(rows, keys)
-    if large is None:
+def by_number(rows: DataFrame, keys: Sequence[str], number: str) -> Slices | None:
+    """Cut along a whole number into slices of about equal row counts, however it is spread.
+
+    The cuts come from a sample of bounded size. Rows with the same number share a slice, and a null
+    counts as the highest number.
+    """
+    if not (large := LargeGroups.counted_in(rows, keys)):
         return None
-    return Slices(large, F.expr(f"{number} div {width.get(rows.sparkSession)}"))
+    slice_rows = max(SLICE_ROWS.get(rows.sparkSession), large.size // MOST_SLICES)
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    group, value = F.xxhash64(*keys), F.coalesce(F.col(number).cast("long"), F.lit(_HIGHEST))
+    sample = rows.where(large.test).sample(stride / slice_rows, seed=0).select(group, value)
+    cuts = _choose_cuts(*(column.to_numpy() for column in sample.toArrow().columns), stride)
+    first, own, last = (_slice_at(cuts, group, at) for at in (F.lit(_LOWEST), value, F.lit(_HIGHEST)))
+    return Slices(large.test, own, F.sequence(first, last))
+
+
+def _choose_cuts(groups: np.ndarray, values: np.ndarray, stride: int) -> np.ndarray:
+    """Every ``stride``-th of the sorted (group, value) pairs. A slice begins at each."""
+    pairs = np.column_stack([groups, values])[np.lexsort([values, groups])]
+    return np.unique(np.vstack([[_LOWEST, _LOWEST], pairs[stride::stride]]), axis=0)
+
+
+def _slice_at(cuts: np.ndarray, group: Column, value: Column) -> Column:
+    """The index of the last of ``cuts`` that is not above (group, value), by binary search."""
+    # One text for each array, because Spark takes long over thousands of separate literals.
+    groups, values = (
+        F.split(F.lit(",".join(map(str, column))), ",").cast("array<long>") for column in cuts.T
+    )
+
+    def advance(at: Column, step: Column) -> Column:
+        next_group, next_value = F.get(groups, at + step), F.get(values, at + step)
+        passed = (next_group < group) | ((next_group == group) & (next_value <= value))
+        return F.when(passed, at + step).otherwise(at)
+
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def by_hash(rows: DataFrame, keys: Sequence[str], *spread_by: str) -> Slices | None:

@@ -23,10 +23,10 @@ def usable_deliveries(pieces: DataFrame) -> DataFrame:
     return file_verdicts(pieces).where("well_formed").select("export_id", "received_at", "file_id")
 
 
-def newest_per_export(deliveries: DataFrame) -> DataFrame:
+def newest_per_export(deliveries: DataFrame, *carried: str) -> DataFrame:
     """Of ``usable_deliveries`` rows, each export's latest; a tie goes to the larger file id."""
-    newest = deliveries.groupBy("export_id").agg(F.expr(f"max({_RECENCY}) AS newest"))
-    return newest.select("export_id", "newest.*")
+    newest = F.max(F.struct("received_at", "file_id", *carried)).alias("newest")
+    return deliveries.groupBy("export_id").agg(newest).select("export_id", "newest.*")
 
 
 def missing_token_losses(

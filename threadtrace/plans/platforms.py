@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtrace.functions.dates import date_reader, is_supported_format
+from threadtrace.functions.dates import (
+    date_reader,
+    is_supported_format,
+    read_datetime,
+    require_readable_format,
+)
+from threadtrace.functions.records import DATE_LABEL
 from threadtrace.operators.slices import join_sliced
 from threadtrace.plans.reconstruction import (
     RawExports,
@@ -13,7 +21,7 @@ from threadtrace.plans.reconstruction import (
     summarize_blocks,
     with_values,
 )
-from threadtrace.settings import STANDARD, ExportSettings
+from threadtrace.settings import CANDIDATE_FORMATS, STANDARD, ExportSettings
 
 
 def unsupported_date_formats(register: DataFrame) -> DataFrame:
@@ -54,3 +62,39 @@ def configured_summary(
     )
     blocks = assemble_blocks(exports.with_records(with_values(records)))
     return summarize_blocks(blocks, exports.keys)
+
+
+def date_format_audit(
+    records: DataFrame, register: DataFrame, candidates: Sequence[str] = CANDIDATE_FORMATS
+) -> DataFrame:
+    """For each export with dates and each candidate format: how many dates it reads, and their span.
+
+    A registered format that reads fewer dates than another is probably wrong. Two formats that read
+    them all, but with different spans, show that day and month could be confused.
+    """
+    candidates = list(dict.fromkeys(candidates))
+    dates = records.where((F.col("col1") == DATE_LABEL) & F.col("col2").isNotNull())
+    findings = []
+    for number, candidate in enumerate(candidates):
+        require_readable_format(candidate)
+        time = f"time_{number}"
+        dates = dates.withColumn("reader", date_reader(F.lit(candidate)))
+        dates = dates.withColumn(time, read_datetime("col2", "reader"))
+        findings.append(
+            F.struct(
+                F.lit(candidate).alias("datetime_format"),
+                F.count("*").alias("date_count"),
+                F.count(time).alias("readable_count"),
+                F.min(time).alias("first_time"),
+                F.max(time).alias("last_time"),
+            )
+        )
+    registered = F.coalesce("registered", F.lit(STANDARD.datetime_format))
+    return (
+        dates.groupBy("export_id")
+        .agg(F.array(*findings).alias("findings"))
+        .join(register.selectExpr("export_id", "datetime_format AS registered"), "export_id", "left")
+        .select("export_id", "registered", F.inline("findings"))
+        .withColumn("is_registered", F.col("datetime_format") == registered)
+        .drop("registered")
+    )

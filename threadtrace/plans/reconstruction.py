@@ -9,10 +9,11 @@ Neither an export nor a block has to fit in a task: large exports are processed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtrace.functions import records as rules
@@ -20,17 +21,16 @@ from threadtrace.functions.dates import date_reader, read_datetime
 from threadtrace.functions.messages import count_deleted
 from threadtrace.functions.text import or_empty
 from threadtrace.operators.running import Running, through, with_running
-from threadtrace.operators.slices import SLICE, Slices, by_number, listed_groups, task_keys
+from threadtrace.operators.slices import SLICE, LargeGroups, Slices, by_number, task_keys
 from threadtrace.schemas import message_schema, summary_schema
 from threadtrace.settings import (
     MISSING_TOKENS,
-    SLICE_OFFSETS,
     SLICE_ROWS,
     STANDARD,
     WHOLE_FILE_BYTES,
     ExportSettings,
 )
-from threadtrace.sources.deliveries import file_verdicts, read_records
+from threadtrace.sources.deliveries import read_records
 from threadtrace.sources.workspace import materialize
 
 
@@ -39,18 +39,20 @@ class RawExports:
     """Records ``col1``, ``col2`` of any number of exports, and how they are laid out.
 
     The ``keys`` columns tell the exports apart. Column ``position`` rises in file order and is
-    unique within an export; the order of the rows themselves means nothing.
+    unique within an export; the order of the rows themselves means nothing. With ``in_key_order``, the
+    one shuffle that rebuilding messages needs also puts them in source order.
     """
 
     records: DataFrame
     keys: Sequence[str]
     position: str
     slices: Slices | None
+    in_key_order: bool = False
 
     @classmethod
     def from_records(cls, records: DataFrame) -> RawExports:
         """From rows like those of ``export_records``. Both fields are treated as text."""
-        slices = by_number(records, ["export_id"], "file_offset", SLICE_OFFSETS)
+        slices = by_number(records, ["export_id"], "file_offset")
         as_text = {name: F.expr(f"string({name})") for name in ("col1", "col2")}
         return cls(records.withColumns(as_text), ["export_id"], "file_offset", slices)
 
@@ -60,18 +62,25 @@ class RawExports:
         pieces: DataFrame,
         missing_tokens: Sequence[str] = MISSING_TOKENS,
         keys: Sequence[str] = ("file_id",),
+        files: DataFrame | None = None,
+        in_key_order: bool = False,
     ) -> RawExports:
-        """From the well-formed files among ``pieces``, which ``keys`` must tell apart."""
+        """From the well-formed files among ``pieces``, which ``keys`` must tell apart.
+
+        A stored table of ``files`` with their ``size_bytes`` spares a pass over the contents.
+        """
         spark = pieces.sparkSession
-        oversized = file_verdicts(pieces).where(f"size_bytes > {WHOLE_FILE_BYTES.get(spark)}")
-        large = listed_groups(oversized, keys)
-        if large is None:
-            return cls(read_records(pieces, missing_tokens, keys), keys, "row_num", None)
+        files = pieces.where("piece = 0") if files is None else files
+        oversized = files.where(f"size_bytes > {WHOLE_FILE_BYTES.get(spark)}")
+        if not (large := LargeGroups.among(oversized, keys, "size_bytes")):
+            # Ranges come from a sample, which is cheap to draw while the files are still whole.
+            whole = pieces.repartitionByRange(*keys) if in_key_order else pieces
+            return cls(read_records(whole, missing_tokens, keys), keys, "row_num", None, in_key_order)
         # Sliced records are read more than once, so those files are parsed ahead.
-        records = materialize(read_records(pieces.where(large), missing_tokens, keys))
-        records = records.unionByName(read_records(pieces.where(~large), missing_tokens, keys))
-        slices = Slices(large, F.expr(f"row_num div {SLICE_ROWS.get(spark)}"))
-        return cls(records, keys, "row_num", slices)
+        records = materialize(read_records(pieces.where(large.test), missing_tokens, keys))
+        records = records.unionByName(read_records(pieces.where(~large.test), missing_tokens, keys))
+        slices = Slices(large.test, F.expr(f"row_num div {SLICE_ROWS.get(spark)}"))
+        return cls(records, keys, "row_num", slices, in_key_order)
 
     def with_records(self, records: DataFrame) -> RawExports:
         return replace(self, records=records)
@@ -86,6 +95,87 @@ class RawExports:
         numbered = with_running(flagged, self.keys, [self.position], self.slices, **totals)
         return numbered.withColumn("kind", rules.record_kind(first_field))
 
+    def numbered_with_cuts(
+        self, prepare: Callable[[DataFrame], DataFrame] | None = None, facts: Sequence[str] = ()
+    ) -> DataFrame:
+        """``numbered``, and if there are slices ``cut``: null unless the block spans several.
+
+        ``cut`` holds the block's ``messages_before`` this slice, and the smallest value over the whole
+        block of each of the ``facts`` that ``prepare`` adds. All that a slice needs to know of the
+        others reaches it as one extra row, so the records are shuffled once and never joined.
+        """
+        if self.slices is None:
+            return self.numbered()
+        openings = _slice_openings(self, prepare, facts)
+        rows = self.slices.assign(self.records).unionByName(openings, allowMissingColumns=True)
+        if self.in_key_order:
+            rows = rows.repartitionByRange(*self.keys, SLICE)
+        so_far = _in_slice_so_far(self)
+        opening = F.first("opening").over(so_far)
+        markers = F.count_if(rules.is_marker(F.col("col1"))).over(so_far)
+        places = {"conv_seq": F.zeroifnull(opening["markers"]) + markers}
+        if self.position != "row_num":
+            places["row_num"] = F.zeroifnull(opening["records"]) + F.count(self.position).over(so_far)
+        return (
+            rows.withColumns({**places, "cut_blocks": opening["cut_blocks"]})
+            .where(F.col(self.position).isNotNull())
+            .withColumn("cut", F.try_element_at("cut_blocks", "conv_seq"))
+            .withColumn("kind", rules.record_kind(F.col("col1")))
+        )
+
+
+def _in_slice_so_far(exports: RawExports) -> WindowSpec:
+    in_slice = Window.partitionBy(*exports.keys, SLICE).orderBy(F.asc_nulls_first(exports.position))
+    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _slice_openings(
+    exports: RawExports, prepare: Callable[[DataFrame], DataFrame] | None, facts: Sequence[str]
+) -> DataFrame:
+    """Per slice of a large export: the records and markers before it, and the blocks it shares.
+
+    Only a slice's first and last block can reach beyond it, so only those two are kept of it.
+    """
+    keys, slices = exports.keys, exports.slices
+    records = slices.assign(exports.records.where(slices.large))
+    records = records.withColumn("kind", rules.record_kind(F.col("col1")))
+    fragment = F.struct("local_seq", "messages", *facts)
+    ends = (
+        (prepare(records) if prepare else records)
+        .withColumn("local_seq", F.expr("count_if(kind = 'marker')").over(_in_slice_so_far(exports)))
+        .groupBy(*keys, SLICE, "local_seq")
+        .agg(
+            F.count("*").alias("records"),
+            F.expr("count_if(kind = 'message') AS messages"),
+            *(F.min(fact).alias(fact) for fact in facts),
+        )
+        .groupBy(*keys, SLICE)
+        .agg(
+            F.sum("records").alias("records"),
+            F.max("local_seq").alias("markers"),
+            F.array_distinct(F.array(F.min(fragment), F.max(fragment))).alias("ends"),
+        )
+    )
+
+    def sum_before(column: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    block = Window.partitionBy(*keys, "conv_seq")
+    cut = F.struct(
+        sum_before("messages", *keys, "conv_seq").alias("messages_before"),
+        *(F.min(fact).over(block).alias(fact) for fact in facts),
+    )
+    return (
+        ends.withColumns({name: sum_before(name, *keys) for name in ("records", "markers")})
+        .selectExpr(*keys, SLICE, "records", "markers", "inline(ends)")
+        .withColumn("conv_seq", F.expr("markers + local_seq"))
+        .withColumn("entry", F.when(F.count("*").over(block) > 1, F.struct("conv_seq", cut)))
+        .groupBy(*keys, SLICE, "records", "markers")
+        .agg(F.expr("map_from_entries(collect_list(entry)) AS cut_blocks"))
+        .selectExpr(*keys, SLICE, "struct(records, markers, cut_blocks) AS opening")
+    )
+
 
 def with_settings(records: DataFrame, settings: ExportSettings) -> DataFrame:
     """``with_values`` under the same settings for every export."""
@@ -241,10 +331,13 @@ def run_totals(summary: DataFrame) -> DataFrame:
 def place_messages(exports: RawExports, settings: ExportSettings = STANDARD) -> DataFrame:
     """The message records, numbered, with ``message_sequence`` and their block's ``BLOCK_FACTS``.
 
-    A window settles the blocks that lie within one slice. Only the first and last block of a slice
-    can reach beyond it; their facts are joined in by slice, so the texts are shuffled just once.
+    A window settles the blocks that lie within one slice, and ``cut`` those that reach beyond it.
     """
-    records = with_facts(with_settings(exports.numbered(), settings), exports.position)
+
+    def prepare(records: DataFrame) -> DataFrame:
+        return with_facts(with_settings(records, settings), exports.position)
+
+    records = prepare(exports.numbered_with_cuts(prepare, BLOCK_FACTS))
     in_task = task_keys(exports.keys, exports.slices)
     fragment = Window.partitionBy(*in_task, "conv_seq").orderBy(exports.position)
     whole = fragment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -253,39 +346,16 @@ def place_messages(exports: RawExports, settings: ExportSettings = STANDARD) ->
     sequence = F.expr("count_if(kind = 'message')").over(so_far)
 
     if exports.slices:
-        records = records.join(_cut_blocks(exports, settings), in_task, "left")
-        cut = F.try_element_at("cut_blocks", "conv_seq")
+        cut = F.col("cut")
         facts = {fact: F.coalesce(cut[fact], local) for fact, local in facts.items()}
         sequence += F.coalesce(cut["messages_before"], F.lit(0))
     return records.withColumns({**facts, "message_sequence": sequence}).where("kind = 'message'")
 
 
-def _cut_blocks(exports: RawExports, settings: ExportSettings) -> DataFrame:
-    """Per slice, a map from ``conv_seq`` to the facts of the one or two blocks that it shares."""
-    keys = exports.keys
-    large = with_settings(exports.records.where(exports.slices.large), settings)
-    block = Window.partitionBy(*keys, "conv_seq").orderBy(SLICE)
-    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
-    facts = F.struct(
-        F.sum("message_count").over(earlier).alias("messages_before"),
-        *(F.min(fact).over(whole).alias(fact) for fact in BLOCK_FACTS),
-    )
-    return (
-        with_facts(exports.with_records(large).numbered(), exports.position)
-        .groupBy(*keys, SLICE, "conv_seq")
-        .agg(*fact_totals())
-        .withColumns({"facts": facts, "fragments": F.count("*").over(whole)})
-        .where("fragments > 1")
-        .groupBy(*keys, SLICE)
-        .agg(F.expr("map_from_entries(collect_list(struct(conv_seq, facts))) AS cut_blocks"))
-    )
-
-
 def rebuild_messages(exports: RawExports, settings: ExportSettings = STANDARD) -> DataFrame:
     """The message table: one row per message record, deleted ones kept and flagged."""
     text = or_empty("col2")
-    return (
+    messages = (
         place_messages(exports, settings)
         .withColumns(
             {
@@ -300,3 +370,28 @@ def rebuild_messages(exports: RawExports, settings: ExportSettings = STANDARD) -
         )
         .select(*exports.keys, *message_schema().names)
     )
+    return messages.sortWithinPartitions(*exports.keys, "row_num") if exports.in_key_order else messages
+
+
+class Rebuilt(NamedTuple):
+    messages: DataFrame
+    summary: DataFrame
+
+
+def rebuild(
+    records: DataFrame, settings: ExportSettings = STANDARD, order: str = "file_offset"
+) -> Rebuilt:
+    """The message table and the conversation summary of raw records (``col1``, ``col2``).
+
+    ``order`` names a whole-number column that rises in file order, since a DataFrame has no order of
+    its own. Without an ``export_id`` column all records are one export, and the results have none.
+    """
+    omitted = [] if "export_id" in records.columns else ["export_id"]
+    export_id = F.lit(0) if omitted else F.col("export_id")
+    exports = RawExports.from_records(
+        records.select(export_id.alias("export_id"), F.col(order).alias("file_offset"), "col1", "col2")
+    )
+    return Rebuilt(
+        rebuild_messages(exports, settings).drop(*omitted),
+        conversation_summary(exports, settings).drop(*omitted),
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.functions import records as rules
-from threadtrace.functions.arrow_batches import digest_fragments
 from threadtrace.functions.text import join_in_order, lower_ascii, or_empty
+from threadtrace.operators.digests import sha256_of_parts
 from threadtrace.operators.running import after, before, through, with_running
 from threadtrace.operators.slices import SLICE, task_keys
 from threadtrace.plans.reconstruction import RawExports, place_messages, with_settings
@@ -145,24 +145,14 @@ def block_fingerprints(exports: RawExports) -> DataFrame:
     """The SHA-256 of each raw block, with which anyone can prove that the source is unchanged.
 
     The digest covers the block's fields in order. A null is spelled ``-`` and any other field as
-    ``<code points>:<text>``. SHA-256 cannot be computed in parts, so the slices of a large block
-    are spelled in parallel and then streamed through one digest, in constant memory.
+    ``<code points>:<text>``. The slices of a block that spans several are spelled in parallel.
     """
     fields = [f"coalesce(concat(length({name}), ':', {name}), '-')" for name in ("col1", "col2")]
     spelling = join_in_order(exports.position, F.expr(" || ".join(fields))).cast("binary")
-    fragments = (
-        exports.numbered()
-        .groupBy(*task_keys(BLOCK_KEY, exports.slices))
-        .agg(F.count("*").alias("record_count"), spelling.alias("text"))
-    )
-    whole = fragments.select(*BLOCK_KEY, "record_count", F.sha2("text", 256).alias("fingerprint"))
+    counted = F.count("*").alias("record_count")
+    fragments = exports.numbered_with_cuts().groupBy(*task_keys(BLOCK_KEY, exports.slices))
     if exports.slices is None:
-        return whole
-    streamed = (
-        fragments.where(exports.slices.large)
-        .repartition(*BLOCK_KEY)
-        .sortWithinPartitions(*BLOCK_KEY, SLICE)
-        .select(*BLOCK_KEY, "record_count", "text")
-        .mapInArrow(digest_fragments, whole.schema)
-    )
-    return whole.where(~exports.slices.large).union(streamed)
+        return fragments.agg(counted, F.sha2(spelling, 256).alias("fingerprint"))
+    parts = fragments.agg(counted, spelling.alias("part"), F.expr("count(cut) = 0 AS is_whole"))
+    digests = sha256_of_parts(parts, BLOCK_KEY, SLICE, F.col("is_whole"), summed=["record_count"])
+    return digests.withColumnRenamed("sha256", "fingerprint")

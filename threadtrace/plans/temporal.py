@@ -102,7 +102,7 @@ def _gap_buckets(messages: DataFrame, seconds: int) -> DataFrame:
     buckets = by_conversation(messages, bursts.bucket_of(seconds)).agg(
         *bursts.bucket_measures(), count_with_text().alias("with_text")
     )
-    slices = bursts.bucket_slices(messages.where(IN_CONVERSATION), CONVERSATION_KEY)
+    slices = bursts.bucket_slices(messages.where(IN_CONVERSATION), CONVERSATION_KEY, seconds)
     return bursts.with_leading_gap(buckets, CONVERSATION_KEY, slices)
 
 
@@ -162,10 +162,12 @@ def burst_episodes(
     """Each rapid exchange of two or more messages: when it ran, who took part, what was deleted."""
     timed = messages.where(f"{IN_CONVERSATION} AND {HAS_TIME}")
     buckets = bursts.time_buckets(timed, [*CONVERSATION_KEY, "sender_email"], threshold_seconds)
-    return bursts.chain_buckets(
+    runs = bursts.chain_buckets(
         buckets,
         CONVERSATION_KEY,
-        bursts.bucket_slices(timed, CONVERSATION_KEY),
+        bursts.bucket_slices(timed, CONVERSATION_KEY, threshold_seconds),
         threshold_seconds,
         count_participants().alias("participant_count"),
-    ).withColumnsRenamed({"burst_start": "episode_start", "burst_end": "episode_end"})
+    )
+    names = {"burst_start": "episode_start", "burst_end": "episode_end"}
+    return runs.where(bursts.IS_BURST).withColumnsRenamed(names)

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtrace.schemas import REQUIRED_COLUMNS
+
 
 class ValidationError(ValueError):
     """A message table failed a check."""
@@ -21,15 +23,7 @@ class RowCheck(NamedTuple):
     error: str
 
 
-# The columns that the analyses need, and the row checks in the order in which they are reported.
-REQUIRED_COLUMNS = (
-    "conversation_id",
-    "platform_call_id",
-    "conversation_datetime",
-    "sender_email",
-    "message_text",
-    "message_sequence",
-)
+# The row checks, in the order in which they are reported.
 SENDER_CHECK = RowCheck(
     "null_sender_count", "sender_email IS NULL", "sender_email contains null values"
 )

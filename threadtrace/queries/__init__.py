@@ -1,5 +1,6 @@
 """The named queries. Each takes a session and a case folder, and returns a DataFrame.
 
-A case folder holds the Parquet tables of ``threadtrace.schemas.CASE_TABLES``. A query that writes
-does so in a new folder under ``spark.checkpoint.dir``; call the job itself to choose the place.
+A case folder holds the Parquet tables of ``threadtrace.schemas.CASE_TABLES``. A query that
+delivers tables also takes an ``output_dir`` for them; without one it makes a new folder under
+``spark.checkpoint.dir``.
 """

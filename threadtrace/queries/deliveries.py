@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrace.jobs import export, full_case, resumable_export
+from threadtrace.jobs import custody, export, full_case, resumable_export
 from threadtrace.jobs.redelivery import CurrentExports
 from threadtrace.plans import delivery_audit
 from threadtrace.queries import inputs
 from threadtrace.schemas import LONG, message_schema
 from threadtrace.sources.csv_tables import read_csv
-from threadtrace.sources.deliveries import read_records
+from threadtrace.sources.deliveries import JudgedDeliveries, read_records
 from threadtrace.sources.folders import child
 from threadtrace.sources.tables import read_table, table_path
 from threadtrace.sources.workspace import new_work_folder
@@ -23,13 +23,24 @@ def read_raw_export(spark: SparkSession, case_dir: str) -> DataFrame:
     return read_records(inputs.deliveries(spark, case_dir))
 
 
-def quarantine_malformed_files(spark: SparkSession, case_dir: str) -> DataFrame:
+def quarantine_malformed_files(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The verdict on each file; the malformed ones are copied to a quarantine."""
-    path_of = partial(child, new_work_folder(spark, "quarantine"))
-    verdicts = export.quarantine_deliveries(inputs.deliveries(spark, case_dir), path_of)
+    path_of = partial(child, output_dir or new_work_folder(spark, "quarantine"))
+    judged = JudgedDeliveries.of(inputs.deliveries(spark, case_dir))
+    verdicts = export.quarantine_deliveries(judged, path_of)
     return verdicts.select("file_id", "export_id", "verdict", "first_bad_record", "record_count")
 
 
+def custody_manifest(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every delivered file with its checksum and what became of it."""
+    output_dir = output_dir or new_work_folder(spark, "custody")
+    return custody.write_manifest(spark, table_path(case_dir, "export_files"), output_dir)
+
+
 def missing_token_losses(spark: SparkSession, case_dir: str) -> DataFrame:
     """Messages whose text the reader takes for a missing value."""
     return delivery_audit.missing_token_losses(inputs.deliveries(spark, case_dir))
@@ -40,23 +51,25 @@ def delivery_changes(spark: SparkSession, case_dir: str) -> DataFrame:
     return delivery_audit.delivery_changes(inputs.deliveries(spark, case_dir))
 
 
-def export_job(spark: SparkSession, case_dir: str) -> DataFrame:
+def export_job(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the export job and return its message table."""
-    output_dir = new_work_folder(spark, "export")
+    output_dir = output_dir or new_work_folder(spark, "export")
     export.run_export_job(spark, table_path(case_dir, "export_files"), output_dir)
     written = read_csv(spark, child(output_dir, export.MESSAGES), message_schema(file_id=LONG))
     return written.fillna("", ["message_text"])
 
 
-def full_case_job(spark: SparkSession, case_dir: str) -> DataFrame:
+def full_case_job(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a whole case and return the control totals of its nine tables."""
-    output_dir = new_work_folder(spark, "full_case")
+    output_dir = output_dir or new_work_folder(spark, "full_case")
     return full_case.run_full_case_job(spark, table_path(case_dir, "export_files"), output_dir)
 
 
-def resume_export_job(spark: SparkSession, case_dir: str) -> DataFrame:
+def resume_export_job(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export half of the files, stop, restart for the rest, and return each file's outcome."""
-    output_dir = new_work_folder(spark, "resumed_export")
+    output_dir = output_dir or new_work_folder(spark, "resumed_export")
     input_path = table_path(case_dir, "export_files")
     run = partial(resumable_export.run_resumable_export, spark, input_path, output_dir)
     half = (read_table(spark, case_dir, "export_files").count() + 1) // 2
@@ -65,9 +78,11 @@ def resume_export_job(spark: SparkSession, case_dir: str) -> DataFrame:
     return resumable_export.file_outcomes(spark, output_dir)
 
 
-def upsert_redelivered_exports(spark: SparkSession, case_dir: str) -> DataFrame:
+def upsert_redelivered_exports(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the earlier and then the later deliveries, and return the current summary."""
-    current = CurrentExports(spark, new_work_folder(spark, "current_exports"))
+    current = CurrentExports(spark, output_dir or new_work_folder(spark, "current_exports"))
     for batch in inputs.halves(inputs.deliveries(spark, case_dir), "received_at"):
         current.upsert(batch)
     return current.summary()

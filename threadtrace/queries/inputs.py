@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.plans.reconstruction import RawExports
+from threadtrace.schemas import CASE_TABLES
 from threadtrace.sources.deliveries import read_deliveries
+from threadtrace.sources.folders import exists
 from threadtrace.sources.tables import read_as_stored, read_table, table_path
 
 
@@ -22,6 +24,14 @@ def messages(spark: SparkSession, case_dir: str) -> DataFrame:
     return read_table(spark, case_dir, "stored_messages")
 
 
+def activity(spark: SparkSession, case_dir: str) -> DataFrame:
+    """Who wrote when: the stored messages, and the ``message_log`` if the case has one."""
+    stored = messages(spark, case_dir).select(*CASE_TABLES["message_log"].names)
+    if not exists(spark, table_path(case_dir, "message_log")):
+        return stored
+    return stored.union(read_table(spark, case_dir, "message_log"))
+
+
 def unchecked_messages(spark: SparkSession, case_dir: str) -> DataFrame:
     """``messages`` with just the columns that are really stored, for the checks to judge."""
     return read_as_stored(spark, table_path(case_dir, "stored_messages"), "stored_messages")

@@ -10,8 +10,10 @@ from threadtrace.plans import platforms, reconstruction, record_audit
 from threadtrace.queries import inputs
 from threadtrace.schemas import LONG
 from threadtrace.sources import csv_tables
+from threadtrace.sources.folders import child
+from threadtrace.sources.message_files import load_messages
 from threadtrace.sources.tables import read_table, write_table
-from threadtrace.sources.workspace import new_work_folder
+from threadtrace.sources.workspace import output_path
 
 log = logging.getLogger(__name__)
 
@@ -41,27 +43,36 @@ def run_totals(spark: SparkSession, case_dir: str) -> DataFrame:
     return reconstruction.run_totals(conversation_summary(spark, case_dir))
 
 
-def configured_transform(spark: SparkSession, case_dir: str) -> DataFrame:
+def configured_transform(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The summary under each export's own settings; unreadable date formats are reported."""
     register = inputs.register(spark, case_dir)
-    report_path = new_work_folder(spark, "unsupported_date_formats")
+    report_path = output_path(spark, output_dir, "unsupported_date_formats")
     if skipped := write_table(platforms.unsupported_date_formats(register), report_path).count():
         log.warning("%d exports have an unsupported date format; see %s", skipped, report_path)
-    return platforms.configured_summary(inputs.raw_exports(spark, case_dir), register)
+    summary = platforms.configured_summary(inputs.raw_exports(spark, case_dir), register)
+    return write_table(summary, child(output_dir, "conversation_summary")) if output_dir else summary
 
 
-def write_summary(spark: SparkSession, case_dir: str) -> DataFrame:
+def date_format_audit(spark: SparkSession, case_dir: str) -> DataFrame:
+    """How many of each export's dates every common format reads, beside the registered one."""
+    records = read_table(spark, case_dir, "export_records")
+    return platforms.date_format_audit(records, inputs.register(spark, case_dir))
+
+
+def write_summary(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """The summary as it reads after being delivered as CSV."""
-    path = new_work_folder(spark, "conversation_summary")
+    path = output_path(spark, output_dir, "conversation_summary")
     csv_tables.write_summary(conversation_summary(spark, case_dir), path)
     return csv_tables.read_csv(spark, path, csv_tables.written_summary_schema(export_id=LONG))
 
 
-def write_messages(spark: SparkSession, case_dir: str) -> DataFrame:
+def write_messages(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rebuilt message table as it reads after being delivered as CSV in source order."""
-    path = new_work_folder(spark, "clean_messages")
+    path = output_path(spark, output_dir, "clean_messages")
     csv_tables.write_messages(transform_export(spark, case_dir), path)
-    return csv_tables.load_messages(spark, path)
+    return load_messages(spark, path)
 
 
 def parse_export_dates(spark: SparkSession, case_dir: str) -> DataFrame:
@@ -74,10 +85,12 @@ def record_reconciliation(spark: SparkSession, case_dir: str) -> DataFrame:
     return record_audit.record_reconciliation(inputs.raw_exports(spark, case_dir))
 
 
-def unrecognized_records(spark: SparkSession, case_dir: str) -> DataFrame:
+def unrecognized_records(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The records that reach no output, set aside in a table for manual review."""
     unrecognized = record_audit.unrecognized_records(inputs.raw_exports(spark, case_dir))
-    return write_table(unrecognized, new_work_folder(spark, "unrecognized_records"))
+    return write_table(unrecognized, output_path(spark, output_dir, "unrecognized_records"))
 
 
 def metadata_conflicts(spark: SparkSession, case_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from threadtrace.jobs.participant_report import ParticipantReport
 from threadtrace.plans import reports, temporal
 from threadtrace.queries import inputs
 from threadtrace.sources import csv_tables
+from threadtrace.sources.message_files import load_messages
 from threadtrace.sources.tables import table_path
-from threadtrace.sources.workspace import new_work_folder
+from threadtrace.sources.workspace import new_work_folder, output_path
 
 
 def conversations_with_deleted_messages(spark: SparkSession, case_dir: str) -> DataFrame:
@@ -63,30 +64,34 @@ def sort_messages(spark: SparkSession, case_dir: str) -> DataFrame:
     return temporal.reading_order(inputs.messages(spark, case_dir))
 
 
-def reload_messages(spark: SparkSession, case_dir: str) -> DataFrame:
+def reload_messages(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """The message table after a hand-over as CSV."""
-    path = new_work_folder(spark, "messages")
+    path = output_path(spark, output_dir, "messages")
     csv_tables.write_csv(inputs.messages(spark, case_dir), path)
-    return csv_tables.load_messages(spark, path)
+    return load_messages(spark, path)
 
 
-def investigation_job(spark: SparkSession, case_dir: str) -> DataFrame:
+def investigation_job(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the investigation job and return its four reports, each row with its rank."""
-    output_dir = new_work_folder(spark, "investigation")
+    output_dir = output_dir or new_work_folder(spark, "investigation")
     analyses.run_investigation_job(spark, table_path(case_dir, "stored_messages"), output_dir)
     return analyses.read_reports(spark, output_dir)
 
 
-def features_job(spark: SparkSession, case_dir: str) -> DataFrame:
+def features_job(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the features job and return its three tables as one row per conversation."""
-    output_dir = new_work_folder(spark, "features")
+    output_dir = output_dir or new_work_folder(spark, "features")
     analyses.run_features_job(spark, table_path(case_dir, "stored_messages"), output_dir)
     return analyses.read_features(spark, output_dir)
 
 
-def refresh_participant_report(spark: SparkSession, case_dir: str) -> DataFrame:
+def refresh_participant_report(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the stored participant report from two batches of whole exports, and return it."""
-    stored = ParticipantReport(spark, new_work_folder(spark, "participant_report"))
+    stored = ParticipantReport(spark, output_dir or new_work_folder(spark, "participant_report"))
     for batch in inputs.halves(inputs.messages(spark, case_dir), "export_id"):
         stored.merge(batch)
     return stored.report()

@@ -8,7 +8,7 @@ from threadtrace.jobs import review_delivery
 from threadtrace.plans import holds, matters, review
 from threadtrace.queries import inputs
 from threadtrace.sources.tables import read_table, write_table
-from threadtrace.sources.workspace import new_work_folder
+from threadtrace.sources.workspace import new_work_folder, output_path
 
 
 def triage_queue(spark: SparkSession, case_dir: str) -> DataFrame:
@@ -34,13 +34,15 @@ def hold_scope(spark: SparkSession, case_dir: str) -> DataFrame:
     return holds.hold_scope(inputs.messages(spark, case_dir), inputs.holds(spark, case_dir))
 
 
-def scoped_review_set(spark: SparkSession, case_dir: str) -> DataFrame:
+def scoped_review_set(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every conversation that a hold touches, delivered in one folder per matter."""
     return review_delivery.deliver_review_set(
         inputs.messages(spark, case_dir),
         inputs.holds(spark, case_dir),
         inputs.register(spark, case_dir),
-        new_work_folder(spark, "review"),
+        output_dir or new_work_folder(spark, "review"),
     )
 
 
@@ -50,10 +52,12 @@ def search_term_hits(spark: SparkSession, case_dir: str) -> DataFrame:
     return review.search_term_hits(inputs.messages(spark, case_dir), terms)
 
 
-def conversation_transcripts(spark: SparkSession, case_dir: str) -> DataFrame:
+def conversation_transcripts(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every conversation as one document, written for downstream review tools."""
     transcripts = review.conversation_transcripts(inputs.messages(spark, case_dir))
-    return write_table(transcripts, new_work_folder(spark, "transcripts"))
+    return write_table(transcripts, output_path(spark, output_dir, "transcripts"))
 
 
 def transcript_volumes(spark: SparkSession, case_dir: str) -> DataFrame:

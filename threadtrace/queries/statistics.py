@@ -35,12 +35,14 @@ def approx_active_senders(spark: SparkSession, case_dir: str) -> DataFrame:
     return estimates.approx_active_senders(inputs.messages(spark, case_dir), register)
 
 
-def review_priority_model(spark: SparkSession, case_dir: str) -> DataFrame:
+def review_priority_model(
+    spark: SparkSession, case_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each conversation's chance of being relevant; the held-out quality is reported too."""
     scores, _ = review_delivery.deliver_review_priorities(
         inputs.messages(spark, case_dir),
         read_table(spark, case_dir, "review_labels"),
-        new_work_folder(spark, "review"),
+        output_dir or new_work_folder(spark, "review"),
     )
     return scores
 
@@ -62,4 +64,4 @@ def conversation_anomaly_scores(spark: SparkSession, case_dir: str) -> DataFrame
 
 def behavior_change_points(spark: SparkSession, case_dir: str) -> DataFrame:
     """The dates on which a sender's volume, hours or deletion rate changed for good."""
-    return change_points.behavior_change_points(inputs.messages(spark, case_dir))
+    return change_points.behavior_change_points(inputs.activity(spark, case_dir))

@@ -20,9 +20,10 @@ from threadtrace.plans import temporal, validation
 from threadtrace.plans.reports import REPORTS
 from threadtrace.queries import inputs, records, reports
 from threadtrace.schemas import CONVERSATION_KEY, MESSAGE_KEY
-from threadtrace.sources import csv_tables
+from threadtrace.sources import csv_tables, message_files
+from threadtrace.sources.folders import child
 from threadtrace.sources.tables import read_table, table_path
-from threadtrace.sources.workspace import materialize, new_work_folder
+from threadtrace.sources.workspace import materialize, new_work_folder, temporary_folder
 
 
 def _message_columns(spark: SparkSession, case_dir: str, *columns: str) -> DataFrame:
@@ -150,8 +151,10 @@ def check_sequence_positive(spark: SparkSession, case_dir: str) -> DataFrame:
 
 
 def load_messages(spark: SparkSession, case_dir: str) -> DataFrame:
-    """The stored message table as the analysis jobs load it."""
-    return csv_tables.load_messages(spark, table_path(case_dir, "stored_messages"))
+    """The stored messages as the analysis jobs load them from CSV, with their times parsed."""
+    path = child(temporary_folder(spark, "messages"), "clean_messages")
+    csv_tables.write_csv(inputs.messages(spark, case_dir), path)
+    return message_files.load_messages(spark, path)
 
 
 def deleted_messages(spark: SparkSession, case_dir: str) -> DataFrame:
@@ -208,9 +211,9 @@ def sort_timeline(spark: SparkSession, case_dir: str) -> DataFrame:
     return with_position(timeline.build(inputs.messages(spark, case_dir)), *timeline.order())
 
 
-def write_reports(spark: SparkSession, case_dir: str) -> DataFrame:
+def write_reports(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all seven analysis tables as CSV, and return their control totals."""
-    output_dir = new_work_folder(spark, "analyses")
+    output_dir = output_dir or new_work_folder(spark, "analyses")
     tables = analyses.report_tables() | analyses.feature_tables()
     analyses.write_analyses(spark, table_path(case_dir, "stored_messages"), output_dir, tables)
     return full_case.control_totals(spark, output_dir, tables)

@@ -24,6 +24,16 @@ TIME = TimestampNTZType()
 CONVERSATION_KEY = ["export_id", "conversation_uid"]
 MESSAGE_KEY = ["export_id", "row_num"]
 
+# The columns of a message table that the analyses need.
+REQUIRED_COLUMNS = (
+    "conversation_id",
+    "platform_call_id",
+    "conversation_datetime",
+    "sender_email",
+    "message_text",
+    "message_sequence",
+)
+
 
 def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -74,6 +84,14 @@ CASE_TABLES = {
         file_id=LONG, export_id=LONG, file_name=TEXT, received_at=TIME, content=TEXT
     ),
     "stored_messages": message_schema(export_id=LONG),
+    "message_log": schema(
+        export_id=LONG,
+        row_num=LONG,
+        conversation_uid=TEXT,
+        conversation_datetime=TIME,
+        sender_email=TEXT,
+        message_status=TEXT,
+    ),
     "export_register": schema(
         export_id=LONG,
         matter_id=LONG,

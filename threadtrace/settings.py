@@ -6,12 +6,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from threadtrace.functions.dates import require_supported_format
+from threadtrace.functions.dates import require_readable_format
 
 # The date format and the text of a deleted message in a standard export.
 DATETIME_FORMAT = "%m/%d/%y %I:%M:%S %p"
 DELETED_MARKER = "[Deleted Message]"
 
+# The date formats that an audit tries on every export.
+CANDIDATE_FORMATS = (
+    DATETIME_FORMAT,
+    "%d/%m/%y %I:%M:%S %p",
+    "%d/%m/%Y %H:%M:%S",
+    "%d.%m.%y %H:%M",
+    "%Y-%m-%d %H:%M:%S",
+    "%Y-%m-%d %H:%M:%S.%f",
+    "%d %b %Y %H:%M",
+    "%B %d, %Y",
+    "%Y%m%d %H%M",
+    "%Y-%m-%d",
+    "%m/%d/%y",
+)
+
 # Field values that stand for "no value" in a delivered file: the default list of pandas.
 MISSING_TOKENS = (
     "#N/A",
@@ -47,7 +62,7 @@ class ExportSettings:
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
     def __post_init__(self) -> None:
-        require_supported_format(self.datetime_format)
+        require_readable_format(self.datetime_format)
 
 
 STANDARD = ExportSettings()
@@ -69,14 +84,13 @@ class Tunable:
 
 # A group of more rows than this is not given to one task, but cut into slices.
 LARGE_GROUP_ROWS = Tunable("spark.threadtrace.largeGroupRows", 100_000)
-# The width of a slice, in row numbers and in file offsets.
+# About how many rows a slice has.
 SLICE_ROWS = Tunable("spark.threadtrace.sliceRows", 1 << 15)
-SLICE_OFFSETS = Tunable("spark.threadtrace.sliceOffsets", 1 << 21)
 # How many members of one conversation are paired with each other in one task.
 TILE_MEMBERS = Tunable("spark.threadtrace.tileMembers", 256)
-# A delivered file of more bytes than this is processed by several tasks, in pieces of some lines.
+# A delivered file of more bytes than the first is read by several tasks, in pieces of the second.
 WHOLE_FILE_BYTES = Tunable("spark.threadtrace.wholeFileBytes", 8 << 20)
-PIECE_LINES = Tunable("spark.threadtrace.pieceLines", 1024)
+PIECE_BYTES = Tunable("spark.threadtrace.pieceBytes", 256 << 10)
 # CSV with line breaks inside fields cannot be split by readers, so written files are kept short.
 CSV_FILE_ROWS = Tunable("spark.threadtrace.csvFileRows", 500_000)
 # How many search terms are matched in one pass over the messages.

@@ -2,7 +2,7 @@
 
 A batch writes ``<table>/batch=<n>`` for each table and then an empty marker ``_commits/<n>``.
 Readers see marked batches only, so a batch appears in all tables at once or in none. A batch that
-was interrupted is written again under the same number, and its leftovers are set aside. Committed
+was interrupted is written again under the same number, and its leftovers go to ``_aside``. Committed
 files are never changed: an update is a newer row with the same key. That makes a batch cost what it
 changes, not what is stored. A store has one writer at a time.
 """
@@ -10,28 +10,46 @@ changes, not what is stored. A store has one writer at a time.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtrace.concurrency import run_together
-from threadtrace.sources.folders import child, create_empty_file, exists
-from threadtrace.sources.tables import one_row, write_table
+from threadtrace.sources.folders import (
+    child,
+    create_empty_file,
+    create_folder,
+    exists,
+    move_into_place,
+    qualified,
+    replacing,
+)
+from threadtrace.sources.tables import no_rows, write_table
+from threadtrace.sources.workspace import scratch, temporary_folder
 
 BATCHES_PER_SNAPSHOT = 16
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. With ``keys``, a later batch's row replaces the one with its key."""
+    """A table of a store. With ``keys``, a later batch's row replaces the one with its key.
+
+    ``order`` names the columns that its readers filter on.
+    """
 
     name: str
     schema: StructType
     keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` sorted so that Parquet's statistics let such a filter skip most of them."""
+        return rows.orderBy(*self.order) if self.order else rows
 
 
 @dataclass(frozen=True)
@@ -49,14 +67,34 @@ class BatchStore:
     def path(self, table: str, batch: int) -> str:
         return child(self.folder, table, f"batch={batch}")
 
+    def holds(self, table: str) -> bool:
+        """Whether this folder is a store, and has begun a table of that name."""
+        return self._is_marked("") and exists(self.spark, self.path(table, 0))
+
     def committed_paths(self, table: str) -> list[str]:
         return [self.path(table, batch) for batch in range(self.next_batch())]
 
     def stage(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
         """Write one table of an uncommitted batch, and read it back in the store's session."""
-        write_table(rows, self.path(table, batch))
+        with replacing(self.spark, self.path(table, batch), self._aside(table)) as target:
+            rows.write.parquet(target)
         return self.spark.read.schema(rows.schema).parquet(self.path(table, batch))
 
+    @contextmanager
+    def new_batch(self, tables: Sequence[str]) -> Iterator[Callable[[str], str]]:
+        """Yield where to write each of ``tables``, in any format; then move them in and commit.
+
+        Until then they lie outside the tables' folders, and they are removed if the block fails.
+        """
+        batch = self.next_batch()
+        with scratch(self.spark):
+            path_of = partial(child, temporary_folder(self.spark, "_staging", within=self.folder))
+            yield path_of
+            create_folder(self.spark, self._marker(""))
+            for table in tables:
+                move_into_place(self.spark, path_of(table), self.path(table, batch), self._aside(table))
+            self.commit(batch)
+
     def commit(self, batch: int) -> None:
         create_empty_file(self.spark, self._marker(batch))
 
@@ -66,46 +104,58 @@ class BatchStore:
         run_together(self.spark, *stages)
         self.commit(batch)
 
-    def read(self, table: StoredTable) -> DataFrame:
-        """The table as of the last committed batch."""
-        rows = self.history(table)
+    def read(self, table: StoredTable, where: Column | None = None) -> DataFrame:
+        """The table as of the last committed batch.
+
+        ``where`` is applied in the scan, so it must hold for a row if it held for the one replaced.
+        """
+        rows = self.history(table) if where is None else self.history(table).where(where)
         if table.keys:
             newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.select(*table.schema.names)
 
+    def batches(self, table: StoredTable, numbers: Iterable[int]) -> DataFrame:
+        """The rows that just these batches wrote, each with its ``batch``."""
+        if not (paths := [self.path(table.name, batch) for batch in numbers]):
+            return no_rows(self.spark, table.schema).withColumn("batch", F.lit(0))
+        reader = self.spark.read.schema(table.schema)
+        return reader.option("basePath", child(self.folder, table.name)).parquet(*paths)
+
     def history(self, table: StoredTable) -> DataFrame:
         """``read`` without the shuffle: rows come with their ``batch``, some replaced ones too."""
         end = self.next_batch()
         snapshots = range(end - end % BATCHES_PER_SNAPSHOT, 0, -BATCHES_PER_SNAPSHOT)
         taken = (count for count in snapshots if self._is_marked(f"{table.name}.{count}"))
         start = next(taken, 0) if table.keys else 0
-        reader = self.spark.read.schema(table.schema)
-        if start:
-            rows = reader.parquet(self._snapshot_path(table, start))
-        else:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-            rows = one_row(self.spark).select(*nulls).where("false")
-        rows = rows.withColumn("batch", F.lit(start - 1))
-        if start == end:
-            return rows
-        later = (self.path(table.name, batch) for batch in range(start, end))
-        return rows.unionByName(
-            reader.option("basePath", child(self.folder, table.name)).parquet(*later)
-        )
+        later = self.batches(table, range(start, end))
+        if not start:
+            return later
+        saved = self.spark.read.schema(table.schema).parquet(self._snapshot_path(table, start))
+        return saved.withColumn("batch", F.lit(start - 1)).unionByName(later)
 
     def snapshot_if_due(self, table: StoredTable) -> None:
         """Now and then save a keyed table whole, so that reading it does not slow down with age."""
         count = self.next_batch()
         if table.keys and count % BATCHES_PER_SNAPSHOT == 0:
-            write_table(self.read(table), self._snapshot_path(table, count))
+            write_table(table.laid_out(self.read(table)), self._snapshot_path(table, count))
             create_empty_file(self.spark, self._marker(f"{table.name}.{count}"))
 
     def _snapshot_path(self, table: StoredTable, count: int) -> str:
         return child(self.folder, "_snapshots", table.name, str(count))
 
+    def _aside(self, table: str) -> str:
+        return child(self.folder, "_aside", table)
+
     def _marker(self, name: int | str) -> str:
         return child(self.folder, "_commits", str(name))
 
     def _is_marked(self, name: int | str) -> bool:
         return exists(self.spark, self._marker(name))
+
+
+def readable_paths(spark: SparkSession, path: str) -> list[str]:
+    """``path`` itself or, if it is a table of a store, its committed batches."""
+    folder, _, table = qualified(spark, path).rpartition("/")
+    store = BatchStore(spark, folder)
+    return store.committed_paths(table) if store.holds(table) else [str(path)]

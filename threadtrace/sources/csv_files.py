@@ -1,101 +1,103 @@
 """Load CSV exports that lie on a file system.
 
-A file's ``file_name`` is its path and ``received_at`` its modification time in UTC. Folders named
-``export_id=<n>`` or ``file_id=<n>`` on the path supply those ids; without them each file is an
-export of its own, identified by a hash of the path. Spark lists no file of zero bytes.
+Every file is a delivery, whatever its name or size, and its bytes are taken as they are. Its
+``file_name`` is its path and ``received_at`` its modification time in UTC. The path identifies the
+export, and the path with that time and the length identifies the delivery: so a file that is
+overwritten is a new delivery of the same export. Folders named ``export_id=<n>`` or ``file_id=<n>``
+on the path supply those ids instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtrace.functions import csv_text
 from threadtrace.functions.text import join_in_order
-from threadtrace.settings import PIECE_LINES, WHOLE_FILE_BYTES
-from threadtrace.sources.workspace import materialize
+from threadtrace.settings import PIECE_BYTES, WHOLE_FILE_BYTES
+from threadtrace.sources.raw_files import read_lines
+from threadtrace.sources.workspace import materialize, release
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE = ["path", "modificationTime", "length"]
+_FILE = ["file_id", "export_id", "received_at", "path", "length"]
+_AS_DELIVERY = {"path": "file_name", "length": "size_bytes"}
+# The empty file that Hadoop jobs leave in their output. It must not pass for an emptied export.
+_JOB_MARKER = "length = 0 AND endswith(path, '/_SUCCESS')"
 
 
-def as_deliveries(files: DataFrame, *keep: str) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source, batch or stream, into ``export_files`` rows."""
+def identified(listing: DataFrame) -> DataFrame:
+    """The ``file_id``, ``export_id``, ``received_at``, ``path`` and ``length`` of listed files."""
 
-    def identifier(name: str) -> Column:
+    def identifier(name: str, *identity: str) -> Column:
         from_folder = F.regexp_extract("path", rf".*/{name}=(-?[0-9]+)/", 1).try_cast("long")
-        return F.coalesce(from_folder, F.xxhash64("path")).alias(name)
-
-    return files.select(
-        identifier("file_id"),
-        identifier("export_id"),
-        F.col("path").alias("file_name"),
-        F.expr(
-            "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-            " + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS received_at"
-        ),
-        F.col("content").cast("string"),
-        F.col("length").alias("size_bytes"),
-        *keep,
-    )
+        given = F.when(~F.expr(_JOB_MARKER), from_folder)
+        return F.coalesce(given, F.xxhash64(*identity)).alias(name)
 
+    return listing.select(
+        identifier("file_id", "path", "modified", "length"),
+        identifier("export_id", "path"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 MICROSECOND AS received_at"),
+        "path",
+        "length",
+    )
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
 
+def read_files(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The content of a stored table of ``identified`` files, which must each have an id of their own.
 
-def read_small_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file of at most ``WHOLE_FILE_BYTES``. Larger files are not opened."""
-    return as_deliveries(_listing(spark, path).where(f"length <= {WHOLE_FILE_BYTES.get(spark)}"))
+    First come the files of at most ``WHOLE_FILE_BYTES``, whole. The larger ones, if there are any,
+    are cut between records into numbered pieces.
+    """
+    _require_distinct_ids(files)
+    limit = WHOLE_FILE_BYTES.get(files.sparkSession)
+    is_large = F.col("length") > limit
+    totals = files.groupBy(is_large).agg(F.sum("length"), F.count("*")).collect()
+    sizes = {large: size for large, *size in totals}
+    small = read_lines(files.where(~is_large), limit, *sizes.get(False, (0, 0)))
+    whole = small.select(*_FILE, F.col("content").cast("string")).withColumnsRenamed(_AS_DELIVERY)
+    if True not in sizes:
+        return whole, None
+    stretch_bytes = PIECE_BYTES.get(files.sparkSession)
+    return whole, _in_pieces(read_lines(files.where(is_large), stretch_bytes, *sizes[True]))
+
+
+def _require_distinct_ids(files: DataFrame) -> None:
+    shared = (
+        files.groupBy("file_id")
+        .agg(F.min("path").alias("one"), F.max("path").alias("other"))
+        .where("one != other")
+        .first()
+    )
+    if shared:
+        raise ValueError(f"{shared.one} and {shared.other} have the same file_id {shared.file_id}")
 
 
-def read_large_files(spark: SparkSession, path: str) -> DataFrame | None:
-    """The larger files, cut between records into numbered pieces; ``None`` if there are none.
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Turn stretches of whole lines into pieces of whole records.
 
     A line break may lie inside a quoted field, so a stretch of lines cannot be read without knowing
     whether it starts in quotes. Each stretch is therefore tried both ways, in parallel, and only
     the two answers per stretch are gathered per file to settle which way is right.
     """
-    limit = WHOLE_FILE_BYTES.get(spark)
-    if _listing(spark, path).where(f"length > {limit}").isEmpty():
-        return None
-    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    stretches = materialize(_stretches(lines.where(f"_metadata.file_size > {limit}")), bulky=True)
-    placed = stretches.join(_placements(stretches), ["path", "place"])
-    return materialize(as_deliveries(_cut_between_records(placed), "piece"), bulky=True)
-
-
-def _stretches(lines: DataFrame) -> DataFrame:
-    """Gather consecutive lines into stretches, each with a ``place`` that sorts in file order."""
-    lines_per_stretch = PIECE_LINES.get(lines.sparkSession)
-    return (
-        lines.selectExpr(
-            # The path is a URI here, but plain in the listing of small files.
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-            "_metadata.file_modification_time AS modificationTime",
-            "_metadata.file_size AS length",
-            "_metadata.file_block_start AS split",
-            # Taken straight from a file scan, so a retried task assigns the same numbers.
-            "monotonically_increasing_id() AS line",
-            "value",
-        )
-        .groupBy(*_FILE, F.expr(f"struct(split, line div {lines_per_stretch} AS lines) AS place"))
-        .agg(join_in_order("line", F.col("value"), "\n").alias("text"))
-    )
+    texts = lines.selectExpr(*_FILE, "start", "string(content) AS text").where("text != ''")
+    stretches = materialize(texts, bulky=True)
+    placed = stretches.join(_placements(stretches), ["path", "start"])
+    pieces = materialize(_cut_between_records(placed).withColumnsRenamed(_AS_DELIVERY), bulky=True)
+    release(stretches)
+    return pieces
 
 
 def _placements(stretches: DataFrame) -> DataFrame:
     """Per stretch: its number, whether it starts in quotes, and where the open record began."""
     text = F.col("text")
+    text = F.when(F.col("start") == 0, csv_text.without_byte_order_mark(text)).otherwise(text)
     reopened = F.concat(F.lit('"'), text)
     in_file = Window.partitionBy("path")
-    ordered = in_file.orderBy("place")
+    ordered = in_file.orderBy("start")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     trials = stretches.select(
         "path",
-        "length",
-        "place",
-        F.octet_length(text).alias("bytes"),
+        "start",
+        F.is_valid_utf8(text).alias("is_text"),
         csv_text.ends_in_quotes(text).alias("opens"),
         csv_text.ends_in_quotes(reopened).alias("stays_open"),
         (csv_text.first_record_length(reopened) - 1).alias("rest_of_record"),
@@ -104,30 +106,19 @@ def _placements(stretches: DataFrame) -> DataFrame:
     # the last stretch of the third kind, flipped once for each flip since.
     flips = F.count_if(F.expr("opens AND NOT stays_open")).over(earlier)
     settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), True).over(earlier)
+    in_quotes = (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1
     last_start = F.expr("max(if(NOT in_quotes OR rest_of_record >= 0, number, NULL))").over(earlier)
     return (
-        trials.withColumns(
-            {
-                "number": F.row_number().over(ordered) - 1,
-                "flips": flips,
-                "is_last": F.lead("place").over(ordered).isNull(),
-                # Reading by line drops a byte-order mark (3 bytes) and a final line feed (1 byte).
-                "dropped": F.col("length") + 1 - F.sum(F.col("bytes") + 1).over(in_file),
-            }
-        )
-        .withColumn("in_quotes", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+        trials.withColumns({"number": F.row_number().over(ordered) - 1, "flips": flips})
+        # A file that is not text has no records to keep together.
+        .withColumn("in_quotes", in_quotes & F.bool_and("is_text").over(in_file))
         .withColumn("record_began_in", last_start)
-        .drop("length", "bytes", "opens", "stays_open", "flips")
+        .drop("is_text", "opens", "stays_open", "flips")
     )
 
 
 def _cut_between_records(placed: DataFrame) -> DataFrame:
     """Move the start of a stretch that continues a record to the piece where that record began."""
-    restored = F.concat(
-        F.when(F.expr("number = 0 AND dropped >= 3"), csv_text.BYTE_ORDER_MARK).otherwise(""),
-        "text",
-        F.when(F.expr("NOT is_last OR dropped % 3 = 1"), "\n").otherwise(""),
-    )
     parts = F.expr(
         """inline(CASE
             WHEN NOT in_quotes THEN array(struct(number AS piece, text AS part))
@@ -138,8 +129,7 @@ def _cut_between_records(placed: DataFrame) -> DataFrame:
         END)"""
     )
     return (
-        placed.withColumn("text", restored)
-        .select(*_FILE, "number", parts)
+        placed.select(*_FILE, "number", parts)
         .groupBy(*_FILE, "piece")
         .agg(join_in_order("number", F.col("part")).alias("content"))
     )

@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from threadtrace.functions.text import list_text
 from threadtrace.operators.running import through, with_running
 from threadtrace.operators.slices import Slices
-from threadtrace.schemas import LONG, TEXT, TIME, message_schema, summary_schema
+from threadtrace.schemas import TEXT, TIME, summary_schema
 from threadtrace.settings import CSV_FILE_ROWS
-from threadtrace.sources.folders import first_data_file, replacing
-from threadtrace.sources.tables import is_parquet, read_as_stored
+from threadtrace.sources.folders import replacing
 
-_SOURCE_COLUMNS = ("export_id", "file_id")
 _TIME = TIME.simpleString()
 _DIALECT = {
     "header": True,
@@ -45,12 +43,15 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) ->
         writer.csv(target, emptyValue="")
 
 
-def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType, line_end: str = "\n"
-) -> DataFrame:
-    """Load a table. A header or a value that contradicts ``schema`` is an error, never a null."""
+def csv_reader(spark: SparkSession, schema: StructType, line_end: str = "\n") -> DataFrameReader:
+    """A reader that takes columns by place. A value that contradicts ``schema`` is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
-    return reader.options(mode="FAILFAST", enforceSchema=False, lineSep=line_end).csv(path)
+    return reader.options(mode="FAILFAST", lineSep=line_end)
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Load a table. A header or a value that contradicts ``schema`` is an error, never a null."""
+    return csv_reader(spark, schema).csv(path, enforceSchema=False)
 
 
 def with_file_place(table: DataFrame) -> DataFrame:
@@ -86,33 +87,3 @@ def written_summary_schema(**source: DataType) -> StructType:
     spelled = StructField("participants", TEXT)
     fields = summary_schema(**source)
     return StructType([spelled if field.name == spelled.name else field for field in fields])
-
-
-def load_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Load a message table, from Parquet or CSV, as the input of the analyses.
-
-    In CSV written by the export job, each file counts as an export. CSV with no source column at
-    all is taken to be a single export, with id 0.
-    """
-    if is_parquet(spark, path):
-        return read_as_stored(spark, path, "stored_messages")
-    header = _header(spark, path)
-    leading = header.split(",")[0]
-    source = {leading: LONG} if leading in _SOURCE_COLUMNS else {}
-    layout = message_schema(**source)
-    if header.rstrip("\r").split(",") != layout.names:
-        raise ValueError(f"{path} is not a message table: its columns must be {layout.names}")
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    return read_csv(spark, str(path), layout, line_end).selectExpr(
-        f"{leading if source else '0L'} AS export_id", *message_schema().names
-    )
-
-
-def is_single_export(spark: SparkSession, path: str) -> bool:
-    """Whether the message table at ``path`` has no source column."""
-    return not is_parquet(spark, path) and not _header(spark, path).startswith(_SOURCE_COLUMNS)
-
-
-def _header(spark: SparkSession, path: str) -> str:
-    first_line = spark.read.text(first_data_file(spark, path) or str(path), lineSep="\n").first()
-    return first_line.value if first_line else ""

@@ -12,26 +12,46 @@ piece, and is judged and split in the task that reads it, with no shuffle. The c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtrace.functions import csv_text
 from threadtrace.settings import MISSING_TOKENS
-from threadtrace.sources.csv_files import read_large_files, read_small_files
+from threadtrace.sources.csv_files import identified, read_files
+from threadtrace.sources.raw_files import list_files
 from threadtrace.sources.tables import is_parquet, read_as_stored
 from threadtrace.sources.workspace import materialize
 
 FILE_COLUMNS = ["file_id", "export_id", "file_name", "received_at"]
+_FINDINGS = ["well_formed", "verdict", "first_bad_record", "record_count"]
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The pieces of what is at ``path``: a table of files, a CSV file, a folder or a glob."""
     if is_parquet(spark, path):
         return inspect_files(read_as_stored(spark, path, "export_files"))
-    pieces = inspect_files(read_small_files(spark, path))
-    large = read_large_files(spark, path)
-    return pieces if large is None else pieces.unionByName(inspect_pieces(large))
+    return read_listed(materialize(identified(list_files(spark, path))))
+
+
+def read_listed(files: DataFrame) -> DataFrame:
+    """The pieces of the files in a stored table of ``identified`` rows."""
+    whole, cut = read_files(files)
+    pieces = inspect_files(whole)
+    return pieces if cut is None else pieces.unionByName(inspect_pieces(cut))
+
+
+def not_yet_taken(files: DataFrame, taken: DataFrame) -> DataFrame:
+    """As a stored table, the rows of ``files`` whose ``file_id`` is not in ``taken``.
+
+    An id that was taken with another ``received_at`` is refused, since its file is a different one.
+    """
+    known = taken.selectExpr("file_id", "received_at AS taken_at")
+    new = materialize(files.join(known, "file_id", "left").where("taken_at IS DISTINCT FROM received_at"))
+    if reused := new.where("taken_at IS NOT NULL").first():
+        raise ValueError(f"file_id {reused.file_id} already stands for an earlier delivery")
+    return new.select(*files.columns)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -108,9 +128,7 @@ def _with_verdict(pieces: DataFrame) -> DataFrame:
 
 def file_verdicts(pieces: DataFrame) -> DataFrame:
     """One row per file: where it came from and what was found."""
-    return pieces.where("piece = 0").select(
-        *FILE_COLUMNS, "size_bytes", "well_formed", "verdict", "first_bad_record", "record_count"
-    )
+    return pieces.where("piece = 0").select(*FILE_COLUMNS, "size_bytes", *_FINDINGS)
 
 
 def malformed_files(pieces: DataFrame) -> DataFrame:
@@ -120,6 +138,28 @@ def malformed_files(pieces: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class JudgedDeliveries:
+    """Deliveries whose ``file_verdicts`` are stored, so that no further use judges a file again.
+
+    ``accepted`` are the pieces of the well-formed files, and ``quarantine`` is ``malformed_files``.
+    """
+
+    files: DataFrame
+    accepted: DataFrame
+    quarantine: DataFrame
+
+    @classmethod
+    def of(cls, pieces: DataFrame) -> JudgedDeliveries:
+        files = materialize(file_verdicts(pieces))
+        # A table of their own, so that Spark can see that they are few.
+        rejected = materialize(files.where("NOT well_formed").select("file_id", *_FINDINGS))
+        contents = pieces.drop(*_FINDINGS)
+        accepted = contents.join(rejected, "file_id", "left_anti")
+        quarantine = malformed_files(contents.join(rejected, "file_id"))
+        return cls(files, accepted.withColumn("well_formed", F.lit(True)), quarantine)
+
+
 def read_records(
     pieces: DataFrame,
     missing_tokens: Sequence[str] = MISSING_TOKENS,

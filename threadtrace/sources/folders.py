@@ -30,6 +30,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching_paths(spark: SparkSession, path: str) -> list[str]:
+    """``path`` in full if it exists, or else all that it matches as a glob."""
+    if exists(spark, path):
+        return [qualified(spark, path)]
+    system, location = locate(spark, path)
+    if not (matches := system.globStatus(location)):
+        raise ValueError(f"Nothing is found at {path}")
+    return [match.getPath().toString() for match in matches]
+
+
 def bytes_in(spark: SparkSession, folder: str) -> int:
     system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()
@@ -52,22 +62,33 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, aside: str | None = None) -> Iterator[str]:
     """Yield a free path at which to write the table that is to end up at ``path``.
 
     An earlier version stays in place until the new one is complete, and is then kept in
     ``_replaced`` beside it. So neither a failed rerun nor a mistyped path can destroy anything.
+    ``aside`` names another folder for the unfinished and the earlier version.
     """
     system, location = locate(spark, path)
     if not system.exists(location):
         yield str(path)
         return
-    parent = system.makeQualified(location).getParent().toString()
-    version = child(datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f"), location.getName())
-    incoming = child(parent, "_incoming", version.replace("/", "-"))
+    parent = aside or system.makeQualified(location).getParent().toString()
+    incoming = child(parent, "_incoming", f"{_timestamp()}-{location.getName()}")
     yield incoming
-    _move(spark, path, child(parent, "_replaced", version))
-    _move(spark, incoming, path)
+    move_into_place(spark, incoming, path, parent)
+
+
+def move_into_place(spark: SparkSession, source: str, path: str, aside: str) -> None:
+    """Move ``source`` to ``path``. Whatever is there already goes to ``_replaced`` in ``aside``."""
+    system, location = locate(spark, path)
+    if system.exists(location):
+        _move(spark, path, child(aside, "_replaced", _timestamp(), location.getName()))
+    _move(spark, source, path)
+
+
+def _timestamp() -> str:
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
@@ -77,6 +98,11 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create a marker file; fails if it already exists."""
     system, location = locate(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtrace.schemas import CASE_TABLES
@@ -18,14 +19,15 @@ def read_table(spark: SparkSession, case_dir: str, name: str) -> DataFrame:
     return spark.read.schema(CASE_TABLES[name]).parquet(table_path(case_dir, name))
 
 
-def read_as_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """A table like ``CASE_TABLES[name]``, in which a column that the files lack stays absent.
 
     A declared schema alone would turn that column into nulls, and so hide the fault.
     """
-    stored = spark.read.parquet(str(path)).columns
+    paths = path if isinstance(path, list) else [str(path)]
+    stored = spark.read.parquet(*paths).columns
     present = StructType([field for field in CASE_TABLES[name] if field.name in stored])
-    return spark.read.schema(present).parquet(str(path))
+    return spark.read.schema(present).parquet(*paths)
 
 
 def write_table(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
@@ -45,6 +47,12 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return one_row(spark).select(*nulls).where("false")
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a Parquet table and not CSV, judged by file names."""
     if str(path).rstrip("/").endswith(".parquet"):

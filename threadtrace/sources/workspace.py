@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
-Only tables that ``materialize`` wrote in this application are ever removed: by ``release``, at the
+Only folders that this module created in this application are ever removed: by ``release``, at the
 end of a ``scratch`` block, or at the latest when the application ends.
 """
 
@@ -41,12 +41,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return child(shared_folder(spark), "threadtrace", f"{purpose}-{uuid.uuid4().hex}")
+    return child(shared_folder(spark), "threadtrace", _new_name(purpose))
 
 
-def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a work folder that goes with the enclosing ``scratch`` block, or the application."""
-    path = new_work_folder(spark, purpose)
+def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
+    """Where to deliver a table: in ``output_dir``, or without one in a new work folder."""
+    return child(output_dir, table) if output_dir else new_work_folder(spark, table)
+
+
+def _new_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """Create a new folder that goes with the enclosing ``scratch`` block, or the application.
+
+    It lies in the shared folder, unless it has to be ``within`` another.
+    """
+    path = child(within, _new_name(purpose)) if within else new_work_folder(spark, purpose)
     system, location = locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)

@@ -9,6 +9,8 @@ from threadtrace.schemas import CASE_TABLES
 from threadtrace.session import overridden, unset_among
 from threadtrace.sources.batch_store import BatchStore, StoredTable
 from threadtrace.sources.folders import child, exists
+from threadtrace.sources.tables import write_table
+from threadtrace.sources.workspace import scratch
 
 MAX_BATCH_BYTES = 64 << 30
 
@@ -76,16 +78,21 @@ class StreamJob:
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Write and commit the tables for the rows that ``transform`` added or changed."""
-        self.store.write(batch, {self.table.name: rows})
+        self.store.write(batch, {self.table.name: self.table.laid_out(rows)})
 
     def result(self) -> DataFrame:
         """The job's findings, as of the last committed batch."""
         return self.store.read(self.table)
 
+    def publish(self, output_dir: str) -> DataFrame:
+        """Write ``result`` as a plain Parquet table, named like the job's, for other programs."""
+        return write_table(self.result(), child(output_dir, self.table.name))
+
     def _write_once(self, rows: DataFrame, batch: int) -> None:
         if batch < self.store.next_batch():
             # Only Spark's own commit was lost. Its state advances only if the batch is evaluated.
             rows.write.format("noop").mode("append").save()
         else:
-            self.write_batch(rows, batch)
+            with scratch(self.spark):
+                self.write_batch(rows, batch)
             self.store.snapshot_if_due(self.table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.functions.records import record_kind
@@ -10,12 +10,15 @@ from threadtrace.operators.running import before, through, with_running
 from threadtrace.operators.slices import Slices, by_number
 from threadtrace.plans.reconstruction import fact_totals, with_facts, with_settings
 from threadtrace.schemas import LONG, TEXT, TIME, schema
-from threadtrace.settings import SLICE_OFFSETS, STANDARD, ExportSettings
+from threadtrace.settings import STANDARD, ExportSettings
 from threadtrace.sources.batch_store import StoredTable
+from threadtrace.sources.workspace import materialize
 from threadtrace.streaming.base import StreamJob
 
 # A block is known by its marker's offset, which later records cannot change; null in block 0.
 _BLOCK_KEY = ["export_id", "marker_offset"]
+# Which part of which export each batch of records holds.
+_EXTENTS = StoredTable("extents", schema(export_id=LONG, first_new=LONG, last_new=LONG))
 
 
 class BlockAssembly(StreamJob):
@@ -23,7 +26,8 @@ class BlockAssembly(StreamJob):
 
     The records, without message texts, are therefore kept in a table and not in per-export state,
     which would put a whole export into one task. A batch assembles again only the stretch of each
-    export from the marker before its first new record to the marker after its last.
+    export from the marker before its first new record to the marker after its last, and opens only
+    the earlier batches that have records in those stretches.
     """
 
     reads = "export_records"
@@ -41,6 +45,7 @@ class BlockAssembly(StreamJob):
             deleted_count=LONG,
         ),
         keys=_BLOCK_KEY,
+        order=_BLOCK_KEY,
     )
 
     def __init__(self, spark: SparkSession, folder: str, settings: ExportSettings = STANDARD):
@@ -52,26 +57,30 @@ class BlockAssembly(StreamJob):
         return records.withColumn("kind", record_kind(F.col("col1")))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.store.stage("records", batch, rows)
-        stored = self.store.read(StoredTable("records", arrived.schema))
-        stretches = self.store.stage("stretches", batch, self._affected_stretches(arrived))
-        neighbours = stored.join(stretches, "export_id").where(
-            "(file_offset >= since) IS NOT FALSE AND (file_offset < until) IS NOT FALSE"
+        in_order = rows.sortWithinPartitions("export_id", "file_offset")
+        arrived = self.store.stage("records", batch, in_order)
+        extents = arrived.groupBy("export_id").agg(
+            F.min("file_offset").alias("first_new"), F.max("file_offset").alias("last_new")
         )
+        extents = self.store.stage(_EXTENTS.name, batch, extents)
+        lowest, highest = extents.selectExpr("min(export_id)", "max(export_id)").first()
+        concerned = F.col("export_id").between(lowest, highest)
+
+        stretches = materialize(self._affected_stretches(extents, concerned))
+        overlapping = self.store.history(_EXTENTS).where(concerned).join(stretches, "export_id")
+        batches = overlapping.where(_overlaps("first_new", "last_new")).select("batch").distinct()
+        stored = self.store.batches(
+            StoredTable("records", arrived.schema), [number for (number,) in batches.collect()]
+        ).where(concerned)
+        neighbours = stored.join(stretches, "export_id").where(_overlaps("file_offset", "file_offset"))
         records = neighbours.select(*arrived.columns).union(arrived)
-        slices = by_number(stored.union(arrived), ["export_id"], "file_offset", SLICE_OFFSETS)
+        slices = by_number(records, ["export_id"], "file_offset")
         super().write_batch(_assemble(records, slices, stretches), batch)
 
-    def _affected_stretches(self, arrived: DataFrame) -> DataFrame:
+    def _affected_stretches(self, spans: DataFrame, concerned: Column) -> DataFrame:
         """Per export, the known markers around the new records: ``since`` and ``until``."""
-        # Rebalanced, so that adaptive execution is free to split a large export in the join.
-        spans = (
-            arrived.groupBy("export_id")
-            .agg(F.min("file_offset").alias("first_new"), F.max("file_offset").alias("last_new"))
-            .hint("rebalance")
-        )
         # A marker never goes away, so rows that later batches replaced are as good as current ones.
-        markers = self.store.history(self.table).select(*_BLOCK_KEY)
+        markers = self.store.history(self.table).where(concerned).select(*_BLOCK_KEY)
         return (
             markers.join(spans, "export_id")
             .unionByName(spans, allowMissingColumns=True)
@@ -86,6 +95,11 @@ class BlockAssembly(StreamJob):
         return super().result().where("message_count > 0").drop("marker_offset")
 
 
+def _overlaps(first: str, last: str) -> str:
+    """Whether the offsets from ``first`` to ``last`` reach into a stretch; a null end is open."""
+    return f"({last} >= since) IS NOT FALSE AND ({first} < until) IS NOT FALSE"
+
+
 def _assemble(records: DataFrame, slices: Slices | None, stretches: DataFrame) -> DataFrame:
     placed = with_running(
         records,

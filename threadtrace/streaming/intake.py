@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrace.jobs.export import FILES, MESSAGES, QUARANTINE, SUMMARY
-from threadtrace.plans.reconstruction import RawExports, rebuild_messages, summarize_messages
+from threadtrace.jobs.export import FILES, MESSAGES, QUARANTINE, SUMMARY, messages_in_order
+from threadtrace.plans.reconstruction import summarize_messages
 from threadtrace.plans.validation import require_valid
-from threadtrace.schemas import LONG, TIME, message_schema, summary_schema
+from threadtrace.schemas import LONG, TIME, message_schema, schema, summary_schema
 from threadtrace.settings import STANDARD, ExportSettings
 from threadtrace.sources.batch_store import StoredTable
-from threadtrace.sources.csv_files import BINARY_FILE_SCHEMA, as_deliveries
-from threadtrace.sources.deliveries import file_verdicts, inspect_files, malformed_files
+from threadtrace.sources.csv_files import identified
+from threadtrace.sources.deliveries import (
+    JudgedDeliveries,
+    inspect_files,
+    not_yet_taken,
+    read_listed,
+)
+from threadtrace.sources.raw_files import watch_files
 from threadtrace.sources.workspace import cached
-from threadtrace.streaming.base import MAX_BATCH_BYTES, StreamJob
+from threadtrace.streaming.base import StreamJob
 
 _SOURCE = {"file_id": LONG, "export_id": LONG, "received_at": TIME}
+_TAKEN = StoredTable(FILES, schema(file_id=LONG, received_at=TIME))
 
 
 class ExportIntake(StreamJob):
@@ -28,27 +35,26 @@ class ExportIntake(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
 
-    def watch_csv(self, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """``watch`` for a folder in which the CSV files themselves land.
+    def watch_csv(self, landing_dir: str) -> DataFrame:
+        """``watch`` for a folder in which the CSV files themselves land, whatever their size or name.
 
-        Spark streams each file as one value, so files of 2 GB or more are for the export job.
+        Only the listing is streamed. Each batch reads the files that the ``files`` table does not
+        have yet, so a file should be moved into the folder when it is complete.
         """
-        files = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return as_deliveries(
-            files.load(
-                str(landing_dir), recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
-            )
-        )
+        return identified(watch_files(self.spark, landing_dir))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        pieces = inspect_files(rows)
-        exports = RawExports.from_deliveries(pieces, self.settings.missing_tokens, list(_SOURCE))
-        with cached(rebuild_messages(exports, self.settings)) as messages:
+        if "content" in rows.columns:
+            pieces = inspect_files(rows)
+        else:
+            pieces = read_listed(not_yet_taken(rows, self.store.read(_TAKEN)))
+        deliveries = JudgedDeliveries.of(pieces)
+        with cached(messages_in_order(deliveries, self.settings, list(_SOURCE))) as messages:
             tables = {
                 MESSAGES: require_valid(messages),
                 SUMMARY: summarize_messages(messages, list(_SOURCE)),
-                FILES: file_verdicts(pieces),
-                QUARANTINE: malformed_files(pieces),
+                FILES: deliveries.files,
+                QUARANTINE: deliveries.quarantine,
             }
             self.store.write(batch, tables)
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.functions.messages import HAS_SENDER, HAS_TIME, IN_CONVERSATION, IS_DELETED
+from threadtrace.functions.times import time_bucket
 from threadtrace.operators import bursts
+from threadtrace.operators.slices import by_number
 from threadtrace.plans.holds import HoldSegments, deletion_alerts
 from threadtrace.plans.reports import hourly_activity
 from threadtrace.schemas import CONVERSATION_KEY, LONG, MESSAGE_KEY, TEXT, TIME, schema
@@ -118,29 +120,62 @@ class DeletionAlerts(StreamJob):
 class SenderBursts(StreamJob):
     """Each sender's bursts across all conversations.
 
-    What is stored is one row per sender and minute. Bursts are chained from those rows when they
-    are read, so a late message joins two bursts without any stored row having to be withdrawn.
+    What is stored is every run of messages, also those of one. A batch chains its messages with just
+    the stored runs of the same senders and period. A run that is swallowed by an earlier one is stored
+    again as empty.
     """
 
     reads = "stored_messages"
     table = StoredTable(
-        "sender_minutes",
+        "bursts",
         schema(
             sender_email=TEXT,
-            bucket=LONG,
-            first_time=TIME,
-            last_time=TIME,
-            timed_count=LONG,
+            burst_start=TIME,
+            burst_end=TIME,
+            total_messages=LONG,
             deleted_count=LONG,
         ),
-        keys=["sender_email", "bucket"],
+        keys=["sender_email", "burst_start"],
+        order=["burst_start"],
     )
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        known = arrivals.where(HAS_SENDER)
-        return bursts.time_buckets(known, ["sender_email"], BURST_THRESHOLD_SECONDS)
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        sender, seconds = ["sender_email"], BURST_THRESHOLD_SECONDS
+        arrived = materialize(bursts.time_buckets(rows.where(HAS_SENDER), sender, seconds))
+        touched = materialize(self.runs_near(arrived))
+        parts = touched.select(
+            *sender,
+            time_bucket(F.col("burst_start"), seconds),
+            *self.table.schema.names[1:],
+        )
+        buckets = arrived.union(parts)
+        runs = bursts.chain_buckets(buckets, sender, by_number(buckets, sender, "bucket"), seconds)
+        before = touched.selectExpr(*self.table.keys, "burst_end AS old_end", "total_messages AS old_total")
+        changed = (
+            runs.join(before, list(self.table.keys), "full")
+            .where("total_messages IS DISTINCT FROM old_total")
+            .withColumn("burst_end", F.coalesce("burst_end", "old_end"))
+            .select(*self.table.schema.names)
+        )
+        super().write_batch(changed.fillna(0), batch)
+
+    def runs_near(self, buckets: DataFrame) -> DataFrame:
+        """The stored runs that new ``buckets`` could join. The scan skips those of other times."""
+        reach = f"INTERVAL {BURST_THRESHOLD_SECONDS} SECONDS"
+        span = [f"min(first_time) - {reach} AS since", f"max(last_time) + {reach} AS until"]
+        # Passed as text, because a Python datetime would be read in the session's time zone.
+        overall = buckets.selectExpr(*span).selectExpr("string(since)", "string(until)").first()
+        since, until = (F.lit(time).cast(TIME) for time in overall)
+        # A run's end never moves back, so the newest version of any run that matches does too.
+        in_period = (F.col("burst_end") >= since) & (F.col("burst_start") <= until)
+        # Rebalanced, so that adaptive execution is free to split a busy sender in the join.
+        spans = buckets.groupBy("sender_email").agg(*map(F.expr, span)).hint("rebalance")
+        return (
+            self.store.read(self.table, where=in_period)
+            .join(spans, "sender_email")
+            .where("total_messages > 0 AND burst_end >= since AND burst_start <= until")
+            .select(*self.table.schema.names)
+        )
 
     def result(self) -> DataFrame:
-        buckets, sender = super().result(), ["sender_email"]
-        slices = bursts.bucket_slices(self.store.history(self.table), sender)
-        return bursts.chain_buckets(buckets, sender, slices, BURST_THRESHOLD_SECONDS)
+        return super().result().where(bursts.IS_BURST)

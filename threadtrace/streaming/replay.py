@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.sources.folders import bytes_in
-from threadtrace.sources.workspace import new_work_folder
+from threadtrace.sources.workspace import scratch, temporary_folder
 from threadtrace.streaming.base import StreamJob
 
 _SMALLEST_PARTITION_BYTES = 2 << 20
@@ -18,13 +18,14 @@ def replay(job: StreamJob, rows: DataFrame, waves: int = 3) -> DataFrame:
 
     The job stops after each wave and resumes from its saved progress, as a scheduled job would.
     """
-    landing_dir = new_work_folder(job.spark, "landing")
+    spark, partitions = job.spark, None
     wave_of_row = F.pmod(F.xxhash64(*rows.columns), waves)
-    partitions = None
-    for wave in range(waves):
-        rows.where(wave_of_row == wave).write.mode("append").parquet(landing_dir)
-        partitions = partitions or _partitions(job.spark, waves * bytes_in(job.spark, landing_dir))
-        job.catch_up(landing_dir, partitions)
+    with scratch(spark):
+        landing_dir = temporary_folder(spark, "landing")
+        for wave in range(waves):
+            rows.where(wave_of_row == wave).write.mode("append").parquet(landing_dir)
+            partitions = partitions or _partitions(spark, waves * bytes_in(spark, landing_dir))
+            job.catch_up(landing_dir, partitions)
     return job.result()
 
 
