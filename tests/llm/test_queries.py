@@ -101,7 +101,7 @@ def test_secret_report(spark, sample_case, column):
     found = by_id(queries.secret_report(spark, sample_case))
     for doc_id, text in column("documents", "text").items():
         spans = [
-            (kind, *match.span())
+            (kind, *match.span(match.lastindex))
             for kind, (pattern, shortest) in kinds.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match.groups()[-1]) >= shortest

@@ -86,33 +86,48 @@ def language_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Where each document has generic candidates (base), or credentials that seem to be its owner's."""
+    """Where each document has generic candidates (base), or credentials that seem to be real.
+
+    A span is that of the secret value. ``matches_sha256`` is ``base_sha256`` over the whole matches,
+    which for an assignment begin at its name.
+    """
     documents = read_corpus_table(spark, corpus_dir, "documents")
     generic = [detector.kind for detector in GENERIC_DETECTORS]
     reported = (
         find_secrets(documents)
         .where(F.col("kind").isin(generic) | F.col("verdict").isin(*SENSITIVE))
-        .selectExpr("document", "struct(start, detector, end, kind, verdict) AS finding")
+        .selectExpr(
+            "document",
+            "struct(value_start AS start, detector, end, kind, verdict) AS finding",
+            "struct(start, detector, end, kind) AS match",
+        )
     )
 
     def count(field: str, value: str) -> Column:
         matching = F.filter("findings", lambda finding: finding[field] == value)
         return F.size(matching).cast("long").alias(f"n_{value}")
 
-    base = F.filter("findings", lambda finding: finding["kind"].isin(generic))
+    def base_digest(spans: str) -> Column:
+        base = F.filter(spans, lambda span: span["kind"].isin(generic))
+        return F.sha2(_span_list(base, "kind"), 256)
+
     live = F.filter("findings", lambda finding: finding["verdict"] == LIVE)
     return (
         reported.unionByName(documents.select(document_key()), allowMissingColumns=True)
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list("finding")).alias("findings"))
+        .agg(
+            F.sort_array(F.collect_list("finding")).alias("findings"),
+            F.sort_array(F.collect_list("match")).alias("matches"),
+        )
         .select(
             "document.doc_id",
             *(count("kind", kind) for kind in generic),
-            F.sha2(_span_list(base, "kind"), 256).alias("base_sha256"),
+            base_digest("findings").alias("base_sha256"),
             _span_list(F.col("findings"), "kind").alias("spans"),
             count("verdict", LIVE),
             count("verdict", EXAMPLE),
             _span_list(live, "kind").alias("live_spans"),
+            base_digest("matches").alias("matches_sha256"),
         )
     )
 
