@@ -7,16 +7,19 @@ table stays empty. Of null texts, repeated rows and null ids, each stage says wh
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.llm.decontamination import remove_contaminated
-from threadtrace.llm.packing import pack_pieces
+from threadtrace.llm.packing import assemble_sequences, pack_pieces
 from threadtrace.llm.perplexity import remove_low_quality
 from threadtrace.llm.secrets import find_secrets, redact_secrets
 from threadtrace.llm.simhash import remove_near_duplicates
 from threadtrace.llm.tables import read_corpus_table, trusted_ids
 from threadtrace.llm.tokens import default_tokenizer_file, tokenize_into_pieces
+from threadtrace.session import build_session
 from threadtrace.sources.workspace import release, scratch, shuffles_dropped
 
 
@@ -52,7 +55,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, with its token ``ids`` and its place in a sequence of 2048.
 
-    A null or empty text is just the end token. ``packing.assemble_sequences`` joins the pieces up.
+    A null or empty text is just the end token. ``assemble_sequences`` joins the pieces up.
     """
     pieces = tokenize_into_pieces(docs, default_tokenizer_file(), capacity=2048)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=2048)
@@ -80,3 +83,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = finished
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

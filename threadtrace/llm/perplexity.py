@@ -120,8 +120,9 @@ def _apply_limits(scored: DataFrame, threshold: Threshold) -> DataFrame:
     )
     return (
         salted_lookup(rows, limits, "language", "doc_id")
-        .select(*scored.columns, limit.alias("max_perplexity"))
+        .withColumn("max_perplexity", limit)
         .withColumn("kept", F.expr("n_words > 0 AND (perplexity > max_perplexity) IS NOT TRUE"))
+        .select("doc_id", "kept", "perplexity", "max_perplexity", "n_words", "lang", "held_out")
     )
 
 

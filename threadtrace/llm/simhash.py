@@ -93,15 +93,19 @@ def near_duplicate_groups(
 def remove_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
-    """One row of each group, with all its columns: the representative, once even if repeated."""
+    """One row of each group, with all its columns: the representative.
+
+    Of rows that are equal in id and text, the first by its other columns, read as text, stays.
+    """
     key, copy = unused_name(documents, "document"), unused_name(documents, "copy")
     with scratch(documents.sparkSession) as work:
         groups = near_duplicate_groups(documents, shingle_words, radius)
         kept = work.keep(groups.where("representative").select(F.col("document").alias(key)))
     # Spark applies this limit before the shuffle too, so masses of repeats do not meet in one task.
-    among_repeats = Window.partitionBy(key).orderBy(F.lit(0))
+    among_repeats = Window.partitionBy(key).orderBy(copy)
+    other_columns = F.struct("*").dropFields("text").cast("string")
     return (
-        documents.withColumn(key, document_key())
+        documents.withColumns({key: document_key(), copy: other_columns})
         .withColumn(copy, F.row_number().over(among_repeats))
         .where(F.col(copy) == 1)
         .join(kept, key, "left_semi")

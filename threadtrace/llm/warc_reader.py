@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from threadtrace.llm.blocks import BLOCK_BYTES, portions
 from threadtrace.llm.joins import salted_lookup
 from threadtrace.llm.warc_format import Archive
-from threadtrace.llm.warc_writer import file_system_of
 from threadtrace.settings import Tunable
+from threadtrace.sources.raw_files import file_system_of
 from threadtrace.sources.workspace import materialize, scratch
 
 # How much of a file one task searches for records.

@@ -12,7 +12,6 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from threadtrace.functions.text import or_empty
 from threadtrace.llm.joins import salted_lookup
 from threadtrace.llm.warc_format import encode
 from threadtrace.settings import Tunable
-from threadtrace.sources.folders import first_data_file, locate, qualified
+from threadtrace.sources.folders import create_folder, first_data_file, qualified
+from threadtrace.sources.raw_files import file_system_of
 from threadtrace.sources.workspace import materialize, scratch, shuffles_dropped
 
 # A file is closed once it is this long.
@@ -34,11 +34,6 @@ _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCon
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def file_system_of(path: str) -> tuple[FileSystem, str]:
-    """How a task reaches a path that Hadoop has spelled out."""
-    return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
-
-
 def write_warc(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, compressed: bool = True
 ) -> DataFrame:
@@ -55,8 +50,7 @@ def write_warc(
     spark = pages.sparkSession
     if first_data_file(spark, folder):
         raise FileExistsError(f"{folder} already holds files")
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
+    create_folder(spark, folder)
     write = partial(
         _write_files,
         folder=qualified(spark, folder),
