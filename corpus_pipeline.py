@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder, and works on all that
-the stage before it kept. All but the last return the columns of ``docs``, whatever those are. An empty
-table stays empty. Of null texts, repeated rows and null ids, each stage says what becomes of them.
+the stage before it kept. All but the last return the columns of ``docs``, whatever those are. An
+empty table stays empty. Of null texts, repeated rows and null ids, each stage says what becomes of
+them.
 """
 
 from __future__ import annotations
@@ -73,8 +74,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each stage's result is written as Parquet to the shared folder and read again, so a lost executor
-    costs at most a part of one stage. A table is removed once the next one is complete.
+    Each stage's result is written as Parquet to the shared folder and read again, so a lost
+    executor costs at most a part of one stage. A table is removed once the next one is complete.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

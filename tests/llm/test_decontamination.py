@@ -14,7 +14,9 @@ from threadtrace.llm.decontamination import find_contamination, remove_contamina
 from threadtrace.llm.suffix_array import sort_suffixes
 from threadtrace.session import overridden
 
-SMALL_BLOCKS = {decontamination.SHARD_BYTES.key: 300, decontamination.BENCHMARK_BLOCK_BYTES.key: 300}
+SMALL_BLOCKS = {
+    decontamination.SHARD_BYTES.key: 300, decontamination.BENCHMARK_BLOCK_BYTES.key: 300
+}
 
 
 def benchmark(spark, items):
@@ -38,7 +40,9 @@ def compare_everything(text: str | None, items: list[tuple], window: int) -> tup
 @given(st.lists(st.integers(0, 2)), st.sampled_from([3, 2**30]))
 def test_suffixes_are_sorted(tokens, last):
     tokens = [*tokens, *tokens, last]
-    assert list(sort_suffixes(np.array(tokens))) == sorted(range(len(tokens)), key=lambda n: tokens[n:])
+    assert list(sort_suffixes(np.array(tokens))) == sorted(
+        range(len(tokens)), key=lambda n: tokens[n:]
+    )
 
 
 @pytest.mark.parametrize("tuning", [{}, SMALL_BLOCKS])
@@ -46,10 +50,16 @@ def test_matches_are_those_of_comparing_every_pair_of_places(spark, tuning):
     random = Random(1)
 
     def text(length: int) -> str:
-        return "".join(random.choice("aAbé") + random.choice([" ", ", ", "_"]) for _ in range(length))
-
-    items = list(enumerate([*map(text, [3, 5, 6, 7, 12, 20, 25, 30]), "a " * 12, "one", None, "..."]))
-    texts = [*(text(random.randint(0, 60)) for _ in range(80)), "a " * 30, items[6][1], *ODD_TEXTS[:-1]]
+        return "".join(
+            random.choice("aAbé") + random.choice([" ", ", ", "_"]) for _ in range(length)
+        )
+
+    items = list(
+        enumerate([*map(text, [3, 5, 6, 7, 12, 20, 25, 30]), "a " * 12, "one", None, "..."])
+    )
+    texts = [
+        *(text(random.randint(0, 60)) for _ in range(80)), "a " * 30, items[6][1], *ODD_TEXTS[:-1]
+    ]
     with overridden(spark, tuning):
         found = by_id(find_contamination(numbered(spark, texts), benchmark(spark, items * 2), 6))
     assert len(found) == len(texts)
@@ -60,12 +70,16 @@ def test_matches_are_those_of_comparing_every_pair_of_places(spark, tuning):
 
 
 def test_a_match_does_not_run_from_one_document_into_the_next(spark):
-    found = find_contamination(numbered(spark, ["a b", "c d"] * 4), benchmark(spark, [(1, "a b c d")]))
+    found = find_contamination(
+        numbered(spark, ["a b", "c d"] * 4), benchmark(spark, [(1, "a b c d")])
+    )
     assert not any(row["matches"] for row in by_id(found).values())
 
 
 def test_a_long_repetitive_text_is_covered_whole(spark):
-    (row,) = by_id(find_contamination(numbered(spark, ODD_TEXTS[-1:]), benchmark(spark, [(None, "ha " * 200)]))).values()
+    (row,) = by_id(
+        find_contamination(numbered(spark, ODD_TEXTS[-1:]), benchmark(spark, [(None, "ha " * 200)]))
+    ).values()
     assert len(row["hit_words"]) == 50_000
     assert row["matches"] == [{"item_id": None, "start": 0, "item_start": 0, "length": 200}]
 

@@ -5,14 +5,20 @@ import pytest
 
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, numbered, prose
-from threadtrace.llm.language_id import identify_languages, language_spans, train_language_identifier
+from threadtrace.llm.language_id import (
+    identify_languages,
+    language_spans,
+    train_language_identifier,
+)
 from threadtrace.llm.recurrent import PADDING, Network
 
 
 def labelled(seed: int, count: int) -> list[tuple]:
     random = Random(seed)
     languages = random.choices(list(SYLLABLES), [8, 1, 1], k=count)
-    return [(n, prose(random, random.randint(4, 60), lang), lang) for n, lang in enumerate(languages)]
+    return [
+        (n, prose(random, random.randint(4, 60), lang), lang) for n, lang in enumerate(languages)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +38,10 @@ def test_backpropagation_agrees_with_finite_differences(network):
     _, gradient = network.gradient(windows, labels)
     for name, weights in network._asdict().items():
         step = 1e-6 * rng.normal(size=weights.shape)
-        up, down = (network._replace(**{name: weights + s}).gradient(windows, labels)[0] for s in (step, -step))
+        up, down = (
+            network._replace(**{name: weights + s}).gradient(windows, labels)[0]
+            for s in (step, -step)
+        )
         assert (up - down) / 2 == pytest.approx((getattr(gradient, name) * step).sum(), rel=1e-5)
 
 

@@ -25,7 +25,9 @@ def test_the_best_match_is_that_of_trying_every_run_of_words(spark):
         damaged = notice.phrase
         for _ in range(random.randint(0, 5)):
             at = random.randrange(len(damaged) + 1)
-            damaged = damaged[:at] + random.choice(["", *"xé e"]) + damaged[at + random.randint(0, 1) :]
+            damaged = damaged[:at] + random.choice(["", *"xé e"]) + damaged[
+                at + random.randint(0, 1) :
+            ]
         texts.append(f"{prose(random, random.randint(0, 1))} {damaged} {prose(random, 1)}")
     found = by_id(scan_licenses(numbered(spark, texts), [notice]))
     for number, words in enumerate(map(folded_words, texts)):
@@ -37,7 +39,9 @@ def test_the_best_match_is_that_of_trying_every_run_of_words(spark):
 def test_spans_point_into_the_original_text(spark):
     text = "😀 é -- ALL rihgts\n reserved! (CC-BY, cc_by) acc by"
     (row,) = by_id(scan_licenses(numbered(spark, [text]))).values()
-    assert [(n["label"], n["word"], n["edits"], text[n["start"] : n["end"]]) for n in row["notices"]] == [
+    assert [
+        (n["label"], n["word"], n["edits"], text[n["start"] : n["end"]]) for n in row["notices"]
+    ] == [
         ("reserved", 2, 2, "ALL rihgts\n reserved"),
         ("cc-by", 5, 0, "CC-BY"),
         ("cc-by", 7, 0, "cc_by"),
@@ -45,12 +49,16 @@ def test_spans_point_into_the_original_text(spark):
 
 
 def test_overlapping_exact_occurrences_all_count(spark):
-    (row,) = by_id(scan_licenses(numbered(spark, ["ha ha ha ha"]), [Notice("x", "ha ha", 1)])).values()
+    (row,) = by_id(
+        scan_licenses(numbered(spark, ["ha ha ha ha"]), [Notice("x", "ha ha", 1)])
+    ).values()
     assert [match["word"] for match in row["notices"]] == [0, 1, 2]
 
 
 def test_odd_rows(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "cc by"), (None, "cc by"), (9, "word " * 300_000 + "cc by")]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "cc by"), (None, "cc by"), (9, "word " * 300_000 + "cc by")
+    ]
     scanned = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(notices)")
     assert bag(scanned) == bag((n, len(folded_words(t)), int("cc" in (t or ""))) for n, t in rows)
     assert scan_licenses(numbered(spark, [])).isEmpty()

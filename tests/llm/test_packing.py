@@ -93,7 +93,9 @@ def test_pieces_hold_the_ids_of_tokenizing_each_whole_text(spark, name, monkeypa
 
 def test_sequences_are_their_pieces_end_to_end(spark):
     texts = [prose(Random(n), n) for n in range(20)]
-    packed = pack_pieces(tokenize_into_pieces(numbered(spark, texts), default_tokenizer_file(), 24), 24)
+    packed = pack_pieces(
+        tokenize_into_pieces(numbered(spark, texts), default_tokenizer_file(), 24), 24
+    )
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
         sequence = sequences[piece.sequence_id]
@@ -102,4 +104,6 @@ def test_sequences_are_their_pieces_end_to_end(spark):
 
 
 def test_nothing_to_pack(spark):
-    assert pack_pieces(tokenize_into_pieces(numbered(spark, []), default_tokenizer_file())).isEmpty()
+    assert pack_pieces(
+        tokenize_into_pieces(numbered(spark, []), default_tokenizer_file())
+    ).isEmpty()

@@ -20,7 +20,9 @@ class TextbookModel:
 
     def __init__(self, texts: list[str], vocabulary: ngrams.Vocabulary, order: int) -> None:
         self.vocabulary, self.order = vocabulary, order
-        self.left_out = len({w for text in texts for w in plain_words(text)}) - len(vocabulary.words)
+        self.left_out = len(
+            {w for text in texts for w in plain_words(text)}
+        ) - len(vocabulary.words)
         self.followers, self.discounts = defaultdict(Counter), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for n in range(order, 0, -1):
@@ -47,7 +49,11 @@ class TextbookModel:
     def perplexity(self, text: str | None) -> float:
         grams = Counter(self.grams(text))
         surprise = sum(
-            times * (ngrams.is_unknown(gram[-1]) * math.log(self.left_out + 1) - math.log(self.probability(gram)))
+            times * (
+                ngrams.is_unknown(gram[-1]) * math.log(self.left_out + 1) - math.log(
+                    self.probability(gram)
+                )
+            )
             for gram, times in grams.items()
         )
         return math.exp(surprise / grams.total())
@@ -67,7 +73,9 @@ def test_unknown_words_are_told_apart_by_shape():
     tokens, bounds = vocabulary.encode(pa.array([b"", b"cat dog BUY!! the the", b" the"]))
     start, end, cat, dog, buy = *tokens[:2], *tokens[3:6]
     assert (start, end) == (ngrams.START, ngrams.END) and cat == dog != buy
-    assert list(tokens[6:]) == [ngrams.FIRST_WORD, ngrams.STUTTER, end, start, ngrams.FIRST_WORD, end]
+    assert list(tokens[6:]) == [
+        ngrams.FIRST_WORD, ngrams.STUTTER, end, start, ngrams.FIRST_WORD, end
+    ]
     assert list(bounds) == [0, 2, 9, 12]
 
 
@@ -87,13 +95,17 @@ def test_sharded_joins_give_the_textbook_perplexity(spark, order):
     found = by_id(perplexities(numbered(spark, texts), model, shards=3))
     for number, text in enumerate(texts):
         expected = pytest.approx(textbook.perplexity(text), rel=2e-4) if plain_words(text) else None
-        assert (found[number]["n_words"], found[number]["perplexity"]) == (len(plain_words(text)), expected)
+        assert (
+            found[number]["n_words"], found[number]["perplexity"]
+        ) == (len(plain_words(text)), expected)
 
 
 def test_clean_documents_are_kept_and_junk_is_not(spark):
     random = Random(0)
     languages = ["north", "south"] * 200
-    rows = [(n, prose(random, random.randint(1, 150), lang), lang) for n, lang in enumerate(languages)]
+    rows = [
+        (n, prose(random, random.randint(1, 150), lang), lang) for n, lang in enumerate(languages)
+    ]
     text = prose(random, 200)
     junk = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), None]
     mixed = f"{text} {prose(random, 200, 'south')}"

@@ -57,7 +57,9 @@ def test_prose_is_kept_and_what_diverges_from_its_language_is_not(spark):
     text = prose(random, 300)
     numbers = " ".join(map(str, range(300)))
     junk = [text.upper(), text.replace(" ", "### "), numbers, prose(random, 300, "south")]
-    found = by_id(judge_quality(documents(spark, good + [(-n, t, "north") for n, t in enumerate(junk, 1)])))
+    found = by_id(
+        judge_quality(documents(spark, good + [(-n, t, "north") for n, t in enumerate(junk, 1)]))
+    )
     assert not any(row["base_failed"] for row in found.values())
     assert {n for n, row in found.items() if not row["kept"]} == {-1, -2, -3, -4}
 

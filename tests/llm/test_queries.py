@@ -62,12 +62,18 @@ def test_license_report(spark, sample_case, column):
 
 def test_contamination_report(spark, sample_case, column):
     items = {n: set(ten_word_windows(text)) for n, text in column("benchmark", "text").items()}
-    known, found = set().union(*items.values()), by_id(queries.contamination_report(spark, sample_case))
+    known, found = set().union(*items.values()), by_id(
+        queries.contamination_report(spark, sample_case)
+    )
     for doc_id, text in column("documents", "text").items():
-        windows = {at: window for at, window in enumerate(ten_word_windows(text)) if window in known}
+        windows = {
+            at: window for at, window in enumerate(ten_word_windows(text)) if window in known
+        }
         hit = {at + n for at in windows for n in range(10)}
         names = sorted(str(n) for n, own in items.items() if not own.isdisjoint(windows.values()))
-        expected = [len(folded_words(text)), len(hit), len(names), sha256(",".join(names)), bool(hit)]
+        expected = [
+            len(folded_words(text)), len(hit), len(names), sha256(",".join(names)), bool(hit)
+        ]
         assert list(found[doc_id].values())[1:6] == expected
     assert any(row["contaminated"] for row in found.values())
 
@@ -86,7 +92,9 @@ def test_packing_report(spark, sample_case, column):
 
 
 def test_language_report(spark, sample_case, column):
-    found, languages = by_id(queries.language_report(spark, sample_case)), column("documents", "lang")
+    found, languages = by_id(
+        queries.language_report(spark, sample_case)
+    ), column("documents", "lang")
     held_out = {n for n in languages if zlib.crc32(b"%d" % n) % 4 == 2}
     assert held_out == {n for n, row in found.items() if row["held_out"]}
     assert np.mean([found[n]["lang_pred"] == languages[n] for n in held_out]) > 0.97
@@ -94,7 +102,9 @@ def test_language_report(spark, sample_case, column):
 
 def test_secret_report(spark, sample_case, column):
     kinds = {
-        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+        "assign": (
+            r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12
+        ),
         "access": ("(AKIA[A-Z0-9]+)", 18),
         "hex": ("([0-9a-f]+)", 16),
     }
@@ -114,7 +124,9 @@ def test_secret_report(spark, sample_case, column):
 def test_archive_report(spark, sample_case, column):
     payloads = {n: html.encode() for n, html in column("pages", "html").items()}
     assert bag(queries.archive_report(spark, sample_case)) == bag(
-        (n, len(data), hashlib.sha1(data).hexdigest(), "response", None) for n, data in payloads.items()
+        (
+            n, len(data), hashlib.sha1(data).hexdigest(), "response", None
+        ) for n, data in payloads.items()
     )
 
 
@@ -140,7 +152,9 @@ def test_quality_rule_report(spark, sample_case, column):
     found = by_id(queries.quality_rule_report(spark, sample_case))
     for doc_id, text in column("documents", "text").items():
         assert tuple(found[doc_id][name] for name in COUNTS) == counts_by_hand(text)
-    judged = {n: good for n, good in column("labels", "quality").items() if not found[n]["base_failed"]}
+    judged = {
+        n: good for n, good in column("labels", "quality").items() if not found[n]["base_failed"]
+    }
     assert np.mean([found[n]["kept"] == good for n, good in judged.items()]) > 0.98
 
 
@@ -171,10 +185,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_case, column, mon
     assert 0.8 * len(good) < len(unique) < len(good)
 
     leaks = {w for text in column("benchmark", "text").values() for w in ten_word_windows(text)}
-    assert clean == {n: raw[n] for n in unique if leaks.isdisjoint(ten_word_windows(raw[n]["text"]))}
+    assert clean == {
+        n: raw[n] for n in unique if leaks.isdisjoint(ten_word_windows(raw[n]["text"]))
+    }
 
     holds_secret = re.compile("AKIA[A-Z0-9]{14}|[0-9a-f]{16}").search
-    assert {n for n in clean if clean[n] != redacted[n]} >= {n for n in clean if holds_secret(clean[n]["text"])} > set()
+    assert {n for n in clean if clean[n] != redacted[n]} >= {
+        n for n in clean if holds_secret(clean[n]["text"])
+    } > set()
     assert all(row["n_chars"] == len(row["text"]) for row in redacted.values())
 
     ids = np.frombuffer(b"".join(piece.ids for piece in packed), TOKEN).tolist()

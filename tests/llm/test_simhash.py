@@ -24,7 +24,9 @@ def clustered(count: int) -> list[int]:
     """Distinct signed fingerprints, each a few bits from an earlier one."""
     random, values = Random(0), [0, 2**64 - 1, 0x0123456789ABCDEF]
     while len(values) < count:
-        values.append(random.choice(values) ^ 1 << random.randrange(64) ^ random.choice([0, 1, 6, 2**63]))
+        values.append(
+            random.choice(values) ^ 1 << random.randrange(64) ^ random.choice([0, 1, 6, 2**63])
+        )
     return sorted(set(np.array(values, np.uint64).view(np.int64).tolist()))
 
 
@@ -35,7 +37,9 @@ def distance(a: int, b: int) -> int:
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8])
 def test_bit_slices_count_like_popcount(radius):
     values = clustered(200) * 2
-    starts, stops = np.sort(np.random.default_rng(0).integers(len(values) + 1, size=(2, len(values))), axis=0)
+    starts, stops = np.sort(
+        np.random.default_rng(0).integers(len(values) + 1, size=(2, len(values))), axis=0
+    )
     found = close_pairs(np.array(values).view(np.uint64), starts, stops, radius)
     assert [pair for left, right in found for pair in zip(left, right)] == [
         (i, j)
@@ -48,7 +52,9 @@ def test_bit_slices_count_like_popcount(radius):
 @pytest.mark.parametrize(("radius", "tile"), [(2, 1000), (2, 5), (4, 16)])
 def test_every_close_pair_is_found_once(spark, radius, tile):
     values = clustered(500)
-    tuning = {simhash.TILE_FINGERPRINTS.key: tile, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}
+    tuning = {
+        simhash.TILE_FINGERPRINTS.key: tile, "spark.sql.execution.arrow.maxRecordsPerBatch": 50
+    }
     with overridden(spark, tuning):
         prints = table(spark, [(value,) for value in values], fingerprint=pa.int64())
         found = bag(simhash.close_fingerprints(prints, radius))
@@ -70,13 +76,17 @@ def test_groups_are_the_connected_components(spark):
 
     groups = simhash.near_duplicate_groups(numbered(spark, texts))
     found = groups.selectExpr("doc_id", "hex(fingerprint)", "component_id", "representative")
-    assert bag(found) == bag((n, f"{prints[n]:X}", label, label == n) for n, label in enumerate(labels))
+    assert bag(found) == bag(
+        (n, f"{prints[n]:X}", label, label == n) for n, label in enumerate(labels)
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
     stay = [(3, "same text"), (3, "same id but another text"), (None, "nameless"), (1, None)]
     go = [(3, "same text"), (None, "same text"), (4, "SAME text"), (None, "nameless"), (2, "")]
-    assert bag(simhash.remove_near_duplicates(documents(spark, go + stay))) == bag(documents(spark, stay))
+    assert bag(
+        simhash.remove_near_duplicates(documents(spark, go + stay))
+    ) == bag(documents(spark, stay))
 
 
 def test_an_empty_table(spark):

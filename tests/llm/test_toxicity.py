@@ -44,13 +44,17 @@ def test_unseen_documents_are_classified(spark, model):
 
 def test_insults_are_found_wherever_they_stand(spark, model):
     ordinary = prose(Random(2), 100_000)
-    found = by_id(score_toxicity(numbered(spark, [ordinary, f"{ordinary} FIZZBAG, gronkface!"]), model))
+    found = by_id(
+        score_toxicity(numbered(spark, [ordinary, f"{ordinary} FIZZBAG, gronkface!"]), model)
+    )
     assert [found[n]["predicted"] for n in (0, 1)] == [0, 1]
 
 
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "字" * 5000), (None, "字" * 5000)]
-    found = score_toxicity(documents(spark, rows), model).selectExpr("doc_id", "predicted", "score >= 0")
+    found = score_toxicity(documents(spark, rows), model).selectExpr(
+        "doc_id", "predicted", "score >= 0"
+    )
     assert bag(found) == bag((n, 0, True) for n, _ in rows)
     assert score_toxicity(numbered(spark, []), model).isEmpty()
 

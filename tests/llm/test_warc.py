@@ -15,7 +15,9 @@ from threadtrace.session import overridden
 
 
 def pages(spark, rows):
-    return with_clashing_columns(table(spark, rows, page_id=pa.int64(), html=pa.string(), url=pa.string()))
+    return with_clashing_columns(
+        table(spark, rows, page_id=pa.int64(), html=pa.string(), url=pa.string())
+    )
 
 
 def record(block: bytes, compressed: bool = False) -> bytes:
@@ -28,7 +30,12 @@ def record(block: bytes, compressed: bool = False) -> bytes:
 def test_pages_survive_a_round_trip(spark, tmp_path, compressed):
     large, small, nested = "é" * 500, "x" * 999, record(b"inner").decode() * 2
     rows = [(1, large), (9, large), (None, large), (4, large), (4, large), (5, small), (6, small)]
-    rows += [(7, None), (8, ""), (10, nested, "http://a.test/é \r\nWARC-Type: x"), (11, "long " * 400_000)]
+    rows += [
+        (7, None),
+        (8, ""),
+        (10, nested, "http://a.test/é \r\nWARC-Type: x"),
+        (11, "long " * 400_000),
+    ]
     folder = tmp_path / "my 100% archives"
     with overridden(spark, {ARCHIVE_BYTES.key: 2000}):
         files = write_warc(pages(spark, rows), folder, compressed=compressed).collect()
@@ -59,12 +66,16 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, split_bytes):
             content += record(block, compressed)
         (tmp_path / f"{compressed}.warc").write_bytes(content)
     with overridden(spark, {SPLIT_BYTES.key: split_bytes}):
-        assert bag(read_warc(spark, tmp_path).select("offset", "record_type", "payload")) == bag(expected)
+        assert bag(
+            read_warc(spark, tmp_path).select("offset", "record_type", "payload")
+        ) == bag(expected)
 
 
 def test_damage_is_reported_and_spares_the_rest(spark, tmp_path):
     plain, packed = record(b"one"), record(b"two", compressed=True)
-    contents = {"cut": plain + plain[:-9], "cut.gz": packed + packed[:-9], "other": b"text", "empty": b""}
+    contents = {
+        "cut": plain + plain[:-9], "cut.gz": packed + packed[:-9], "other": b"text", "empty": b""
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     assert bag(read_warc(spark, tmp_path).select("record_type", "offset", "length")) == bag(

@@ -16,8 +16,8 @@ from threadtrace.functions.text import or_empty
 
 BLOCK_BYTES = 2 << 20
 
-# A "folded word" is a run of ASCII digits, ASCII letters and non-ASCII characters, with A-Z lowered.
-# This table for ``bytes.translate`` leaves only such words and spaces.
+# A "folded word" is a run of ASCII digits, ASCII letters and non-ASCII characters, with A-Z
+# lowered. This table for ``bytes.translate`` leaves only such words and spaces.
 FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 
 
@@ -72,7 +72,7 @@ def map_texts(
 
 
 class Shipped[T]:
-    """A dataclass as a broadcast variable. Its fields travel alone, as executors may lack its class."""
+    """A broadcast dataclass. Its fields travel alone, as executors may lack its class."""
 
     def __init__(self, spark: SparkSession, value: T) -> None:
         self._kind, self._fields = type(value), spark.sparkContext.broadcast(vars(value))

@@ -1,8 +1,9 @@
 """Find benchmark text that has leaked into training documents, and remove those documents.
 
-Each task builds a suffix array over the words of each shard of documents that it reads, and looks up
-every suffix of every benchmark item by binary search. Where a suffix matches for a whole window, the
-match is followed to its end. The corpus is never shuffled; the benchmark travels to it in blocks.
+Each task builds a suffix array over the words of each shard of documents that it reads, and looks
+up every suffix of every benchmark item by binary search. Where a suffix matches for a whole window,
+the match is followed to its end. The corpus is never shuffled; the benchmark travels to it in
+blocks.
 """
 
 from __future__ import annotations
@@ -42,12 +43,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """Report what each (``doc_id``, ``text``) shares with the benchmark's (``item_id``, ``text``).
 
     Texts are compared as folded words. A match is ``window`` or more consecutive words of an item,
-    or all the words of a shorter item. Each document gets ``n_words``, ``hit_words`` (the numbers of
-    its words within any match) and ``matches``: for each item found, its longest verbatim match as
-    ``start`` in the document, ``item_start`` and ``length``. Of equally long ones the first counts.
+    or all the words of a shorter item. Each document gets ``n_words``, ``hit_words`` (the numbers
+    of its words within any match) and ``matches``: for each item found, its longest verbatim match
+    as ``start`` in the document, ``item_start`` and ``length``. Of equally long ones the first
+    counts.
 
-    Rows equal in id and text are one ``document``; a null id is an id like any other, for items too.
-    A null or empty text has no words, and matches nothing.
+    Rows equal in id and text are one ``document``; a null id is an id like any other, for items
+    too. A null or empty text has no words, and matches nothing.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
@@ -93,7 +95,9 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 0
     blocks = size // BENCHMARK_BLOCK_BYTES.get(benchmark.sparkSession) + 1
     for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().toArrow()
+        yield items.where(
+            F.pmod(F.xxhash64("item_id", "text"), blocks) == block
+        ).distinct().toArrow()
 
 
 @dataclass(frozen=True)

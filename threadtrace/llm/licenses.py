@@ -1,8 +1,8 @@
 """Find short licence notices, even where they are misspelt or damaged by extraction.
 
 A notice that may hold ``k`` edits is split into ``k + 1`` seeds. Each edit spoils at most one seed,
-so every true match contains an intact one. One Aho-Corasick pass finds the seeds of all notices, and
-only the few characters around a seed go to the slow bounded-error matching of ``regex``.
+so every true match contains an intact one. One Aho-Corasick pass finds the seeds of all notices,
+and only the few characters around a seed go to the slow bounded-error matching of ``regex``.
 """
 
 from __future__ import annotations

@@ -32,7 +32,8 @@ class Vocabulary:
     """Known ``words`` are tokens of their own. Any other word is the token of its shape.
 
     So an unknown name, ``BUY!!`` and ``|`` stay different. A word that only repeats the one before
-    is unknown too, as ``STUTTER``; else a frequent word said a thousand times would pass for fluent.
+    is unknown too, as ``STUTTER``; else a frequent word said a thousand times would pass for
+    fluent.
     """
 
     words: pa.Array
@@ -47,11 +48,13 @@ class Vocabulary:
         return (FIRST_WORD + len(self.words) - 1).bit_length()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, each between ``START`` and ``END``, and the bounds of the texts."""
+        """The tokens of all texts, each between ``START`` and ``END``, and the texts' bounds."""
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
         known = pc.index_in(distinct.dictionary, self.words).fill_null(-1).to_numpy()
-        token_of = np.where(known < 0, FIRST_SHAPE + _shapes(distinct.dictionary), FIRST_WORD + known)
+        token_of = np.where(
+            known < 0, FIRST_SHAPE + _shapes(distinct.dictionary), FIRST_WORD + known
+        )
         indices = distinct.indices.to_numpy()
         stutters = np.diff(indices, prepend=-1, append=-1) == 0
         stutters[words.bounds] = False

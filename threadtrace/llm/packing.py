@@ -88,7 +88,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0, filled from offset 0 without gaps, and hold at most ``capacity``
     tokens. Other columns are carried along; any named like the two results are replaced. Pieces of
     equal length are ranked by a hash and then by id, so a rerun packs alike. Repeated rows and null
-    ids each get a slot of their own. A length that is null or not from 1 to ``capacity`` is an error.
+    ids each get a slot of their own. A length that is null or not from 1 to ``capacity`` is an
+    error.
     """
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}, not {capacity}")
@@ -121,7 +122,9 @@ def _with_rank(rows: DataFrame, histogram: Mapping[int, int], capacity: int) ->
     fair_share = sum(histogram.values()) // shuffle_partitions(spark) + 1
     part_rows = min(fair_share, LARGE_GROUP_ROWS.get(spark))
     parts = ",".join(str(histogram.get(n, 0) // part_rows + 1) for n in range(capacity + 1))
-    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id, piece), array({parts})[length])"))
+    salted = rows.withColumn(
+        "salt", F.expr(f"pmod(xxhash64(doc_id, piece), array({parts})[length])")
+    )
 
     up_to_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     earlier = (
@@ -130,7 +133,9 @@ def _with_rank(rows: DataFrame, histogram: Mapping[int, int], capacity: int) ->
         .select("length", "salt", (up_to_salt - F.col("count")).alias("earlier"))
     )
     in_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))
-    return salted.join(earlier, ["length", "salt"]).withColumn("rank", F.col("earlier") + in_part - 1)
+    return salted.join(earlier, ["length", "salt"]).withColumn(
+        "rank", F.col("earlier") + in_part - 1
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -47,10 +47,10 @@ _DOCUMENT_BITS = 16
 
 @dataclass(frozen=True)
 class Threshold:
-    """A language's limit is ``tolerance`` times this ``quantile`` of its held-out trusted documents.
+    """A language's limit is ``tolerance`` times this ``quantile`` of its held-out documents.
 
-    A language with fewer than ``min_documents`` of those uses the quantile of all languages. A short
-    document's perplexity varies more by chance, so its limit is raised by a further factor of
+    A language with fewer than ``min_documents`` of those uses the quantile of all languages. A
+    short document's perplexity varies more by chance, so its limit is raised by a further factor of
     ``exp(chance_nats / sqrt(tokens))``.
     """
 
@@ -70,8 +70,8 @@ def classify_quality(
     """Give each ``doc_id`` of (``doc_id``, ``text``, ``lang``) its ``perplexity``, and a verdict.
 
     The model is trained on four fifths of the documents in ``trusted_ids``. The others are
-    ``held_out`` to set each language's ``max_perplexity``, because a model flatters what it has seen.
-    One model serves all languages, so a document that mixes them is not punished for it.
+    ``held_out`` to set each language's ``max_perplexity``, because a model flatters what it has
+    seen. One model serves all languages, so a document that mixes them is not punished for it.
 
     A document is ``kept`` if it has a word and is within its limit. Without any held-out document
     there is no limit. A null language is a language of its own. Rows that share an id, be it null,
@@ -86,9 +86,13 @@ def classify_quality(
         scored = work.keep(
             perplexities(documents, model)
             .unionByName(documents.select("doc_id", "lang"), allowMissingColumns=True)
-            .unionByName(held_out.selectExpr("doc_id", "true AS held_out"), allowMissingColumns=True)
+            .unionByName(
+                held_out.selectExpr("doc_id", "true AS held_out"), allowMissingColumns=True
+            )
             .groupBy("doc_id")
-            .agg(*(F.min(name).alias(name) for name in ["lang", "n_words", "perplexity", "held_out"]))
+            .agg(
+                *(F.min(name).alias(name) for name in ["lang", "n_words", "perplexity", "held_out"])
+            )
             .where("n_words IS NOT NULL")
             .fillna({"held_out": False})
         )
@@ -106,7 +110,8 @@ def remove_low_quality(documents: DataFrame, trusted_ids: DataFrame, **settings)
 
 def _apply_limits(scored: DataFrame, threshold: Threshold) -> DataFrame:
     rows = scored.withColumn("language", F.struct("lang"))
-    # In steps of one percent there are few distinct values, so the exact quantile needs little room.
+    # In steps of one percent there are few distinct values, so the exact quantile needs little
+    # room.
     quantile = F.percentile(F.ceil(100 * F.log("perplexity")), threshold.quantile) / 100
     calibration = rows.where("held_out AND n_words > 0")
     (overall,) = calibration.agg(quantile).first()
@@ -126,7 +131,9 @@ def _apply_limits(scored: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def perplexities(documents: DataFrame, model: LanguageModel, shards: int | None = None) -> DataFrame:
+def perplexities(
+    documents: DataFrame, model: LanguageModel, shards: int | None = None
+) -> DataFrame:
     """Each whole-number ``doc_id`` with ``n_words`` and ``perplexity``; null if there are no words.
 
     The end of a text is predicted too. Rows that share an id are scored together. By default there
@@ -162,7 +169,9 @@ def perplexities(documents: DataFrame, model: LanguageModel, shards: int | None
         .agg(
             F.sum("words").alias("n_words"),
             F.when(
-                F.sum("words") > 0, F.exp(-WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)"))
+                F.sum("words") > 0, F.exp(
+                    -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
+                )
             ).alias("perplexity"),
         )
     )
@@ -194,7 +203,7 @@ class _Weights:
 
 @dataclass(frozen=True)
 class _TextReader:
-    """Turns texts into parcels. An occurrence is an n-gram, followed by its text's place in the block."""
+    """Turns texts into parcels. An occurrence is an n-gram and its text's place in the block."""
 
     vocabulary: Vocabulary
     order: int
@@ -223,7 +232,7 @@ class _TextReader:
             yield pa.RecordBatch.from_pylist(rows, _PARCEL)
 
     def _look_up_common(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's weight so far and its words, and the sorted occurrences that are still open."""
+        """Each text's weight so far and its words, and the sorted occurrences still open."""
         tokens, bounds = self.vocabulary.encode(texts)
         words = np.diff(bounds) - 2
         unknown = np.diff(bounds_of(is_unknown(tokens))[bounds])
@@ -283,7 +292,9 @@ def _sums(doc_ids: list, weights: np.ndarray, words: np.ndarray, texts: int) ->
 
 def _deal(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the indices of its n-grams, by Fibonacci hashing."""
-    hashed = (ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).view(np.int64)
+    hashed = (
+        ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    ).view(np.int64)
     shard_of = (hashed * shards >> 32).astype(np.min_scalar_type(shards))
     order, sizes = np.argsort(shard_of, kind="stable"), np.bincount(shard_of)
     bounds = bounds_of(sizes)

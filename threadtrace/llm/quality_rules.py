@@ -1,9 +1,9 @@
 """Reject documents that are too short, too repetitive, or statistically unlike their language.
 
-Prose in one language has a steady mix of character classes and of common words. Menus, keyword lists,
-shouting and symbol noise do not, and the Jensen-Shannon distance between a document's histograms and
-its language's measures how far off they are. Everything runs in Spark's own functions, and a document
-is measured within its row, so texts are never shuffled for it.
+Prose in one language has a steady mix of character classes and of common words. Menus, keyword
+lists, shouting and symbol noise do not, and the Jensen-Shannon distance between a document's
+histograms and its language's measures how far off they are. Everything runs in Spark's own
+functions, and a document is measured within its row, so texts are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from threadtrace.sources.workspace import materialize, shuffles_dropped
 
 _OTHER_SPACE = r"\x09-\x0D"
 
-# The character classes besides white space, small or caseless letters, and all that is none of these.
+# The character classes besides white space, small or caseless letters, and all that is none of
+# these.
 _CLASSES = {
     "symbol": "#*$%&|<>",
     "capital": r"\p{Lu}\p{Lt}",
@@ -60,7 +61,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     The references come from all the documents given, and a null language is a language of its own.
     A null or blank text has no words and no distances. Null and repeated ids pass through.
     """
-    texts = documents.select("doc_id", F.struct("lang").alias("language"), or_empty("text").alias("text"))
+    texts = documents.select(
+        "doc_id", F.struct("lang").alias("language"), or_empty("text").alias("text")
+    )
     with shuffles_dropped(documents.sparkSession):
         # Once stored, these few rows are broadcast if Spark finds them small enough.
         common = materialize(_common_words(texts, rules.common_words))
@@ -202,11 +205,13 @@ def _class_counts(text: Column) -> Column:
 
 
 def _sorted_runs(hashes: Column) -> Column:
-    """Each run of three words as one number, sorted: a hash, with the run's place in the low bits."""
+    """Each run of three words as one number, sorted: a hash, with its place in the low bits."""
     runs = F.greatest(F.size(hashes) - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice(hashes, first, runs) for first in (1, 2, 3)))
     return F.sort_array(
-        F.transform(triples, lambda run, at: F.shiftleft(F.xxhash64(run), _PLACE_BITS).bitwiseOR(at))
+        F.transform(
+            triples, lambda run, at: F.shiftleft(F.xxhash64(run), _PLACE_BITS).bitwiseOR(at)
+        )
     )
 
 
@@ -245,7 +250,9 @@ def _with_rest(counts: Column, whole: Column) -> Column:
 
 def _shares(counts: Column) -> Column:
     """Counts as shares of their sum; null if that is zero."""
-    return let(total(counts), lambda whole: F.when(whole > 0, F.transform(counts, lambda n: n / whole)))
+    return let(
+        total(counts), lambda whole: F.when(whole > 0, F.transform(counts, lambda n: n / whole))
+    )
 
 
 def _distance(counts: str, reference: str) -> Column:

@@ -1,8 +1,9 @@
 """Each operator applied, with its usual settings, to the whole tables of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
-Every result is a flat report whose digests let two runs be compared without moving any text.
+toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as
+``<name>.parquet``. Every result is a flat report whose digests let two runs be compared without
+moving any text.
 """
 
 from __future__ import annotations
@@ -88,8 +89,8 @@ def language_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each document has generic candidates (base), or credentials that seem to be real.
 
-    A span is that of the secret value. ``matches_sha256`` is ``base_sha256`` over the whole matches,
-    which for an assignment begin at its name.
+    A span is that of the secret value. ``matches_sha256`` is ``base_sha256`` over the whole
+    matches, which for an assignment begin at its name.
     """
     documents = read_corpus_table(spark, corpus_dir, "documents")
     generic = [detector.kind for detector in GENERIC_DETECTORS]
@@ -174,12 +175,12 @@ def toxicity_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def quality_rule_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's length and repetition, and how far it is from the usual text of its language."""
+    """Each document's length and repetition, and its distance from the norm of its language."""
     return judge_quality(read_corpus_table(spark, corpus_dir, "documents"))
 
 
 def perplexity_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled as good, and whether it is kept."""
+    """Each document's perplexity under a model of those labelled as good, and its verdict."""
     documents = read_corpus_table(spark, corpus_dir, "documents")
     return classify_quality(documents, trusted_ids(spark, corpus_dir))
 
@@ -190,4 +191,6 @@ def _fold(folds: int) -> Column:
 
 def _span_list(spans: Column, name: str) -> Column:
     """Spans as ``name:start:end``, separated by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[name], s["start"], s["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s[name], s["start"], s["end"])), ","
+    )

@@ -49,7 +49,7 @@ class Network(NamedTuple):
         return self._softmax(scores)
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-        """The mean cross-entropy over all positions, and its gradient by backpropagation through time."""
+        """The cross-entropy per position, and its gradient by backpropagation through time."""
         rows, lanes = self._input_rows(windows), np.arange(windows.shape[1])
         states = [np.zeros((2, len(lanes), self.inputs.shape[-1]), self.inputs.dtype)]
         traces = []

@@ -1,9 +1,9 @@
 """Find credentials in documents, and tell real ones from examples by who else has them.
 
-A value that many unrelated owners publish was copied from documentation. One that stays with a single
-owner, however often they repeat it, is probably theirs and may still work. So candidates are hashed
-and counted by repository and owner across the whole corpus. Only hashes are shuffled or stored, never
-the values, and everything runs in Spark's own functions.
+A value that many unrelated owners publish was copied from documentation. One that stays with a
+single owner, however often they repeat it, is probably theirs and may still work. So candidates are
+hashed and counted by repository and owner across the whole corpus. Only hashes are shuffled or
+stored, never the values, and everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -77,9 +77,9 @@ def find_secrets(
     """One row per candidate in the rows of (``doc_id``, ``text``), with its ``verdict``.
 
     ``start`` and ``end`` span the match in code points, the end excluded, and the value itself
-    begins at ``value_start``. ``n_owners`` and ``n_repositories`` count who holds the value. It is an
-    ``example`` if both reach ``example_owners``, a ``placeholder`` if it looks like one, ``live`` if
-    it has a single owner, and otherwise ``shared``.
+    begins at ``value_start``. ``n_owners`` and ``n_repositories`` count who holds the value. It is
+    an ``example`` if both reach ``example_owners``, a ``placeholder`` if it looks like one,
+    ``live`` if it has a single owner, and otherwise ``shared``.
 
     Without ``repository``, each distinct text counts as one, so that a leaked file does not become
     an example by being mirrored. Null owners count as one owner, and null repositories likewise.
@@ -122,7 +122,9 @@ def _candidates(holders: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Spark's patterns report no positions, so these are summed from the lengths passed over."""
     row = ["document", "owner", "repository"]
     matches = (
-        holders.select(*row, F.posexplode(F.array(*map(_matches, detectors))).alias("detector", "all"))
+        holders.select(
+            *row, F.posexplode(F.array(*map(_matches, detectors))).alias("detector", "all")
+        )
         .select(*row, "detector", F.posexplode("all").alias("number", "match"))
         .select(*row, "detector", "number", "match.*")
         .distinct()
@@ -176,8 +178,9 @@ def redact_secrets(
 ) -> DataFrame:
     """``documents`` with the values of the live and shared ``findings`` replaced in ``text``.
 
-    Values that overlap or touch are replaced as one. No row goes, and a row without such findings is
-    unchanged, also if its text is null. A ``length_column``, if present, gets a changed text's length.
+    Values that overlap or touch are replaced as one. No row goes, and a row without such findings
+    is unchanged, also if its text is null. A ``length_column``, if present, gets a changed text's
+    length.
     """
     key, cuts = unused_name(documents, "document"), unused_name(documents, "cuts")
     with scratch(documents.sparkSession) as work:
@@ -188,7 +191,8 @@ def redact_secrets(
         def stretch(kept: Column) -> Column:
             length = F.coalesce(4 * (kept["end"] - kept["start"]), F.length(characters))
             part = F.substring(characters, 4 * kept["start"] + 1, length)
-            # Decoding swallows a leading byte-order mark, so it is given one that is not the text's.
+            # Decoding swallows a leading byte-order mark, so it is given one that is not the
+            # text's.
             return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         return F.array_join(F.transform(cuts, stretch), replacement)
@@ -205,7 +209,7 @@ def redact_secrets(
 
 
 def _kept_stretches(findings: DataFrame) -> DataFrame:
-    """Each ``document`` with the stretches before, between and after its values; the last is open."""
+    """Each ``document`` with the stretches around its values; the last is open."""
     earlier = (
         Window.partitionBy("document")
         .orderBy("value_start", "end")

@@ -114,7 +114,7 @@ def remove_near_duplicates(
 
 
 def close_fingerprints(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
-    """Every pair (``a``, ``b``) within ``radius`` bits among distinct ``fingerprint`` values, once."""
+    """Every pair (``a``, ``b``) within ``radius`` bits among distinct fingerprints, once."""
     if not 0 <= radius <= _MAX_RADIUS:
         raise ValueError(f"radius must be from 0 to {_MAX_RADIUS}, not {radius}")
     tile_size = TILE_FINGERPRINTS.get(fingerprints.sparkSession)
@@ -163,7 +163,7 @@ def _band_masks(radius: int) -> np.ndarray:
 def _link_meetings(
     batches: Iterable[pa.RecordBatch], meeting: list[str], radius: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare within each meeting of tiles. The last one of a batch waits for the rest of its rows."""
+    """Compare within each meeting of tiles. A batch's last one waits for the rest of its rows."""
     waiting = None
     for batch in batches:
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])

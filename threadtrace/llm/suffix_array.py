@@ -45,7 +45,7 @@ class SuffixArray:
     def find(
         self, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each ``patterns[start:start + length]``, the range of ``order`` that begins with it."""
+        """For each ``patterns[start:start + length]``, the range of ``order`` that matches."""
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
         open_ = np.arange(len(starts))
         for depth in range(int(lengths.max(initial=0))):
@@ -58,7 +58,7 @@ class SuffixArray:
     def _first_from(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        """Binary search of each range for its first suffix with at least ``wanted`` at ``depth``."""
+        """Bisect each range for its first suffix with at least ``wanted`` at ``depth``."""
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) >> 1

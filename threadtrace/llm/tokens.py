@@ -34,8 +34,9 @@ def tokenize_into_pieces(
 
     A document is its tokens and then ``end_token``, so a null or empty text is one token. Only a
     document longer than ``capacity`` is cut: into full pieces, after a first one that may be
-    shorter. ``start`` counts the document's tokens before the piece, and ``ids`` holds little-endian
-    32-bit numbers. Every row is tokenized, whatever its id. Executors need not see the file.
+    shorter. ``start`` counts the document's tokens before the piece, and ``ids`` holds
+    little-endian 32-bit numbers. Every row is tokenized, whatever its id. Executors need not see
+    the file.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
@@ -76,7 +77,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
 def _slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of ``values`` between consecutive ``bounds``, without copying them."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def _encoder_for(definition: str) -> _TextEncoder | _WordEncoder:
@@ -149,7 +152,7 @@ class _WordEncoder:
         return ids.flatten().to_numpy().astype(TOKEN, copy=False), bounds
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct ``words``. The first words met, and so the frequent ones, are kept."""
+        """The ids of distinct ``words``. The first met, and so the frequent ones, are kept."""
         places = np.full(len(words), -1)
         found = pc.index_in(self._words, words)
         places[found.drop_null()] = pc.indices_nonzero(found.is_valid())

@@ -52,7 +52,9 @@ class Dictionaries:
         costs = _compressed_sizes(self.toxic, windows)
         cheap = np.flatnonzero(costs <= max(THRESHOLDS)[0])
         margins = np.zeros_like(costs)
-        margins[cheap] = _compressed_sizes(self.ordinary, [windows[n] for n in cheap]) - costs[cheap]
+        margins[cheap] = _compressed_sizes(
+            self.ordinary, [windows[n] for n in cheap]
+        ) - costs[cheap]
         return costs, margins
 
 
@@ -98,7 +100,9 @@ def train_toxicity_model(
 def _draw_sample(documents: DataFrame, verdicts: DataFrame, most: int, max_bytes: int) -> pa.Table:
     drawn = verdicts.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw")
     chosen = drawn.where("toxic").limit(most).union(drawn.where("NOT toxic").limit(most))
-    texts = materialize(documents.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id"))
+    texts = materialize(
+        documents.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
+    )
     so_far = "sum(sum(length(text) + 1)) OVER (PARTITION BY toxic ORDER BY draw) AS so_far"
     fitting = (
         texts.where(F.length("text") < max_bytes // 4)
@@ -113,9 +117,9 @@ def _draw_sample(documents: DataFrame, verdicts: DataFrame, most: int, max_bytes
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give each row of (``doc_id``, ``text``) a ``score`` from 0 to 1, and ``predicted`` from 0.5.
 
-    ``worst_window`` is the window with the highest positive margin, of several the first in code point
-    order, and ``worst_margin`` that margin. A null or empty text has neither, and scores as a text
-    without evidence. Null and repeated ids pass through.
+    ``worst_window`` is the window with the highest positive margin, of several the first in code
+    point order, and ``worst_margin`` that margin. A null or empty text has neither, and scores as a
+    text without evidence. Null and repeated ids pass through.
     """
     results = "score double, worst_window string, worst_margin int"
     measure = partial(_score_block, model=model)
@@ -126,7 +130,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Windows(NamedTuple):
-    """The ``distinct`` windows of some texts, and each pair of a ``text`` and a ``window`` in it."""
+    """The ``distinct`` windows of some texts, and each ``text`` paired with its ``window``s."""
 
     distinct: list[bytes]
     text: np.ndarray
@@ -199,7 +203,9 @@ def fit(
     original = _are_originals(texts)
     texts, toxic = texts.filter(original), toxic[original]
     windows = _Windows.of(texts)
-    train = partial(_train_dictionaries, windows, _fragments(windows.distinct), size=dictionary_bytes)
+    train = partial(
+        _train_dictionaries, windows, _fragments(windows.distinct), size=dictionary_bytes
+    )
     fold = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
     evidence = np.empty((len(toxic), 2 + len(THRESHOLDS)))
     for held_out in (fold == number for number in range(_FOLDS)):
@@ -243,7 +249,9 @@ def _fragments(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         owner, start = expand_ranges(bounds[:-1], np.maximum(bounds[1:] - size + 1, bounds[:-1]))
         owners.append(owner.astype(np.int32))
         values.append(eights[start].view("<u8").ravel() << np.uint64(64 - 8 * size))
-    return np.concatenate(owners), pa.array(np.concatenate(values)).dictionary_encode().indices.to_numpy()
+    return np.concatenate(owners), pa.array(
+        np.concatenate(values)
+    ).dictionary_encode().indices.to_numpy()
 
 
 def _train_dictionaries(
@@ -255,9 +263,9 @@ def _train_dictionaries(
 ) -> Dictionaries:
     """Train on the texts marked in ``toxic`` and ``ordinary``.
 
-    A window sets toxic texts apart if one of its fragments is several times as frequent in them, and
-    not by chance. The ordinary dictionary has no room for all windows, and takes first those that the
-    toxic one also compresses well, since they are the ones that would raise false alarms.
+    A window sets toxic texts apart if one of its fragments is several times as frequent in them,
+    and not by chance. The ordinary dictionary has no room for all windows, and takes first those
+    that the toxic one also compresses well, since they are the ones that would raise false alarms.
     """
     in_toxic, in_ordinary = windows.texts_holding(toxic), windows.texts_holding(ordinary)
     owner, fragment = fragments

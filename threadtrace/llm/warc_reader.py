@@ -1,9 +1,9 @@
 """Read WARC files of any size in parallel, without mistaking archived archives for records.
 
 A task that starts in the middle of a file cannot tell a record from a payload that looks like one.
-So it only lists candidates, each with the offset at which its successor would begin. The true records
-are those that can be reached from the start of the file. Pointer jumping finds them in a logarithmic
-number of steps: first within each split, then between the splits by joins.
+So it only lists candidates, each with the offset at which its successor would begin. The true
+records are those that can be reached from the start of the file. Pointer jumping finds them in a
+logarithmic number of steps: first within each split, then between the splits by joins.
 """
 
 from __future__ import annotations
@@ -43,9 +43,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the plain or gzipped WARC files at ``path``.
 
     ``offset`` and ``length`` locate it in its file, ``fields`` holds its header with lower-case
-    names, and ``payload`` is its content without any HTTP header. Where the chain of records breaks,
-    the rest of that file is one row of ``record_type`` ``damaged``, and other files are read as
-    usual. An empty file or folder has no rows.
+    names, and ``payload`` is its content without any HTTP header. Where the chain of records
+    breaks, the rest of that file is one row of ``record_type`` ``damaged``, and other files are
+    read as usual. An empty file or folder has no rows.
     """
     split_bytes = SPLIT_BYTES.get(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
@@ -69,7 +69,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Add ``original``: a struct of ``columns`` of the response that a record refers to, or null."""
+    """Add ``original``: the ``columns`` of the response that a record refers to, or null."""
     responses = (
         records.where("record_type = 'response'")
         .groupBy(F.col("record_id").alias("refers_to"))
@@ -82,7 +82,8 @@ def _verified_entries(candidates: DataFrame, split_bytes: int, hops: int) -> Dat
     """The ``entry`` at which the chain from the file's start enters each split, if it does.
 
     In each step the nodes reached so far pass that on along their pointers, and then every pointer
-    is replaced by its target's. So the reach doubles, and ``hops`` need only their logarithm of steps.
+    is replaced by its target's. So the reach doubles, and ``hops`` need only their logarithm of
+    steps.
     """
     node = ["path", "offset"]
     with scratch(candidates.sparkSession) as work:

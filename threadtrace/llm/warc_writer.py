@@ -29,7 +29,9 @@ ARCHIVE_BYTES = Tunable("spark.threadtrace.llm.warcFileBytes", 1 << 30)
 
 PAGE_ID_FIELD = "Page-ID"
 
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 # The name that the standard gives to revisits of an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
