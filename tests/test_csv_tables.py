@@ -79,7 +79,9 @@ def test_each_file_is_matched_by_the_names_in_its_own_header(spark, tmp_path):
     source.mkdir()
     table[:1].iloc[:, ::-1].to_csv(source / "reversed [1].csv", index=False, encoding="utf-8-sig")
     table[1:2].assign(note="seen, kept", Row_Num=7).to_csv(source / "more.csv.gz")
-    table[2:].drop(columns="message_len").to_csv(source / "fewer", index=False, quoting=csv.QUOTE_ALL)
+    table[2:].drop(columns="message_len").to_csv(
+        source / "fewer", index=False, quoting=csv.QUOTE_ALL
+    )
     run_message_import(spark, source, tmp_path / "out")
     loaded = load_messages(spark, tmp_path / "out" / IMPORTED).orderBy("row_num")
     assert loaded.toArrow().to_pylist() == [*rows[:2], rows[2] | {"message_len": None}]

@@ -106,7 +106,9 @@ def test_the_audit_shows_which_formats_read_an_exports_dates(spark):
     register = frame(spark, "export_register", [{"export_id": 1, "datetime_format": "%m/%d/%y"}])
     candidates = ["%m/%d/%y", "%d/%m/%y", "%d %b %Y", DATETIME_FORMAT]
     march, april, later = datetime(2024, 3, 4), datetime(2024, 4, 3), datetime(2024, 4, 13)
-    assert bag(date_format_audit(frame(spark, "export_records", rows), register, candidates)) == bag(
+    assert bag(
+        date_format_audit(frame(spark, "export_records", rows), register, candidates)
+    ) == bag(
         [
             (1, "%m/%d/%y", 4, 2, march, march, True),
             (1, "%d/%m/%y", 4, 3, april, later, False),

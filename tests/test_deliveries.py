@@ -163,7 +163,9 @@ def test_every_file_gets_the_same_verdict_at_any_size(spark, tmp_path, either_tu
     }
     pieces = read_deliveries(spark, land(tmp_path, {name: file[0] for name, file in files.items()}))
     verdicts = file_verdicts(pieces).select("file_name", "verdict", "record_count")
-    assert bag(verdicts) == bag((f"file:{tmp_path}/{name}", *file[1:]) for name, file in files.items())
+    assert bag(verdicts) == bag(
+        (f"file:{tmp_path}/{name}", *file[1:]) for name, file in files.items()
+    )
 
     stored = sorted(rows_of(pieces.selectExpr("piece", "file_name", "binary(content)")))
     for name in files:
@@ -176,4 +178,6 @@ def test_every_file_gets_the_same_verdict_at_any_size(spark, tmp_path, either_tu
 def test_what_hadoop_leaves_beside_a_file_is_no_delivery_of_its_export(spark, tmp_path):
     spark.sql("SELECT 'a@b.test,hi'").write.text(str(tmp_path / "export_id=7" / "file_id=1"))
     verdicts = file_verdicts(read_deliveries(spark, f"{tmp_path}/export_id=*"))
-    assert bag(verdicts.selectExpr("export_id = 7", "verdict")) == bag([(True, "accepted"), (False, "empty")])
+    assert bag(verdicts.selectExpr("export_id = 7", "verdict")) == bag(
+        [(True, "accepted"), (False, "empty")]
+    )

@@ -179,7 +179,9 @@ def test_lasting_changes_are_found_and_passing_ones_are_not(spark):
 def daily_messages(spark, volumes: dict[str, list[int]]):
     """That many messages a day from each sender, at random hours and a tenth of them deleted."""
     return (
-        spark.createDataFrame(pa.table({"sender_email": list(volumes), "days": list(volumes.values())}))
+        spark.createDataFrame(
+            pa.table({"sender_email": list(volumes), "days": list(volumes.values())})
+        )
         .selectExpr("sender_email", "posexplode(days) AS (day, volume)")
         .selectExpr("*", "posexplode(array_repeat(0, int(volume)))")
         .selectExpr(
@@ -194,10 +196,14 @@ def daily_messages(spark, volumes: dict[str, list[int]]):
 
 def test_each_of_several_changes_is_found_with_its_own_levels(spark):
     levels = {"rising": (2, 10, 40), "settling": (5, 30, 12)}
-    volumes = {name: [n + (-1) ** day for n in own for day in range(40)] for name, own in levels.items()}
+    volumes = {
+        name: [n + (-1) ** day for n in own for day in range(40)] for name, own in levels.items()
+    }
     changes = change_points.behavior_change_points(daily_messages(spark, volumes))
     assert bag(changes.select("sender_email", "change_date", "level_before", "level_after")) == bag(
-        (name, at(days=40 * n).date(), own[n - 1], own[n]) for name, own in levels.items() for n in (1, 2)
+        (
+            name, at(days=40 * n).date(), own[n - 1], own[n]
+        ) for name, own in levels.items() for n in (1, 2)
     )
 
 

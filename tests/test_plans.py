@@ -69,7 +69,9 @@ def test_sliced_records_are_scanned_twice_and_once_only_in_part(plan_of, finely_
     assert len(filters) == 2 and sum("In(export_id" in pushed for pushed in filters) == 1
 
 
-def test_the_export_job_judges_files_once_and_shuffles_texts_once(spark, awkward_case, either_tuning):
+def test_the_export_job_judges_files_once_and_shuffles_texts_once(
+    spark, awkward_case, either_tuning
+):
     judged = JudgedDeliveries.of(inputs.deliveries(spark, awkward_case))
     plan = plan_text(messages_in_order(judged, STANDARD))
     assert "isValid" in plan_text(inputs.deliveries(spark, awkward_case))

@@ -129,7 +129,9 @@ def test_a_late_record_opens_only_the_batches_around_it(spark, tmp_path, arrive,
     assert opened == [0]
 
 
-def test_landed_csv_files_are_taken_in_once_and_bad_ones_quarantined(spark, tmp_path, finely_sliced):
+def test_landed_csv_files_are_taken_in_once_and_bad_ones_quarantined(
+    spark, tmp_path, finely_sliced
+):
     job = ExportIntake(spark, tmp_path / "out")
     large = "\r" * 500 + "a@x.io,two"
     for files in [{"a.csv": "APD1\na@x.io,one"}, {}, {".b.csv": "a,b,c", "_c.csv": large}]:

@@ -20,12 +20,16 @@ def run(spark, tmp_path):
 
 def test_one_call_gives_messages_and_summary(spark):
     fields = [("APD7", None), ("Date and time:", "8 Jan 2024"), (BO, "hi"), (ANN, DELETED)]
-    records = spark.createDataFrame([(n, *f) for n, f in enumerate(fields)], ["line", "col1", "col2"])
+    records = spark.createDataFrame(
+        [(n, *f) for n, f in enumerate(fields)], ["line", "col1", "col2"]
+    )
     settings = threadtrace.ExportSettings(datetime_format="%d %b %Y")
     messages, summary = threadtrace.rebuild(records, settings, order="line")
     assert (messages.columns, summary.columns) == (message_schema().names, summary_schema().names)
     assert bag(messages.select("row_num", "message_status")) == bag([(3, "normal"), (4, "deleted")])
-    assert rows_of(summary) == [(1, "APD7", "APD7-1", None, None, at(hours=-12), 2, [ANN, BO], 1, True)]
+    assert rows_of(summary) == [
+        (1, "APD7", "APD7-1", None, None, at(hours=-12), 2, [ANN, BO], 1, True)
+    ]
 
 
 def test_hold_scope(run):
@@ -114,7 +118,9 @@ def test_matter_rollup(run):
 
 
 def test_search_term_hits(run):
-    texts = [("PAY the repayment", 1), ("PAY the repayment", 1), (DELETED, 1), ("É 5%", 2), (None, 2)]
+    texts = [
+        ("PAY the repayment", 1), ("PAY the repayment", 1), (DELETED, 1), ("É 5%", 2), (None, 2)
+    ]
     messages = [message(n, text=text, block=block) for n, (text, block) in enumerate(texts)]
     hits = {"Pay": (2, 1, 3), "5%": (1, 1, 2), "É": (1, 1, 2)}
     terms = list(enumerate([*hits, "Pay", "é", "p_y", "deleted", "", None]))

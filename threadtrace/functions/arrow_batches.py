@@ -20,7 +20,8 @@ _OUTPUT_ROWS = 10_000
 def digest_fragments(batches: Iterable[pa.RecordBatch], key_count: int) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each value, fed one fragment at a time so that no value is ever held whole.
 
-    Takes rows of keys, numbers to add up, and a fragment, in order. The digest replaces the fragment.
+    Takes rows of keys, numbers to add up, and a fragment, in order. The digest replaces the
+    fragment.
     """
     batches = iter(batches)
     if (first := next(batches, None)) is None:
@@ -28,7 +29,9 @@ def digest_fragments(batches: Iterable[pa.RecordBatch], key_count: int) -> Itera
     schema = first.schema.set(first.num_columns - 1, pa.field("sha256", pa.string()))
 
     def values() -> Iterator[tuple]:
-        rows = (row for batch in chain([first], batches) for row in zip(*batch.to_pydict().values()))
+        rows = (
+            row for batch in chain([first], batches) for row in zip(*batch.to_pydict().values())
+        )
         for key, fragments in groupby(rows, key=lambda row: row[:key_count]):
             digest, totals = hashlib.sha256(), [0] * (len(schema) - key_count - 1)
             for row in fragments:

@@ -64,7 +64,7 @@ def require_readable_format(datetime_format: str) -> None:
 
 
 def is_supported_format(datetime_format: Column) -> Column:
-    """Whether a registered format has a numeric date and time, with separators between the fields."""
+    """Whether a registered format has a numeric date and time, with separators between fields."""
     return datetime_format.rlike(_SUPPORTED_FORMAT)
 
 

@@ -54,7 +54,9 @@ def run_full_case_job(
     with scratch(spark):
         deliveries = JudgedDeliveries.of(read_deliveries(spark, input_path))
         newest = materialize(newest_per_export(deliveries.files.where("well_formed")))
-        current = replace(deliveries, accepted=deliveries.accepted.join(newest, "file_id", "left_semi"))
+        current = replace(
+            deliveries, accepted=deliveries.accepted.join(newest, "file_id", "left_semi")
+        )
         messages = messages_in_order(current, settings, ["export_id"])
         write_export_tables(messages, ["export_id"], deliveries, partial(child, output_dir))
     tables = report_tables() | feature_tables(burst_threshold_seconds)

@@ -32,10 +32,10 @@ class CurrentExports:
     """A message table and a summary that show the newest well-formed delivery of each export.
 
     A batch writes the rows of the exports it replaces; the ``versions`` table says which file each
-    export comes from and which batch has its rows. Replaced rows leave both tables the moment a batch
-    commits, but their files stay on disk as a record of what was held before. Once more than half of
-    a batch is replaced, the rest is carried into the new one and the old one is never read again. So
-    reading costs at most twice the current rows, however long the history.
+    export comes from and which batch has its rows. Replaced rows leave both tables the moment a
+    batch commits, but their files stay on disk as a record of what was held before. Once more than
+    half of a batch is replaced, the rest is carried into the new one and the old one is never read
+    again. So reading costs at most twice the current rows, however long the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -52,8 +52,12 @@ class CurrentExports:
             winners = materialize(_newer_than(held, file_verdicts(pieces).where("well_formed")))
             if winners.isEmpty():
                 return False
-            contents = pieces.join(winners, "file_id", "left_semi").withColumn("well_formed", F.lit(True))
-            exports = RawExports.from_deliveries(contents, settings.missing_tokens, list(_SOURCE), winners)
+            contents = pieces.join(winners, "file_id", "left_semi").withColumn(
+                "well_formed", F.lit(True)
+            )
+            exports = RawExports.from_deliveries(
+                contents, settings.missing_tokens, list(_SOURCE), winners
+            )
             staying = held.join(winners, "export_id", "left_anti")
             self._write_batch(winners, rebuild_messages(exports, settings), self._stranded(staying))
         return True

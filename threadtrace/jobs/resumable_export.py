@@ -39,7 +39,8 @@ def run_resumable_export(
     The ``files`` table of the committed batches is the record of what is finished or rejected. A
     run that is killed loses at most its current batch, which the next run writes again from the
     start; a batch enters the tables' folders only when it is complete. A file that was overwritten
-    since is a new delivery. ``max_batches`` ends the run early, for instance to fit a maintenance window.
+    since is a new delivery. ``max_batches`` ends the run early, for instance to fit a maintenance
+    window.
     """
     require_apart(spark, input_path, output_dir, EXPORT_TABLES)
     store = BatchStore(spark, output_dir)
@@ -54,8 +55,10 @@ def run_resumable_export(
     return len(batches)
 
 
-def _open_input(spark: SparkSession, path: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """One row per delivered file, without its content, and how to read the pieces of some of them."""
+def _open_input(
+    spark: SparkSession, path: str
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """One row per delivered file, without its content, and how to read the pieces of some."""
     if is_parquet(spark, path):
         pieces = read_deliveries(spark, path)
         files = pieces.select("file_id", "received_at")

@@ -25,9 +25,10 @@ def behavior_change_points(messages: DataFrame, rules: ChangeRules = ChangeRules
     taken over the sender's own active days. Days, not messages, are the observations, because the
     messages of one exchange are far from independent.
 
-    The ``change_date`` is the first day at the new level. A passing episode is no change. ``p_value``
-    is the chance that a steady series shows so strong a split anywhere, and the changes listed are
-    those that hold up when that is corrected for the number of series (Benjamini and Hochberg, 1995).
+    The ``change_date`` is the first day at the new level. A passing episode is no change.
+    ``p_value`` is the chance that a steady series shows so strong a split anywhere, and the changes
+    listed are those that hold up when that is corrected for the number of series (Benjamini and
+    Hochberg, 1995).
     """
     with scratch(messages.sparkSession) as work:
         daily = materialize(daily_activity(messages))

@@ -26,8 +26,8 @@ CHANGES = """
 class ChangeRules:
     """What counts as a change: how long both levels hold, and how far apart they are at least.
 
-    ``min_strength`` is in standard deviations. ``false_discovery_rate`` bounds the expected share of
-    reported changes that are due to chance, however many senders there are.
+    ``min_strength`` is in standard deviations. ``false_discovery_rate`` bounds the expected share
+    of reported changes that are due to chance, however many senders there are.
     """
 
     min_days: int = 14
@@ -58,7 +58,15 @@ def lasting_changes(series: pd.DataFrame, rules: ChangeRules) -> pd.DataFrame:
     means = [levels[start:end].mean() for start, end in pairwise(bounds)]
     lengths = np.diff(bounds)
     return pd.DataFrame(
-        (sender, metric, bounds[n] + 1, steps, *lengths[n - 1 : n + 1], *means[n - 1 : n + 1], strength)
+        (
+            sender,
+            metric,
+            bounds[n] + 1,
+            steps,
+            *lengths[n - 1 : n + 1],
+            *means[n - 1 : n + 1],
+            strength,
+        )
         for n, strength in enumerate(strengths, 1)
         if all(rules.differ(metric, earlier, later) for earlier in means[:n] for later in means[n:])
     )
@@ -69,8 +77,8 @@ def _segment(
 ) -> tuple[list[int], list[float]]:
     """The bounds of the stretches, and the strength of each inner one.
 
-    One change can hide another, so the series is first split as often as it can be. Then each cut is
-    moved to the best place between its neighbours and the weakest is dropped, until all hold.
+    One change can hide another, so the series is first split as often as it can be. Then each cut
+    is moved to the best place between its neighbours and the weakest is dropped, until all hold.
     """
     bounds = [0, *_all_cuts(values, 0, len(values), rules.min_days), len(values)]
     while True:
@@ -78,7 +86,9 @@ def _segment(
         for n in range(1, len(bounds) - 1):
             start, end = bounds[n - 1], bounds[n + 1]
             bounds[n], strength = _best_cut(values, start, end, rules.min_days)
-            matters = rules.differ(metric, levels[start : bounds[n]].mean(), levels[bounds[n] : end].mean())
+            matters = rules.differ(
+                metric, levels[start : bounds[n]].mean(), levels[bounds[n] : end].mean()
+            )
             strengths.append(strength)
             merits.append((matters and strength >= rules.min_strength, strength, n))
         holds, _, weakest = min(merits, default=(True, 0, 0))
@@ -96,13 +106,15 @@ def _all_cuts(values: np.ndarray, start: int, end: int, min_days: int) -> Iterat
 
 
 def _best_cut(values: np.ndarray, start: int, end: int, min_days: int) -> tuple[int, float]:
-    """The strongest cut: by the root of a quasi-Poisson likelihood ratio, fair to idle senders too."""
+    """The strongest cut, by the root of a quasi-Poisson likelihood ratio."""
     stretch = values[start:end]
     total, before = stretch.sum(), np.arange(min_days, len(stretch) - min_days + 1)
     if not total:
         return (start + end) // 2, 0.0
     first_sums = stretch.cumsum()[before - 1]
-    sums, days = np.array([first_sums, total - first_sums]), np.array([before, len(stretch) - before])
+    sums, days = np.array([first_sums, total - first_sums]), np.array(
+        [before, len(stretch) - before]
+    )
     gain = (sums * np.log(np.maximum(sums / days, 1e-12) / stretch.mean())).sum(axis=0)
     dispersion = (stretch @ stretch - (sums * sums / days).sum(axis=0)) / total
     strengths = np.sqrt(2 * gain.clip(0) / dispersion.clip(MIN_DISPERSION)).round(6)

@@ -14,10 +14,10 @@ from threadtrace.functions.arrow_batches import digest_fragments
 def sha256_of_parts(
     parts: DataFrame, keys: Sequence[str], order: str, is_whole: Column, summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Per value of ``keys``: the sums of ``summed``, and the ``sha256`` of all its binary ``part``s.
+    """Per value of ``keys``: the sums of ``summed``, and the ``sha256`` of its ``part``s.
 
-    A part that ``is_whole`` is hashed where it is. SHA-256 cannot be computed in parts, so the others
-    are streamed through one digest per value, along ``order`` and in constant memory.
+    A part that ``is_whole`` is hashed where it is. SHA-256 cannot be computed in parts, so the
+    others are streamed through one digest per value, along ``order`` and in constant memory.
     """
     whole = parts.where(is_whole).select(*keys, *summed, F.sha2("part", 256).alias("sha256"))
     return whole.union(

@@ -122,7 +122,9 @@ def by_number(rows: DataFrame, keys: Sequence[str], number: str) -> Slices | Non
     group, value = F.xxhash64(*keys), F.coalesce(F.col(number).cast("long"), F.lit(_HIGHEST))
     sample = rows.where(large.test).sample(stride / slice_rows, seed=0).select(group, value)
     cuts = _choose_cuts(*(column.to_numpy() for column in sample.toArrow().columns), stride)
-    first, own, last = (_slice_at(cuts, group, at) for at in (F.lit(_LOWEST), value, F.lit(_HIGHEST)))
+    first, own, last = (
+        _slice_at(cuts, group, at) for at in (F.lit(_LOWEST), value, F.lit(_HIGHEST))
+    )
     return Slices(large.test, own, F.sequence(first, last))
 
 

@@ -26,8 +26,8 @@ def checksums(pieces: DataFrame) -> DataFrame:
 def custody_manifest(pieces: DataFrame) -> DataFrame:
     """Every delivered file with its checksum, the first file with the same bytes, and its fate.
 
-    A malformed file is ``rejected``. An export's last well-formed file is ``current``, even if it is
-    empty, and each earlier one is ``superseded`` by the next.
+    A malformed file is ``rejected``. An export's last well-formed file is ``current``, even if it
+    is empty, and each earlier one is ``superseded`` by the next.
     """
     files = materialize(checksums(pieces))
     arrival = f"struct({', '.join(_ARRIVAL)})"
@@ -46,14 +46,18 @@ def custody_manifest(pieces: DataFrame) -> DataFrame:
     )
 
 
-def custody_breaches(manifest: DataFrame, pieces: DataFrame, identity: str = "file_id") -> DataFrame:
+def custody_breaches(
+    manifest: DataFrame, pieces: DataFrame, identity: str = "file_id"
+) -> DataFrame:
     """The files that are ``missing``, ``added`` or ``changed`` since ``manifest`` was written.
 
     ``identity`` is the column that says which file is which. No rows means that all is as it was.
     """
 
     def side(files: DataFrame, name: str) -> DataFrame:
-        return files.selectExpr(f"{identity} AS identity", f"struct(file_id, file_name, sha256) AS {name}")
+        return files.selectExpr(
+            f"{identity} AS identity", f"struct(file_id, file_name, sha256) AS {name}"
+        )
 
     return (
         side(manifest, "listed")

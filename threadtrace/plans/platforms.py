@@ -67,7 +67,7 @@ def configured_summary(
 def date_format_audit(
     records: DataFrame, register: DataFrame, candidates: Sequence[str] = CANDIDATE_FORMATS
 ) -> DataFrame:
-    """For each export with dates and each candidate format: how many dates it reads, and their span.
+    """Per export with dates and candidate format: how many dates it reads, and their span.
 
     A registered format that reads fewer dates than another is probably wrong. Two formats that read
     them all, but with different spans, show that day and month could be confused.
@@ -93,7 +93,9 @@ def date_format_audit(
     return (
         dates.groupBy("export_id")
         .agg(F.array(*findings).alias("findings"))
-        .join(register.selectExpr("export_id", "datetime_format AS registered"), "export_id", "left")
+        .join(
+            register.selectExpr("export_id", "datetime_format AS registered"), "export_id", "left"
+        )
         .select("export_id", "registered", F.inline("findings"))
         .withColumn("is_registered", F.col("datetime_format") == registered)
         .drop("registered")

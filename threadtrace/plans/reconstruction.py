@@ -39,8 +39,8 @@ class RawExports:
     """Records ``col1``, ``col2`` of any number of exports, and how they are laid out.
 
     The ``keys`` columns tell the exports apart. Column ``position`` rises in file order and is
-    unique within an export; the order of the rows themselves means nothing. With ``in_key_order``, the
-    one shuffle that rebuilding messages needs also puts them in source order.
+    unique within an export; the order of the rows themselves means nothing. With ``in_key_order``,
+    the one shuffle that rebuilding messages needs also puts them in source order.
     """
 
     records: DataFrame
@@ -75,7 +75,9 @@ class RawExports:
         if not (large := LargeGroups.among(oversized, keys, "size_bytes")):
             # Ranges come from a sample, which is cheap to draw while the files are still whole.
             whole = pieces.repartitionByRange(*keys) if in_key_order else pieces
-            return cls(read_records(whole, missing_tokens, keys), keys, "row_num", None, in_key_order)
+            return cls(
+                read_records(whole, missing_tokens, keys), keys, "row_num", None, in_key_order
+            )
         # Sliced records are read more than once, so those files are parsed ahead.
         records = materialize(read_records(pieces.where(large.test), missing_tokens, keys))
         records = records.unionByName(read_records(pieces.where(~large.test), missing_tokens, keys))
@@ -100,9 +102,10 @@ class RawExports:
     ) -> DataFrame:
         """``numbered``, and if there are slices ``cut``: null unless the block spans several.
 
-        ``cut`` holds the block's ``messages_before`` this slice, and the smallest value over the whole
-        block of each of the ``facts`` that ``prepare`` adds. All that a slice needs to know of the
-        others reaches it as one extra row, so the records are shuffled once and never joined.
+        ``cut`` holds the block's ``messages_before`` this slice, and the smallest value over the
+        whole block of each of the ``facts`` that ``prepare`` adds. All that a slice needs to know
+        of the others reaches it as one extra row, so the records are shuffled once and never
+        joined.
         """
         if self.slices is None:
             return self.numbered()
@@ -115,7 +118,9 @@ class RawExports:
         markers = F.count_if(rules.is_marker(F.col("col1"))).over(so_far)
         places = {"conv_seq": F.zeroifnull(opening["markers"]) + markers}
         if self.position != "row_num":
-            places["row_num"] = F.zeroifnull(opening["records"]) + F.count(self.position).over(so_far)
+            places["row_num"] = F.zeroifnull(opening["records"]) + F.count(
+                self.position
+            ).over(so_far)
         return (
             rows.withColumns({**places, "cut_blocks": opening["cut_blocks"]})
             .where(F.col(self.position).isNotNull())
@@ -142,7 +147,9 @@ def _slice_openings(
     fragment = F.struct("local_seq", "messages", *facts)
     ends = (
         (prepare(records) if prepare else records)
-        .withColumn("local_seq", F.expr("count_if(kind = 'marker')").over(_in_slice_so_far(exports)))
+        .withColumn(
+            "local_seq", F.expr("count_if(kind = 'marker')").over(_in_slice_so_far(exports))
+        )
         .groupBy(*keys, SLICE, "local_seq")
         .agg(
             F.count("*").alias("records"),
@@ -158,7 +165,9 @@ def _slice_openings(
     )
 
     def sum_before(column: str, *within: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
     block = Window.partitionBy(*keys, "conv_seq")
@@ -370,7 +379,9 @@ def rebuild_messages(exports: RawExports, settings: ExportSettings = STANDARD) -
         )
         .select(*exports.keys, *message_schema().names)
     )
-    return messages.sortWithinPartitions(*exports.keys, "row_num") if exports.in_key_order else messages
+    return messages.sortWithinPartitions(
+        *exports.keys, "row_num"
+    ) if exports.in_key_order else messages
 
 
 class Rebuilt(NamedTuple):
@@ -383,13 +394,16 @@ def rebuild(
 ) -> Rebuilt:
     """The message table and the conversation summary of raw records (``col1``, ``col2``).
 
-    ``order`` names a whole-number column that rises in file order, since a DataFrame has no order of
-    its own. Without an ``export_id`` column all records are one export, and the results have none.
+    ``order`` names a whole-number column that rises in file order, since a DataFrame has no order
+    of its own. Without an ``export_id`` column all records are one export, and the results have
+    none.
     """
     omitted = [] if "export_id" in records.columns else ["export_id"]
     export_id = F.lit(0) if omitted else F.col("export_id")
     exports = RawExports.from_records(
-        records.select(export_id.alias("export_id"), F.col(order).alias("file_offset"), "col1", "col2")
+        records.select(
+            export_id.alias("export_id"), F.col(order).alias("file_offset"), "col1", "col2"
+        )
     )
     return Rebuilt(
         rebuild_messages(exports, settings).drop(*omitted),

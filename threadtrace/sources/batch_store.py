@@ -2,9 +2,9 @@
 
 A batch writes ``<table>/batch=<n>`` for each table and then an empty marker ``_commits/<n>``.
 Readers see marked batches only, so a batch appears in all tables at once or in none. A batch that
-was interrupted is written again under the same number, and its leftovers go to ``_aside``. Committed
-files are never changed: an update is a newer row with the same key. That makes a batch cost what it
-changes, not what is stored. A store has one writer at a time.
+was interrupted is written again under the same number, and its leftovers go to ``_aside``.
+Committed files are never changed: an update is a newer row with the same key. That makes a batch
+cost what it changes, not what is stored. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -92,7 +92,9 @@ class BatchStore:
             yield path_of
             create_folder(self.spark, self._marker(""))
             for table in tables:
-                move_into_place(self.spark, path_of(table), self.path(table, batch), self._aside(table))
+                move_into_place(
+                    self.spark, path_of(table), self.path(table, batch), self._aside(table)
+                )
             self.commit(batch)
 
     def commit(self, batch: int) -> None:

@@ -42,7 +42,7 @@ def identified(listing: DataFrame) -> DataFrame:
 
 
 def read_files(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The content of a stored table of ``identified`` files, which must each have an id of their own.
+    """The content of a stored table of ``identified`` files, whose ids must differ.
 
     First come the files of at most ``WHOLE_FILE_BYTES``, whole. The larger ones, if there are any,
     are cut between records into numbered pieces.

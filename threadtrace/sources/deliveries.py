@@ -48,7 +48,9 @@ def not_yet_taken(files: DataFrame, taken: DataFrame) -> DataFrame:
     An id that was taken with another ``received_at`` is refused, since its file is a different one.
     """
     known = taken.selectExpr("file_id", "received_at AS taken_at")
-    new = materialize(files.join(known, "file_id", "left").where("taken_at IS DISTINCT FROM received_at"))
+    new = materialize(
+        files.join(known, "file_id", "left").where("taken_at IS DISTINCT FROM received_at")
+    )
     if reused := new.where("taken_at IS NOT NULL").first():
         raise ValueError(f"file_id {reused.file_id} already stands for an earlier delivery")
     return new.select(*files.columns)

@@ -33,10 +33,10 @@ class MessageTable(NamedTuple):
 def load_messages(spark: SparkSession, path: str) -> DataFrame:
     """The message table at ``path``, as the input of the analyses.
 
-    The columns of a CSV file are matched by the exact names in its own header, in any order. Unknown
-    ones are dropped and absent ones are null, but a file that lacks a required column is refused.
-    Without ``export_id``, each ``file_id`` counts as an export; without either, the export is 0. Of
-    a table that is written in batches, only the committed ones are read.
+    The columns of a CSV file are matched by the exact names in its own header, in any order.
+    Unknown ones are dropped and absent ones are null, but a file that lacks a required column is
+    refused. Without ``export_id``, each ``file_id`` counts as an export; without either, the export
+    is 0. Of a table that is written in batches, only the committed ones are read.
     """
     return open_messages(spark, path).rows
 
@@ -75,7 +75,9 @@ def _read_layout(spark: SparkSession, header: str, files: list[str]) -> DataFram
     if hidden := [file for file in files if file.rpartition("/")[2].startswith(("_", "."))]:
         raise ValueError(f"Spark would pass over {hidden[0]} because of its name; rename it")
 
-    by_place = StructType([StructField(f"c{n}", _TYPES.get(name, TEXT)) for n, name in enumerate(names)])
+    by_place = StructType(
+        [StructField(f"c{n}", _TYPES.get(name, TEXT)) for n, name in enumerate(names)]
+    )
     reader = csv_reader(spark, by_place, line_end=header[len(header.rstrip("\r\n")) :] or "\n")
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
     columns = {name: F.col(f"c{n}") for n, name in enumerate(names)}

@@ -1,8 +1,8 @@
 """List and read files whatever they are called, as plain bytes.
 
 Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and some of them
-decompress by file name. Evidence must not depend on that, so tasks reach these files through Arrow's
-file systems: local and mounted disks, HDFS, S3, Google Cloud Storage and Azure.
+decompress by file name. Evidence must not depend on that, so tasks reach these files through
+Arrow's file systems: local and mounted disks, HDFS, S3, Google Cloud Storage and Azure.
 """
 
 from __future__ import annotations
@@ -48,8 +48,9 @@ def file_system_of(path: str) -> tuple[FileSystem, str]:
 def list_files(spark: SparkSession, *paths: str, hidden_folders: bool = True) -> DataFrame:
     """``path``, ``length`` and ``modified`` of every file at or below files, folders or globs.
 
-    Only the checksums that Hadoop keeps beside local files are left out. Without ``hidden_folders``,
-    so are folders such as ``_temporary`` in which jobs keep unfinished or replaced output.
+    Only the checksums that Hadoop keeps beside local files are left out. Without
+    ``hidden_folders``, so are folders such as ``_temporary`` in which jobs keep unfinished or
+    replaced output.
     """
     roots = [root for path in paths for root in matching_paths(spark, path)]
     schema = from_arrow_schema(_LISTING)
@@ -67,11 +68,13 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.format(_FolderSource.name()).load(qualified(spark, folder))
 
 
-def read_lines(files: DataFrame, stretch_bytes: int, total_bytes: int, total_files: int) -> DataFrame:
+def read_lines(
+    files: DataFrame, stretch_bytes: int, total_bytes: int, total_files: int
+) -> DataFrame:
     """Cut listed ``files`` into stretches of whole lines, each with its ``start`` and ``content``.
 
-    A stretch has the lines that begin within ``stretch_bytes`` from its start, line ends included, so
-    the stretches of a file add up to exactly its bytes. An empty file has one empty stretch.
+    A stretch has the lines that begin within ``stretch_bytes`` from its start, line ends included,
+    so the stretches of a file add up to exactly its bytes. An empty file has one empty stretch.
     """
     work = total_bytes + total_files * _OPEN_BYTES
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -107,7 +110,9 @@ def _entries(path: str, deep: bool, hidden: bool = True) -> Iterator[Entry]:
 
 def _expand(batches: Iterable[pa.RecordBatch], **how: bool) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    entries = (new for row in rows for new in (_entries(row[0], **how) if row[1] is None else [row]))
+    entries = (
+        new for row in rows for new in (_entries(row[0], **how) if row[1] is None else [row])
+    )
     for some in batched(entries, 10_000):
         yield pa.record_batch(list(zip(*some)), _LISTING)
 

@@ -26,7 +26,7 @@ _innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, else ``hadoop.tmp.dir`` of the default file system.
+    """``spark.checkpoint.dir``, or else ``hadoop.tmp.dir`` on the default file system.
 
     A cluster whose default file system is the local disk has to name a folder.
     """
@@ -83,7 +83,7 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove results of ``materialize`` that nothing reads any more. Other tables are left alone."""
+    """Remove results of ``materialize`` that nothing reads any more; other tables stay."""
     for table in tables:
         if path := _paths.pop(table, None):
             _remove(table.sparkSession, path)

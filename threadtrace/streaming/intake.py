@@ -36,7 +36,7 @@ class ExportIntake(StreamJob):
         self.settings = settings
 
     def watch_csv(self, landing_dir: str) -> DataFrame:
-        """``watch`` for a folder in which the CSV files themselves land, whatever their size or name.
+        """``watch`` for a folder in which CSV files land, whatever their size or name.
 
         Only the listing is streamed. Each batch reads the files that the ``files`` table does not
         have yet, so a file should be moved into the folder when it is complete.

@@ -120,9 +120,9 @@ class DeletionAlerts(StreamJob):
 class SenderBursts(StreamJob):
     """Each sender's bursts across all conversations.
 
-    What is stored is every run of messages, also those of one. A batch chains its messages with just
-    the stored runs of the same senders and period. A run that is swallowed by an earlier one is stored
-    again as empty.
+    What is stored is every run of messages, also those of one. A batch chains its messages with
+    just the stored runs of the same senders and period. A run that is swallowed by an earlier one
+    is stored again as empty.
     """
 
     reads = "stored_messages"
@@ -150,7 +150,9 @@ class SenderBursts(StreamJob):
         )
         buckets = arrived.union(parts)
         runs = bursts.chain_buckets(buckets, sender, by_number(buckets, sender, "bucket"), seconds)
-        before = touched.selectExpr(*self.table.keys, "burst_end AS old_end", "total_messages AS old_total")
+        before = touched.selectExpr(
+            *self.table.keys, "burst_end AS old_end", "total_messages AS old_total"
+        )
         changed = (
             runs.join(before, list(self.table.keys), "full")
             .where("total_messages IS DISTINCT FROM old_total")
