@@ -95,9 +95,8 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 0
     blocks = size // BENCHMARK_BLOCK_BYTES.get(benchmark.sparkSession) + 1
     for block in range(blocks):
-        yield items.where(
-            F.pmod(F.xxhash64("item_id", "text"), blocks) == block
-        ).distinct().toArrow()
+        dealt_here = F.pmod(F.xxhash64("item_id", "text"), blocks) == block
+        yield items.where(dealt_here).distinct().toArrow()
 
 
 @dataclass(frozen=True)

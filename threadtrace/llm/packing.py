@@ -133,9 +133,8 @@ def _with_rank(rows: DataFrame, histogram: Mapping[int, int], capacity: int) ->
         .select("length", "salt", (up_to_salt - F.col("count")).alias("earlier"))
     )
     in_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))
-    return salted.join(earlier, ["length", "salt"]).withColumn(
-        "rank", F.col("earlier") + in_part - 1
-    )
+    rank = F.col("earlier") + in_part - 1
+    return salted.join(earlier, ["length", "salt"]).withColumn("rank", rank)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ _PARCEL = pa.schema(
     }
 )
 _DOCUMENT_BITS = 16
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,7 @@ def remove_low_quality(documents: DataFrame, trusted_ids: DataFrame, **settings)
 
 def _apply_limits(scored: DataFrame, threshold: Threshold) -> DataFrame:
     rows = scored.withColumn("language", F.struct("lang"))
-    # In steps of one percent there are few distinct values, so the exact quantile needs little
-    # room.
+    # In steps of one percent there are few values, so the exact quantile needs little room.
     quantile = F.percentile(F.ceil(100 * F.log("perplexity")), threshold.quantile) / 100
     calibration = rows.where("held_out AND n_words > 0")
     (overall,) = calibration.agg(quantile).first()
@@ -154,6 +154,7 @@ def perplexities(
     )
     schema = from_arrow_schema(_PARCEL)
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
+    mean_surprise = -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
     return (
         model.weights.where("NOT common")
         .select("ngram", "weight")
@@ -168,11 +169,7 @@ def perplexities(
         .groupBy("doc_id")
         .agg(
             F.sum("words").alias("n_words"),
-            F.when(
-                F.sum("words") > 0, F.exp(
-                    -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
-                )
-            ).alias("perplexity"),
+            F.when(F.sum("words") > 0, F.exp(mean_surprise)).alias("perplexity"),
         )
     )
 
@@ -292,9 +289,7 @@ def _sums(doc_ids: list, weights: np.ndarray, words: np.ndarray, texts: int) ->
 
 def _deal(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the indices of its n-grams, by Fibonacci hashing."""
-    hashed = (
-        ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    ).view(np.int64)
+    hashed = (ngrams.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(32)).view(np.int64)
     shard_of = (hashed * shards >> 32).astype(np.min_scalar_type(shards))
     order, sizes = np.argsort(shard_of, kind="stable"), np.bincount(shard_of)
     bounds = bounds_of(sizes)

@@ -191,8 +191,7 @@ def redact_secrets(
         def stretch(kept: Column) -> Column:
             length = F.coalesce(4 * (kept["end"] - kept["start"]), F.length(characters))
             part = F.substring(characters, 4 * kept["start"] + 1, length)
-            # Decoding swallows a leading byte-order mark, so it is given one that is not the
-            # text's.
+            # Decoding swallows a leading byte-order mark, so it is given a spare one.
             return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         return F.array_join(F.transform(cuts, stretch), replacement)

@@ -52,9 +52,8 @@ class Dictionaries:
         costs = _compressed_sizes(self.toxic, windows)
         cheap = np.flatnonzero(costs <= max(THRESHOLDS)[0])
         margins = np.zeros_like(costs)
-        margins[cheap] = _compressed_sizes(
-            self.ordinary, [windows[n] for n in cheap]
-        ) - costs[cheap]
+        ordinary_costs = _compressed_sizes(self.ordinary, [windows[n] for n in cheap])
+        margins[cheap] = ordinary_costs - costs[cheap]
         return costs, margins
 
 
@@ -249,9 +248,8 @@ def _fragments(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         owner, start = expand_ranges(bounds[:-1], np.maximum(bounds[1:] - size + 1, bounds[:-1]))
         owners.append(owner.astype(np.int32))
         values.append(eights[start].view("<u8").ravel() << np.uint64(64 - 8 * size))
-    return np.concatenate(owners), pa.array(
-        np.concatenate(values)
-    ).dictionary_encode().indices.to_numpy()
+    numbered = pa.array(np.concatenate(values)).dictionary_encode()
+    return np.concatenate(owners), numbered.indices.to_numpy()
 
 
 def _train_dictionaries(
