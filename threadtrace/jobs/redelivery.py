@@ -52,9 +52,8 @@ class CurrentExports:
             winners = materialize(_newer_than(held, file_verdicts(pieces).where("well_formed")))
             if winners.isEmpty():
                 return False
-            contents = pieces.join(winners, "file_id", "left_semi").withColumn(
-                "well_formed", F.lit(True)
-            )
+            judged = pieces.withColumn("well_formed", F.lit(True))
+            contents = judged.join(winners, "file_id", "left_semi")
             exports = RawExports.from_deliveries(
                 contents, settings.missing_tokens, list(_SOURCE), winners
             )

@@ -112,9 +112,8 @@ def _best_cut(values: np.ndarray, start: int, end: int, min_days: int) -> tuple[
     if not total:
         return (start + end) // 2, 0.0
     first_sums = stretch.cumsum()[before - 1]
-    sums, days = np.array([first_sums, total - first_sums]), np.array(
-        [before, len(stretch) - before]
-    )
+    sums = np.array([first_sums, total - first_sums])
+    days = np.array([before, len(stretch) - before])
     gain = (sums * np.log(np.maximum(sums / days, 1e-12) / stretch.mean())).sum(axis=0)
     dispersion = (stretch @ stretch - (sums * sums / days).sum(axis=0)) / total
     strengths = np.sqrt(2 * gain.clip(0) / dispersion.clip(MIN_DISPERSION)).round(6)

@@ -106,9 +106,8 @@ def _improve(network: _Network) -> tuple[_Split, float]:
         release(beaten.labels, beaten.presence, beaten.volumes)
         setbacks += gain <= 0
         restless = swept.restless_share
-        if gain < _SMALL_GAIN and (
-            restless < _FEW_RESTLESS or restless / 2**setbacks < _FEW_MOVERS
-        ):
+        few_would_move = restless < _FEW_RESTLESS or restless / 2**setbacks < _FEW_MOVERS
+        if gain < _SMALL_GAIN and few_would_move:
             break
     return best, best.modularity - start.modularity
 

@@ -118,9 +118,8 @@ class RawExports:
         markers = F.count_if(rules.is_marker(F.col("col1"))).over(so_far)
         places = {"conv_seq": F.zeroifnull(opening["markers"]) + markers}
         if self.position != "row_num":
-            places["row_num"] = F.zeroifnull(opening["records"]) + F.count(
-                self.position
-            ).over(so_far)
+            records = F.count(self.position).over(so_far)
+            places["row_num"] = F.zeroifnull(opening["records"]) + records
         return (
             rows.withColumns({**places, "cut_blocks": opening["cut_blocks"]})
             .where(F.col(self.position).isNotNull())
@@ -165,9 +164,8 @@ def _slice_openings(
     )
 
     def sum_before(column: str, *within: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
+        by_slice = Window.partitionBy(*within).orderBy(SLICE)
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
     block = Window.partitionBy(*keys, "conv_seq")
@@ -379,9 +377,9 @@ def rebuild_messages(exports: RawExports, settings: ExportSettings = STANDARD) -
         )
         .select(*exports.keys, *message_schema().names)
     )
-    return messages.sortWithinPartitions(
-        *exports.keys, "row_num"
-    ) if exports.in_key_order else messages
+    if exports.in_key_order:
+        return messages.sortWithinPartitions(*exports.keys, "row_num")
+    return messages
 
 
 class Rebuilt(NamedTuple):

@@ -52,9 +52,9 @@ def configured_transform(
     if skipped := write_table(platforms.unsupported_date_formats(register), report_path).count():
         log.warning("%d exports have an unsupported date format; see %s", skipped, report_path)
     summary = platforms.configured_summary(inputs.raw_exports(spark, case_dir), register)
-    return write_table(
-        summary, child(output_dir, "conversation_summary")
-    ) if output_dir else summary
+    if output_dir:
+        return write_table(summary, child(output_dir, "conversation_summary"))
+    return summary
 
 
 def date_format_audit(spark: SparkSession, case_dir: str) -> DataFrame:

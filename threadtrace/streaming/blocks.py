@@ -72,9 +72,8 @@ class BlockAssembly(StreamJob):
         stored = self.store.batches(
             StoredTable("records", arrived.schema), [number for (number,) in batches.collect()]
         ).where(concerned)
-        neighbours = stored.join(stretches, "export_id").where(
-            _overlaps("file_offset", "file_offset")
-        )
+        in_stretch = _overlaps("file_offset", "file_offset")
+        neighbours = stored.join(stretches, "export_id").where(in_stretch)
         records = neighbours.select(*arrived.columns).union(arrived)
         slices = by_number(records, ["export_id"], "file_offset")
         super().write_batch(_assemble(records, slices, stretches), batch)
