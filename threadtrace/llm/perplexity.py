@@ -218,13 +218,16 @@ class _TextReader:
         for block in text_blocks(batches, BLOCK_BYTES, 1 << bits):
             doc_ids = np.array(block["doc_id"].to_pylist(), object)
             sums, words, open_ = self._look_up_common(block["text"])
-            settled = {"values": _pack(np.concatenate([sums, words])), "doc_ids": doc_ids.tolist()}
-            rows = [{"shard": int(words.sum()) % self.shards, "kind": _SETTLED} | settled]
+            rows = []
+            # Nothing is dealt by its place in the block, so a retried task may form other blocks.
+            for shard, chosen in _deal(block["doc_id"].fill_null(0).to_numpy(), self.shards):
+                values, owners = _pack(np.append(sums[chosen], words[chosen])), doc_ids[chosen]
+                rows.append({"shard": shard, "kind": _SETTLED, "values": values, "doc_ids": owners})
             for shard, chosen in _deal(open_ >> bits, self.shards):
                 places = open_[chosen] & (1 << bits) - 1
                 present = np.bincount(places, minlength=len(block)) > 0
                 renumbered = open_[chosen] - places + bounds_of(present)[places]
-                keys, owners = _pack(np.diff(renumbered, prepend=0)), doc_ids[present].tolist()
+                keys, owners = _pack(np.diff(renumbered, prepend=0)), doc_ids[present]
                 rows.append({"shard": shard, "kind": _OCCURRENCES, "keys": keys, "doc_ids": owners})
             yield pa.RecordBatch.from_pylist(rows, _PARCEL)
 
