@@ -1,3 +1,4 @@
+import os
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
@@ -15,6 +16,10 @@ from threadtrace.llm import tokens
 from threadtrace.llm.packing import assemble_sequences, pack_pieces, plan_best_fit
 from threadtrace.llm.tokens import TOKEN, default_tokenizer_file, tokenize_into_pieces
 
+needs_vocabulary = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabularies"
+)
+
 
 def best_fit_one_by_one(lengths: list[int], capacity: int) -> list[int]:
     fills = []
@@ -72,12 +77,15 @@ def test_pieces_that_cannot_fit_are_refused(spark):
         pack_pieces(pieces_table(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)]), 8)
 
 
+@needs_vocabulary
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_tokenizing_each_whole_text(spark, name, monkeypatch):
     monkeypatch.setattr(tokens, "_BLOCK_BYTES", 3000)
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
     random, file = Random(0), str(Path(default_tokenizer_file()).with_name(name))
-    parts = [*" \n\t\u00a0\u3000\x1c\x85'sé7.😀", " ", "  ", "'ll", "the", "<|endoftext|>", "<|end"]
+    parts = [
+        *" \n\t\u00a0\u3000\x1c\x85'sé7.,ж😀", " ", "  ", "'ll", "the", "<|endoftext|>", "<|end"
+    ]
     texts = ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(1500)]
     texts += [prose(random, 9000, "east"), *ODD_TEXTS]
     found = defaultdict(list)
@@ -91,6 +99,7 @@ def test_pieces_hold_the_ids_of_tokenizing_each_whole_text(spark, name, monkeypa
         assert found[number] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+@needs_vocabulary
 def test_sequences_are_their_pieces_end_to_end(spark):
     texts = [prose(Random(n), n) for n in range(20)]
     packed = pack_pieces(
@@ -103,6 +112,7 @@ def test_sequences_are_their_pieces_end_to_end(spark):
         assert (piece.doc_id, piece.offset) in zip(sequence.doc_ids, sequence.offsets)
 
 
+@needs_vocabulary
 def test_nothing_to_pack(spark):
     assert pack_pieces(
         tokenize_into_pieces(numbered(spark, []), default_tokenizer_file())
