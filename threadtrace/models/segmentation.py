@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ class ChangeRules:
     """
 
     min_days: int = 14
+    max_episode_days: int = 35
     min_ratio: float = 1.5
     min_messages_per_day: float = 0.5
     min_share: float = 0.05
@@ -49,7 +50,7 @@ class ChangeRules:
 def lasting_changes(series: pd.DataFrame, rules: ChangeRules) -> pd.DataFrame:
     """The ``CHANGES`` of one series, given as its active days; all other days count as zero.
 
-    A change does not last if some level after it returns to some level before it.
+    A change does not last if the series is back at an earlier level within ``max_episode_days``.
     """
     sender, metric, steps = series.loc[0, ["sender_email", "metric", "steps"]]
     values, levels = np.zeros((2, steps))
@@ -57,18 +58,19 @@ def lasting_changes(series: pd.DataFrame, rules: ChangeRules) -> pd.DataFrame:
     bounds, strengths = _segment(values, levels, metric, rules)
     means = [levels[start:end].mean() for start, end in pairwise(bounds)]
     lengths = np.diff(bounds)
-    return pd.DataFrame(
-        (
-            sender,
-            metric,
-            bounds[n] + 1,
-            steps,
-            *lengths[n - 1 : n + 1],
-            *means[n - 1 : n + 1],
-            strength,
+
+    def lasts(n: int) -> bool:
+        return all(
+            rules.differ(metric, means[earlier], means[later])
+            for earlier, later in product(range(n), range(n, len(means)))
+            if bounds[later] - bounds[earlier + 1] <= rules.max_episode_days
         )
-        for n, strength in enumerate(strengths, 1)
-        if all(rules.differ(metric, earlier, later) for earlier in means[:n] for later in means[n:])
+
+    sides = zip(pairwise(lengths), pairwise(means), strengths)
+    return pd.DataFrame(
+        (sender, metric, bounds[n] + 1, steps, *days, *both_levels, strength)
+        for n, (days, both_levels, strength) in enumerate(sides, 1)
+        if lasts(n)
     )
 
 
