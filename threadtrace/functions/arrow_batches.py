@@ -1,4 +1,4 @@
-"""The two steps that Spark's built-in functions cannot express; both run under ``mapInArrow``."""
+"""Two steps that Spark's built-in functions cannot express; both run under ``mapInArrow``."""
 
 from __future__ import annotations
 
