@@ -1,8 +1,11 @@
 """Reading delivered CSV files. All contents, broken ones included, are made up for the tests."""
 
+import bz2
 import gzip
 import io
+import lzma
 import os
+import zipfile
 from datetime import datetime
 from random import Random
 
@@ -148,6 +151,14 @@ def test_ids_and_arrival_come_from_the_path_and_the_file(spark, tmp_path):
     assert loose["received_at"] == datetime(1970, 1, 2)
 
 
+def zipped(*members: str) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, member in enumerate(members):
+            archive.writestr(f"{number}.csv", member)
+    return buffer.getvalue()
+
+
 def test_every_file_gets_the_same_verdict_at_any_size(spark, tmp_path, either_tuning):
     chat = "".join(f"a@b.test,message {Random(n).random()}\n" for n in range(100))
     packed = gzip.compress(chat.encode())
@@ -158,7 +169,12 @@ def test_every_file_gets_the_same_verdict_at_any_size(spark, tmp_path, either_tu
         "old mac.csv": (chat.replace("\n", "\r"), "accepted", 100),
         "not packed.csv.gz": (chat, "accepted", 100),
         "empty.csv": ("", "empty", 0),
-        "packed.csv.gz": (packed, "invalid_encoding", None),
+        "packed.csv.gz": (packed, "accepted", 100),
+        "packed.csv.BZ2": (bz2.compress(chat.encode()), "accepted", 100),
+        "packed.xz": (lzma.compress(chat.encode()), "accepted", 100),
+        "packed.zip": (zipped(chat), "accepted", 100),
+        "two.zip": (zipped(chat, chat), "invalid_encoding", None),
+        "open.csv": ('"' + chat.replace(",", ",,"), "unclosed_quote", None),
         "cut.csv.gz": (packed[:-50], "invalid_encoding", None),
     }
     pieces = read_deliveries(spark, land(tmp_path, {name: file[0] for name, file in files.items()}))
@@ -170,8 +186,9 @@ def test_every_file_gets_the_same_verdict_at_any_size(spark, tmp_path, either_tu
     stored = sorted(rows_of(pieces.selectExpr("piece", "file_name", "binary(content)")))
     for name in files:
         parts = [content for _, path, content in stored if path == f"file:{tmp_path}/{name}"]
-        assert b"".join(parts) == (tmp_path / name).read_bytes()
-        if name == "old mac.csv":
+        whole = chat.encode() if name.startswith("packed") else (tmp_path / name).read_bytes()
+        assert b"".join(parts) == whole
+        if name in ("old mac.csv", "open.csv", "packed.xz"):
             assert max(map(len, parts)) <= WHOLE_FILE_BYTES.get(spark)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtrace.plans.custody import custody_breaches, custody_manifest
-from threadtrace.sources.deliveries import read_deliveries
+from threadtrace.sources.deliveries import file_verdicts, read_deliveries
 from threadtrace.sources.folders import child, require_apart
 from threadtrace.sources.tables import is_parquet, write_table
 from threadtrace.sources.workspace import scratch
@@ -18,7 +18,8 @@ def write_manifest(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     """Write ``custody_manifest`` with a row for every delivered file, and return it."""
     require_apart(spark, input_path, output_dir, [MANIFEST])
     with scratch(spark):
-        manifest = custody_manifest(read_deliveries(spark, input_path))
+        verdicts = file_verdicts(read_deliveries(spark, input_path))
+        manifest = custody_manifest(read_deliveries(spark, input_path, unpack=False), verdicts)
         return write_table(manifest, child(output_dir, MANIFEST))
 
 
@@ -32,5 +33,6 @@ def verify_deliveries(spark: SparkSession, input_path: str, output_dir: str) ->
     manifest = spark.read.parquet(child(output_dir, MANIFEST))
     identity = "file_id" if is_parquet(spark, input_path) else "file_name"
     with scratch(spark):
-        breaches = custody_breaches(manifest, read_deliveries(spark, input_path), identity)
+        as_delivered = read_deliveries(spark, input_path, unpack=False)
+        breaches = custody_breaches(manifest, as_delivered, identity)
         return write_table(breaches, child(output_dir, BREACHES))

@@ -15,21 +15,23 @@ _ARRIVAL = ["received_at", "file_id"]
 
 
 def checksums(pieces: DataFrame) -> DataFrame:
-    """One row per delivered file, with its ``byte_count``, ``sha256`` and ``well_formed``."""
+    """One row per delivered file, with its ``byte_count`` and ``sha256``."""
     parts = pieces.selectExpr(
-        *FILE_COLUMNS, "size_bytes AS byte_count", "well_formed", "piece", "binary(content) AS part"
+        *FILE_COLUMNS, "size_bytes AS byte_count", "piece", "binary(content) AS part"
     )
-    keys = [*FILE_COLUMNS, "byte_count", "well_formed"]
+    keys = [*FILE_COLUMNS, "byte_count"]
     return sha256_of_parts(parts, keys, "piece", is_whole=F.expr("length(part) = byte_count"))
 
 
-def custody_manifest(pieces: DataFrame) -> DataFrame:
+def custody_manifest(pieces: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every delivered file with its checksum, the first file with the same bytes, and its fate.
 
-    A malformed file is ``rejected``. An export's last well-formed file is ``current``, even if it
-    is empty, and each earlier one is ``superseded`` by the next.
+    A file that ``verdicts`` call malformed is ``rejected``. An export's last well-formed file is
+    ``current``, even if it is empty, and each earlier one is ``superseded`` by the next.
     """
-    files = materialize(checksums(pieces))
+    files = materialize(
+        checksums(pieces).join(verdicts.select("file_id", "well_formed"), "file_id")
+    )
     arrival = f"struct({', '.join(_ARRIVAL)})"
     ranged, slices = by_range(files, ["export_id"], _ARRIVAL)
     successor = after(F.min, f"if(well_formed, {arrival}, NULL)")

@@ -1,6 +1,6 @@
 """Load CSV exports that lie on a file system.
 
-Every file is a delivery, whatever its name or size, and its bytes are taken as they are. Its
+Every file is a delivery, whatever its name or size, and is unpacked if its name says so. Its
 ``file_name`` is its path and ``received_at`` its modification time in UTC. The path identifies the
 export, and the path with that time and the length identifies the delivery: so a file that is
 overwritten is a new delivery of the same export. Folders named ``export_id=<n>`` or ``file_id=<n>``
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadtrace.functions import csv_text
 from threadtrace.functions.text import join_in_order
 from threadtrace.settings import PIECE_BYTES, WHOLE_FILE_BYTES
-from threadtrace.sources.raw_files import read_lines
+from threadtrace.sources.raw_files import read_lines, with_unpacked_copies
 from threadtrace.sources.workspace import materialize, release
 
 _FILE = ["file_id", "export_id", "received_at", "path", "length"]
@@ -41,13 +41,15 @@ def identified(listing: DataFrame) -> DataFrame:
     )
 
 
-def read_files(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def read_files(files: DataFrame, unpack: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """The content of a stored table of ``identified`` files, whose ids must differ.
 
     First come the files of at most ``WHOLE_FILE_BYTES``, whole. The larger ones, if there are any,
     are cut between records into numbered pieces.
     """
     _require_distinct_ids(files)
+    files = files.withColumn("read_from", F.col("path"))
+    files = with_unpacked_copies(files) if unpack else files
     limit = WHOLE_FILE_BYTES.get(files.sparkSession)
     is_large = F.col("length") > limit
     totals = files.groupBy(is_large).agg(F.sum("length"), F.count("*")).collect()
@@ -107,21 +109,25 @@ def _placements(stretches: DataFrame) -> DataFrame:
     flips = F.count_if(F.expr("opens AND NOT stays_open")).over(earlier)
     settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), True).over(earlier)
     in_quotes = (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1
-    last_start = F.expr("max(if(NOT in_quotes OR rest_of_record >= 0, number, NULL))").over(earlier)
+    last_start = F.expr("max(if(NOT in_quotes OR rest_of_record >= 0, number, NULL))")
     return (
         trials.withColumns({"number": F.row_number().over(ordered) - 1, "flips": flips})
         # A file that is not text has no records to keep together.
         .withColumn("in_quotes", in_quotes & F.bool_and("is_text").over(in_file))
-        .withColumn("record_began_in", last_start)
+        .withColumn("record_began_in", last_start.over(earlier))
+        .withColumn("never_closed", F.col("number") > last_start.over(in_file))
         .drop("is_text", "opens", "stays_open", "flips")
     )
 
 
 def _cut_between_records(placed: DataFrame) -> DataFrame:
-    """Move the start of a stretch that continues a record to the piece where that record began."""
+    """Move the start of a stretch that continues a record to the piece where that record began.
+
+    What follows a quote that is ``never_closed`` stays in its own pieces, as it may be of any size.
+    """
     parts = F.expr(
         """inline(CASE
-            WHEN NOT in_quotes THEN array(struct(number AS piece, text AS part))
+            WHEN NOT in_quotes OR never_closed THEN array(struct(number AS piece, text AS part))
             WHEN rest_of_record < 0 THEN array(struct(record_began_in AS piece, text AS part))
             ELSE array(
                 struct(record_began_in AS piece, left(text, rest_of_record) AS part),
@@ -129,7 +135,7 @@ def _cut_between_records(placed: DataFrame) -> DataFrame:
         END)"""
     )
     return (
-        placed.select(*_FILE, "number", parts)
-        .groupBy(*_FILE, "piece")
+        placed.select(*_FILE, "number", "never_closed", parts)
+        .groupBy(*_FILE, "piece", "never_closed")
         .agg(join_in_order("number", F.col("part")).alias("content"))
     )

@@ -28,16 +28,19 @@ FILE_COLUMNS = ["file_id", "export_id", "file_name", "received_at"]
 _FINDINGS = ["well_formed", "verdict", "first_bad_record", "record_count"]
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The pieces of what is at ``path``: a table of files, a CSV file, a folder or a glob."""
+def read_deliveries(spark: SparkSession, path: str, unpack: bool = True) -> DataFrame:
+    """The pieces of what is at ``path``: a table of files, a CSV file, a folder or a glob.
+
+    Without ``unpack``, content and size are those of a compressed file's own bytes.
+    """
     if is_parquet(spark, path):
         return inspect_files(read_as_stored(spark, path, "export_files"))
-    return read_listed(materialize(identified(list_files(spark, path))))
+    return read_listed(materialize(identified(list_files(spark, path))), unpack)
 
 
-def read_listed(files: DataFrame) -> DataFrame:
+def read_listed(files: DataFrame, unpack: bool = True) -> DataFrame:
     """The pieces of the files in a stored table of ``identified`` rows."""
-    whole, cut = read_files(files)
+    whole, cut = read_files(files, unpack)
     pieces = inspect_files(whole)
     return pieces if cut is None else pieces.unionByName(inspect_pieces(cut))
 
@@ -61,7 +64,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     if "size_bytes" not in files.columns:
         files = files.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
     whole = files.withColumns({"piece": F.lit(0), "records_before": F.expr("0L")})
-    return _with_verdict(_with_faults(whole))
+    return _with_verdict(_with_faults(whole, _text()))
 
 
 def inspect_pieces(pieces: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def inspect_pieces(pieces: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_id")
     earlier = in_file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     findings = (
-        _with_faults(pieces)
+        _with_faults(pieces, F.when(F.col("never_closed"), '"').otherwise(_text()))
         .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
         .select(
             "file_id",
@@ -89,11 +92,11 @@ def _text() -> Column:
     return F.when(F.col("piece") == 0, csv_text.without_byte_order_mark(content)).otherwise(content)
 
 
-def _with_faults(pieces: DataFrame) -> DataFrame:
+def _with_faults(pieces: DataFrame, judged_text: Column) -> DataFrame:
     text = F.col("text")
     extras = F.transform("complete", csv_text.has_extra_fields)
     return (
-        pieces.withColumns({"text": _text(), "is_text": F.is_valid_utf8("content")})
+        pieces.withColumns({"text": judged_text, "is_text": F.is_valid_utf8("content")})
         .withColumns(
             {
                 "well_formed": F.col("is_text") & csv_text.is_well_formed(text),

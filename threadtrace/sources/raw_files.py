@@ -1,19 +1,26 @@
 """List and read files whatever they are called, as plain bytes.
 
-Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and some of them
-decompress by file name. Evidence must not depend on that, so tasks reach these files through
+Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and fail a whole
+job over one damaged archive. Evidence must not depend on that, so tasks reach these files through
 Arrow's file systems: local and mounted disks, HDFS, S3, Google Cloud Storage and Azure.
 """
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import hashlib
+import lzma
 import re
 import sys
+import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
+from typing import BinaryIO
 from urllib.parse import quote
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -24,6 +31,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtrace.sources.folders import matching_paths, qualified
+from threadtrace.sources.workspace import materialize, temporary_folder
 
 # Tasks receive these functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,10 +76,27 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.format(_FolderSource.name()).load(qualified(spark, folder))
 
 
+def with_unpacked_copies(files: DataFrame) -> DataFrame:
+    """Unpack the listed files that are named ``.gz``, ``.bz2``, ``.xz`` or ``.zip``.
+
+    Their ``read_from`` and ``length`` become those of a copy in the shared folder, which can be
+    split like any other file. A file that does not unpack to exactly one whole file is left as it
+    is.
+    """
+    spark = files.sparkSession
+    is_packed = F.lower(F.substring_index("path", ".", -1)).isin(*_UNPACKERS)
+    if not (count := files.where(is_packed).count()):
+        return files
+    unpack = partial(_unpack_files, folder=qualified(spark, temporary_folder(spark, "unpacked")))
+    tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
+    copies = files.where(is_packed).repartition(tasks).mapInArrow(unpack, files.schema)
+    return materialize(copies).union(files.where(~is_packed))
+
+
 def read_lines(
     files: DataFrame, stretch_bytes: int, total_bytes: int, total_files: int
 ) -> DataFrame:
-    """Cut listed ``files`` into stretches of whole lines, each with its ``start`` and ``content``.
+    """Cut files (``read_from``, ``length``) into stretches of lines (``start``, ``content``).
 
     A stretch has the lines that begin within ``stretch_bytes`` from its start, line ends included,
     so the stretches of a file add up to exactly its bytes. An empty file has one empty stretch.
@@ -80,7 +105,7 @@ def read_lines(
     cores = files.sparkSession.sparkContext.defaultParallelism
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {stretch_bytes}L))")
     stretches = files.withColumn("start", starts).repartition(
-        max(work // _TASK_BYTES, min(cores, work >> 20), 1), "path", "start"
+        max(work // _TASK_BYTES, min(cores, work >> 20), 1), "read_from", "start"
     )
     schema = stretches.withColumn("content", F.lit(b"")).schema
     return stretches.mapInArrow(partial(_read_stretches, size=stretch_bytes), schema)
@@ -117,10 +142,47 @@ def _expand(batches: Iterable[pa.RecordBatch], **how: bool) -> Iterator[pa.Recor
         yield pa.record_batch(list(zip(*some)), _LISTING)
 
 
+def _only_member(archive: BinaryIO) -> BinaryIO:
+    opened = ZipFile(archive)
+    if len(opened.namelist()) != 1:
+        raise BadZipFile("not exactly one member")
+    return opened.open(opened.namelist()[0])
+
+
+_UNPACKERS = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open, "zip": _only_member}
+_DAMAGE = (OSError, EOFError, RuntimeError, zlib.error, lzma.LZMAError, BadZipFile)
+
+
+def _unpack_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            row | _unpack(row["path"], f"{folder}/{uuid.uuid4().hex}") for row in batch.to_pylist()
+        ]
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def _unpack(path: str, copy: str) -> dict:
+    """Where the unpacked copy is and how long, or nothing if the file is damaged."""
+    (system, location), (copy_system, copy_location) = file_system_of(path), file_system_of(copy)
+    with system.open_input_file(location) as file, copy_system.open_output_stream(
+        copy_location
+    ) as out:
+        content = None
+        while True:
+            try:
+                content = content or _UNPACKERS[path.rpartition(".")[2].lower()](file)
+                data = content.read(_BATCH_BYTES)
+            except _DAMAGE:
+                return {}
+            if not data:
+                return {"read_from": copy, "length": out.tell()}
+            out.write(data)
+
+
 def _read_stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, held = [], 0
-        for number, row in enumerate(batch.select(["path", "length", "start"]).to_pylist(), 1):
+        for number, row in enumerate(batch.select(["read_from", "length", "start"]).to_pylist(), 1):
             contents.append(_stretch(**row, size=size))
             held += len(contents[-1])
             if held >= _BATCH_BYTES or number == len(batch):
@@ -129,11 +191,11 @@ def _read_stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa
                 contents, held = [], 0
 
 
-def _stretch(path: str, length: int, start: int, size: int) -> bytes:
-    system, location = file_system_of(path)
+def _stretch(read_from: str, length: int, start: int, size: int) -> bytes:
+    system, location = file_system_of(read_from)
     with system.open_input_file(location) as file:
         if file.size() != length:
-            raise OSError(f"{path} changed while it was being read")
+            raise OSError(f"{read_from} changed while it was being read")
         stop = min(start + size, length)
         first = _line_start(file, start, stop)
         return file.read_at(_line_start(file, stop, length) - first, first) if first < stop else b""
