@@ -1,10 +1,11 @@
 """Score toxicity by whether text compresses better with a toxic dictionary than an ordinary one.
 
-Two zstandard dictionaries are trained, and every window of a document is compressed with both. A
-window's margin is the bytes that the toxic dictionary saves. Labels are per document, yet most of a
-toxic document is ordinary: so the toxic dictionary learns from the windows that set toxic documents
-apart, and windows are as short as a word, lest a few bad words drown in their surroundings. Matches
-are by substring, so unseen inflections and compounds count too. Scoring needs no shuffle.
+Two zstandard dictionaries are trained, and a document is compressed window by window. A window's
+margin is the bytes that the toxic dictionary saves over the ordinary one. Labels are per document,
+yet most of a toxic document is ordinary: so the toxic dictionary learns from the windows that set
+toxic documents apart, and windows are as short as a word, lest a few bad words drown in their
+surroundings. Matches are by substring, so unseen inflections and compounds count too. Scoring needs
+no shuffle.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ _MAX_CHANCE = 1e-3
 _FALSE_DISCOVERIES = 0.5
 _FOLDS = 3
 _WINDOWS_PER_SAMPLE = 64
+_SAMPLE_END = bytes(range(1, 9))
 
 
 @dataclass(frozen=True)
@@ -306,8 +308,8 @@ def _train_dictionary(windows: list[bytes], priority: np.ndarray, size: int) ->
     samples = [b"".join(some) for some in batched(chosen, _WINDOWS_PER_SAMPLE)]
     if not samples:
         return b""
-    # The trainer wants several samples, and keeps what recurs in them.
-    samples *= 8
+    # The trainer wants several samples and keeps what recurs in them, but not their last bytes.
+    samples = [sample + _SAMPLE_END for sample in samples] * 8
     trained = zstandard.train_dictionary(size, samples, k=1024, d=6, split_point=1.0, dict_id=1)
     return trained.as_bytes()
 
