@@ -4,10 +4,11 @@ With counts ``c``, discounts ``D`` and ``R(h)``, the sum of the discounts of all
 
     p(w | h) = (c(hw) - D(c(hw))) / c(h) + R(h) / c(h) * p(w | shorter h)
 
-so ``log p(w | h)`` is ``log p(w | shorter h)`` plus a term of the context, ``log(R(h) / c(h))``, and
-a term of the n-gram; each is zero for what was never seen. The model stores the sum of an n-gram's
-two terms as its ``weight``. The log probability of a text is then just the sum of the weights of all
-its n-grams, which a join can add up in any order without ever backing off. Nothing is pruned.
+so ``log p(w | h)`` is ``log p(w | shorter h)`` plus a term of the context, ``log(R(h) / c(h))``,
+and a term of the n-gram; each is zero for what was never seen. The model stores the sum of an
+n-gram's two terms as its ``weight``. The log probability of a text is then just the sum of the
+weights of all its n-grams, which a join can add up in any order without ever backing off. Nothing
+is pruned.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from threadtrace.llm.blocks import text_blocks, text_bytes
 from threadtrace.llm.ngrams import FIRST_WORD, Vocabulary
+from threadtrace.session import overridden
 from threadtrace.settings import Tunable
 from threadtrace.sources.workspace import materialize, release, scratch, shuffles_dropped
 
@@ -37,6 +39,8 @@ WEIGHT_UNIT = 2.0**-14
 MAX_NGRAM_BITS = 56
 BLOCK_BYTES = 4 << 20
 
+# Tables of n-grams are mostly zero bytes, which the default codec does little about.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 # For counts of 1, 2, and 3 or more, where the text is too small to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -69,7 +73,7 @@ def train_language_model(
     if order < 1 or order * (FIRST_WORD + vocabulary_size - 1).bit_length() > MAX_NGRAM_BITS:
         raise ValueError(f"{order}-grams of {vocabulary_size} words exceed {MAX_NGRAM_BITS} bits")
     spark = trusted.sparkSession
-    with scratch(spark) as work, shuffles_dropped(spark):
+    with scratch(spark) as work, shuffles_dropped(spark), overridden(spark, _COMPACT_TABLES):
         vocabulary, left_out = _choose_vocabulary(trusted, vocabulary_size)
         counts = _count_ngrams(trusted, vocabulary, order)
         census = _take_census(counts)
@@ -88,9 +92,14 @@ def train_language_model(
         for n in range(1, order + 1):
             discounted = _discount(counts[n], discounts(census.by_count[n]), vocabulary.bits)
             release(counts[n])
-            levels.append(stored(_with_context_weights(shorter, discounted, vocabulary.bits), n <= 2))
+            levels.append(
+                stored(_with_context_weights(shorter, discounted, vocabulary.bits), n <= 2)
+            )
             level = _interpolate(discounted, shorter, suffix_bits=(n - 1) * vocabulary.bits)
-            shorter = materialize(level) if n < order else level
+            if n < order:
+                level = materialize(level)
+                release(discounted, shorter)
+            shorter = level
         levels.append(stored(shorter, order == 1))
         token_weight = levels[0].first()["weight"] - round(math.log(vocabulary.size) / WEIGHT_UNIT)
         release(levels[0])
@@ -215,7 +224,9 @@ def _interpolate(discounted: DataFrame, shorter: DataFrame, suffix_bits: int) ->
     No key is hot: a suffix or a context is shared by at most one n-gram for each token.
     """
     suffixes = shorter.selectExpr("ngram AS suffix", "p AS lower")
-    return discounted.join(suffixes, F.expr(f"ngram & {(1 << suffix_bits) - 1}L = suffix")).selectExpr(
+    return discounted.join(
+        suffixes, F.expr(f"ngram & {(1 << suffix_bits) - 1}L = suffix")
+    ).selectExpr(
         "ngram",
         "frequency",
         "float(log1p(odds / lower)) AS weight",
