@@ -3,17 +3,21 @@
 import hashlib
 import re
 import zlib
+from collections import defaultdict
 from pathlib import Path
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.helpers import bag, rows_of
-from tests.llm.corpus import by_id, folded_words, with_clashing_columns
-from tests.llm.test_packing import gapless_fills
+from tests.llm.corpus import by_id, documents, folded_words, prose, table, with_clashing_columns
+from tests.llm.test_packing import gapless_fills, needs_vocabulary
 from tests.llm.test_quality_rules import COUNTS, counts_by_hand
 from threadtrace.llm import queries
 from threadtrace.llm.simhash import fingerprint
@@ -174,7 +178,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_case, column, mon
     packed = corpus_pipeline.run(spark, sample_case).orderBy("doc_id", "piece").collect()
     raw, good, unique, clean, redacted = tables
     columns = with_clashing_columns(read_corpus_table(spark, sample_case, "documents")).columns
-    assert all(list(row) == columns for table in tables for row in table.values())
+    assert all(list(row) == columns for rows in tables for row in rows.values())
 
     quality = column("labels", "quality")
     assert np.mean([n in good for n in quality if quality[n]]) > 0.99
@@ -198,3 +202,31 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_case, column, mon
     ids = np.frombuffer(b"".join(piece.ids for piece in packed), TOKEN).tolist()
     decoded = Tokenizer.from_file(default_tokenizer_file()).decode(ids)
     assert decoded == "".join(redacted[n]["text"] + "!" for n in sorted(redacted))
+
+
+@needs_vocabulary
+@pytest.mark.parametrize("empty", [False, True])
+def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, tmp_path, empty):
+    # All of these texts are made up for the test, the password too.
+    stay = {
+        None: "nameless", 1: "twice", 2: "key password=madeup123456", 3: prose(Random(0), 60_000)
+    }
+    go = [(1, "twice"), (4, "TWICE"), (5, None), (6, ""), (7, "the Answer is 42")]
+    tables = {
+        "documents": documents(spark, [*stay.items(), *go]),
+        "labels": table(
+            spark, [(None, 1), (1, None), (6, 0)], doc_id=pa.int64(), quality=pa.int32()
+        ),
+        "benchmark": table(
+            spark, [(None, "answer is"), (1, None)], item_id=pa.int64(), text=pa.string()
+        ),
+    }
+    for name, rows in tables.items():
+        rows.where(F.lit(not empty)).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    found = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece").collect():
+        found[piece.doc_id] += np.frombuffer(piece.ids, TOKEN).tolist()
+    decode = Tokenizer.from_file(default_tokenizer_file()).decode
+    expected = {} if empty else stay | {2: "key password=[REDACTED]"}
+    assert {doc_id: decode(ids[:-1]) for doc_id, ids in found.items()} == expected
