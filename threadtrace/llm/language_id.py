@@ -1,8 +1,8 @@
 """Identify the language of each byte of a document, and from those that of the document.
 
-A small recurrent network reads raw bytes, so it needs no tokenizer and works for any script. A text is
-cut into consecutive windows that the network reads side by side, as it did in training; every byte is
-labelled, and memory does not depend on the text's length. Prediction needs no shuffle.
+A small recurrent network reads raw bytes, so it needs no tokenizer and works for any script. A text
+is cut into consecutive windows that the network reads side by side, as it did in training; every
+byte is labelled, and memory does not depend on the text's length. Prediction needs no shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from threadtrace.llm.blocks import bounds_of, expand_ranges, map_texts, text_bytes
 from threadtrace.llm.recurrent import PADDING, Network, train
+from threadtrace.sources.workspace import materialize, scratch
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -51,7 +52,8 @@ def train_language_identifier(
     Languages are shown to the network equally often. Rows with a null language or without a letter
     are not used; if none is left, the only language is ``und``.
     """
-    sample = _sample_windows(labelled, documents_per_language, max_documents, seed).collect()
+    with scratch(labelled.sparkSession):
+        sample = _sample_windows(labelled, documents_per_language, max_documents, seed).collect()
     languages = tuple(sorted({row["lang"] for row in sample})) or (UNDETERMINED,)
     rng = np.random.default_rng(seed)
     network = Network.random(units, len(languages), rng)
@@ -72,20 +74,22 @@ def train_language_identifier(
 def _sample_windows(labelled: DataFrame, per_language: int, overall: int, seed: int) -> DataFrame:
     room = f"greatest(length(text) - {WINDOW_BYTES}, 0L)"
     window = f"substring(text, 1 + int(n * {room} div {_WINDOWS_PER_DOCUMENT}), {WINDOW_BYTES})"
-    return (
+    usable = (
         labelled.select("text", "lang")
         .where(f"lang IS NOT NULL AND {_HAS_LETTER}")
         .select("lang", text_bytes())
-        .selectExpr(
-            "lang",
-            f"xxhash64({seed}, text) AS draw",
-            f"array_distinct(transform(sequence(0, {_WINDOWS_PER_DOCUMENT - 1}), n -> {window}))"
-            " AS windows",
-        )
-        # Each task keeps only its own first rows of a language, so a large language is no hot key.
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= per_language)
+        .withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 11) / pow(2, 53)"))
+    )
+    # Only about twice the texts that are wanted are ranked, so a large language is no hot key.
+    sizes = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    windows = f"array_distinct(transform(sequence(0, {_WINDOWS_PER_DOCUMENT - 1}), n -> {window}))"
+    return (
+        usable.join(sizes, "lang")
+        .where(F.col("draw") * F.col("texts") <= 2 * per_language + 20)
+        .selectExpr("lang", "draw", f"{windows} AS windows")
         .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= per_language)
         .orderBy("rank", "lang")
         .limit(overall)
     )
@@ -141,12 +145,14 @@ def _pool(texts: pa.Array, network: Network) -> dict[str, list]:
     values = texts.to_pylist()
     sums = np.zeros((len(values), len(network.bias)))
     for owners, windows in _windows(values):
-        np.add.at(sums, owners, (network.probabilities(windows) * (windows != PADDING)).sum(axis=1).T)
+        np.add.at(
+            sums, owners, (network.probabilities(windows) * (windows != PADDING)).sum(axis=1).T
+        )
     return {"means": (sums / [[len(value) or 1] for value in values]).tolist()}
 
 
 def _windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut texts into windows. Yields the text that each is from, and symbols by (position, window)."""
+    """Cut texts into windows. Yields the text of each, and symbols by (position, window)."""
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(t) for t in texts])
     counts = -(-np.diff(bounds) // WINDOW_BYTES)
     all_owners, numbers = expand_ranges(np.zeros_like(counts), counts)
