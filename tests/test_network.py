@@ -78,9 +78,9 @@ def test_contact_groups(spark, any_case):
 def test_a_long_chain_and_a_hub_are_joined_up_in_few_passes(spark, finely_sliced, monkeypatch):
     passes, shrink = [], components._shrink
 
-    def counted(edges, seed):
+    def counted(edges, edge_count, seed):
         passes.append(seed)
-        return shrink(edges, seed)
+        return shrink(edges, edge_count, seed)
 
     monkeypatch.setattr(components, "_shrink", counted)
     chain = spark.range(500).selectExpr("'chain' || id AS a", "'chain' || (id + 1) AS b")
