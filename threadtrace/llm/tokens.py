@@ -19,7 +19,8 @@ TOKEN = np.dtype("<u4")
 
 _BLOCK_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
-_BYTES_PER_CALL = 16 << 10
+# The tokenizer is fastest on texts whose working data stay in the processor's cache.
+_BYTES_PER_CALL = 1 << 10
 
 
 def default_tokenizer_file() -> str:
@@ -97,7 +98,8 @@ def _encoder_for(definition: str) -> _TextEncoder | _WordEncoder:
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(
             added["content"].isascii()
-            and not (" " in added["content"] or added["lstrip"] or added["rstrip"])
+            and set(added["content"]).isdisjoint(" .,")
+            and not (added["lstrip"] or added["rstrip"])
             for added in parts.get("added_tokens", ())
         )
     )
@@ -124,8 +126,8 @@ class _TextEncoder:
 class _WordEncoder:
     """Gives the tokenizer each distinct word once, which is several times faster.
 
-    A byte-level tokenizer starts afresh at a space that follows a visible ASCII character, so texts
-    are cut there and the ids of a text are those of its parts.
+    Texts are cut where a byte-level tokenizer starts afresh anyway, so the ids of a text are those
+    of its parts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -142,7 +144,8 @@ class _WordEncoder:
         data = np.frombuffer(b"".join(valid), np.uint8)
         text_bounds = bounds_of([len(text) for text in valid])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & _is_visible(data[:-1])
+        marks = np.flatnonzero((data == ord(" ")) | (data == ord(".")) | (data == ord(",")))
+        is_cut[marks] = _starts_afresh(data, marks)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -166,11 +169,11 @@ class _WordEncoder:
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that could be cut apart again share a call."""
-        joined = b"".join(words.to_pylist())
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
         data, sizes = np.frombuffer(joined, np.uint8), pc.binary_length(words).to_numpy()
         bounds = bounds_of(sizes)
         starts_call = np.ones(len(bounds), bool)
-        starts_call[1:-1] = (data[bounds[1:-1]] != ord(" ")) | ~_is_visible(data[bounds[1:-1] - 1])
+        starts_call[1:-1] = ~_starts_afresh(data, bounds[1:-1])
         starts_call[[portion.start for portion in portions(sizes, _BYTES_PER_CALL)]] = True
         calls = bounds[starts_call].tolist()
         parts = [self._plain.ids_of(joined[start:end]) for start, end in zip(calls, calls[1:])]
@@ -179,5 +182,12 @@ class _WordEncoder:
         return pa.LargeListArray.from_arrays(word_bounds, ids)
 
 
-def _is_visible(data: np.ndarray) -> np.ndarray:
-    return (data > ord(" ")) & (data < 127)
+def _starts_afresh(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """True at a full stop or comma after a-z, and at a space after what cannot be white space.
+
+    That is known of visible ASCII and of the characters from U+00C0 to U+07FF.
+    """
+    here, last, lead = (data.take(places - back, mode="clip") for back in range(3))
+    after_visible = (last > ord(" ")) & (last < 127) | (lead >= 0xC3) & (lead <= 0xDF)
+    is_mark = (here == ord(".")) | (here == ord(","))
+    return (here == ord(" ")) & after_visible | is_mark & (last >= ord("a")) & (last <= ord("z"))
