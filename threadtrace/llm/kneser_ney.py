@@ -202,14 +202,16 @@ def _discount(counts: DataFrame, amounts: tuple[float, ...], bits: int) -> DataF
 
     ``backoff`` is the share of the probability that the context leaves to the shorter one.
     """
-    context = Window.partitionBy(F.shiftright("ngram", bits))
+    context = Window.partitionBy("context")
     discount = F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
     given_up = sum(
         amount * F.count_if(F.least("count", F.lit(3)) == count).over(context)
         for count, amount in enumerate(amounts, 1)
     )
+    # Shuffled first, or the window's working columns would travel too.
+    by_context = counts.withColumn("context", F.shiftright("ngram", bits)).repartition("context")
     return materialize(
-        counts.select(
+        by_context.select(
             "ngram",
             "frequency",
             ((F.col("count") - discount) / given_up).cast("float").alias("odds"),
@@ -224,9 +226,8 @@ def _interpolate(discounted: DataFrame, shorter: DataFrame, suffix_bits: int) ->
     No key is hot: a suffix or a context is shared by at most one n-gram for each token.
     """
     suffixes = shorter.selectExpr("ngram AS suffix", "p AS lower")
-    return discounted.join(
-        suffixes, F.expr(f"ngram & {(1 << suffix_bits) - 1}L = suffix")
-    ).selectExpr(
+    ends_in_suffix = F.expr(f"ngram & {(1 << suffix_bits) - 1}L = suffix")
+    return discounted.join(suffixes, ends_in_suffix).selectExpr(
         "ngram",
         "frequency",
         "float(log1p(odds / lower)) AS weight",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -26,10 +26,12 @@ from threadtrace.llm.joins import salted_lookup, unused_name, with_ids
 from threadtrace.llm.kneser_ney import BLOCK_BYTES, WEIGHT_UNIT, LanguageModel, train_language_model
 from threadtrace.llm.ngrams import Vocabulary, is_unknown
 from threadtrace.settings import Tunable
-from threadtrace.sources.workspace import scratch, shuffles_dropped
+from threadtrace.sources.workspace import materialize, scratch, shuffles_dropped
 
 # About how many n-grams of the model one task holds in memory.
 SHARD_NGRAMS = Tunable("spark.threadtrace.llm.shardNgrams", 2_000_000)
+# In how many passes the documents are scored. Only one pass's parcels are on disk at a time.
+SCORING_PASSES = Tunable("spark.threadtrace.llm.scoringPasses", 2)
 
 # What a parcel holds. Within a shard they are sorted in this order, so the model comes first.
 _MODEL, _OCCURRENCES, _SETTLED = range(3)
@@ -152,8 +154,19 @@ def perplexities(
         Shipped(spark, _Weights.of(*(c.to_numpy() for c in common.columns))),
         shards,
     )
-    schema = from_arrow_schema(_PARCEL)
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
+    passes = SCORING_PASSES.get(spark)
+    own_pass = F.pmod(F.hash("doc_id", F.lit(0)), passes)
+    with shuffles_dropped(spark):
+        parts = [
+            materialize(_score(texts.where(own_pass == n), model, reader)) for n in range(passes)
+        ]
+    reader.common.destroy()
+    return reduce(DataFrame.union, parts)
+
+
+def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader) -> DataFrame:
+    schema, shards = from_arrow_schema(_PARCEL), reader.shards
     mean_surprise = -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
     return (
         model.weights.where("NOT common")
@@ -184,7 +197,8 @@ class _Weights:
     @classmethod
     def of(cls, ngrams: np.ndarray, weights: np.ndarray) -> _Weights:
         order = np.argsort(ngrams)
-        return cls(np.append(ngrams[order], np.iinfo(np.int64).max), np.append(weights[order], 0))
+        # A last key that no n-gram reaches keeps every search within the array.
+        return cls(np.append(ngrams[order], np.iinfo(np.int64).max), weights[order])
 
     def add_up(
         self, occurrences: np.ndarray, document_bits: int, documents: int
