@@ -1,4 +1,4 @@
-"""Two steps that Spark's built-in functions cannot express; both run under ``mapInArrow``."""
+"""Steps that Spark's built-in functions cannot express; they run under ``mapInArrow``."""
 
 from __future__ import annotations
 
@@ -43,6 +43,13 @@ def digest_fragments(batches: Iterable[pa.RecordBatch], key_count: int) -> Itera
         yield pa.record_batch(list(zip(*finished)), schema)
 
 
+def distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the rows that repeat within a batch, which needs neither a shuffle nor state."""
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+
 def local_roots(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
     """Join up edges (a, b, a_priority, b_priority), at most ``max_edges`` at a time.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtrace.functions.arrow_batches import distinct_within_batches
 from threadtrace.functions.messages import HAS_SENDER, HAS_TIME, IN_CONVERSATION, IS_DELETED
 from threadtrace.functions.times import time_bucket
 from threadtrace.operators import bursts
@@ -22,6 +23,15 @@ from threadtrace.sources.workspace import materialize
 from threadtrace.streaming.base import StreamJob
 
 
+def _first_arrivals(messages: DataFrame) -> DataFrame:
+    """Each message once, however often it arrives.
+
+    In a stream, Spark sends every copy to the task that holds the message's state. So copies are
+    thinned out first in the task that reads them.
+    """
+    return messages.mapInArrow(distinct_within_batches, messages.schema).dropDuplicates(MESSAGE_KEY)
+
+
 class TimelineMonitor(StreamJob):
     """All and deleted messages per clock hour."""
 
@@ -54,9 +64,8 @@ class ConversationMonitor(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         rows = arrivals.where(IN_CONVERSATION)
-        new_messages = rows.selectExpr(
-            *CONVERSATION_KEY, "row_num", "conversation_datetime", f"{IS_DELETED} AS deleted"
-        ).dropDuplicates(MESSAGE_KEY)
+        needed = [*CONVERSATION_KEY, "row_num", "conversation_datetime", f"{IS_DELETED} AS deleted"]
+        new_messages = _first_arrivals(rows.selectExpr(*needed))
         # Letting each participant through once makes their exact number a plain count. It takes two
         # steps, so that a bot's messages in a huge conversation do not all meet in one task.
         seat = [*CONVERSATION_KEY, "sender_email"]
@@ -102,13 +111,8 @@ class DeletionAlerts(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         candidates = arrivals.where(f"{IS_DELETED} AND {HAS_SENDER} AND {HAS_TIME}")
-        return candidates.select(
-            *MESSAGE_KEY,
-            "conversation_uid",
-            "sender_email",
-            "conversation_datetime",
-            "message_status",
-        ).dropDuplicates(MESSAGE_KEY)
+        details = ["conversation_uid", "sender_email", "conversation_datetime", "message_status"]
+        return _first_arrivals(candidates.select(*MESSAGE_KEY, *details))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # Written down first: the stateful step then runs exactly once, and the joins that follow
