@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from threadtrace.llm.bit_slices import bits_of, close_pairs, words_of
 from threadtrace.llm.blocks import bounds_of, map_texts
-from threadtrace.llm.joins import document_key, salted_lookup, unused_name
+from threadtrace.llm.joins import document_key, salted_lookup, unused_name, without_documents
 from threadtrace.operators.components import connected_components
 from threadtrace.settings import Tunable
 from threadtrace.sources.workspace import materialize, scratch
@@ -97,18 +97,25 @@ def remove_near_duplicates(
 
     Of rows that are equal in id and text, the first by its other columns, read as text, stays.
     """
-    key, copy = unused_name(documents, "document"), unused_name(documents, "copy")
     with scratch(documents.sparkSession) as work:
         groups = near_duplicate_groups(documents, shingle_words, radius)
-        kept = work.keep(groups.where("representative").select(F.col("document").alias(key)))
-    # Spark applies this limit before the shuffle too, so masses of repeats do not meet in one task.
-    among_repeats = Window.partitionBy(key).orderBy(copy)
+        counted = groups.groupBy("document", "representative").count()
+        # Usually few, so that the texts need at most one shuffle and often none.
+        affected = work.keep(counted.where("count > 1 OR NOT representative").drop("count"))
+    untouched, repeated = without_documents(documents, affected), affected.where("representative")
+    return untouched if repeated.isEmpty() else untouched.union(_once_each(documents, repeated))
+
+
+def _once_each(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row for each listed ``document``."""
+    key, copy = unused_name(documents, "document"), unused_name(documents, "copy")
     other_columns = F.struct("*").dropFields("text").cast("string")
     return (
         documents.withColumns({key: document_key(), copy: other_columns})
-        .withColumn(copy, F.row_number().over(among_repeats))
+        .join(listed.select(F.col("document").alias(key)), key, "left_semi")
+        # Spark applies this limit before the shuffle too, so repeats never meet in one task.
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
         .where(F.col(copy) == 1)
-        .join(kept, key, "left_semi")
         .drop(key, copy)
     )
 
