@@ -44,6 +44,8 @@ def text_blocks(
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), max_bytes, max_rows):
             yield batch[rows]
+        # Python workers are reused, and would otherwise hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
