@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, export_records, frame, rows_of, select
-from threadtrace.functions.dates import date_reader, is_supported_format, read_datetime
+from threadtrace.functions.dates import (
+    date_reader,
+    fixed_date_reader,
+    is_supported_format,
+    read_datetime,
+)
 from threadtrace.functions.records import DATE_LABEL
 from threadtrace.plans.platforms import date_format_audit
 from threadtrace.queries import check_sql, records
@@ -29,8 +34,19 @@ ONLY_AS_SETTINGS = [
     "%m/%d/%y %I:%M",
     "%a %m/%d/%y %H:%M %p",
     "%H:%M %%d",
+    "%Y-%j %H:%M",
+    "%y%j",
+]
+UNSUPPORTED = [
+    "",
+    "%Y-%m-%d %z",
+    "%m %b %Y",
+    "%Y %j %d",
+    "%c %H",
+    "%m/%d/%y %Y %H:%M",
+    "%m/%d/%y %H:%M:%M",
+    "%m/%d/%y %H:%M %",
 ]
-UNSUPPORTED = ["", "%c", "%m %b %Y", "%m/%d/%y %Y %H:%M", "%m/%d/%y %H:%M:%M", "%m/%d/%y %H:%M %"]
 
 
 def read(spark, cases: list[tuple]) -> list:
@@ -93,6 +109,20 @@ def test_register_formats_are_judged_more_strictly_than_settings(spark):
             ExportSettings(datetime_format=unsupported)
 
 
+@pytest.mark.parametrize("pattern", ["%c", "%x %X %%c"])
+def test_shorthands_are_those_of_the_c_locale(spark, pattern):
+    times = [datetime(2024, 3, 4, 13, 2, 3), datetime(1999, 12, 31)]
+    texts = spark.createDataFrame([(time.strftime(pattern),) for time in times], "text string")
+    reader = fixed_date_reader(ExportSettings(datetime_format=pattern).datetime_format)
+    found = texts.withColumn("reader", reader).select(read_datetime("text", "reader"))
+    assert [time for (time,) in rows_of(found)] == times
+
+
+def test_day_366_of_a_common_year_is_new_years_day(spark):
+    cases = [(text, "%Y %j") for text in ("2024 366", "2023 366", "2023 367", "2023 000")]
+    assert read(spark, cases) == [datetime(2024, 12, 31), datetime(2024, 1, 1), None, None]
+
+
 def test_fractions_are_cut_to_microseconds(spark):
     cases = [(f"2024 7.{digits}", "%Y %S.%f") for digits in ("5", "999999999", "1234567890")]
     whole = datetime(2024, 1, 1, 0, 0, 7)

@@ -25,6 +25,7 @@ _DIRECTIVES = {
     "y": "[0-9]{2}",
     "m": "1[0-2]|0?[1-9]",
     "d": "3[01]|[12][0-9]|[0 ]?[1-9]",
+    "j": "36[0-6]|3[0-5][0-9]|[12][0-9]{2}|0?[1-9][0-9]|0{0,2}[1-9]",
     "H": "2[0-3]|[01]?[0-9]",
     "I": "1[0-2]|0?[1-9]",
     "M": "[0-5]?[0-9]",
@@ -36,6 +37,8 @@ _DIRECTIVES = {
     "A": "|".join(_WEEKDAYS),
     "a": "|".join(name[:3] for name in _WEEKDAYS),
 }
+# The directives that stand for several others, as the C locale spells them.
+_SHORTHANDS = {"%c": "%a %b %d %H:%M:%S %Y", "%x": "%m/%d/%y", "%X": "%H:%M:%S"}
 _WHITE_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
 # Two-digit years stand for the hundred years that start here.
 _FIRST_YEAR = 1969
@@ -52,12 +55,18 @@ _SUPPORTED_FORMAT = (
 )
 
 
+def _spelled_out(datetime_format: str) -> str:
+    """The format with ``%c``, ``%x`` and ``%X`` replaced by what they stand for."""
+    return re.sub("%.", lambda found: _SHORTHANDS.get(found[0], found[0]), datetime_format)
+
+
 def require_readable_format(datetime_format: str) -> None:
     """Refuse a format with an unknown directive, with none, or with two for the same field."""
-    used = [letter for letter in re.findall("(?s)%(.?)", datetime_format) if letter != "%"]
-    fields = "".join(used).translate(str.maketrans("ybBIa", "YmmHA"))
+    letters = re.findall("(?s)%(.?)", _spelled_out(datetime_format))
+    used = [letter for letter in letters if letter != "%"]
+    fields = "".join(used).translate(str.maketrans("ybBIa", "YmmHA")).replace("j", "md")
     if not used or not set(used) <= _DIRECTIVES.keys() or len(set(fields)) < len(fields):
-        known = " ".join(f"%{letter}" for letter in _DIRECTIVES)
+        known = " ".join([*(f"%{letter}" for letter in _DIRECTIVES), *_SHORTHANDS])
         raise ValueError(
             f"Unsupported date format {datetime_format!r}: use {known}, and give each field once"
         )
@@ -85,6 +94,11 @@ def date_reader(datetime_format: Column) -> Column:
     )
 
 
+def fixed_date_reader(datetime_format: str) -> Column:
+    """``date_reader`` for any readable format that is the same for all rows."""
+    return date_reader(F.lit(_spelled_out(datetime_format)))
+
+
 def read_datetime(text: str, reader: str) -> Column:
     """The ``timestamp_ntz`` that column ``text`` spells, or null if it does not fit or exist.
 
@@ -104,7 +118,8 @@ def read_datetime(text: str, reader: str) -> Column:
     named_month = f"find_in_set({month_name}, '{_DIRECTIVES['b'].replace('|', ',')}')"
     half_day_hour = f"{number('I')} % 12 + if({field('p')} RLIKE '[Pp]', 12, 0)"
     fraction = f"try_cast('0.' || left({field('f')}, 6) AS DECIMAL(6, 6))"
-    # Adding the seconds afterwards lets 60 and 61 carry into the next minute.
+    seconds = f"coalesce({number('S')}, 0) + coalesce({fraction}, 0)"
+    # Added afterwards, seconds 60 and 61 carry into the next minute and day 366 into the next year.
     return F.expr(
         f"""if({text} RLIKE {reader}.pattern,
             try_make_timestamp_ntz(
@@ -114,6 +129,6 @@ def read_datetime(text: str, reader: str) -> Column:
                 coalesce({number("H")}, {half_day_hour}, 0),
                 coalesce({number("M")}, 0),
                 0
-            ) + make_dt_interval(0, 0, 0, coalesce({number("S")}, 0) + coalesce({fraction}, 0)),
+            ) + make_dt_interval(coalesce({number("j")}, 1) - 1, 0, 0, {seconds}),
             NULL)"""
     )

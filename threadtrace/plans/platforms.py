@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtrace.functions.dates import (
     date_reader,
+    fixed_date_reader,
     is_supported_format,
     read_datetime,
     require_readable_format,
@@ -54,7 +55,7 @@ def configured_summary(
         .withColumns(
             {
                 "date_reader": F.coalesce(
-                    "date_reader", date_reader(F.lit(defaults.datetime_format))
+                    "date_reader", fixed_date_reader(defaults.datetime_format)
                 ),
                 "deleted_marker": F.coalesce(own_marker, F.lit(defaults.deleted_marker)),
             }
@@ -78,7 +79,7 @@ def date_format_audit(
     for number, candidate in enumerate(candidates):
         require_readable_format(candidate)
         time = f"time_{number}"
-        dates = dates.withColumn("reader", date_reader(F.lit(candidate)))
+        dates = dates.withColumn("reader", fixed_date_reader(candidate))
         dates = dates.withColumn(time, read_datetime("col2", "reader"))
         findings.append(
             F.struct(

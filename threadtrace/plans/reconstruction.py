@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtrace.functions import records as rules
-from threadtrace.functions.dates import date_reader, read_datetime
+from threadtrace.functions.dates import fixed_date_reader, read_datetime
 from threadtrace.functions.messages import count_deleted
 from threadtrace.functions.text import or_empty
 from threadtrace.operators.running import Running, through, with_running
@@ -189,7 +189,7 @@ def with_settings(records: DataFrame, settings: ExportSettings) -> DataFrame:
     return with_values(
         records.withColumns(
             {
-                "date_reader": date_reader(F.lit(settings.datetime_format)),
+                "date_reader": fixed_date_reader(settings.datetime_format),
                 "deleted_marker": F.lit(settings.deleted_marker),
             }
         )
