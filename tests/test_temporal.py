@@ -1,7 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, frame, message, rows_of, select
+from tests.helpers import at, bag, frame, message, plan_text, rows_of, select
+from threadtrace.jobs.analyses import temporal_features
+from threadtrace.operators.slices import LargeGroups
 from threadtrace.plans import temporal
 from threadtrace.plans.conversations import by_conversation
 from threadtrace.queries import check_sql, inputs
@@ -43,7 +47,35 @@ def test_counting_by_buckets_equals_flagging_each_message(spark, awkward_case, t
     )
 
 
+def test_the_feature_tables_share_one_size_probe(spark, awkward_case, either_tuning, monkeypatch):
+    probes, probe, written = [], LargeGroups.counted_in, {}
+    monkeypatch.setattr(LargeGroups, "counted_in", lambda *on: probes.append(on) or probe(*on))
+
+    def write(name, table):
+        written[name] = rows_of(table)
+
+    temporal_features().run(inputs.messages(spark, awkward_case), write)
+    assert len(probes) == 1 and len(written) == 3
+    for name, rows in written.items():
+        assert bag(rows) == bag(select(awkward_case, check_sql.statement(name)))
+        keys = [row[:2] for row in rows if row[1] is not None]
+        assert keys == sorted(keys)
+
+
+def test_durations_and_bursts_add_no_shuffle_to_that_of_the_gaps(spark, awkward_case):
+    shuffles = {}
+
+    def write(name, table):
+        shuffles[name] = re.findall(r"partitioning\(.*ENSURE_REQUIREMENTS", plan_text(table))
+        table.write.format("noop").mode("append").save()
+
+    temporal_features().run(inputs.messages(spark, awkward_case), write)
+    assert shuffles == dict.fromkeys(temporal_features().tables, [])
+
+
 @pytest.mark.parametrize("threshold", [-1, 0.5])
 def test_a_threshold_must_be_whole_seconds(spark, threshold):
     with pytest.raises(ValueError, match="whole number of seconds"):
         temporal.burst_activity(conversation(spark, at(0)), threshold)
+    with pytest.raises(ValueError, match="whole number of seconds"):
+        temporal_features(threshold)

@@ -20,8 +20,8 @@ def count_deleted() -> Column:
     return F.expr(f"count_if({IS_DELETED})")
 
 
-def count_with_text() -> Column:
-    return F.expr(f"count_if({HAS_TEXT})")
+def count_with_text(has_text: str = HAS_TEXT) -> Column:
+    return F.expr(f"count_if({has_text})")
 
 
 def any_deleted() -> Column:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.concurrency import run_together
+from threadtrace.operators.bursts import require_threshold
 from threadtrace.plans import temporal
 from threadtrace.plans.reports import REPORTS
 from threadtrace.schemas import ANALYSIS_TABLES, CONVERSATION_KEY
@@ -20,13 +22,20 @@ from threadtrace.sources.message_files import open_messages
 from threadtrace.sources.tables import is_parquet
 from threadtrace.sources.workspace import cached, scratch
 
-# Derives one table from the messages, in the order in which it is to be written.
-OrderedTable = Callable[[DataFrame], DataFrame]
+# Writes a table under its name, in the order that it has.
+Write = Callable[[str, DataFrame], None]
+
+
+class Analysis(NamedTuple):
+    """``run`` derives the ``tables`` from the messages and hands each to the writer."""
+
+    tables: Sequence[str]
+    run: Callable[[DataFrame, Write], None]
 
 
 def run_investigation_job(spark: SparkSession, messages_path: str, output_dir: str) -> None:
     """Write the four reports as CSV, whole and in ranked order, in place of earlier ones."""
-    write_analyses(spark, messages_path, output_dir, report_tables())
+    write_analyses(spark, messages_path, output_dir, *ranked_reports())
 
 
 def run_features_job(
@@ -36,44 +45,59 @@ def run_features_job(
     burst_threshold_seconds: int = BURST_THRESHOLD_SECONDS,
 ) -> None:
     """Write gaps, durations and bursts as CSV by conversation, in place of earlier ones."""
-    write_analyses(spark, messages_path, output_dir, feature_tables(burst_threshold_seconds))
+    write_analyses(spark, messages_path, output_dir, temporal_features(burst_threshold_seconds))
+
 
+def ranked_reports() -> list[Analysis]:
+    """The four reports, which have no work in common."""
 
-def report_tables() -> dict[str, OrderedTable]:
-    return {name: report.ranked for name, report in REPORTS.items()}
+    def run(name: str, messages: DataFrame, write: Write) -> None:
+        write(name, REPORTS[name].ranked(messages))
 
+    return [Analysis([name], partial(run, name)) for name in REPORTS]
 
-def feature_tables(threshold_seconds: int = BURST_THRESHOLD_SECONDS) -> dict[str, OrderedTable]:
-    def durations(messages: DataFrame) -> DataFrame:
-        return temporal.conversation_duration(messages).orderBy(*CONVERSATION_KEY)
 
-    def bursts(messages: DataFrame) -> DataFrame:
-        return temporal.burst_activity(messages, threshold_seconds).orderBy(*CONVERSATION_KEY)
+def temporal_features(threshold_seconds: int = BURST_THRESHOLD_SECONDS) -> Analysis:
+    """Gaps, durations and bursts, for which the conversations are sized and sorted only once.
 
-    return {
-        "message_time_gaps": temporal.ordered_time_gaps,
-        "conversation_duration": durations,
-        "burst_activity": bursts,
+    The gap rows lie in ranges of conversations, so the other two tables are summed up in place. If
+    a conversation is cut into slices, partial sums are shuffled, but not the messages again.
+    """
+    require_threshold(threshold_seconds)
+    summaries = {
+        "conversation_duration": temporal.durations_in_gaps,
+        "burst_activity": partial(temporal.bursts_in_gaps, threshold_seconds=threshold_seconds),
     }
 
+    def run(messages: DataFrame, write: Write) -> None:
+        def write_summary(name: str) -> None:
+            write(name, summaries[name](gaps).orderBy(*map(F.asc_nulls_last, CONVERSATION_KEY)))
+
+        with cached(temporal.flagged_gaps(messages)) as gaps:
+            write("message_time_gaps", gaps.select(ANALYSIS_TABLES["message_time_gaps"].names))
+            run_together(gaps.sparkSession, *(partial(write_summary, name) for name in summaries))
+
+    return Analysis(["message_time_gaps", *summaries], run)
+
 
 def write_analyses(
-    spark: SparkSession, messages_path: str, output_dir: str, tables: Mapping[str, OrderedTable]
+    spark: SparkSession, messages_path: str, output_dir: str, *analyses: Analysis
 ) -> None:
-    """Load the message table once and write all ``tables`` of it at the same time.
+    """Load the message table once and run all ``analyses`` of it at the same time.
 
     If the messages are a single export without a source column, the tables get none either.
     """
+    tables = [name for analysis in analyses for name in analysis.tables]
     require_apart(spark, messages_path, output_dir, tables)
     messages, single_export = open_messages(spark, messages_path)
     omitted = ["export_id"] if single_export else []
 
-    def write(name: str) -> None:
-        write_csv(tables[name](messages).drop(*omitted), child(output_dir, name))
+    def write(name: str, table: DataFrame) -> None:
+        write_csv(table.drop(*omitted), child(output_dir, name))
 
     # From Parquet each table reads just its own columns; CSV is worth parsing only once.
     with scratch(spark), nullcontext() if is_parquet(spark, messages_path) else cached(messages):
-        run_together(spark, *(partial(write, name) for name in tables))
+        run_together(spark, *(partial(analysis.run, messages, write) for analysis in analyses))
 
 
 def read_analysis(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrace.jobs.analyses import feature_tables, report_tables, write_analyses
+from threadtrace.jobs.analyses import ranked_reports, temporal_features, write_analyses
 from threadtrace.jobs.export import (
     EXPORT_TABLES,
     MESSAGES,
@@ -51,6 +51,7 @@ def run_full_case_job(
     over.
     """
     require_apart(spark, input_path, output_dir, [*EXPORT_TABLES, *ANALYSIS_TABLES])
+    analyses = [*ranked_reports(), temporal_features(burst_threshold_seconds)]
     with scratch(spark):
         deliveries = JudgedDeliveries.of(read_deliveries(spark, input_path))
         newest = materialize(newest_per_export(deliveries.files.where("well_formed")))
@@ -59,8 +60,7 @@ def run_full_case_job(
         )
         messages = messages_in_order(current, settings, ["export_id"])
         write_export_tables(messages, ["export_id"], deliveries, partial(child, output_dir))
-    tables = report_tables() | feature_tables(burst_threshold_seconds)
-    write_analyses(spark, child(output_dir, MESSAGES), output_dir, tables)
+    write_analyses(spark, child(output_dir, MESSAGES), output_dir, *analyses)
     return control_totals(spark, output_dir)
 
 

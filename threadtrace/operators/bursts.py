@@ -20,10 +20,14 @@ from threadtrace.operators.slices import Slices, by_number
 IS_BURST = "total_messages >= 2"
 
 
-def bucket_of(seconds: int) -> Column:
-    """The bucket of a message's time, for a threshold of ``seconds``."""
+def require_threshold(seconds: int) -> None:
     if seconds < 0 or seconds != int(seconds):
         raise ValueError(f"A burst threshold is a whole number of seconds from 0, not {seconds}")
+
+
+def bucket_of(seconds: int) -> Column:
+    """The bucket of a message's time, for a threshold of ``seconds``."""
+    require_threshold(seconds)
     return time_bucket(F.col("conversation_datetime"), int(seconds)).alias("bucket")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadtrace.functions.messages import (
     HAS_SENDER,
+    HAS_TEXT,
     HAS_TIME,
     IS_DELETED,
     count_conversations,
@@ -44,9 +45,9 @@ def participant_activity(messages: DataFrame) -> DataFrame:
     return messages.where(HAS_SENDER).groupBy("sender_email").agg(*participant_measures())
 
 
-def volume_measures() -> list[Column]:
+def volume_measures(has_text: str = HAS_TEXT) -> list[Column]:
     return [
-        count_with_text().alias("message_count"),
+        count_with_text(has_text).alias("message_count"),
         count_participants().alias("participant_count"),
         F.expr("bool_or(has_deleted_in_conversation) AS has_deleted"),
     ]

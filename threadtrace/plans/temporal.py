@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threadtrace.functions.messages import (
+    HAS_TEXT,
     HAS_TIME,
     IN_CONVERSATION,
     burst_ratio,
@@ -67,16 +68,25 @@ def message_time_gaps(messages: DataFrame) -> DataFrame:
     return with_time_gaps(messages.select(*_GAP_COLUMNS, "row_num")).select(*_GAP_TABLE)
 
 
-def ordered_time_gaps(messages: DataFrame) -> DataFrame:
-    """``message_time_gaps`` in reading order; of two copies, the one that has the gap is first."""
+def ordered_time_gaps(messages: DataFrame, *carried: str) -> DataFrame:
+    """``message_time_gaps`` and the ``carried`` columns, in reading order.
+
+    Of two copies, the one that has the gap is first.
+    """
     order = map(F.asc_nulls_last, [*CONVERSATION_KEY, *TIME_ORDER])
     return (
-        with_time_gaps(messages.select(*_GAP_COLUMNS, "row_num"), in_key_order=True)
+        with_time_gaps(messages.select(*_GAP_COLUMNS, "row_num", *carried), in_key_order=True)
         .sortWithinPartitions(*order, F.desc_nulls_first("time_gap_seconds"))
-        .select(*_GAP_TABLE)
+        .select(*_GAP_TABLE, *carried)
     )
 
 
+def flagged_gaps(messages: DataFrame) -> DataFrame:
+    """``ordered_time_gaps`` with two flags, which is all that durations and bursts need besides."""
+    flagged = messages.withColumn("has_text", F.expr(HAS_TEXT))
+    return ordered_time_gaps(flagged, "has_text", "has_deleted_in_conversation")
+
+
 def with_burst_flag(gaps: DataFrame, threshold_seconds: int = BURST_THRESHOLD_SECONDS) -> DataFrame:
     """Add ``is_burst_message`` to rows that have a ``time_gap_seconds``; no gap means false."""
     is_close = F.col("time_gap_seconds") <= threshold_seconds
@@ -85,13 +95,22 @@ def with_burst_flag(gaps: DataFrame, threshold_seconds: int = BURST_THRESHOLD_SE
 
 def conversation_duration(messages: DataFrame) -> DataFrame:
     """Each conversation's first and last time and the seconds between, with its volume."""
+    return _duration_table(messages, HAS_TEXT)
+
+
+def durations_in_gaps(gaps: DataFrame) -> DataFrame:
+    """``conversation_duration`` from ``flagged_gaps``."""
+    return _duration_table(gaps, "has_text")
+
+
+def _duration_table(messages: DataFrame, has_text: str) -> DataFrame:
     duration = seconds_between(F.col("conversation_start"), F.col("conversation_end"))
     return (
         by_conversation(messages)
         .agg(
             F.expr("min(conversation_datetime) AS conversation_start"),
             F.expr("max(conversation_datetime) AS conversation_end"),
-            *volume_measures(),
+            *volume_measures(has_text),
         )
         .withColumn("conversation_duration_seconds", duration)
     )
@@ -114,17 +133,25 @@ def burst_activity(
     Empty messages can be burst messages but are not in ``total_messages``, so the ratio may exceed
     1.
     """
+    conversations = _gap_buckets(messages, threshold_seconds).groupBy(*CONVERSATION_KEY)
+    close = bursts.count_close(threshold_seconds)
+    return _burst_table(conversations, close, F.sum("with_text"), threshold_seconds)
+
+
+def bursts_in_gaps(gaps: DataFrame, threshold_seconds: int = BURST_THRESHOLD_SECONDS) -> DataFrame:
+    """``burst_activity`` from ``flagged_gaps``."""
+    conversations = by_conversation(with_burst_flag(gaps, threshold_seconds))
+    close = F.count_if("is_burst_message")
+    return _burst_table(conversations, close, count_with_text("has_text"), threshold_seconds)
+
+
+def _burst_table(
+    conversations: GroupedData, close: Column, total: Column, threshold_seconds: int
+) -> DataFrame:
+    counts = conversations.agg(close.alias("burst_message_count"), total.alias("total_messages"))
     ratio = burst_ratio(F.col("burst_message_count"), F.col("total_messages"))
     threshold = F.lit(threshold_seconds).cast("long")
-    return (
-        _gap_buckets(messages, threshold_seconds)
-        .groupBy(*CONVERSATION_KEY)
-        .agg(
-            bursts.count_close(threshold_seconds).alias("burst_message_count"),
-            F.expr("sum(with_text) AS total_messages"),
-        )
-        .withColumns({"burst_ratio": ratio, "burst_threshold_seconds": threshold})
-    )
+    return counts.withColumns({"burst_ratio": ratio, "burst_threshold_seconds": threshold})
 
 
 def burst_threshold_sweep(

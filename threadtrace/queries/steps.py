@@ -214,6 +214,7 @@ def sort_timeline(spark: SparkSession, case_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, case_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all seven analysis tables as CSV, and return their control totals."""
     output_dir = output_dir or new_work_folder(spark, "analyses")
-    tables = analyses.report_tables() | analyses.feature_tables()
-    analyses.write_analyses(spark, table_path(case_dir, "stored_messages"), output_dir, tables)
+    every = [*analyses.ranked_reports(), analyses.temporal_features()]
+    analyses.write_analyses(spark, table_path(case_dir, "stored_messages"), output_dir, *every)
+    tables = [name for analysis in every for name in analysis.tables]
     return full_case.control_totals(spark, output_dir, tables)
