@@ -11,7 +11,13 @@ from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, plain_words, prose, table
 from threadtrace.llm import ngrams
 from threadtrace.llm.kneser_ney import COMMON_NGRAMS, discounts, train_language_model
-from threadtrace.llm.perplexity import classify_quality, perplexities, remove_low_quality
+from threadtrace.llm.perplexity import (
+    SCORING_PASSES,
+    TASK_TEXT_BYTES,
+    classify_quality,
+    perplexities,
+    remove_low_quality,
+)
 from threadtrace.session import overridden
 
 
@@ -100,6 +106,23 @@ def test_sharded_joins_give_the_textbook_perplexity(spark, order):
         ) == (len(plain_words(text)), expected)
 
 
+def test_more_text_gets_more_tasks_and_the_same_scores(spark, monkeypatch):
+    random = Random(0)
+    texts = numbered(spark, [prose(random, 80)[:300] for _ in range(100)]).repartition(5, "doc_id")
+    with overridden(spark, {COMMON_NGRAMS.key: 100}):
+        model = train_language_model(texts, order=2, vocabulary_size=60)
+    tasks, deal = [], type(texts).repartitionById
+    monkeypatch.setattr(
+        type(texts), "repartitionById", lambda *call: tasks.append(call[1]) or deal(*call)
+    )
+    with overridden(spark, {SCORING_PASSES.key: 1}):
+        once = by_id(perplexities(texts, model, shards=2))
+        with overridden(spark, {TASK_TEXT_BYTES.key: 6000}):
+            copied = by_id(perplexities(texts, model, shards=2))
+    assert tasks == [2, 6] and not model.weights.where("NOT common").isEmpty()
+    assert copied == once and len(once) == 100
+
+
 def test_clean_documents_are_kept_and_junk_is_not(spark):
     random = Random(0)
     languages = ["north", "south"] * 200

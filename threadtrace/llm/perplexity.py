@@ -4,6 +4,9 @@ The model may be far larger than any machine, so it is joined to the documents'
 shard. Its common n-grams, which would be the hot keys of that join, are bounded in number and are
 looked up where the text is read. The others travel in sorted, compressed parcels of a few bytes per
 n-gram, and each shard answers with one partial sum per document. Texts are never shuffled.
+
+The shards grow in number with the model, and each is copied to more tasks as the corpus grows. So
+neither what a task holds nor what it reads grows with the data, and parcels do not get smaller.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +33,8 @@ from threadtrace.sources.workspace import materialize, scratch, shuffles_dropped
 
 # About how many n-grams of the model one task holds in memory.
 SHARD_NGRAMS = Tunable("spark.threadtrace.llm.shardNgrams", 2_000_000)
+# About how many bytes of text there are, at most, for each task of the join.
+TASK_TEXT_BYTES = Tunable("spark.threadtrace.llm.taskTextBytes", 256 << 20)
 # In how many passes the documents are scored. Only one pass's parcels are on disk at a time.
 SCORING_PASSES = Tunable("spark.threadtrace.llm.scoringPasses", 2)
 
@@ -157,23 +162,33 @@ def perplexities(
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
     passes = SCORING_PASSES.get(spark)
     own_pass = F.pmod(F.hash("doc_id", F.lit(0)), passes)
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    copies = size // (passes * shards * TASK_TEXT_BYTES.get(spark)) + 1
     with shuffles_dropped(spark):
         parts = [
-            materialize(_score(texts.where(own_pass == n), model, reader)) for n in range(passes)
+            materialize(_score(texts.where(own_pass == n), model, reader, copies))
+            for n in range(passes)
         ]
     reader.common.destroy()
     return reduce(DataFrame.union, parts)
 
 
-def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader) -> DataFrame:
+def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader, copies: int) -> DataFrame:
+    """Join each partition of ``texts`` to one of the model's ``copies``."""
     schema, shards = from_arrow_schema(_PARCEL), reader.shards
+
+    def sent_to(copy: Column, parcels: DataFrame) -> DataFrame:
+        shard = F.col("copy") * shards + F.col("shard")
+        return parcels.withColumn("copy", copy).withColumn("shard", shard).drop("copy")
+
+    rare = model.weights.where("NOT common").select("ngram", "weight")
+    of_model = rare.mapInArrow(partial(_model_parcels, shards=shards), schema)
+    of_texts = texts.mapInArrow(reader.parcels, schema)
     mean_surprise = -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
     return (
-        model.weights.where("NOT common")
-        .select("ngram", "weight")
-        .mapInArrow(partial(_model_parcels, shards=shards), schema)
-        .union(texts.mapInArrow(reader.parcels, schema))
-        .repartitionById(shards, "shard")
+        sent_to(F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), of_model)
+        .union(sent_to(F.spark_partition_id() % copies, of_texts))
+        .repartitionById(copies * shards, "shard")
         .sortWithinPartitions("shard", "kind")
         .mapInArrow(
             partial(_join_shards, document_bits=reader.document_bits),
