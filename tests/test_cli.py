@@ -94,5 +94,5 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_a_bad_setting_is_explained(spark, capsys):
     with pytest.raises(SystemExit):
-        main(["export", "--input=a", "--output=b", "--datetime-format=%c"])
-    assert "Unsupported date format '%c'" in capsys.readouterr().err
+        main(["export", "--input=a", "--output=b", "--datetime-format=%z"])
+    assert "Unsupported date format '%z'" in capsys.readouterr().err
