@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, plain_words, prose, table
 from threadtrace.llm import ngrams
-from threadtrace.llm.kneser_ney import COMMON_NGRAMS, discounts, train_language_model
+from threadtrace.llm.kneser_ney import COMMON_NGRAMS, COMMON_WORDS, discounts, train_language_model
 from threadtrace.llm.perplexity import (
     SCORING_PASSES,
     TASK_TEXT_BYTES,
@@ -106,6 +106,34 @@ def test_sharded_joins_give_the_textbook_perplexity(spark, order):
         ) == (len(plain_words(text)), expected)
 
 
+def test_every_word_seen_twice_is_known(spark):
+    texts = [" ".join(f"w{n}" for n in range(start, 20_000, 50)) for start in range(50)]
+    model = train_language_model(numbered(spark, [*texts, *texts, "once"]), order=1)
+    assert model.vocabulary.size == ngrams.FIRST_WORD - ngrams.END + 20_000
+    found = by_id(perplexities(numbered(spark, ["w0", "w9999", "w20000"]), model, shards=2))
+    assert found[0]["perplexity"] == found[1]["perplexity"] < found[2]["perplexity"]
+
+
+@pytest.mark.parametrize("bits", [20, 31])
+def test_rare_words_and_wide_tokens_give_the_textbook_perplexity(spark, monkeypatch, bits):
+    monkeypatch.setattr(ngrams.Vocabulary, "bits", bits)
+    random = Random(bits)
+    trusted = [prose(random, random.randint(0, 80)) for _ in range(120)]
+    texts = [*trusted[:10], *(prose(random, 40) for _ in range(20)), *ODD_TEXTS]
+    with overridden(spark, {COMMON_NGRAMS.key: 100, COMMON_WORDS.key: 20}):
+        model = train_language_model(numbered(spark, trusted))
+    seen = Counter(word.encode() for text in trusted for word in plain_words(text))
+    whole = ngrams.Vocabulary(pa.array([word for word, count in seen.items() if count > 1]))
+    assert len(model.vocabulary.words) == 20 and model.vocabulary.size == whole.size
+    assert model.weights.where("common").count() < len(whole.words)
+
+    textbook = TextbookModel(trusted, whole, 3)
+    found = by_id(perplexities(numbered(spark, texts), model, shards=3))
+    for number, text in enumerate(texts):
+        expected = pytest.approx(textbook.perplexity(text), rel=2e-4) if plain_words(text) else None
+        assert found[number]["perplexity"] == expected
+
+
 def test_more_text_gets_more_tasks_and_the_same_scores(spark, monkeypatch):
     random = Random(0)
     texts = numbered(spark, [prose(random, 80)[:300] for _ in range(100)]).repartition(5, "doc_id")

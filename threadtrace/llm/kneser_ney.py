@@ -21,22 +21,22 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtrace.llm.blocks import text_blocks, text_bytes
-from threadtrace.llm.ngrams import FIRST_WORD, Vocabulary
+from threadtrace.llm.ngrams import FIRST_WORD, NgramKeys, Vocabulary, sortable, with_rare_words
 from threadtrace.session import overridden
 from threadtrace.settings import Tunable
 from threadtrace.sources.workspace import materialize, release, scratch, shuffles_dropped
 
-# At most this many of the most frequent n-grams, besides the single words, are marked as common.
+# At most this many of the most frequent words are sent to every task. The others are joined.
+COMMON_WORDS = Tunable("spark.threadtrace.llm.commonWords", 1 << 20)
+# At most this many of the most frequent n-grams, besides the common words, are marked as common.
 COMMON_NGRAMS = Tunable("spark.threadtrace.llm.commonNgrams", 1 << 21)
 
 # Weights are whole numbers of this fraction of a nat, so that their sums do not depend on order.
 WEIGHT_UNIT = 2.0**-14
-# An n-gram leaves the other bits of a 64-bit number for the document that it occurs in.
-MAX_NGRAM_BITS = 56
 BLOCK_BYTES = 4 << 20
 
 # Tables of n-grams are mostly zero bytes, which the default codec does little about.
@@ -47,55 +47,68 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has ``ngram_count`` rows of (``ngram``, ``weight``, ``common``).
+    """``weights`` has ``ngram_count`` rows of the ``keys``, ``weight`` and ``common``.
 
     Every token adds ``token_weight`` besides. An unknown word also adds ``unknown_weight``, for the
-    choice among all the words that the vocabulary left out.
+    choice among all the words that the vocabulary left out. ``rare_words`` has the ``word`` and
+    ``token`` of the known words that are not common.
     """
 
     order: int
     vocabulary: Vocabulary
+    rare_words: DataFrame
     weights: DataFrame
     ngram_count: int
     token_weight: int
     unknown_weight: int
 
+    @property
+    def keys(self) -> NgramKeys:
+        return NgramKeys(self.order, self.vocabulary.bits)
+
 
 def train_language_model(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 16_000
+    trusted: DataFrame, order: int = 3, vocabulary_size: int | None = None
 ) -> LanguageModel:
     """Count every n-gram in every ``text`` of ``trusted``.
 
-    The vocabulary is the ``vocabulary_size`` most frequent words that occur at least twice, ties in
-    code point order. A null text is empty, and repeated rows count again. Without any text, all
-    tokens are equally likely.
+    The vocabulary is every word that occurs at least twice. A caller who wants a smaller model can
+    ask for only the ``vocabulary_size`` most frequent, ties in code point order. A null text is
+    empty, and repeated rows count again. Without any text, all tokens are equally likely.
     """
-    if order < 1 or order * (FIRST_WORD + vocabulary_size - 1).bit_length() > MAX_NGRAM_BITS:
-        raise ValueError(f"{order}-grams of {vocabulary_size} words exceed {MAX_NGRAM_BITS} bits")
+    if order < 1:
+        raise ValueError(f"The order must be at least 1, not {order}")
     spark = trusted.sparkSession
     with scratch(spark) as work, shuffles_dropped(spark), overridden(spark, _COMPACT_TABLES):
-        vocabulary, left_out = _choose_vocabulary(trusted, vocabulary_size)
-        counts = _count_ngrams(trusted, vocabulary, order)
+        vocabulary, rare_words, left_out = _choose_vocabulary(trusted, vocabulary_size)
+        rare_words = work.keep(rare_words)
+        keys = NgramKeys(order, vocabulary.bits)
+        texts = with_rare_words(trusted.select(text_bytes()), vocabulary, rare_words)
+        counts = _count_ngrams(texts, vocabulary, keys)
         census = _take_census(counts)
         common_from = _common_frequency(census, COMMON_NGRAMS.get(spark))
 
         def stored(level: DataFrame, is_short: bool) -> DataFrame:
             weight = F.round(F.col("weight") / WEIGHT_UNIT).cast("int").alias("weight")
-            common = F.lit(is_short) | (F.col("frequency") >= common_from)
-            return work.keep(level.select("ngram", weight, common.alias("common")))
+            if is_short:
+                common = F.col(keys.names[0]) < vocabulary.first_rare
+            else:
+                common = F.col("frequency") >= common_from
+            return work.keep(level.select(*keys.names, weight, common.alias("common")))
 
         # The empty n-gram, number 0, is the context of single words and predicts them uniformly.
         shorter = spark.range(1).selectExpr(
-            "id AS ngram", "0L AS frequency", "0D AS weight", f"1D / {vocabulary.size} AS p"
+            *(f"id AS {name}" for name in keys.names),
+            "0L AS frequency",
+            "0D AS weight",
+            f"1D / {vocabulary.size} AS p",
         )
         levels = []
         for n in range(1, order + 1):
-            discounted = _discount(counts[n], discounts(census.by_count[n]), vocabulary.bits)
+            discounted = _discount(counts[n], discounts(census.by_count[n]), keys, n)
             release(counts[n])
-            levels.append(
-                stored(_with_context_weights(shorter, discounted, vocabulary.bits), n <= 2)
-            )
-            level = _interpolate(discounted, shorter, suffix_bits=(n - 1) * vocabulary.bits)
+            levels.append(stored(_with_context_weights(shorter, discounted, keys), n <= 2))
+            level = _interpolate(discounted, shorter, keys, n)
             if n < order:
                 level = materialize(level)
                 release(discounted, shorter)
@@ -106,6 +119,7 @@ def train_language_model(
     return LanguageModel(
         order=order,
         vocabulary=vocabulary,
+        rare_words=rare_words,
         weights=reduce(DataFrame.union, levels[1:]),
         ngram_count=sum(level.total() for level in census.by_count.values()),
         token_weight=token_weight,
@@ -123,48 +137,75 @@ def discounts(ngrams_with_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _choose_vocabulary(trusted: DataFrame, size: int) -> tuple[Vocabulary, int]:
-    """The vocabulary, and how many distinct words it leaves out."""
+def _choose_vocabulary(trusted: DataFrame, size: int | None) -> tuple[Vocabulary, DataFrame, int]:
+    """The vocabulary, the table of its rare words, and how many distinct words it leaves out."""
     words = trusted.select(F.explode(F.split("text", r"[\x20\x09-\x0D]")).alias("word"))
     counted = materialize(words.where("word != ''").groupBy("word").count())
-    top = counted.where("count > 1").orderBy(F.desc("count"), "word").limit(size)
-    chosen = [bytes(word) for (word,) in top.selectExpr("binary(word)").collect()]
-    left_out = counted.count() - len(chosen)
+    known = counted.where("count > 1").selectExpr("binary(word) AS word", "count")
+    by_frequency = F.desc("count"), "word"
+    if size is not None:
+        known = known.orderBy(*by_frequency).limit(size)
+    room = COMMON_WORDS.get(trusted.sparkSession)
+    top = known.orderBy(*by_frequency).limit(room).toArrow()
+    is_rare = F.lit(False)
+    if len(top) == room:
+        word, count = (column[-1].as_py() for column in top.columns)
+        is_rare = (F.col("count") < count) | (F.col("count") == count) & (F.col("word") > word)
+    rare_words, rare_count = _number_words(known.where(is_rare), FIRST_WORD + len(top))
+    left_out = counted.count() - len(top) - rare_count
     release(counted)
-    return Vocabulary(pa.array(chosen, pa.binary())), left_out
-
-
-def _count_ngrams(trusted: DataFrame, vocabulary: Vocabulary, order: int) -> dict[int, DataFrame]:
+    common = top["word"].cast(pa.binary()).combine_chunks()
+    return Vocabulary(common, rare_count), rare_words, left_out
+
+
+def _number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Each ``word`` with a ``token`` of its own, from ``first`` on, and how many there are."""
+    # The id holds the partition above bit 33, and the row's place in it below.
+    marked = materialize(words.select("word", F.monotonically_increasing_id().alias("id")))
+    placed = marked.selectExpr("word", "shiftright(id, 33) AS part", f"id % {1 << 33} AS place")
+    starts, total = [], 0
+    for part, count in placed.groupBy("part").count().collect():
+        starts += [F.lit(part), F.lit(first + total)]
+        total += count
+    start = F.create_map(*starts)[F.col("part").cast("int")] if starts else F.lit(first)
+    return placed.select("word", (start + F.col("place")).alias("token")), total
+
+
+def _count_ngrams(
+    texts: DataFrame, vocabulary: Vocabulary, keys: NgramKeys
+) -> dict[int, DataFrame]:
     """For each order, its n-grams with their ``frequency`` and their Kneser-Ney ``count``.
 
     Below the highest order, that count is the number of different tokens seen before the n-gram.
     """
-    count_blocks = partial(_count_blocks, vocabulary=vocabulary, order=order)
+    count_blocks = partial(_count_blocks, vocabulary=vocabulary, keys=keys)
+    schema = ", ".join(f"{name} long" for name in [*keys.names, "frequency"])
     counts = {
-        order: materialize(
-            trusted.select(text_bytes())
-            .mapInArrow(count_blocks, "ngram long, frequency long")
-            .groupBy("ngram")
+        keys.order: materialize(
+            texts.mapInArrow(count_blocks, schema)
+            .groupBy(*keys.names)
             .agg(F.sum("frequency").alias("frequency"), F.sum("frequency").alias("count"))
         )
     }
-    for n in range(order - 1, 0, -1):
+    for n in range(keys.order - 1, 0, -1):
         counts[n] = materialize(
             counts[n + 1]
-            .groupBy(F.expr(f"ngram & {(1 << n * vocabulary.bits) - 1}L").alias("ngram"))
+            .withColumns(keys.suffix(n))
+            .groupBy(*keys.names)
             .agg(F.sum("frequency").alias("frequency"), F.count("*").alias("count"))
         )
     return counts
 
 
 def _count_blocks(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, order: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, keys: NgramKeys
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, BLOCK_BYTES):
-        tokens, bounds = vocabulary.encode(block["text"])
-        *_, longest = vocabulary.ngrams(tokens, bounds, order)
-        ngrams, frequencies = np.unique(np.delete(longest, bounds[:-1]), return_counts=True)
-        yield pa.record_batch({"ngram": ngrams, "frequency": frequencies})
+        tokens, bounds = vocabulary.encode_block(block)
+        *_, longest = keys.ngrams(tokens, bounds)
+        ngrams = np.delete(longest, bounds[:-1], axis=0)
+        _, firsts, frequencies = np.unique(sortable(ngrams), return_index=True, return_counts=True)
+        yield pa.record_batch([*ngrams[firsts].T, frequencies], [*keys.names, "frequency"])
 
 
 @dataclass(frozen=True)
@@ -197,51 +238,60 @@ def _common_frequency(census: _Census, room: int) -> int:
     return 1
 
 
-def _discount(counts: DataFrame, amounts: tuple[float, ...], bits: int) -> DataFrame:
+def _discount(counts: DataFrame, amounts: tuple[float, ...], keys: NgramKeys, n: int) -> DataFrame:
     """Give each n-gram its ``odds``: what is left of its count, over all its context gave up.
 
     ``backoff`` is the share of the probability that the context leaves to the shorter one.
     """
-    context = Window.partitionBy("context")
-    discount = F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
-    given_up = sum(
-        amount * F.count_if(F.least("count", F.lit(3)) == count).over(context)
-        for count, amount in enumerate(amounts, 1)
-    )
-    # Shuffled first, or the window's working columns would travel too.
-    by_context = counts.withColumn("context", F.shiftright("ngram", bits)).repartition("context")
+    kind = F.least("count", F.lit(3))
+    totals = {"total": F.sum("count")} | {f"with_{k}": F.count_if(kind == k) for k in (1, 2, 3)}
+    if n == 1:
+        # All words share the empty context, which a window would gather in one task.
+        summed = counts.crossJoin(F.broadcast(counts.agg(*_named(totals))))
+    else:
+        context = {f"context_{name}": column for name, column in keys.context().items()}
+        window = Window.partitionBy(*context)
+        # Shuffled first, or the window's working columns would travel too.
+        by_context = counts.withColumns(context).repartition(*context)
+        summed = by_context.withColumns({name: sum_.over(window) for name, sum_ in totals.items()})
+    discount = F.lit(list(amounts))[kind - 1]
+    given_up = sum(amount * F.col(f"with_{k}") for k, amount in enumerate(amounts, 1))
     return materialize(
-        by_context.select(
-            "ngram",
+        summed.select(
+            *keys.names,
             "frequency",
             ((F.col("count") - discount) / given_up).cast("float").alias("odds"),
-            (given_up / F.sum("count").over(context)).cast("float").alias("backoff"),
+            (given_up / F.col("total")).cast("float").alias("backoff"),
         )
     )
 
 
-def _interpolate(discounted: DataFrame, shorter: DataFrame, suffix_bits: int) -> DataFrame:
+def _interpolate(discounted: DataFrame, shorter: DataFrame, keys: NgramKeys, n: int) -> DataFrame:
     """Each n-gram's probability ``p`` and its own term of the ``weight``.
 
-    No key is hot: a suffix or a context is shared by at most one n-gram for each token.
+    A suffix or a context is shared by at most one n-gram for each token, however frequent it is.
     """
-    suffixes = shorter.selectExpr("ngram AS suffix", "p AS lower")
-    ends_in_suffix = F.expr(f"ngram & {(1 << suffix_bits) - 1}L = suffix")
+    suffixes = shorter.selectExpr(*(f"{key} AS suffix_{key}" for key in keys.names), "p AS lower")
+    ends_in_suffix = [part == F.col(f"suffix_{key}") for key, part in keys.suffix(n - 1).items()]
     return discounted.join(suffixes, ends_in_suffix).selectExpr(
-        "ngram",
+        *keys.names,
         "frequency",
         "float(log1p(odds / lower)) AS weight",
         "float(backoff * (odds + lower)) AS p",
     )
 
 
-def _with_context_weights(level: DataFrame, longer: DataFrame, bits: int) -> DataFrame:
+def _with_context_weights(level: DataFrame, longer: DataFrame, keys: NgramKeys) -> DataFrame:
     """Add to each n-gram's ``weight`` its term as the context of the ``longer`` ones."""
-    contexts = longer.groupBy(F.shiftright("ngram", bits).alias("ngram")).agg(
+    contexts = longer.groupBy(*_named(keys.context())).agg(
         F.sum("frequency").alias("frequency"), F.log(F.max("backoff")).alias("weight")
     )
     return (
         contexts.unionByName(level.select(*contexts.columns))
-        .groupBy("ngram")
+        .groupBy(*keys.names)
         .agg(F.max("frequency").alias("frequency"), F.sum("weight").alias("weight"))
     )
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -1,16 +1,20 @@
-"""Turn texts into n-grams that are single 64-bit numbers, exactly and without collisions."""
+"""Turn texts into n-grams that are packed into 64-bit numbers, exactly and without collisions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from threadtrace.llm.blocks import bounds_of, split_words
+from threadtrace.llm.blocks import bounds_of, split_words, text_blocks
 
 # A word's shape has one bit for each of these kinds of character in it, and one for any other.
 _KINDS = (
@@ -29,32 +33,54 @@ FIRST_WORD = FIRST_SHAPE + 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Known ``words`` are tokens of their own. Any other word is the token of its shape.
+    """Known words are tokens of their own. Any other word is the token of its shape.
 
     So an unknown name, ``BUY!!`` and ``|`` stay different. A word that only repeats the one before
     is unknown too, as ``STUTTER``; else a frequent word said a thousand times would pass for
     fluent.
+
+    Only the common ``words`` are held here. Another ``rare_count`` are known as well, but lie in a
+    table, from which ``with_rare_words`` brings each text those that it needs.
     """
 
     words: pa.Array
+    rare_count: int = 0
+
+    @property
+    def first_rare(self) -> int:
+        return FIRST_WORD + len(self.words)
 
     @property
     def size(self) -> int:
         """How many tokens can be predicted."""
-        return FIRST_WORD + len(self.words) - END
+        return self.first_rare + self.rare_count - END
 
     @property
     def bits(self) -> int:
-        return (FIRST_WORD + len(self.words) - 1).bit_length()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return (self.first_rare + self.rare_count - 1).bit_length()
+
+    def tokens_of(self, distinct: pa.Array, rare: pa.Array | None = None) -> np.ndarray:
+        """The token of each of some ``distinct`` words."""
+        tokens = FIRST_SHAPE + _shapes(distinct)
+        known = [(self.words, np.arange(FIRST_WORD, self.first_rare))]
+        if rare is not None:
+            known.append((rare.field("word"), rare.field("token").to_numpy()))
+        for words, numbers in known:
+            places = pc.index_in(words, distinct).fill_null(-1).to_numpy()
+            tokens[places[places >= 0]] = numbers[places >= 0]
+        return tokens
+
+    def encode_block(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for rows of ``with_rare_words``."""
+        return self.encode(block["text"], block["rare"].flatten() if self.rare_count else None)
+
+    def encode(
+        self, texts: pa.Array, rare: pa.Array | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, each between ``START`` and ``END``, and the texts' bounds."""
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
-        known = pc.index_in(distinct.dictionary, self.words).fill_null(-1).to_numpy()
-        token_of = np.where(
-            known < 0, FIRST_SHAPE + _shapes(distinct.dictionary), FIRST_WORD + known
-        )
+        token_of = self.tokens_of(distinct.dictionary, rare)
         indices = distinct.indices.to_numpy()
         stutters = np.diff(indices, prepend=-1, append=-1) == 0
         stutters[words.bounds] = False
@@ -63,18 +89,93 @@ class Vocabulary:
         framed = np.insert(tokens, edges, np.tile([START, END], len(texts)))
         return framed, words.bounds + 2 * np.arange(len(words.bounds))
 
-    def ngrams(self, tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 to ``order``, the n-gram that ends at each token, padded with ``START``.
-
-        The last token is in the lowest bits, so an n-gram's context is ``ngram >> bits``.
-        """
-        grams = tokens.astype(np.int64)
-        yield grams
-        for _ in range(order - 1):
-            contexts = np.roll(grams, 1)
-            contexts[bounds[:-1]] = grams[bounds[:-1]]
-            grams = contexts << self.bits | tokens
+
+def with_rare_words(texts: DataFrame, vocabulary: Vocabulary, rare_words: DataFrame) -> DataFrame:
+    """Give each UTF-8 ``text`` the list ``rare`` of its (``word``, ``token``) in ``rare_words``.
+
+    This shuffles the texts, so it is left out if all known words are common.
+    """
+    if not vocabulary.rare_count:
+        return texts
+    # Rows that share a key share a list, and words that a text does not need do it no harm.
+    keyed = texts.withColumn("key", F.xxhash64(*texts.columns))
+    found = (
+        keyed.mapInArrow(partial(_uncommon_words, vocabulary=vocabulary), "key long, word binary")
+        .join(rare_words, "word")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("word", "token")).alias("rare"))
+    )
+    return keyed.join(found, "key", "left").drop("key")
+
+
+def _uncommon_words(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words = split_words(block["text"])
+        distinct = words.values.dictionary_encode()
+        uncommon = is_unknown(vocabulary.tokens_of(distinct.dictionary))
+        keys = np.repeat(block["key"].to_numpy(), np.diff(words.bounds))
+        pairs = pa.table({"key": keys, "word": words.values})
+        pairs = pairs.filter(uncommon[distinct.indices.to_numpy()])
+        yield from pairs.group_by(["key", "word"], use_threads=False).aggregate([]).to_batches()
+
+
+@dataclass(frozen=True)
+class NgramKeys:
+    """Packs up to ``order`` tokens of ``bits`` each into as many 64-bit columns as they need.
+
+    The last token is in the lowest bits of the first column. In an array, an n-gram is a row.
+    """
+
+    order: int
+    bits: int
+
+    @property
+    def names(self) -> list[str]:
+        return [f"ngram_{n}" for n in range(-(-self.order // self._per_column))]
+
+    @property
+    def _per_column(self) -> int:
+        return 63 // self.bits
+
+    def ngrams(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """For n from 1 to ``order``, the n-gram that ends at each token, padded with ``START``."""
+        grams = np.zeros((len(tokens), len(self.names)), np.int64)
+        earlier = tokens.astype(np.int64)
+        for back in range(self.order):
+            column, place = divmod(back, self._per_column)
+            grams = grams.copy()
+            grams[:, column] |= earlier << place * self.bits
             yield grams
+            earlier = np.roll(earlier, 1)
+            earlier[bounds[:-1]] = START
+
+    def suffix(self, length: int) -> dict[str, Column]:
+        """The columns of an n-gram's last ``length`` tokens."""
+        return self._repacked(range(length))
+
+    def context(self) -> dict[str, Column]:
+        """The columns of an n-gram without its last token."""
+        return self._repacked(range(1, self.order))
+
+    def _repacked(self, kept: Sequence[int]) -> dict[str, Column]:
+        columns = dict.fromkeys(self.names, "bigint(0)")
+        for name, some in zip(self.names, batched(kept, self._per_column)):
+            places = (divmod(back, self._per_column) for back in some)
+            columns[name] = " | ".join(
+                f"shiftleft(shiftright({self.names[column]}, {old * self.bits})"
+                f" & {(1 << self.bits) - 1}L, {new * self.bits})"
+                for new, (column, old) in enumerate(places)
+            )
+        return {name: F.expr(packed) for name, packed in columns.items()}
+
+
+def sortable(ngrams: np.ndarray) -> np.ndarray:
+    """One value for each n-gram, by which it can be sorted and searched."""
+    if ngrams.shape[1] == 1:
+        return ngrams[:, 0]
+    return np.ascontiguousarray(ngrams, ">i8").view(f"S{8 * ngrams.shape[1]}")[:, 0]
 
 
 def is_unknown(tokens: np.ndarray) -> np.ndarray:

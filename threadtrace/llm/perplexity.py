@@ -3,7 +3,8 @@
 The model may be far larger than any machine, so it is joined to the documents' n-grams shard by
 shard. Its common n-grams, which would be the hot keys of that join, are bounded in number and are
 looked up where the text is read. The others travel in sorted, compressed parcels of a few bytes per
-n-gram, and each shard answers with one partial sum per document. Texts are never shuffled.
+n-gram, and each shard answers with one partial sum per document. Texts are shuffled only if the
+vocabulary has outgrown its list of common words, to meet the rare words that they hold.
 
 The shards grow in number with the model, and each is copied to more tasks as the corpus grows. So
 neither what a task holds nor what it reads grows with the data, and parcels do not get smaller.
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from threadtrace.llm.blocks import Shipped, bounds_of, text_blocks, text_bytes
 from threadtrace.llm.joins import salted_lookup, unused_name, with_ids
 from threadtrace.llm.kneser_ney import BLOCK_BYTES, WEIGHT_UNIT, LanguageModel, train_language_model
-from threadtrace.llm.ngrams import Vocabulary, is_unknown
+from threadtrace.llm.ngrams import NgramKeys, Vocabulary, is_unknown, sortable, with_rare_words
 from threadtrace.settings import Tunable
 from threadtrace.sources.workspace import materialize, scratch, shuffles_dropped
 
@@ -49,7 +50,7 @@ _PARCEL = pa.schema(
         "doc_ids": pa.list_(pa.int64()),
     }
 )
-_DOCUMENT_BITS = 16
+_BLOCK_ROWS = 1 << 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,7 +73,7 @@ def classify_quality(
     documents: DataFrame,
     trusted_ids: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 16_000,
+    vocabulary_size: int | None = None,
     threshold: Threshold = Threshold(),
 ) -> DataFrame:
     """Give each ``doc_id`` of (``doc_id``, ``text``, ``lang``) its ``perplexity``, and a verdict.
@@ -150,13 +151,13 @@ def perplexities(
     shards = shards or max(
         model.ngram_count // SHARD_NGRAMS.get(spark) + 1, 2 * spark.sparkContext.defaultParallelism
     )
-    common = model.weights.where("common").select("ngram", "weight").toArrow()
+    common = model.weights.where("common").select(*model.keys.names, "weight").toArrow()
     reader = _TextReader(
         model.vocabulary,
-        model.order,
+        model.keys,
         model.token_weight,
         model.unknown_weight,
-        Shipped(spark, _Weights.of(*(c.to_numpy() for c in common.columns))),
+        Shipped(spark, _Weights.of_table(common)),
         shards,
     )
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
@@ -181,8 +182,9 @@ def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader, copies:
         shard = F.col("copy") * shards + F.col("shard")
         return parcels.withColumn("copy", copy).withColumn("shard", shard).drop("copy")
 
-    rare = model.weights.where("NOT common").select("ngram", "weight")
+    rare = model.weights.where("NOT common").select(*model.keys.names, "weight")
     of_model = rare.mapInArrow(partial(_model_parcels, shards=shards), schema)
+    texts = with_rare_words(texts, model.vocabulary, model.rare_words)
     of_texts = texts.mapInArrow(reader.parcels, schema)
     mean_surprise = -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
     return (
@@ -191,7 +193,7 @@ def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader, copies:
         .repartitionById(copies * shards, "shard")
         .sortWithinPartitions("shard", "kind")
         .mapInArrow(
-            partial(_join_shards, document_bits=reader.document_bits),
+            partial(_join_shards, key_columns=len(model.keys.names)),
             "doc_id long, weight long, words long, texts long",
         )
         .groupBy("doc_id")
@@ -211,20 +213,28 @@ class _Weights:
 
     @classmethod
     def of(cls, ngrams: np.ndarray, weights: np.ndarray) -> _Weights:
-        order = np.argsort(ngrams)
-        # A last key that no n-gram reaches keeps every search within the array.
-        return cls(np.append(ngrams[order], np.iinfo(np.int64).max), weights[order])
+        order = np.argsort(sortable(ngrams))
+        return cls(ngrams[order], weights[order])
+
+    @classmethod
+    def of_table(cls, rows: pa.Table) -> _Weights:
+        *keys, weights = (column.to_numpy() for column in rows.columns)
+        return cls.of(np.column_stack(keys), weights)
+
+    @cached_property
+    def _sorted(self) -> np.ndarray:
+        return sortable(self.ngrams)
 
     def add_up(
-        self, occurrences: np.ndarray, document_bits: int, documents: int
+        self, ngrams: np.ndarray, owners: np.ndarray, documents: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's sum over the occurrences that this part knows, and the other ones."""
-        ngrams = occurrences >> document_bits
-        places = np.searchsorted(self.ngrams, ngrams)
-        known = self.ngrams[places] == ngrams
-        owners = occurrences[known] & (1 << document_bits) - 1
-        sums = np.bincount(owners, self.weights[places[known]], documents)
-        return sums.astype(np.int64), occurrences[~known]
+        """Each document's sum over the occurrences that this part knows, and which it does not."""
+        wanted = sortable(ngrams)
+        places = np.searchsorted(self._sorted, wanted)
+        known = places < len(self._sorted)
+        known[known] = self._sorted[places[known]] == wanted[known]
+        sums = np.bincount(owners[known], self.weights[places[known]], documents)
+        return sums.astype(np.int64), ~known
 
 
 @dataclass(frozen=True)
@@ -232,75 +242,79 @@ class _TextReader:
     """Turns texts into parcels. An occurrence is an n-gram and its text's place in the block."""
 
     vocabulary: Vocabulary
-    order: int
+    keys: NgramKeys
     token_weight: int
     unknown_weight: int
     common: Shipped[_Weights]
     shards: int
 
-    @property
-    def document_bits(self) -> int:
-        return min(_DOCUMENT_BITS, 63 - self.order * self.vocabulary.bits)
-
     def parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = self.document_bits
-        for block in text_blocks(batches, BLOCK_BYTES, 1 << bits):
+        for block in text_blocks(batches, BLOCK_BYTES, _BLOCK_ROWS):
             doc_ids = np.array(block["doc_id"].to_pylist(), object)
-            sums, words, open_ = self._look_up_common(block["text"])
+            sums, words, ngrams, places = self._look_up_common(block)
             rows = []
             # Nothing is dealt by its place in the block, so a retried task may form other blocks.
             for shard, chosen in _deal(block["doc_id"].fill_null(0).to_numpy(), self.shards):
                 values, owners = _pack(np.append(sums[chosen], words[chosen])), doc_ids[chosen]
                 rows.append({"shard": shard, "kind": _SETTLED, "values": values, "doc_ids": owners})
-            for shard, chosen in _deal(open_ >> bits, self.shards):
-                places = open_[chosen] & (1 << bits) - 1
-                present = np.bincount(places, minlength=len(block)) > 0
-                renumbered = open_[chosen] - places + bounds_of(present)[places]
-                keys, owners = _pack(np.diff(renumbered, prepend=0)), doc_ids[present]
-                rows.append({"shard": shard, "kind": _OCCURRENCES, "keys": keys, "doc_ids": owners})
+            for shard, chosen in _deal(ngrams.sum(axis=1), self.shards):
+                present = np.bincount(places[chosen], minlength=len(block)) > 0
+                rows.append(
+                    {
+                        "shard": shard,
+                        "kind": _OCCURRENCES,
+                        "keys": _pack_ngrams(ngrams[chosen]),
+                        "values": _pack(bounds_of(present)[places[chosen]]),
+                        "doc_ids": doc_ids[present],
+                    }
+                )
             yield pa.RecordBatch.from_pylist(rows, _PARCEL)
 
-    def _look_up_common(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's weight so far and its words, and the sorted occurrences still open."""
-        tokens, bounds = self.vocabulary.encode(texts)
+    def _look_up_common(self, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Each text's weight so far and its words, and the n-grams still open with their places."""
+        tokens, bounds = self.vocabulary.encode_block(block)
         words = np.diff(bounds) - 2
         unknown = np.diff(bounds_of(is_unknown(tokens))[bounds])
         sums = (words + 1) * self.token_weight + unknown * self.unknown_weight
-        places, open_ = np.repeat(np.arange(len(texts)), words + 2), []
-        for ngrams in self.vocabulary.ngrams(tokens, bounds, self.order):
-            occurrences = np.sort(ngrams << self.document_bits | places)
-            found, missing = self.common.value.add_up(occurrences, self.document_bits, len(texts))
+        places, open_ = np.repeat(np.arange(len(block), dtype=np.int32), words + 2), []
+        common = self.common.value
+        for unsorted in self.keys.ngrams(tokens, bounds):
+            order = np.argsort(sortable(unsorted))
+            ngrams, owners = unsorted[order], places[order]
+            found, missing = common.add_up(ngrams, owners, len(block))
             sums += found
-            # All single words are common, so one that is missing was never seen.
-            open_.append(missing if open_ else missing[:0])
-        return sums, words, np.concatenate(open_)
+            if not open_:
+                # A single token that is missing was never seen, unless it is a rare word.
+                missing &= ngrams[:, 0] >= self.vocabulary.first_rare
+            open_.append((ngrams[missing], owners[missing]))
+        return sums, words, *map(np.concatenate, zip(*open_))
 
 
 def _model_parcels(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     # Many batches at a time, so that a parcel is large enough to compress well.
     for _, some in groupby(enumerate(batches), lambda numbered: numbered[0] // 100):
         rows = pa.Table.from_batches([batch for _, batch in some])
-        part = _Weights.of(rows["ngram"].to_numpy(), rows["weight"].to_numpy())
+        part = _Weights.of_table(rows)
         parcels = [
             {
                 "shard": shard,
                 "kind": _MODEL,
-                "keys": _pack(np.diff(part.ngrams[chosen], prepend=0)),
+                "keys": _pack_ngrams(part.ngrams[chosen]),
                 "values": _pack(part.weights[chosen]),
             }
-            for shard, chosen in _deal(part.ngrams[:-1], shards)
+            for shard, chosen in _deal(part.ngrams.sum(axis=1), shards)
         ]
         yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
 
-def _join_shards(batches: Iterable[pa.RecordBatch], document_bits: int) -> Iterator[pa.RecordBatch]:
+def _join_shards(batches: Iterable[pa.RecordBatch], key_columns: int) -> Iterator[pa.RecordBatch]:
     """Hold one shard of the model at a time, and stream its occurrences past it."""
     parcels = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
     for _, of_shard in groupby(parcels, lambda parcel: parcel["shard"]):
         model = None
         for kind, alike in groupby(of_shard, lambda parcel: parcel["kind"]):
             if kind == _MODEL:
-                parts = [(_unpack(one["keys"]).cumsum(), _unpack(one["values"])) for one in alike]
+                parts = [_opened(one, key_columns) for one in alike]
                 model = _Weights.of(*map(np.concatenate, zip(*parts)))
                 del parts
             elif kind == _SETTLED:
@@ -308,8 +322,7 @@ def _join_shards(batches: Iterable[pa.RecordBatch], document_bits: int) -> Itera
                     yield _sums(one["doc_ids"], *_unpack(one["values"]).reshape(2, -1), texts=1)
             elif model:
                 for one in alike:
-                    occurrences = _unpack(one["keys"]).cumsum()
-                    weights, _ = model.add_up(occurrences, document_bits, len(one["doc_ids"]))
+                    weights, _ = model.add_up(*_opened(one, key_columns), len(one["doc_ids"]))
                     yield _sums(one["doc_ids"], weights, np.zeros_like(weights), texts=0)
 
 
@@ -329,6 +342,16 @@ def _deal(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
         yield shard, order[bounds[shard] : bounds[shard + 1]]
 
 
+def _pack_ngrams(ngrams: np.ndarray) -> bytes:
+    return _pack(np.diff(ngrams.T, prepend=0).ravel())
+
+
+def _opened(parcel: dict, key_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """A parcel's n-grams, and the number that goes with each."""
+    steps = _unpack(parcel["keys"]).reshape(key_columns, -1)
+    return steps.cumsum(axis=1).T, _unpack(parcel["values"])
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers. Their first bytes go together, then their second, and so on."""
     packer = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(numbers))
