@@ -50,6 +50,23 @@ def test_insults_are_found_wherever_they_stand(spark, model):
     assert [found[n]["predicted"] for n in (0, 1)] == [0, 1]
 
 
+@pytest.mark.parametrize("abuse", ["go soak yourself", "zug", "zq", "q"])
+def test_phrases_of_harmless_words_and_short_words_are_learned(spark, abuse):
+    random, texts = Random(3), []
+    toxic = [int(n % 4 == 0) for n in range(500)]
+    for is_toxic in toxic:
+        words = prose(random, random.randint(20, 200)).split()
+        added = ["go soak", "soak yourself", *[abuse] * is_toxic]
+        for place, phrase in zip(random.sample(range(len(words)), 3), added):
+            words[place] += f" {phrase}"
+        texts.append(" ".join(words))
+    rows = numbered(spark, texts)
+    model = train_toxicity_model(rows, labels(spark, list(enumerate(toxic[:300]))))
+    found = by_id(score_toxicity(rows, model))
+    assert [found[n]["predicted"] for n in range(300, 500)] == toxic[300:]
+    assert {found[n]["worst_window"] for n in range(300, 500, 4)} == {abuse}
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "字" * 5000), (None, "字" * 5000)]
     found = score_toxicity(documents(spark, rows), model).selectExpr(

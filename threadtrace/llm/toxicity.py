@@ -6,6 +6,9 @@ yet most of a toxic document is ordinary: so the toxic dictionary learns from th
 toxic documents apart, and windows are as short as a word, lest a few bad words drown in their
 surroundings. Matches are by substring, so unseen inflections and compounds count too. Scoring needs
 no shuffle.
+
+Abuse can also be made of harmless words. So the overlapping phrases of a few consecutive words are
+windows too, with a pair of dictionaries and weights of their own.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from threadtrace.sources.workspace import materialize, scratch
 
 # A longer word, as in scripts without spaces, is covered by windows that overlap by half.
 WINDOW_BYTES = 24
+# A phrase has from two to this many words. A longer one is covered by those that overlap in it.
+PHRASE_WORDS = 3
 # Pairs of the most bytes that a window may cost with the toxic dictionary, and the least margin.
 # Calibration gives each pair a weight, for the number of a document's windows that meet it.
 THRESHOLDS = tuple(product((3, 4, 6), (1, 2, 3, 4, 6)))
@@ -36,6 +41,8 @@ _BLOCK_BYTES = 8 << 20
 # zstandard does not look for matches in the last bytes of its input, nor in very short input.
 _FILLER = bytes(24)
 _FRAGMENT_BYTES = (6, 8)
+# Fills a short window up to one fragment, which is also long enough to match. No word has these.
+_PADDING = b"#$%"
 _MIN_LIFT = 8
 _MAX_CHANCE = 1e-3
 _FALSE_DISCOVERIES = 0.5
@@ -64,6 +71,7 @@ class ToxicityModel:
     """``weights`` turn a document's evidence into the log odds that it is toxic."""
 
     dictionaries: Dictionaries
+    phrase_dictionaries: Dictionaries
     weights: np.ndarray
 
 
@@ -155,9 +163,38 @@ class _Windows(NamedTuple):
             start = number[later] * stride
             distinct[later] = spaced[source[later]].as_buffer()[start:][:WINDOW_BYTES].to_pybytes()
         firsts = bounds_of(counts)
+        shortest = min(_FRAGMENT_BYTES)
+        for short in firsts[:-1][pc.binary_length(spaced).to_numpy() < shortest]:
+            distinct[short] = (distinct[short] + _PADDING)[:shortest]
         pair, window = expand_ranges(firsts[word], firsts[word + 1])
         return cls(distinct.tolist(), text[pair], window, len(texts))
 
+    @classmethod
+    def of_phrases(cls, texts: pa.Array, dictionary: bytes | None = None) -> _Windows:
+        """The phrases that ``dictionary`` could match across spaces, or else those that recur."""
+        words = folded_words(texts)
+        encoded = words.values.dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        linked = np.diff(owners, append=-1) == 0
+        if dictionary is not None:
+            linked &= _spanned(encoded, dictionary)
+
+        starts, numbers, distinct, pairs = np.arange(len(codes)), codes, [], []
+        for last in range(1, PHRASE_WORDS):
+            goes_on = linked[starts + last - 1]
+            starts = starts[goes_on]
+            keys = numbers[goes_on].astype(np.int64) << 32 | codes[starts + last]
+            if dictionary is None:
+                recurs = _recurring(keys)
+                starts, keys = starts[recurs], keys[recurs]
+            _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+            text, phrase = np.divmod(_distinct(owners[starts] << 32 | numbers), 1 << 32)
+            pairs.append((text, len(distinct) + phrase))
+            parts = (words.values.take(starts[firsts] + n) for n in range(last + 1))
+            distinct += pc.binary_join_element_wise(b"", *parts, b"", b" ").to_pylist()
+        return cls(distinct, *map(np.concatenate, zip(*pairs)), len(texts))
+
     def texts_holding(self, chosen: np.ndarray) -> np.ndarray:
         """For each distinct window, how many of the ``chosen`` texts hold it."""
         return np.bincount(self.window[chosen[self.text]], minlength=len(self.distinct))
@@ -181,17 +218,45 @@ class _Windows(NamedTuple):
         return np.column_stack([np.ones(self.texts), np.log1p(length / 100), *np.log1p(counts)])
 
 
+def _spanned(words: pa.DictionaryArray, dictionary: bytes) -> np.ndarray:
+    """Whether ``dictionary`` has the space after each word, with two bytes on either side."""
+
+    def two_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return data[places].astype(np.uint32) << 8 | data[places + 1]
+
+    content = np.frombuffer(dictionary, np.uint8)
+    spaces = np.flatnonzero(content[2:-2] == ord(" ")) + 2
+    known = two_bytes(content, spaces - 2) << 16 | two_bytes(content, spaces + 1)
+    spelled = np.frombuffer(b" ".join([b"", *words.dictionary.to_pylist(), b""]), np.uint8)
+    spaces, codes = np.flatnonzero(spelled == ord(" ")), words.indices.to_numpy()
+    heads, tails = two_bytes(spelled, spaces[:-1] + 1), two_bytes(spelled, spaces[1:] - 2)
+    return _among(tails[codes] << 16 | np.roll(heads[codes], -1), known)
+
+
+def _examine(
+    texts: pa.Array, for_words: Dictionaries, for_phrases: Dictionaries
+) -> tuple[np.ndarray, ...]:
+    """Each text's evidence, then the text, window and margin of all suspect words and phrases."""
+    words, phrases = _Windows.of(texts), _Windows.of_phrases(texts, for_phrases.toxic)
+    evidence, found = [], []
+    for windows, dictionaries in ((words, for_words), (phrases, for_phrases)):
+        text, window, _, margin = suspects = windows.suspects(dictionaries)
+        evidence.append(windows.evidence(suspects))
+        found.append((text, np.array(windows.distinct, object)[window], margin))
+    both = np.hstack([evidence[0], evidence[1][:, -len(THRESHOLDS) :]])
+    return both, *map(np.concatenate, zip(*found))
+
+
 def _score_block(texts: pa.Array, model: ToxicityModel) -> dict[str, object]:
-    windows = _Windows.of(texts)
-    text, window, _, margin = suspects = windows.suspects(model.dictionaries)
+    evidence, text, window, margin = _examine(texts, model.dictionaries, model.phrase_dictionaries)
     highest = np.zeros(len(texts), np.int32)
     np.maximum.at(highest, text, margin)
     worst: list[str | None] = [None] * len(texts)
     for top in np.flatnonzero(margin == highest[text]):
-        spelling = windows.distinct[window[top]].decode(errors="ignore").strip()
+        spelling = window[top].rstrip(_PADDING).decode(errors="ignore").strip()
         worst[text[top]] = min(spelling, worst[text[top]] or spelling)
     return {
-        "score": _logistic((windows.evidence(suspects) * model.weights).sum(axis=1)),
+        "score": _logistic((evidence * model.weights).sum(axis=1)),
         "worst_window": worst,
         "worst_margin": np.ma.masked_equal(highest, 0),
     }
@@ -203,23 +268,25 @@ def fit(
     """Fit a sample that was drawn from ``class_sizes`` toxic and ordinary documents."""
     original = _are_originals(texts)
     texts, toxic = texts.filter(original), toxic[original]
-    windows = _Windows.of(texts)
-    train = partial(
-        _train_dictionaries, windows, _fragments(windows.distinct), size=dictionary_bytes
-    )
+    windows, phrases = _Windows.of(texts), _Windows.of_phrases(texts)
+    fragments = _fragments(windows.distinct)
+
+    def train(chosen: np.ndarray) -> tuple[Dictionaries, Dictionaries]:
+        classes = toxic & chosen, ~toxic & chosen
+        for_words, telling = _train_dictionaries(windows, fragments, *classes, dictionary_bytes)
+        return for_words, _train_on_phrases(texts, phrases, telling, *classes, dictionary_bytes)
+
     fold = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
-    evidence = np.empty((len(toxic), 2 + len(THRESHOLDS)))
+    evidence = np.empty((len(toxic), 2 + 2 * len(THRESHOLDS)))
     for held_out in (fold == number for number in range(_FOLDS)):
-        unseen = _Windows.of(texts.filter(held_out))
-        dictionaries = train(toxic & ~held_out, ~toxic & ~held_out)
-        evidence[held_out] = unseen.evidence(unseen.suspects(dictionaries))
+        evidence[held_out], *_ = _examine(texts.filter(held_out), *train(~held_out))
 
     weights = np.zeros(evidence.shape[1])
     if toxic.any() and not toxic.all():
         weights = _calibrate(evidence, toxic)
         weights[0] -= np.log(toxic.sum() / (~toxic).sum())
     weights[0] += np.log((class_sizes.get(True, 0) + 0.5) / (class_sizes.get(False, 0) + 1))
-    return ToxicityModel(train(toxic, ~toxic), weights)
+    return ToxicityModel(*train(np.ones_like(toxic)), weights)
 
 
 def _are_originals(texts: pa.Array) -> np.ndarray:
@@ -260,8 +327,8 @@ def _train_dictionaries(
     toxic: np.ndarray,
     ordinary: np.ndarray,
     size: int,
-) -> Dictionaries:
-    """Train on the texts marked in ``toxic`` and ``ordinary``.
+) -> tuple[Dictionaries, set[bytes]]:
+    """Train on the texts marked in ``toxic`` and ``ordinary``, and name the telling words.
 
     A window sets toxic texts apart if one of its fragments is several times as frequent in them,
     and not by chance. The ordinary dictionary has no room for all windows, and takes first those
@@ -277,12 +344,39 @@ def _train_dictionaries(
     is_telling = np.bincount(owner[telling[fragment]], minlength=len(in_toxic)) > 0
     is_telling &= in_toxic * in_ordinary.sum() > _MIN_LIFT * in_ordinary * in_toxic.sum()
     toxic_dictionary = _train_dictionary(windows.distinct, in_toxic * is_telling, size)
+    ordinary_dictionary = _train_ordinary(windows.distinct, in_ordinary, toxic_dictionary, size)
+    words = {windows.distinct[n].rstrip(_PADDING).strip() for n in np.flatnonzero(is_telling)}
+    return Dictionaries(toxic_dictionary, ordinary_dictionary), words
+
 
+def _train_on_phrases(
+    texts: pa.Array,
+    phrases: _Windows,
+    telling_words: set[bytes],
+    toxic: np.ndarray,
+    ordinary: np.ndarray,
+    size: int,
+) -> Dictionaries:
+    """Train on the phrases that set toxic texts apart as a whole, though none of their words do."""
+    in_toxic, in_ordinary = phrases.texts_holding(toxic), phrases.texts_holding(ordinary)
+    share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_ordinary.sum() + 2)
+    for n in np.flatnonzero(in_toxic):
+        if not telling_words.isdisjoint(phrases.distinct[n].split()):
+            in_toxic[n] = 0
+    is_telling = _overrepresented(in_toxic, in_ordinary, share)
+    dictionary = _train_dictionary(phrases.distinct, in_toxic * is_telling, size)
+    alike = _Windows.of_phrases(texts.filter(ordinary), dictionary)
+    counts = np.bincount(alike.window)
+    return Dictionaries(dictionary, _train_ordinary(alike.distinct, counts, dictionary, size))
+
+
+def _train_ordinary(
+    windows: list[bytes], in_ordinary: np.ndarray, toxic_dictionary: bytes, size: int
+) -> bytes:
     seen = np.flatnonzero(in_ordinary)
-    ordinary_windows = [windows.distinct[n] for n in seen]
+    ordinary_windows = [windows[n] for n in seen]
     costs = _compressed_sizes(toxic_dictionary, ordinary_windows)
-    priority = in_ordinary[seen] * 8.0**-costs
-    return Dictionaries(toxic_dictionary, _train_dictionary(ordinary_windows, priority, size))
+    return _train_dictionary(ordinary_windows, in_ordinary[seen] * 8.0**-costs, size)
 
 
 def _overrepresented(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
@@ -353,3 +447,12 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     ordered = np.sort(numbers)
     return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def _recurring(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return _among(numbers, _distinct(ordered[1:][ordered[1:] == ordered[:-1]]))
+
+
+def _among(numbers: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(numbers), pa.array(known)).to_numpy(zero_copy_only=False)
