@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import at, bag, export_records, frame, land, message, rows_of, write_rows
 from threadtrace.functions.records import ID_LABEL
 from threadtrace.settings import DELETED_MARKER
-from threadtrace.sources import batch_store
+from threadtrace.sources import batch_store, raw_files
 from threadtrace.sources.batch_store import BatchStore
 from threadtrace.streaming import monitors
 from threadtrace.streaming.blocks import BlockAssembly
@@ -141,3 +141,23 @@ def test_landed_csv_files_are_taken_in_once_and_bad_ones_quarantined(
     assert bag(job.result().select("conversation_uid")) == bag([("APD1-1",), (None,)])
     quarantine = spark.read.parquet(*job.store.committed_paths("quarantine"))
     assert rows_of(quarantine.select("verdict", "content")) == [("extra_fields", "a,b,c")]
+
+
+def test_polling_a_folder_does_not_walk_it(tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "_entries", lambda *_, **__: pytest.fail("walked the folder"))
+    reader = raw_files._FolderReader(str(land(tmp_path, {"a/1.csv": "", "b/2.csv": ""})))
+    first, second = reader.latestOffset(), reader.latestOffset()
+    rows = [row for part in reader.partitions(first, second) for row in reader.read(part)]
+    assert first != second and rows == [(str(tmp_path),)]
+
+
+def test_files_in_subfolders_are_taken_once_after_an_idle_run_and_a_lost_commit(spark, tmp_path):
+    job, landing = ExportIntake(spark, tmp_path / "out"), tmp_path / "landing"
+    landing.mkdir()
+    for files in [{}, {"a/1.csv": "a@x.io,one", "_b/c/2.csv": "a@x.io,two"}]:
+        job.start(job.watch_csv(land(landing, files))).awaitTermination()
+    for name in ["1", ".1.crc"]:
+        (tmp_path / "out" / "_progress" / "commits" / name).unlink()
+    job.start(job.watch_csv(landing)).awaitTermination()
+    assert job.store.next_batch() == 1
+    assert sorted(rows_of(job.messages().select("message_text"))) == [("one",), ("two",)]

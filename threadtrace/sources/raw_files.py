@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import bz2
 import gzip
-import hashlib
 import lzma
 import re
 import sys
@@ -70,8 +69,8 @@ def list_files(spark: SparkSession, *paths: str, hidden_folders: bool = True) ->
     )
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that has a batch whenever ``folder`` has changed, with its whole ``list_files``."""
+def poll_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with one row at every trigger: the ``folder``, for that batch to ``list_files``."""
     spark.dataSource.register(_FolderSource)
     return spark.readStream.format(_FolderSource.name()).load(qualified(spark, folder))
 
@@ -228,28 +227,26 @@ class _FolderSource(DataSource):
         return "threadtrace_folder"
 
     def schema(self):
-        return from_arrow_schema(_LISTING)
+        return "folder string"
 
     def streamReader(self, schema) -> _FolderReader:
         return _FolderReader(self.options["path"])
 
 
 class _FolderReader(DataSourceStreamReader):
-    """The offset is a digest of the listing, so it moves exactly when a file lands or changes."""
+    """The offset moves at every trigger, so that finding it takes no look at the files."""
 
     def __init__(self, folder: str) -> None:
         self._folder = folder
 
     def initialOffset(self) -> dict:
-        return {"listing": "0"}
+        return {"poll": ""}
 
     def latestOffset(self) -> dict:
-        entries = _entries(self._folder, deep=True)
-        digests = (hashlib.sha256(repr(entry).encode()).digest() for entry in entries)
-        return {"listing": str(sum(map(int.from_bytes, digests)))}
+        return {"poll": uuid.uuid4().hex}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(self._folder)]
 
-    def read(self, partition: InputPartition) -> Iterator[Entry]:
-        return _entries(partition.value, deep=True)
+    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
+        yield (partition.value,)

@@ -17,7 +17,7 @@ from threadtrace.sources.deliveries import (
     not_yet_taken,
     read_listed,
 )
-from threadtrace.sources.raw_files import watch_files
+from threadtrace.sources.raw_files import list_files, poll_folder
 from threadtrace.sources.workspace import cached
 from threadtrace.streaming.base import StreamJob
 
@@ -38,16 +38,21 @@ class ExportIntake(StreamJob):
     def watch_csv(self, landing_dir: str) -> DataFrame:
         """``watch`` for a folder in which CSV files land, whatever their size or name.
 
-        Only the listing is streamed. Each batch reads the files that the ``files`` table does not
+        At every trigger, tasks list the folder and read the files that the ``files`` table does not
         have yet, so a file should be moved into the folder when it is complete.
         """
-        return identified(watch_files(self.spark, landing_dir))
+        return poll_folder(self.spark, landing_dir)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         if "content" in rows.columns:
             pieces = inspect_files(rows)
         else:
-            pieces = read_listed(not_yet_taken(rows, self.store.read(_TAKEN)))
+            listing = list_files(rows.sparkSession, *(row.folder for row in rows.collect()))
+            new = not_yet_taken(identified(listing), self.store.read(_TAKEN))
+            if new.isEmpty():
+                return
+            # Idle triggers take no number. If a batch is offered again, its files are not new.
+            pieces, batch = read_listed(new), self.store.next_batch()
         deliveries = JudgedDeliveries.of(pieces)
         with cached(messages_in_order(deliveries, self.settings, list(_SOURCE))) as messages:
             tables = {
