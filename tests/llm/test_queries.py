@@ -115,7 +115,7 @@ def test_secret_report(spark, sample_case, column):
     found = by_id(queries.secret_report(spark, sample_case))
     for doc_id, text in column("documents", "text").items():
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span())
             for kind, (pattern, shortest) in kinds.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match.groups()[-1]) >= shortest
@@ -125,6 +125,16 @@ def test_secret_report(spark, sample_case, column):
         assert list(found[doc_id].values())[1:6] == [*counts, sha256(listed), listed]
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, '😀 Token = "0123456789abcdef" passwd=short ftp://me:madeup12@host'), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found, base = by_id(queries.secret_report(spark, str(tmp_path))), "assign:2:27,hex:11:27"
+    assert list(found[1].values())[1:6] == [1, 0, 1, sha256(base), f"{base},url_password:51:59"]
+    assert found[1]["live_spans"] == "assign:11:27,hex:11:27,url_password:51:59"
+    assert list(found[2].values())[1:6] == [0, 0, 0, sha256(""), ""]
+
+
 def test_archive_report(spark, sample_case, column):
     payloads = {n: html.encode() for n, html in column("pages", "html").items()}
     assert bag(queries.archive_report(spark, sample_case)) == bag(
