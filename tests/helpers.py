@@ -137,3 +137,17 @@ def plan_text(rows: DataFrame) -> str:
 
 def file_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def materialized_by(module, monkeypatch) -> list[tuple[list, int, int]]:
+    """A list that gets the column types, rows and bytes of each table that ``module`` stores."""
+    tables, materialize = [], module.materialize
+
+    def watched(rows, **options):
+        table = materialize(rows, **options)
+        size = sum(Path(name.removeprefix("file:")).stat().st_size for name in table.inputFiles())
+        tables.append(([kind for _, kind in table.dtypes], table.count(), size))
+        return table
+
+    monkeypatch.setattr(module, "materialize", watched)
+    return tables

@@ -4,12 +4,13 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import bag
+from tests.helpers import bag, materialized_by
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, plain_words, prose, table
-from threadtrace.llm import ngrams
+from threadtrace.llm import kneser_ney, ngrams, parcels
 from threadtrace.llm.kneser_ney import COMMON_NGRAMS, COMMON_WORDS, discounts, train_language_model
 from threadtrace.llm.perplexity import (
     SCORING_PASSES,
@@ -151,6 +152,37 @@ def test_more_text_gets_more_tasks_and_the_same_scores(spark, monkeypatch):
     assert copied == once and len(once) == 100
 
 
+def test_training_stores_ngrams_by_the_thousand_in_a_few_bytes_each(spark, monkeypatch):
+    random, tables = Random(0), materialized_by(kneser_ney, monkeypatch)
+    texts = [" ".join(f"w{random.randrange(300)}" for _ in range(3000)) for _ in range(100)]
+    model = train_language_model(numbered(spark, texts))
+    assert max(rows for _, rows, _ in tables) < model.ngram_count / 1000
+    assert sum(size for *_, size in tables) < 12 * model.ngram_count
+
+
+def test_long_ngrams_trained_in_several_passes_give_the_textbook_perplexity(spark):
+    random = Random(0)
+    texts = [prose(random, 30) for _ in range(30)]
+    with overridden(spark, {COMMON_NGRAMS.key: 100, kneser_ney.SHARD_NGRAMS.key: 300}):
+        model = train_language_model(numbered(spark, texts[:20]), order=4)
+    textbook = TextbookModel(texts[:20], model.vocabulary, 4)
+    found = by_id(perplexities(numbered(spark, texts), model, shards=3))
+    for number, text in enumerate(texts):
+        assert found[number]["perplexity"] == pytest.approx(textbook.perplexity(text), rel=2e-4)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5000])
+def test_parcels_give_back_their_rows(rows):
+    ranges = [(1, 9), (0, 1 << 31), (-(1 << 60), 1 << 60)]
+    whole = np.array([np.random.default_rng(0).integers(*ends, rows) for ends in ranges])
+    whole = ngrams.in_order(whole, 2, bits=40)
+    shards = parcels.shard_of(whole[:2], 7)
+    packed = parcels.pack(parcels.deal(whole, shards), kind=0, sorted_columns=2)
+    assert packed["shard"].to_pylist() == sorted(set(shards))
+    for shard, part in zip(packed["shard"].to_pylist(), parcels.unpack([packed])):
+        assert np.array_equal(part, whole[:, shards == shard])
+
+
 def test_clean_documents_are_kept_and_junk_is_not(spark):
     random = Random(0)
     languages = ["north", "south"] * 200

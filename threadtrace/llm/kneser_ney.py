@@ -9,6 +9,10 @@ and a term of the n-gram; each is zero for what was never seen. The model stores
 n-gram's two terms as its ``weight``. The log probability of a text is then just the sum of the
 weights of all its n-grams, which a join can add up in any order without ever backing off. Nothing
 is pruned.
+
+The n-grams of each order are shuffled twice, in parcels: by context to be counted and discounted,
+and by suffix to be interpolated. A suffix or a context is shared by at most one n-gram for each
+token, however frequent it is.
 """
 
 from __future__ import annotations
@@ -21,12 +25,29 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrace.llm.blocks import text_blocks, text_bytes
-from threadtrace.llm.ngrams import FIRST_WORD, NgramKeys, Vocabulary, sortable, with_rare_words
-from threadtrace.session import overridden
+from threadtrace.llm.ngrams import (
+    FIRST_WORD,
+    Vocabulary,
+    in_order,
+    ngrams_at,
+    sortable,
+    with_rare_words,
+)
+from threadtrace.llm.parcels import (
+    PARCEL,
+    Rebuilt,
+    by_shard,
+    deal,
+    delivered,
+    pack,
+    pack_whole,
+    shard_of,
+    unpack,
+)
 from threadtrace.settings import Tunable
 from threadtrace.sources.workspace import materialize, release, scratch, shuffles_dropped
 
@@ -34,20 +55,26 @@ from threadtrace.sources.workspace import materialize, release, scratch, shuffle
 COMMON_WORDS = Tunable("spark.threadtrace.llm.commonWords", 1 << 20)
 # At most this many of the most frequent n-grams, besides the common words, are marked as common.
 COMMON_NGRAMS = Tunable("spark.threadtrace.llm.commonNgrams", 1 << 21)
+# About how many n-grams one task holds in memory.
+SHARD_NGRAMS = Tunable("spark.threadtrace.llm.shardNgrams", 2_000_000)
 
 # Weights are whole numbers of this fraction of a nat, so that their sums do not depend on order.
 WEIGHT_UNIT = 2.0**-14
 BLOCK_BYTES = 4 << 20
 
-# Tables of n-grams are mostly zero bytes, which the default codec does little about.
-_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+# What a parcel holds. The first two kinds make up a model, and the others lead to it.
+COMMON, RARE, _COUNTS, _LEVEL, _CONTEXTS, _DISCOUNTED = range(6)
+# A large order is interpolated in this many passes, with one pass's parcels on disk at a time.
+_MOST_PASSES = 4
+# A tally has the n-grams with counts from 0 to 5 or more, then those of each log2 of frequency.
+_COUNT_BINS, _MAGNITUDE_BINS = 6, 63
 # For counts of 1, 2, and 3 or more, where the text is too small to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has ``ngram_count`` rows of the ``keys``, ``weight`` and ``common``.
+    """The ``parcels`` hold ``ngram_count`` n-grams, in two or more columns, and their weights.
 
     Every token adds ``token_weight`` besides. An unknown word also adds ``unknown_weight``, for the
     choice among all the words that the vocabulary left out. ``rare_words`` has the ``word`` and
@@ -57,14 +84,25 @@ class LanguageModel:
     order: int
     vocabulary: Vocabulary
     rare_words: DataFrame
-    weights: DataFrame
+    parcels: DataFrame
     ngram_count: int
     token_weight: int
     unknown_weight: int
 
     @property
-    def keys(self) -> NgramKeys:
-        return NgramKeys(self.order, self.vocabulary.bits)
+    def weights(self) -> DataFrame:
+        """One row for each n-gram, with its ``tokens``, ``weight`` and whether it is ``common``."""
+        rows = self.parcels.mapInArrow(_listed, "tokens array<long>, weight long, common boolean")
+        return rows.withColumn("tokens", F.reverse(F.array_remove("tokens", 0)))
+
+
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for kind, table in zip(batch["kind"].to_pylist(), unpack([batch])):
+            tokens = pa.FixedSizeListArray.from_arrays(table[:-1].T.ravel(), len(table) - 1)
+            common = np.full(len(tokens), kind == COMMON)
+            columns = [tokens.cast(pa.list_(pa.int64())), table[-1], common]
+            yield pa.record_batch(columns, ["tokens", "weight", "common"])
 
 
 def train_language_model(
@@ -79,54 +117,40 @@ def train_language_model(
     if order < 1:
         raise ValueError(f"The order must be at least 1, not {order}")
     spark = trusted.sparkSession
-    with scratch(spark) as work, shuffles_dropped(spark), overridden(spark, _COMPACT_TABLES):
-        vocabulary, rare_words, left_out = _choose_vocabulary(trusted, vocabulary_size)
+    with scratch(spark) as work, shuffles_dropped(spark):
+        vocabulary, rare_words, left_out, words = _choose_vocabulary(trusted, vocabulary_size)
         rare_words = work.keep(rare_words)
-        keys = NgramKeys(order, vocabulary.bits)
         texts = with_rare_words(trusted.select(text_bytes()), vocabulary, rare_words)
-        counts = _count_ngrams(texts, vocabulary, keys)
-        census = _take_census(counts)
+        counts, census = _count_ngrams(texts, vocabulary, order, words)
         common_from = _common_frequency(census, COMMON_NGRAMS.get(spark))
-
-        def stored(level: DataFrame, is_short: bool) -> DataFrame:
-            weight = F.round(F.col("weight") / WEIGHT_UNIT).cast("int").alias("weight")
-            if is_short:
-                common = F.col(keys.names[0]) < vocabulary.first_rare
-            else:
-                common = F.col("frequency") >= common_from
-            return work.keep(level.select(*keys.names, weight, common.alias("common")))
-
-        # The empty n-gram, number 0, is the context of single words and predicts them uniformly.
-        shorter = spark.range(1).selectExpr(
-            *(f"id AS {name}" for name in keys.names),
-            "0L AS frequency",
-            "0D AS weight",
-            f"1D / {vocabulary.size} AS p",
-        )
-        levels = []
-        for n in range(1, order + 1):
-            discounted = _discount(counts[n], discounts(census.by_count[n]), keys, n)
-            release(counts[n])
-            levels.append(stored(_with_context_weights(shorter, discounted, keys), n <= 2))
-            level = _interpolate(discounted, shorter, keys, n)
-            if n < order:
-                level = materialize(level)
-                release(discounted, shorter)
-            shorter = level
-        levels.append(stored(shorter, order == 1))
-        token_weight = levels[0].first()["weight"] - round(math.log(vocabulary.size) / WEIGHT_UNIT)
-        release(levels[0])
+        estimator = _Estimator(order, vocabulary.bits, vocabulary.first_rare, common_from, census)
+
+        singles = partial(estimator.single_tokens, uniform=1 / vocabulary.size)
+        parts, finished = [materialize(counts[1].mapInArrow(singles, PARCEL), bulky=True)], []
+        for n in range(2, order + 1):
+            shorter, level = parts, reduce(DataFrame.union, parts)
+            if n > 2:
+                finished.append(materialize(level.where(F.col("kind") != _LEVEL), bulky=True))
+            parts = _interpolate(counts[n], level.where(F.col("kind") == _LEVEL), estimator, n)
+            release(counts[n], *shorter)
+        parcels = reduce(DataFrame.union, map(work.keep, finished + parts))
+    uniform = round(math.log(vocabulary.size) / WEIGHT_UNIT)
     return LanguageModel(
         order=order,
         vocabulary=vocabulary,
         rare_words=rare_words,
-        weights=reduce(DataFrame.union, levels[1:]),
+        parcels=parcels,
         ngram_count=sum(level.total() for level in census.by_count.values()),
-        token_weight=token_weight,
+        token_weight=round(math.log(census.empty_context()[1]) / WEIGHT_UNIT) - uniform,
         unknown_weight=-round(math.log(left_out + 1) / WEIGHT_UNIT),
     )
 
 
+def shard_count(spark: SparkSession, ngrams: int) -> int:
+    """Enough shards for each to fit in memory, and for every core to have two."""
+    return max(ngrams // SHARD_NGRAMS.get(spark) + 1, 2 * spark.sparkContext.defaultParallelism)
+
+
 def discounts(ngrams_with_count: Mapping[int, int]) -> tuple[float, ...]:
     """The discounts for counts of 1, 2, and 3 or more, from how many n-grams have counts 1 to 4."""
     n = [ngrams_with_count.get(count, 0) for count in range(5)]
@@ -137,8 +161,10 @@ def discounts(ngrams_with_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _choose_vocabulary(trusted: DataFrame, size: int | None) -> tuple[Vocabulary, DataFrame, int]:
-    """The vocabulary, the table of its rare words, and how many distinct words it leaves out."""
+def _choose_vocabulary(
+    trusted: DataFrame, size: int | None
+) -> tuple[Vocabulary, DataFrame, int, int]:
+    """The vocabulary, its rare words, and the numbers of distinct words left out and words read."""
     words = trusted.select(F.explode(F.split("text", r"[\x20\x09-\x0D]")).alias("word"))
     counted = materialize(words.where("word != ''").groupBy("word").count())
     known = counted.where("count > 1").selectExpr("binary(word) AS word", "count")
@@ -152,10 +178,10 @@ def _choose_vocabulary(trusted: DataFrame, size: int | None) -> tuple[Vocabulary
         word, count = (column[-1].as_py() for column in top.columns)
         is_rare = (F.col("count") < count) | (F.col("count") == count) & (F.col("word") > word)
     rare_words, rare_count = _number_words(known.where(is_rare), FIRST_WORD + len(top))
-    left_out = counted.count() - len(top) - rare_count
+    distinct, total = counted.agg(F.count("*"), F.sum("count")).first()
     release(counted)
     common = top["word"].cast(pa.binary()).combine_chunks()
-    return Vocabulary(common, rare_count), rare_words, left_out
+    return Vocabulary(common, rare_count), rare_words, distinct - len(top) - rare_count, total or 0
 
 
 def _number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
@@ -171,62 +197,104 @@ def _number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
     return placed.select("word", (start + F.col("place")).alias("token")), total
 
 
+@dataclass(frozen=True)
+class _Census:
+    """How many n-grams there are: by order and count, and beyond order 1 by log2 of frequency.
+
+    ``totals`` has the sum of each order's counts.
+    """
+
+    by_count: dict[int, Counter]
+    by_magnitude: Counter
+    totals: dict[int, int]
+
+    def take(self, counts: DataFrame, n: int) -> None:
+        sums = counts.select(F.posexplode("tally")).groupBy("pos").sum("col")
+        tally = Counter(dict(sums.collect()))
+        self.by_count[n] = Counter({count: tally[count] for count in range(_COUNT_BINS)})
+        self.totals[n] = tally[_COUNT_BINS + _MAGNITUDE_BINS]
+        if n > 1:
+            self.by_magnitude.update({m: tally[_COUNT_BINS + m] for m in range(_MAGNITUDE_BINS)})
+
+    def empty_context(self) -> tuple[float, np.float32]:
+        """What all single tokens give up of their counts, as a sum and as a share."""
+        tokens = self.by_count[1]
+        having = tokens[1], tokens[2], tokens.total() - tokens[1] - tokens[2]
+        given_up = sum(amount * number for amount, number in zip(discounts(tokens), having))
+        return given_up, np.float32(given_up / self.totals[1] if given_up else 1)
+
+
 def _count_ngrams(
-    texts: DataFrame, vocabulary: Vocabulary, keys: NgramKeys
-) -> dict[int, DataFrame]:
-    """For each order, its n-grams with their ``frequency`` and their Kneser-Ney ``count``.
+    texts: DataFrame, vocabulary: Vocabulary, order: int, words: int
+) -> tuple[dict[int, DataFrame], _Census]:
+    """For each order, parcels of n-grams with their frequency and their Kneser-Ney count.
 
     Below the highest order, that count is the number of different tokens seen before the n-gram.
+    Beyond order 1, all n-grams with the same context are in the same parcel.
     """
-    count_blocks = partial(_count_blocks, vocabulary=vocabulary, keys=keys)
-    schema = ", ".join(f"{name} long" for name in [*keys.names, "frequency"])
-    counts = {
-        keys.order: materialize(
-            texts.mapInArrow(count_blocks, schema)
-            .groupBy(*keys.names)
-            .agg(F.sum("frequency").alias("frequency"), F.sum("frequency").alias("count"))
-        )
-    }
-    for n in range(keys.order - 1, 0, -1):
-        counts[n] = materialize(
-            counts[n + 1]
-            .withColumns(keys.suffix(n))
-            .groupBy(*keys.names)
-            .agg(F.sum("frequency").alias("frequency"), F.count("*").alias("count"))
+    counts, census, bits = {}, _Census({}, Counter(), {}), vocabulary.bits
+    shipped = Rebuilt(texts.sparkSession, lambda: vocabulary)
+    source, size, count_some = texts, words, partial(_count_blocks, shipped=shipped)
+    for n in range(order, 0, -1):
+        shards = shard_count(texts.sparkSession, size)
+        parcels = source.mapInArrow(partial(count_some, n=n, shards=shards), PARCEL)
+        merged = delivered(parcels, shards).mapInArrow(
+            partial(_merge_counts, n=n, bits=bits), f"{PARCEL}, tally array<long>"
         )
-    return counts
+        source = counts[n] = materialize(merged, bulky=True)
+        census.take(source, n)
+        size, count_some = census.by_count[n].total(), partial(_count_suffixes, bits=bits)
+    shipped.destroy()
+    return counts, census
 
 
 def _count_blocks(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, keys: NgramKeys
+    batches: Iterable[pa.RecordBatch], shipped: Rebuilt[Vocabulary], n: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
+    vocabulary = shipped.value
     for block in text_blocks(batches, BLOCK_BYTES):
         tokens, bounds = vocabulary.encode_block(block)
-        *_, longest = keys.ngrams(tokens, bounds)
-        ngrams = np.delete(longest, bounds[:-1], axis=0)
-        _, firsts, frequencies = np.unique(sortable(ngrams), return_index=True, return_counts=True)
-        yield pa.record_batch([*ngrams[firsts].T, frequencies], [*keys.names, "frequency"])
+        ngrams = np.delete(ngrams_at(tokens, bounds, n), bounds[:-1], axis=1)
+        once = np.ones((2, ngrams.shape[1]), np.int64)
+        yield _by_context(_added_up(np.vstack([ngrams, once]), n, vocabulary.bits), n, shards)
 
 
-@dataclass(frozen=True)
-class _Census:
-    """How many n-grams there are: by order and count, and beyond order 1 by log2 of frequency."""
+def _count_suffixes(
+    batches: Iterable[pa.RecordBatch], bits: int, n: int, shards: int
+) -> Iterator[pa.RecordBatch]:
+    for longer in unpack(batches):
+        suffixes = np.delete(longer, n, axis=0)
+        suffixes[-1] = 1
+        yield _by_context(_added_up(suffixes, n, bits), n, shards)
 
-    by_count: dict[int, Counter]
-    by_magnitude: Counter
 
+def _by_context(counts: np.ndarray, n: int, shards: int) -> pa.RecordBatch:
+    # All single tokens share the empty context, which would gather them in one task.
+    return pack(deal(counts, shard_of(counts[1:n] if n > 1 else counts[:1], shards)), _COUNTS, n)
+
+
+def _merge_counts(batches: Iterable[pa.RecordBatch], n: int, bits: int) -> Iterator[pa.RecordBatch]:
+    for shard in by_shard(batches):
+        for _, parcels in shard:
+            counts = _added_up(np.hstack(list(unpack(parcels))), n, bits)
+            frequency, count = counts[n:]
+            tally = [
+                *np.bincount(np.minimum(count, _COUNT_BINS - 1), minlength=_COUNT_BINS),
+                *np.bincount(np.frexp(frequency)[1] - 1, minlength=_MAGNITUDE_BINS),
+                count.sum(),
+            ]
+            yield pack_whole(counts, _COUNTS, n).append_column("tally", pa.array([tally]))
 
-def _take_census(counts: Mapping[int, DataFrame]) -> _Census:
-    kinds = (
-        table.selectExpr(f"{n} AS n", "least(count, 5) AS c", "floor(log2(frequency + 0.5)) AS m")
-        for n, table in counts.items()
-    )
-    census = _Census({n: Counter() for n in counts}, Counter())
-    tally = reduce(DataFrame.union, kinds).groupBy("n", "c", "m").count()
-    for n, count, magnitude, ngrams in tally.collect():
-        census.by_count[n][count] += ngrams
-        census.by_magnitude[magnitude] += ngrams if n > 1 else 0
-    return census
+
+def _added_up(table: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """The distinct n-grams of a table in order, with the sums of its other columns."""
+    keys = sortable(table[:n], bits)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    distinct = table.take(order[starts], axis=1)
+    for column, sums in zip(table[n:], distinct[n:]):
+        np.add.reduceat(column[order], starts, out=sums)
+    return distinct
 
 
 def _common_frequency(census: _Census, room: int) -> int:
@@ -238,60 +306,153 @@ def _common_frequency(census: _Census, room: int) -> int:
     return 1
 
 
-def _discount(counts: DataFrame, amounts: tuple[float, ...], keys: NgramKeys, n: int) -> DataFrame:
-    """Give each n-gram its ``odds``: what is left of its count, over all its context gave up.
-
-    ``backoff`` is the share of the probability that the context leaves to the shorter one.
-    """
-    kind = F.least("count", F.lit(3))
-    totals = {"total": F.sum("count")} | {f"with_{k}": F.count_if(kind == k) for k in (1, 2, 3)}
-    if n == 1:
-        # All words share the empty context, which a window would gather in one task.
-        summed = counts.crossJoin(F.broadcast(counts.agg(*_named(totals))))
-    else:
-        context = {f"context_{name}": column for name, column in keys.context().items()}
-        window = Window.partitionBy(*context)
-        # Shuffled first, or the window's working columns would travel too.
-        by_context = counts.withColumns(context).repartition(*context)
-        summed = by_context.withColumns({name: sum_.over(window) for name, sum_ in totals.items()})
-    discount = F.lit(list(amounts))[kind - 1]
-    given_up = sum(amount * F.col(f"with_{k}") for k, amount in enumerate(amounts, 1))
-    return materialize(
-        summed.select(
-            *keys.names,
-            "frequency",
-            ((F.col("count") - discount) / given_up).cast("float").alias("odds"),
-            (given_up / F.col("total")).cast("float").alias("backoff"),
-        )
-    )
+def _interpolate(
+    counts: DataFrame, shorter: DataFrame, estimator: _Estimator, n: int
+) -> list[DataFrame]:
+    """Tables with the finished parcels of the ``shorter`` level, and with the level of order n."""
+    spark, ngrams = counts.sparkSession, estimator.census.by_count
+    # A shorter n-gram comes once as a suffix and once as a context.
+    size = ngrams[n].total() + 2 * ngrams[n - 1].total()
+    passes = min(_MOST_PASSES, size // (_MOST_PASSES * SHARD_NGRAMS.get(spark)) + 1)
+    tasks, parts = shard_count(spark, size // passes), []
+    for first in range(0, passes * tasks, tasks):
+        chosen = range(first, first + tasks)
+        by_suffix = partial(estimator.by_suffix, n=n, shards=passes * tasks, chosen=chosen)
+        parcels = counts.drop("tally").union(shorter).mapInArrow(by_suffix, PARCEL)
+        joined = delivered(parcels, tasks).mapInArrow(partial(estimator.interpolate, n=n), PARCEL)
+        parts.append(materialize(joined, bulky=True))
+    return parts
 
 
-def _interpolate(discounted: DataFrame, shorter: DataFrame, keys: NgramKeys, n: int) -> DataFrame:
-    """Each n-gram's probability ``p`` and its own term of the ``weight``.
+@dataclass(frozen=True)
+class _Estimator:
+    """What tasks do to turn counts into weights.
 
-    A suffix or a context is shared by at most one n-gram for each token, however frequent it is.
+    After its tokens and its frequency, a discounted n-gram has its odds (what is left of its count,
+    over all that its context gave up) and its backoff (the share of the probability that its
+    context leaves to the shorter one). A context has that backoff. An n-gram of a level has its own
+    term of the weight, and its probability.
     """
-    suffixes = shorter.selectExpr(*(f"{key} AS suffix_{key}" for key in keys.names), "p AS lower")
-    ends_in_suffix = [part == F.col(f"suffix_{key}") for key, part in keys.suffix(n - 1).items()]
-    return discounted.join(suffixes, ends_in_suffix).selectExpr(
-        *keys.names,
-        "frequency",
-        "float(log1p(odds / lower)) AS weight",
-        "float(backoff * (odds + lower)) AS p",
-    )
-
-
-def _with_context_weights(level: DataFrame, longer: DataFrame, keys: NgramKeys) -> DataFrame:
-    """Add to each n-gram's ``weight`` its term as the context of the ``longer`` ones."""
-    contexts = longer.groupBy(*_named(keys.context())).agg(
-        F.sum("frequency").alias("frequency"), F.log(F.max("backoff")).alias("weight")
-    )
-    return (
-        contexts.unionByName(level.select(*contexts.columns))
-        .groupBy(*keys.names)
-        .agg(F.max("frequency").alias("frequency"), F.sum("weight").alias("weight"))
-    )
-
 
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    order: int
+    bits: int
+    first_rare: int
+    common_from: int
+    census: _Census
+
+    def single_tokens(
+        self, batches: Iterable[pa.RecordBatch], uniform: float
+    ) -> Iterator[pa.RecordBatch]:
+        """The level of order 1, whose shorter model predicts all tokens alike."""
+        amounts = np.array(discounts(self.census.by_count[1]))
+        given_up, backoff = self.census.empty_context()
+        for counts in unpack(batches):
+            odds = _rounded((counts[2] - amounts[np.minimum(counts[2], 3) - 1]) / given_up)
+            weights = _rounded(np.log1p(odds / uniform))
+            if self.order == 1:
+                yield from self._finished(self._weighted(counts[:1], counts[1], weights))
+            else:
+                p = backoff * (odds + uniform)
+                yield pack_whole(np.vstack([counts[:2], _bits(weights), _bits(p)]), _LEVEL, 1)
+
+    def by_suffix(
+        self, batches: Iterable[pa.RecordBatch], n: int, shards: int, chosen: range
+    ) -> Iterator[pa.RecordBatch]:
+        """Deal n-grams, their contexts and the shorter level to those shards that are chosen."""
+
+        def sent(table: np.ndarray, kind: int, length: int) -> pa.RecordBatch:
+            shard = shard_of(table[: n - 1], shards)
+            rows = np.flatnonzero((shard >= chosen.start) & (shard < chosen.stop))
+            return pack(deal(table.take(rows, axis=1), shard[rows]), kind, length)
+
+        for batch in batches:
+            for kind, table in zip(batch["kind"].to_pylist(), unpack([batch])):
+                if kind == _LEVEL:
+                    yield sent(table, _LEVEL, n - 1)
+                else:
+                    discounted, contexts = self._discount(table, n)
+                    yield sent(discounted, _DISCOUNTED, n)
+                    yield sent(contexts, _CONTEXTS, n - 1)
+
+    def _discount(self, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        amounts = np.array(discounts(self.census.by_count[n]))
+        contexts, context = _distinct(counts[1:n], self.bits)
+        frequency, count = counts[n:]
+        kind = np.minimum(count, 3) - 1
+        given_up = sum(amount * np.bincount(context, kind == k) for k, amount in enumerate(amounts))
+        backoff = _bits(given_up / np.bincount(context, count))
+        discounted = [counts[: n + 1], _bits((count - amounts[kind]) / given_up[context])]
+        if n < self.order:
+            discounted.append(backoff[context])
+        frequencies = np.bincount(context, frequency).astype(np.int64)
+        return np.vstack(discounted), np.vstack([contexts, frequencies, backoff])
+
+    def interpolate(self, batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+        """Give n-grams their own terms, and add to the shorter ones their terms as contexts."""
+        columns = {_LEVEL: n + 2, _CONTEXTS: n + 1, _DISCOUNTED: n + 3}
+        for shard in by_shard(batches):
+            tables = {kind: np.empty((count, 0), np.int64) for kind, count in columns.items()}
+            tables |= {kind: np.hstack(list(unpack(parcels))) for kind, parcels in shard}
+            yield from self._interpolated(*tables.values(), n)
+
+    def _interpolated(
+        self, level: np.ndarray, contexts: np.ndarray, longer: np.ndarray, n: int
+    ) -> Iterator[pa.RecordBatch]:
+        shorter, places = _distinct(
+            np.hstack([table[: n - 1] for table in (level, contexts, longer)]), self.bits
+        )
+        own, context, suffix = np.split(places, np.cumsum([level.shape[1], contexts.shape[1]]))
+        frequency, weights, p = np.zeros((3, shorter.shape[1]))
+        frequency[own], weights[own], p[own] = level[n - 1], *_floats(level[n:])
+        frequency[context] = np.maximum(frequency[context], contexts[n - 1])
+        weights[context] += np.log(_floats(contexts[n]))
+        finished = self._weighted(shorter, frequency, weights)
+
+        odds, lower = _floats(longer[n + 1]), p[suffix]
+        weights = _rounded(np.log1p(odds / lower))
+        if n == self.order:
+            finished = np.hstack([finished, self._weighted(longer[:n], longer[n], weights)])
+        else:
+            p = _floats(longer[n + 2]) * _rounded(odds + lower)
+            longer[n + 1], longer[n + 2] = _bits(weights), _bits(p)
+            yield pack_whole(in_order(longer, n, self.bits), _LEVEL, n)
+        yield from self._finished(finished)
+
+    def _weighted(
+        self, ngrams: np.ndarray, frequency: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """Rows of the model, with a last column that says whether they are common."""
+        table = np.zeros((max(self.order, 2) + 2, ngrams.shape[1]), np.int64)
+        table[: len(ngrams)] = ngrams
+        table[-2] = weights / WEIGHT_UNIT + np.copysign(0.5, weights)
+        is_single = len(ngrams) == 1
+        table[-1] = ngrams[0] < self.first_rare if is_single else frequency >= self.common_from
+        return table
+
+    def _finished(self, weighted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        length = len(weighted) - 2
+        for kind in (COMMON, RARE):
+            rows = weighted[:-1].compress(weighted[-1] == (kind == COMMON), axis=1)
+            yield pack_whole(in_order(rows, length, self.bits), kind, length)
+
+
+def _distinct(ngrams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the place of each given one among them."""
+    keys, places = np.unique(sortable(ngrams, bits), return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[places] = np.arange(len(places))
+    return ngrams.take(examples, axis=1), places
+
+
+def _bits(numbers: np.ndarray) -> np.ndarray:
+    """Fractions in single precision, as the whole numbers that a parcel can hold."""
+    return numbers.astype(np.float32).view(np.int32)
+
+
+def _floats(bits: np.ndarray) -> np.ndarray:
+    return bits.astype(np.int32).view(np.float32).astype(np.float64)
+
+
+def _rounded(numbers: np.ndarray) -> np.ndarray:
+    """Fractions as they would come out of a parcel."""
+    return _floats(_bits(numbers))

@@ -1,17 +1,20 @@
-"""Turn texts into n-grams that are packed into 64-bit numbers, exactly and without collisions."""
+"""Turn texts into n-grams of numbered tokens, exactly and without collisions.
+
+In an array of n-grams, ``ngrams[0]`` holds their last tokens, ``ngrams[1]`` those before, and so
+on. A shorter n-gram is filled up with 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.llm.blocks import bounds_of, split_words, text_blocks
@@ -26,7 +29,7 @@ _SHAPE_BIT = np.array(
     np.uint8,
 )
 
-# No token is 0, so that n-grams of different orders never share a number.
+# No token is 0, so that n-grams of different orders are never equal.
 START, END, STUTTER, FIRST_SHAPE = 1, 2, 3, 4
 FIRST_WORD = FIRST_SHAPE + 256
 
@@ -121,61 +124,74 @@ def _uncommon_words(
         yield from pairs.group_by(["key", "word"], use_threads=False).aggregate([]).to_batches()
 
 
+def ngrams_at(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram that ends at each token, padded with ``START``."""
+    ngrams = np.empty((order, len(tokens)), np.int64)
+    ngrams[0] = tokens
+    for later, earlier in zip(ngrams, ngrams[1:]):
+        earlier[1:] = later[:-1]
+        earlier[bounds[:-1]] = START
+    return ngrams
+
+
+def sortable(ngrams: np.ndarray, bits: int) -> np.ndarray:
+    """Numbers that compare among themselves as these n-grams do, whose tokens have ``bits``."""
+    keys, used = ngrams[0], bits
+    for tokens in ngrams[1:]:
+        if used + bits > 63:
+            distinct, keys = np.unique(keys, return_inverse=True)
+            used = len(distinct).bit_length()
+        keys, used = keys << bits | tokens, used + bits
+    return keys
+
+
+def in_order(table: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """A table sorted by the tokens in its first ``length`` columns."""
+    return table.take(np.argsort(sortable(table[:length], bits)), axis=1)
+
+
 @dataclass(frozen=True)
-class NgramKeys:
-    """Packs up to ``order`` tokens of ``bits`` each into as many 64-bit columns as they need.
+class SuffixWeights:
+    """Weighted n-grams as a tree that branches on the last token, then the one before, and so on.
 
-    The last token is in the lowest bits of the first column. In an array, an n-gram is a row.
+    Each depth has sorted ``nodes``, made of the parent's place and a token, and their ``weights``.
+    A single token's weight lies below it at the token 0, where no longer n-gram meets it.
     """
 
-    order: int
     bits: int
-
-    @property
-    def names(self) -> list[str]:
-        return [f"ngram_{n}" for n in range(-(-self.order // self._per_column))]
-
-    @property
-    def _per_column(self) -> int:
-        return 63 // self.bits
-
-    def ngrams(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """For n from 1 to ``order``, the n-gram that ends at each token, padded with ``START``."""
-        grams = np.zeros((len(tokens), len(self.names)), np.int64)
-        earlier = tokens.astype(np.int64)
-        for back in range(self.order):
-            column, place = divmod(back, self._per_column)
-            grams = grams.copy()
-            grams[:, column] |= earlier << place * self.bits
-            yield grams
-            earlier = np.roll(earlier, 1)
-            earlier[bounds[:-1]] = START
-
-    def suffix(self, length: int) -> dict[str, Column]:
-        """The columns of an n-gram's last ``length`` tokens."""
-        return self._repacked(range(length))
-
-    def context(self) -> dict[str, Column]:
-        """The columns of an n-gram without its last token."""
-        return self._repacked(range(1, self.order))
-
-    def _repacked(self, kept: Sequence[int]) -> dict[str, Column]:
-        columns = dict.fromkeys(self.names, "bigint(0)")
-        for name, some in zip(self.names, batched(kept, self._per_column)):
-            places = (divmod(back, self._per_column) for back in some)
-            columns[name] = " | ".join(
-                f"shiftleft(shiftright({self.names[column]}, {old * self.bits})"
-                f" & {(1 << self.bits) - 1}L, {new * self.bits})"
-                for new, (column, old) in enumerate(places)
-            )
-        return {name: F.expr(packed) for name, packed in columns.items()}
-
-
-def sortable(ngrams: np.ndarray) -> np.ndarray:
-    """One value for each n-gram, by which it can be sorted and searched."""
-    if ngrams.shape[1] == 1:
-        return ngrams[:, 0]
-    return np.ascontiguousarray(ngrams, ">i8").view(f"S{8 * ngrams.shape[1]}")[:, 0]
+    nodes: list[np.ndarray]
+    weights: list[np.ndarray]
+
+    @classmethod
+    def of(cls, table: np.ndarray, bits: int) -> SuffixWeights:
+        """From a table of distinct n-grams, in two or more columns, and a last one of weights."""
+        rows = np.argsort(sortable(table[:-1], bits))
+        tree, places = cls(bits, [], []), 0
+        for depth, tokens in enumerate(table[:-1], 1):
+            keys = places << bits | tokens[rows]
+            is_new = np.diff(keys, prepend=-1) != 0
+            places = is_new.cumsum() - 1
+            # No search runs past the last node.
+            tree.nodes.append(np.append(keys[is_new], np.iinfo(np.int64).max))
+            tree.weights.append(np.zeros(len(tree.nodes[-1]), np.int32))
+            if depth > 1:
+                ends = (table[depth, rows] == 0) | (depth == len(table) - 1)
+                tree.weights[-1][places[ends]] = table[-1, rows[ends]]
+                rows, places = rows[~ends], places[~ends]
+        return tree
+
+    def look_up(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each n-gram, the sum of its suffixes' weights and the depth to which it is found."""
+        sums, depths = np.zeros(ngrams.shape[1], np.int64), np.zeros(ngrams.shape[1], np.int16)
+        rows, places = np.arange(ngrams.shape[1]), 0
+        for depth, (tokens, nodes, weights) in enumerate(zip(ngrams, self.nodes, self.weights), 1):
+            wanted = places << self.bits | tokens[rows]
+            places = np.searchsorted(nodes, wanted)
+            found = np.flatnonzero(nodes[places] == wanted)
+            rows, places = rows[found], places[found]
+            sums[rows] += weights[places]
+            depths[rows] = depth
+        return sums, depths
 
 
 def is_unknown(tokens: np.ndarray) -> np.ndarray:
@@ -183,6 +199,7 @@ def is_unknown(tokens: np.ndarray) -> np.ndarray:
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    bits = _SHAPE_BIT[np.frombuffer(b"".join(words.to_pylist()), np.uint8)]
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0]
+    bits = _SHAPE_BIT[np.frombuffer(whole.as_py(), np.uint8)]
     starts = bounds_of(pc.binary_length(words).to_numpy())[:-1]
     return np.bitwise_or.reduceat(bits, starts).astype(np.int64)

@@ -3,11 +3,12 @@
 The model may be far larger than any machine, so it is joined to the documents' n-grams shard by
 shard. Its common n-grams, which would be the hot keys of that join, are bounded in number and are
 looked up where the text is read. The others travel in sorted, compressed parcels of a few bytes per
-n-gram, and each shard answers with one partial sum per document. Texts are shuffled only if the
-vocabulary has outgrown its list of common words, to meet the rare words that they hold.
+n-gram, and each shard answers with one partial sum per document. An n-gram belongs to the shard of
+its shortest suffix that is not common, so one visit finds the weights of all its lengths. Texts are
+shuffled only if the vocabulary has outgrown its list of common words, to meet their rare words.
 
 The shards grow in number with the model, and each is copied to more tasks as the corpus grows. So
-neither what a task holds nor what it reads grows with the data, and parcels do not get smaller.
+neither what a task holds nor what it reads grows with the data.
 """
 
 from __future__ import annotations
@@ -16,42 +17,57 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from threadtrace.llm.blocks import Shipped, bounds_of, text_blocks, text_bytes
+from threadtrace.llm.blocks import bounds_of, portions, text_blocks, text_bytes
 from threadtrace.llm.joins import salted_lookup, unused_name, with_ids
-from threadtrace.llm.kneser_ney import BLOCK_BYTES, WEIGHT_UNIT, LanguageModel, train_language_model
-from threadtrace.llm.ngrams import NgramKeys, Vocabulary, is_unknown, sortable, with_rare_words
+from threadtrace.llm.kneser_ney import (
+    BLOCK_BYTES,
+    COMMON,
+    RARE,
+    WEIGHT_UNIT,
+    LanguageModel,
+    shard_count,
+    train_language_model,
+)
+from threadtrace.llm.ngrams import (
+    SuffixWeights,
+    Vocabulary,
+    in_order,
+    is_unknown,
+    ngrams_at,
+    with_rare_words,
+)
+from threadtrace.llm.parcels import (
+    PARCEL,
+    Rebuilt,
+    by_shard,
+    deal,
+    delivered,
+    pack,
+    shard_of,
+    unpack,
+)
 from threadtrace.settings import Tunable
-from threadtrace.sources.workspace import materialize, scratch, shuffles_dropped
+from threadtrace.sources.workspace import materialize, release, scratch, shuffles_dropped
 
-# About how many n-grams of the model one task holds in memory.
-SHARD_NGRAMS = Tunable("spark.threadtrace.llm.shardNgrams", 2_000_000)
 # About how many bytes of text there are, at most, for each task of the join.
 TASK_TEXT_BYTES = Tunable("spark.threadtrace.llm.taskTextBytes", 256 << 20)
-# In how many passes the documents are scored. Only one pass's parcels are on disk at a time.
+# In how many passes the documents are scored. Each takes the n-grams that end in its share of the
+# tokens, so the model is shuffled once in all. Only one pass's parcels are on disk at a time.
 SCORING_PASSES = Tunable("spark.threadtrace.llm.scoringPasses", 2)
 
 # What a parcel holds. Within a shard they are sorted in this order, so the model comes first.
 _MODEL, _OCCURRENCES, _SETTLED = range(3)
-_PARCEL = pa.schema(
-    {
-        "shard": pa.int32(),
-        "kind": pa.int8(),
-        "keys": pa.binary(),
-        "values": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-    }
-)
+_TEXT_PARCEL = f"{PARCEL}, doc_ids array<long>"
 _BLOCK_ROWS = 1 << 16
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# Parcels of occurrences are looked up together, up to this many bytes of them.
+_LOOKUP_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -148,54 +164,32 @@ def perplexities(
     are enough ``shards`` for each to fit in memory, and for every core to have two.
     """
     spark = documents.sparkSession
-    shards = shards or max(
-        model.ngram_count // SHARD_NGRAMS.get(spark) + 1, 2 * spark.sparkContext.defaultParallelism
-    )
-    common = model.weights.where("common").select(*model.keys.names, "weight").toArrow()
-    reader = _TextReader(
-        model.vocabulary,
-        model.keys,
+    passes = SCORING_PASSES.get(spark)
+    shards = shards or shard_count(spark, model.ngram_count // passes)
+    vocabulary, order = model.vocabulary, model.order
+    common = model.parcels.where(F.col("kind") == COMMON).toArrow()
+    reader = _Reader(
+        Rebuilt(spark, lambda: vocabulary),
+        Rebuilt(spark, partial(_common_weights, common, order, vocabulary.bits)),
+        order,
         model.token_weight,
         model.unknown_weight,
-        Shipped(spark, _Weights.of_table(common)),
         shards,
+        passes,
     )
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
-    passes = SCORING_PASSES.get(spark)
-    own_pass = F.pmod(F.hash("doc_id", F.lit(0)), passes)
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     copies = size // (passes * shards * TASK_TEXT_BYTES.get(spark)) + 1
     with shuffles_dropped(spark):
-        parts = [
-            materialize(_score(texts.where(own_pass == n), model, reader, copies))
-            for n in range(passes)
-        ]
+        if vocabulary.rare_count:
+            texts = materialize(with_rare_words(texts, vocabulary, model.rare_words))
+        parts = [materialize(_score(texts, model, reader, copies, n)) for n in range(passes)]
+    release(texts)
+    reader.vocabulary.destroy()
     reader.common.destroy()
-    return reduce(DataFrame.union, parts)
-
-
-def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader, copies: int) -> DataFrame:
-    """Join each partition of ``texts`` to one of the model's ``copies``."""
-    schema, shards = from_arrow_schema(_PARCEL), reader.shards
-
-    def sent_to(copy: Column, parcels: DataFrame) -> DataFrame:
-        shard = F.col("copy") * shards + F.col("shard")
-        return parcels.withColumn("copy", copy).withColumn("shard", shard).drop("copy")
-
-    rare = model.weights.where("NOT common").select(*model.keys.names, "weight")
-    of_model = rare.mapInArrow(partial(_model_parcels, shards=shards), schema)
-    texts = with_rare_words(texts, model.vocabulary, model.rare_words)
-    of_texts = texts.mapInArrow(reader.parcels, schema)
     mean_surprise = -WEIGHT_UNIT * F.sum("weight") / F.expr("sum(words + texts)")
     return (
-        sent_to(F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), of_model)
-        .union(sent_to(F.spark_partition_id() % copies, of_texts))
-        .repartitionById(copies * shards, "shard")
-        .sortWithinPartitions("shard", "kind")
-        .mapInArrow(
-            partial(_join_shards, key_columns=len(model.keys.names)),
-            "doc_id long, weight long, words long, texts long",
-        )
+        reduce(DataFrame.union, parts)
         .groupBy("doc_id")
         .agg(
             F.sum("words").alias("n_words"),
@@ -204,165 +198,161 @@ def _score(texts: DataFrame, model: LanguageModel, reader: _TextReader, copies:
     )
 
 
-@dataclass(frozen=True)
-class _Weights:
-    """A part of the model, sorted for look-ups."""
-
-    ngrams: np.ndarray
-    weights: np.ndarray
+def _common_weights(parcels: pa.Table, order: int, bits: int) -> SuffixWeights:
+    none = np.empty((max(order, 2) + 1, 0), np.int64)
+    return SuffixWeights.of(np.hstack([none, *unpack(parcels.to_batches())]), bits)
 
-    @classmethod
-    def of(cls, ngrams: np.ndarray, weights: np.ndarray) -> _Weights:
-        order = np.argsort(sortable(ngrams))
-        return cls(ngrams[order], weights[order])
 
-    @classmethod
-    def of_table(cls, rows: pa.Table) -> _Weights:
-        *keys, weights = (column.to_numpy() for column in rows.columns)
-        return cls.of(np.column_stack(keys), weights)
+def _score(
+    texts: DataFrame, model: LanguageModel, reader: _Reader, copies: int, turn: int
+) -> DataFrame:
+    """Each document's sums in one pass. A partition of texts meets one of the model's copies."""
+    shards = reader.shards
 
-    @cached_property
-    def _sorted(self) -> np.ndarray:
-        return sortable(self.ngrams)
+    def sent_to(copy: Column, parcels: DataFrame) -> DataFrame:
+        shard = F.col("copy") * shards + F.col("shard")
+        return parcels.withColumn("copy", copy).withColumn("shard", shard).drop("copy")
 
-    def add_up(
-        self, ngrams: np.ndarray, owners: np.ndarray, documents: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's sum over the occurrences that this part knows, and which it does not."""
-        wanted = sortable(ngrams)
-        places = np.searchsorted(self._sorted, wanted)
-        known = places < len(self._sorted)
-        known[known] = self._sorted[places[known]] == wanted[known]
-        sums = np.bincount(owners[known], self.weights[places[known]], documents)
-        return sums.astype(np.int64), ~known
+    rare = model.parcels.where(F.col("kind") == RARE)
+    of_model = rare.mapInArrow(partial(reader.model_parcels, turn=turn), PARCEL)
+    of_texts = texts.mapInArrow(partial(reader.text_parcels, turn=turn), _TEXT_PARCEL)
+    parcels = sent_to(F.spark_partition_id() % copies, of_texts).unionByName(
+        sent_to(F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), of_model),
+        allowMissingColumns=True,
+    )
+    return (
+        delivered(parcels, copies * shards)
+        .mapInArrow(
+            partial(_join_shards, bits=model.vocabulary.bits),
+            "doc_id long, weight long, words long, texts long",
+        )
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in ["weight", "words", "texts"]))
+    )
 
 
 @dataclass(frozen=True)
-class _TextReader:
-    """Turns texts into parcels. An occurrence is an n-gram and its text's place in the block."""
+class _Reader:
+    """Makes the parcels of a pass. An occurrence is an n-gram and its text's place in the block."""
 
-    vocabulary: Vocabulary
-    keys: NgramKeys
+    vocabulary: Rebuilt[Vocabulary]
+    common: Rebuilt[SuffixWeights]
+    order: int
     token_weight: int
     unknown_weight: int
-    common: Shipped[_Weights]
     shards: int
-
-    def parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES, _BLOCK_ROWS):
-            doc_ids = np.array(block["doc_id"].to_pylist(), object)
-            sums, words, ngrams, places = self._look_up_common(block)
-            rows = []
+    passes: int
+
+    def model_parcels(
+        self, batches: Iterable[pa.RecordBatch], turn: int
+    ) -> Iterator[pa.RecordBatch]:
+        for stored in unpack(batches):
+            table = stored.compress(stored[0] % self.passes == turn, axis=1)
+            ngrams = table[:-1]
+            _, depths = self.common.value.look_up(ngrams[:-1])
+            yield pack(deal(table, _homes(ngrams, depths, self.shards)), _MODEL, len(ngrams))
+
+    def text_parcels(
+        self, batches: Iterable[pa.RecordBatch], turn: int
+    ) -> Iterator[pa.RecordBatch]:
+        vocabulary = self.vocabulary.value
+        for block in text_blocks(batches, self.passes * BLOCK_BYTES, _BLOCK_ROWS):
+            doc_ids = block["doc_id"]
+            tokens, bounds = vocabulary.encode_block(block)
+            sums, occurrences, homes = self._look_up_common(tokens, bounds, turn)
+            yield _owned_parcels(occurrences, homes, doc_ids, _OCCURRENCES, sorted_columns=2)
+
+            # Words and texts are counted in the first pass.
+            words, texts = np.zeros((2, len(block)), np.int64)
+            if turn == 0:
+                words, texts = np.diff(bounds) - 2, texts + 1
+                unknown = np.diff(bounds_of(is_unknown(tokens))[bounds])
+                sums += (words + 1) * self.token_weight + unknown * self.unknown_weight
+                sums += np.diff(bounds_of(self._single_weights.take(tokens, mode="clip"))[bounds])
             # Nothing is dealt by its place in the block, so a retried task may form other blocks.
-            for shard, chosen in _deal(block["doc_id"].fill_null(0).to_numpy(), self.shards):
-                values, owners = _pack(np.append(sums[chosen], words[chosen])), doc_ids[chosen]
-                rows.append({"shard": shard, "kind": _SETTLED, "values": values, "doc_ids": owners})
-            for shard, chosen in _deal(ngrams.sum(axis=1), self.shards):
-                present = np.bincount(places[chosen], minlength=len(block)) > 0
-                rows.append(
-                    {
-                        "shard": shard,
-                        "kind": _OCCURRENCES,
-                        "keys": _pack_ngrams(ngrams[chosen]),
-                        "values": _pack(bounds_of(present)[places[chosen]]),
-                        "doc_ids": doc_ids[present],
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows, _PARCEL)
-
-    def _look_up_common(self, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Each text's weight so far and its words, and the n-grams still open with their places."""
-        tokens, bounds = self.vocabulary.encode_block(block)
-        words = np.diff(bounds) - 2
-        unknown = np.diff(bounds_of(is_unknown(tokens))[bounds])
-        sums = (words + 1) * self.token_weight + unknown * self.unknown_weight
-        places, open_ = np.repeat(np.arange(len(block), dtype=np.int32), words + 2), []
-        common = self.common.value
-        for unsorted in self.keys.ngrams(tokens, bounds):
-            order = np.argsort(sortable(unsorted))
-            ngrams, owners = unsorted[order], places[order]
-            found, missing = common.add_up(ngrams, owners, len(block))
-            sums += found
-            if not open_:
-                # A single token that is missing was never seen, unless it is a rare word.
-                missing &= ngrams[:, 0] >= self.vocabulary.first_rare
-            open_.append((ngrams[missing], owners[missing]))
-        return sums, words, *map(np.concatenate, zip(*open_))
-
-
-def _model_parcels(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    # Many batches at a time, so that a parcel is large enough to compress well.
-    for _, some in groupby(enumerate(batches), lambda numbered: numbered[0] // 100):
-        rows = pa.Table.from_batches([batch for _, batch in some])
-        part = _Weights.of_table(rows)
-        parcels = [
-            {
-                "shard": shard,
-                "kind": _MODEL,
-                "keys": _pack_ngrams(part.ngrams[chosen]),
-                "values": _pack(part.weights[chosen]),
-            }
-            for shard, chosen in _deal(part.ngrams.sum(axis=1), shards)
-        ]
-        yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
-
-
-def _join_shards(batches: Iterable[pa.RecordBatch], key_columns: int) -> Iterator[pa.RecordBatch]:
+            by_id = shard_of(doc_ids.fill_null(0).to_numpy()[None], self.shards)
+            settled = np.vstack([sums, words, texts, np.arange(len(block))])
+            yield _owned_parcels(settled, by_id, doc_ids, _SETTLED, sorted_columns=0)
+
+    @cached_property
+    def _single_weights(self) -> np.ndarray:
+        """The weight of each common token alone, and then a 0 that stands for all rare words."""
+        tokens = np.arange(self.vocabulary.value.first_rare + 1)
+        return self.common.value.look_up(np.vstack([tokens, np.zeros_like(tokens)]))[0]
+
+    def _look_up_common(
+        self, tokens: np.ndarray, bounds: np.ndarray, turn: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's sum over common n-grams, and the occurrences still open with their shards."""
+        common, length, texts = self.common.value, max(self.order, 2), len(bounds) - 1
+        places = np.repeat(np.arange(texts), np.diff(bounds))
+        table = np.vstack([ngrams_at(tokens, bounds, length), places])
+        table = table.compress(tokens % self.passes == turn, axis=1)
+        rare_words = table.compress(table[0] >= self.vocabulary.value.first_rare, axis=1)
+        rare_words[1:-1] = 0
+        table = np.hstack([rare_words, table]) if self.order > 1 else rare_words
+
+        table = in_order(table, 2, common.bits)
+        weights, depths = common.look_up(table[:-1])
+        sums = _per_document(table[-1], weights, texts)
+        table, depths = table.compress(depths < length, axis=1), depths[depths < length]
+        return sums, table, _homes(table[:-1], depths, self.shards)
+
+
+def _homes(ngrams: np.ndarray, common_depths: np.ndarray, shards: int) -> np.ndarray:
+    """Each n-gram's shard, by its shortest suffix of two or more tokens that is not common."""
+    suffixes = ngrams.copy()
+    for back in range(2, len(ngrams)):
+        suffixes[back] *= common_depths >= back
+    return shard_of(suffixes, shards)
+
+
+def _owned_parcels(
+    table: np.ndarray, shards: np.ndarray, doc_ids: pa.Array, kind: int, sorted_columns: int
+) -> pa.RecordBatch:
+    """Parcels of rows that end in a place among ``doc_ids``. Each lists just the ids it needs."""
+    dealt, needed = deal(table, shards), [np.empty(0, np.int64)]
+    for start, stop in zip(dealt.bounds, dealt.bounds[1:]):
+        places = dealt.table[-1, start:stop]
+        present = np.bincount(places) > 0
+        places[:] = bounds_of(present)[places]
+        needed.append(np.flatnonzero(present))
+    ends = np.cumsum([len(some) for some in needed], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(ends, doc_ids.take(np.concatenate(needed)))
+    return pack(dealt, kind, sorted_columns).append_column("doc_ids", lists)
+
+
+def _join_shards(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Hold one shard of the model at a time, and stream its occurrences past it."""
-    parcels = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
-    for _, of_shard in groupby(parcels, lambda parcel: parcel["shard"]):
+    for shard in by_shard(batches):
         model = None
-        for kind, alike in groupby(of_shard, lambda parcel: parcel["kind"]):
+        for kind, parcels in shard:
             if kind == _MODEL:
-                parts = [_opened(one, key_columns) for one in alike]
-                model = _Weights.of(*map(np.concatenate, zip(*parts)))
-                del parts
+                model = SuffixWeights.of(np.hstack(list(unpack(parcels))), bits)
             elif kind == _SETTLED:
-                for one in alike:
-                    yield _sums(one["doc_ids"], *_unpack(one["values"]).reshape(2, -1), texts=1)
+                for doc_ids, table in _opened(parcels):
+                    yield _sums(doc_ids, *table[:-1])
             elif model:
-                for one in alike:
-                    weights, _ = model.add_up(*_opened(one, key_columns), len(one["doc_ids"]))
-                    yield _sums(one["doc_ids"], weights, np.zeros_like(weights), texts=0)
-
-
-def _sums(doc_ids: list, weights: np.ndarray, words: np.ndarray, texts: int) -> pa.RecordBatch:
-    columns = [pa.array(doc_ids, pa.int64()), weights, words, np.full(len(words), texts)]
-    sums = pa.record_batch(columns, ["doc_id", "weight", "words", "texts"])
-    return sums if texts else sums.filter(weights != 0)
+                for doc_ids, table in _opened(parcels):
+                    table = in_order(table, 2, bits)
+                    weights = _per_document(table[-1], model.look_up(table[:-1])[0], len(doc_ids))
+                    zeros = np.zeros_like(weights)
+                    yield _sums(doc_ids, weights, zeros, zeros).filter(weights != 0)
 
 
-def _deal(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the indices of its n-grams, by Fibonacci hashing."""
-    hashed = (ngrams.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(32)).view(np.int64)
-    shard_of = (hashed * shards >> 32).astype(np.min_scalar_type(shards))
-    order, sizes = np.argsort(shard_of, kind="stable"), np.bincount(shard_of)
-    bounds = bounds_of(sizes)
-    for shard in np.flatnonzero(sizes).tolist():
-        yield shard, order[bounds[shard] : bounds[shard + 1]]
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Some ``_owned_parcels`` at a time: their ids, and rows that end in a place among those."""
+    for batch in batches:
+        for some in portions(pc.binary_length(batch["rows"]).to_numpy(), _LOOKUP_BYTES):
+            lists, tables = batch["doc_ids"][some], list(unpack([batch[some]]))
+            for table, first in zip(tables, bounds_of(lists.value_lengths().to_numpy())):
+                table[-1] += first
+            yield lists.flatten(), np.hstack(tables)
 
 
-def _pack_ngrams(ngrams: np.ndarray) -> bytes:
-    return _pack(np.diff(ngrams.T, prepend=0).ravel())
-
-
-def _opened(parcel: dict, key_columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """A parcel's n-grams, and the number that goes with each."""
-    steps = _unpack(parcel["keys"]).reshape(key_columns, -1)
-    return steps.cumsum(axis=1).T, _unpack(parcel["values"])
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers. Their first bytes go together, then their second, and so on."""
-    packer = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(numbers))
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    parts = (
-        packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    )
-    return b"".join(parts) + packer.flush()
+def _per_document(places: np.ndarray, weights: np.ndarray, documents: int) -> np.ndarray:
+    return np.bincount(places, weights, documents).astype(np.int64)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()
+def _sums(doc_ids: pa.Array, *sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([doc_ids, *sums], ["doc_id", "weight", "words", "texts"])
