@@ -7,8 +7,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.helpers import bag, frame, message, rows_of, select
-from threadtrace.operators import components
+from tests.helpers import bag, frame, materialized_by, message, rows_of, select
+from threadtrace.operators import communities, components
 from threadtrace.plans import network
 from threadtrace.queries import people
 
@@ -157,6 +157,14 @@ def test_planted_communities_are_found_whatever_the_layout(spark):
     assert bag(network.participant_communities(shuffled)) == expected
 
 
+def test_the_rows_that_sweeps_pass_around_hold_no_names(spark, monkeypatch):
+    tables = materialized_by(communities, monkeypatch)
+    trios = list(combinations([f"member{n}@a.test" for n in range(5)], 3))
+    assert len(rows_of(network.participant_communities(messages_of(spark, trios)))) == 5
+    per_seat = [kinds for kinds, rows, _ in tables if rows > len(trios)]
+    assert per_seat and not any("string" in kinds for kinds in per_seat)
+
+
 def dense_halves() -> list:
     random = Random(0)
     return [

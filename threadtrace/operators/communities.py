@@ -7,7 +7,8 @@ edges. To that end all members of a group vote with their community, and the gro
 towards the winner among the communities other than its own. The modularity by which a sweep is kept
 or undone is exact, over all ties.
 
-Every choice is made on whole numbers or by a hash, so the same input gives the same split.
+Every choice is made on whole numbers or by a hash, so the same input gives the same split. Groups
+and members are numbered once, so that the rows which every sweep shuffles hold no names.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrace.concurrency import run_together
+from threadtrace.operators.running import with_group_totals
+from threadtrace.operators.slices import Slices, by_hash
 from threadtrace.sources.workspace import materialize, release, scratch
 
 # A level ends when a sweep gains little and few members still want to move. The gain alone would
@@ -34,10 +37,15 @@ _SMALL_LEVEL_SHARE = 0.15
 
 @dataclass(frozen=True)
 class _Network:
-    """``seats`` has a row per group (``keys``) and ``member``, standing for ``weight`` people."""
+    """``seats`` has a row per ``group`` and ``member``, standing for ``weight`` people.
+
+    ``names`` has each member's ``name``, from which its draws are hashed. A community has the
+    number of a member. ``slices`` cuts the groups that are too large for one task.
+    """
 
     seats: DataFrame
-    keys: Sequence[str]
+    names: DataFrame
+    slices: Slices | None
     total_degree: int
     total_weight: int
 
@@ -47,7 +55,7 @@ class _Split:
     """``labels`` (member, degree, community), and the totals that follow from them."""
 
     labels: DataFrame
-    presence: DataFrame
+    ties: DataFrame
     volumes: DataFrame
     modularity: float
     restless_share: float
@@ -64,30 +72,44 @@ def find_communities(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _search(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = materialize(memberships.groupBy(*keys).count().where("count > 1"))
-    seats = materialize(
-        memberships.join(sizes, list(keys)).selectExpr(
-            *keys, "member", "1L AS weight", "count - 1 AS degree"
-        )
-    )
-    network = _Network(seats, keys, *seats.selectExpr("sum(degree)", "sum(weight)").first())
-    assigned = seats.selectExpr("member", "member AS community").distinct()
-    if not network.total_degree:
-        return assigned
-    while True:
+    network = _numbered(memberships, keys)
+    assigned = network.seats.selectExpr("member", "member AS community").distinct()
+    while network.total_degree:
         split, gain = _improve(network)
         renamed = split.labels.selectExpr("member AS community", "community AS merged")
         assigned = assigned.join(renamed, "community").selectExpr("member", "merged AS community")
         if gain <= _SMALL_LEVEL_SHARE * max(split.modularity, 0):
-            return assigned
+            break
         network = _merged(network, split)
+    return (
+        assigned.join(network.names, "member")
+        .join(network.names.selectExpr("member AS community", "name AS label"), "community")
+        .selectExpr("name AS member", "label AS community")
+    )
+
+
+def _numbered(memberships: DataFrame, keys: Sequence[str]) -> _Network:
+    number = F.monotonically_increasing_id()
+    # Numbers in the order of the names, so that no choice depends on how the rows are laid out.
+    names = memberships.selectExpr("member AS name").distinct().orderBy("name")
+    names = materialize(names.withColumn("member", number))
+    sizes = memberships.groupBy(*keys).count().where("count > 1")
+    seats = materialize(
+        memberships.select(*keys, F.col("member").alias("_name"))
+        .join(materialize(sizes.withColumn("_group", number)), list(keys))
+        .selectExpr("_group AS group", "_name AS name", "count - 1 AS degree")
+        .join(names, "name")
+        .selectExpr("group", "member", "1L AS weight", "degree")
+    )
+    totals = seats.selectExpr("sum(degree)", "sum(weight)").first()
+    return _Network(seats, names, by_hash(seats, ["group"], "member"), *totals)
 
 
 def _merged(network: _Network, split: _Split) -> _Network:
     """The network whose members are the communities of ``split``."""
     seats = (
         network.seats.join(split.labels.select("member", "community"), "member")
-        .groupBy(*network.keys, F.expr("community AS member"))
+        .groupBy("group", F.expr("community AS member"))
         .agg(F.expr("sum(weight) AS weight"), F.expr("sum(degree) AS degree"))
     )
     return replace(network, seats=materialize(seats))
@@ -97,38 +119,41 @@ def _improve(network: _Network) -> tuple[_Split, float]:
     """Start with every member alone and sweep until settled; returns the split and its gain."""
     alone = network.seats.groupBy("member").agg(F.expr("sum(degree) AS degree"))
     labels = alone.selectExpr("*", "member AS community", "false AS restless")
-    best = start = _evaluate(network, labels)
+    best = start = _evaluate(network, labels, 0)
     setbacks = 0
     for number in count():
-        swept = _evaluate(network, _sweep(network, best, number, setbacks))
+        swept = _evaluate(network, _sweep(network, best, number, setbacks), number + 1)
         gain = swept.modularity - best.modularity
         best, beaten = (swept, best) if gain > 0 else (best, swept)
-        release(beaten.labels, beaten.presence, beaten.volumes)
+        release(beaten.labels, beaten.ties, beaten.volumes)
         setbacks += gain <= 0
         restless = swept.restless_share
         few_would_move = restless < _FEW_RESTLESS or restless / 2**setbacks < _FEW_MOVERS
         if gain < _SMALL_GAIN and few_would_move:
             break
+        if gain <= 0:
+            release(best.ties)
+            best = replace(best, ties=materialize(_ties(network, best.labels, number + 1)))
+    release(best.ties, best.volumes)
     return best, best.modularity - start.modularity
 
 
-def _evaluate(network: _Network, labels: DataFrame) -> _Split:
+def _evaluate(network: _Network, labels: DataFrame, next_sweep: int) -> _Split:
     labels = materialize(labels)
-    presence = (
-        network.seats.join(labels, "member")
-        .groupBy(*network.keys, "community")
-        .agg(F.expr("sum(weight) AS present"))
+    ties = _ties(network, labels, next_sweep)
+    lots = network.names.selectExpr("member AS community", "xxhash64(name) AS lot")
+    volumes = (
+        labels.groupBy("community")
+        .agg(F.expr("sum(degree) AS volume"), F.expr("sum(if(restless, degree, 0)) AS restless"))
+        .join(lots, "community")
     )
-    volumes = labels.groupBy("community").agg(
-        F.expr("sum(degree) AS volume"), F.expr("sum(if(restless, degree, 0)) AS restless")
-    )
-    presence, volumes = run_together(
-        labels.sparkSession, lambda: materialize(presence), lambda: materialize(volumes)
+    ties, volumes = run_together(
+        labels.sparkSession, lambda: materialize(ties), lambda: materialize(volumes)
     )
     pairs, chance_pairs, restless = (
-        presence.unionByName(volumes, allowMissingColumns=True)
+        ties.unionByName(volumes, allowMissingColumns=True)
         .selectExpr(
-            "sum(CAST(present AS DECIMAL(19)) * present)",
+            "sum(CAST(weight AS DECIMAL(19)) * present)",
             "sum(CAST(volume AS DECIMAL(19)) * volume)",
             "sum(restless)",
         )
@@ -136,63 +161,77 @@ def _evaluate(network: _Network, labels: DataFrame) -> _Split:
     )
     total = network.total_degree
     modularity = (int(pairs) - network.total_weight) / total - int(chance_pairs) / total**2
-    return _Split(labels, presence, volumes, modularity, restless / total)
+    return _Split(labels, ties, volumes, modularity, restless / total)
 
 
 def _sweep(network: _Network, split: _Split, number: int, setbacks: int) -> DataFrame:
     """New labels: each member picks the best of its community and those its groups vote for."""
-    member = ["member", "degree", "community"]
-    others = "volume - if(option = community, degree, 0)"
-    gain = f"ties - degree / {network.total_degree}L * ({others})"
-    size = "struct(volume, xxhash64(option) AS lot, option)"
+    sizes = split.volumes.selectExpr(
+        "community", "struct(volume, lot, community AS option) AS size"
+    )
+
+    def offer(ties: str, others: str) -> str:
+        return f"struct({ties} - degree / {network.total_degree}L * ({others}) AS gain, size)"
+
+    wishes = (
+        split.ties.groupBy("member", "degree", F.expr("option AS community"))
+        .agg(
+            F.expr("sum(weight * (present - weight)) AS staying"),
+            F.expr("sum(weight * pull) AS leaving"),
+        )
+        .join(sizes, "community")
+        .groupBy("member")
+        .agg(
+            F.expr("sum(staying) AS staying"),
+            F.expr(f"max(if(leaving > 0, {offer('leaving', 'size.volume')}, NULL)) AS other"),
+        )
+    )
     # If all moved at once, neighbours would swap places for ever. So a move is let through only if
     # it leads to a larger community or wins a draw, and after each setback fewer draws win.
-    wins_draw = f"pmod(xxhash64(member, {number}), {2 ** max(setbacks, 1)}) = 0"
-    may_move = wins_draw if setbacks else f"best.size > own OR ({number} > 0 AND {wins_draw})"
+    wins_draw = f"pmod(xxhash64(name, {number}), {2 ** max(setbacks, 1)}) = 0 AS wins_draw"
+    may_move = "wins_draw" if setbacks else f"best.size > size OR ({number} > 0 AND wins_draw)"
     return (
-        _options(network, split, number)
-        .groupBy(*member, "option")
-        .agg(F.expr("sum(ties) AS ties"))
-        .join(split.volumes.selectExpr("community AS option", "volume"), "option")
-        .groupBy(*member)
-        .agg(
-            F.expr(f"max(struct({gain} AS gain, {size} AS size)) AS best"),
-            F.expr(f"max(if(option = community, {size}, NULL)) AS own"),
-        )
+        split.labels.join(sizes, "community")
+        .join(wishes, "member")
+        .join(network.names.selectExpr("member", wins_draw), "member")
+        .withColumn("best", F.expr(f"greatest(other, {offer('staying', 'size.volume - degree')})"))
         .selectExpr(
             "member",
             "degree",
-            f"if({may_move}, best.size.option, own.option) AS community",
-            "best.size != own AS restless",
+            f"if({may_move}, best.size.option, community) AS community",
+            "best.size != size AS restless",
         )
     )
 
 
-def _options(network: _Network, split: _Split, number: int) -> DataFrame:
-    """Per seat: its ``ties`` to its own community, and to the strongest other one in its group."""
-    keys = list(network.keys)
+def _ties(network: _Network, labels: DataFrame, number: int) -> DataFrame:
+    """Per seat: how many of its community are ``present`` in its group, and the ``pull`` away.
+
+    That is how many are there of the strongest other community, its ``option``. Without any other,
+    the option is its own community and the pull is 0.
+    """
     # A tied vote is decided by a new draw in every sweep.
-    by_votes = Window.partitionBy(*keys).orderBy(
-        F.desc("present"), F.xxhash64("community", F.lit(number)), "community"
-    )
-    standing = "struct(place, community AS option, present)"
-    votes = (
-        split.presence.withColumn("place", F.row_number().over(by_votes))
-        .where("place <= 2")
-        .groupBy(*keys)
-        .agg(F.expr(f"min({standing}) AS winner"), F.expr(f"max({standing}) AS runner_up"))
-        .where("winner != runner_up")
-        # Rebalanced, so that adaptive execution is free to split a large group in the join.
-        .hint("rebalance")
-    )
-    seated = network.seats.drop("degree").join(split.labels, "member")
-    member = ["member", "degree", "community"]
-    staying = seated.join(split.presence, [*keys, "community"]).selectExpr(
-        *member, "community AS option", "weight * (present - weight) AS ties"
+    draws = network.names.selectExpr("member AS community", f"xxhash64(name, {number}) AS draw")
+    seated = network.seats.drop("degree").join(labels.join(draws, "community"), "member")
+    whole = seated.where(~network.slices.large) if network.slices else seated
+    voted = _with_votes(whole.repartition("group"), None)
+    if network.slices:
+        voted = voted.unionByName(_with_votes(seated.where(network.slices.large), network.slices))
+    rival = "if(winner.community = community, runner_up, winner)"
+    return voted.selectExpr(
+        "member",
+        "degree",
+        "weight",
+        "present",
+        f"coalesce({rival}.community, community) AS option",
+        f"coalesce(-{rival}.place, 0) AS pull",
     )
-    leaving = (
-        seated.join(votes, keys)
-        .withColumn("pull", F.expr("if(winner.option = community, runner_up, winner)"))
-        .selectExpr(*member, "pull.option", "weight * pull.present AS ties")
-    )
-    return staying.union(leaving)
+
+
+def _with_votes(seated: DataFrame, slices: Slices | None) -> DataFrame:
+    """Add ``present``, and the ``winner`` and ``runner_up`` among the communities in the group."""
+    standing = "struct(-present AS place, draw, community)"
+    beaten = f"if(community = winner.community, NULL, {standing})"
+    seated = with_group_totals(seated, ["group", "community"], slices, present=(F.sum, "weight"))
+    seated = with_group_totals(seated, ["group"], slices, winner=(F.min, standing))
+    return with_group_totals(seated, ["group"], slices, runner_up=(F.min, beaten))
