@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import at, bag, export_records, frame, land, message, rows_of, write_rows
 from threadtrace.functions.records import ID_LABEL
-from threadtrace.settings import DELETED_MARKER
+from threadtrace.session import overridden
+from threadtrace.settings import DELETED_MARKER, TASK_ROWS
 from threadtrace.sources import batch_store, raw_files
 from threadtrace.sources.batch_store import BatchStore
-from threadtrace.streaming import monitors
+from threadtrace.streaming import blocks, monitors
 from threadtrace.streaming.blocks import BlockAssembly
 from threadtrace.streaming.intake import ExportIntake
 
@@ -40,6 +41,24 @@ def test_a_late_marker_splits_a_block_and_can_empty_block_zero(spark, tmp_path,
     assert bag(rewritten.select("marker_offset")) == bag([(None,), (0,)])
 
 
+def test_more_records_are_assembled_by_more_tasks(spark, tmp_path, arrive, monkeypatch):
+    tasks, with_running = [], blocks.with_running
+
+    def watched(*arguments, **totals):
+        placed = with_running(*arguments, **totals)
+        tasks.append(placed.rdd.getNumPartitions())
+        return placed
+
+    monkeypatch.setattr(blocks, "with_running", watched)
+    exports = range(spark.sparkContext.defaultParallelism + 1)
+    markers, texts = zip(*(export_records([("APD1", None), ("a@x.io", "hi")], n) for n in exports))
+    job = BlockAssembly(spark, tmp_path / "out")
+    with overridden(spark, {TASK_ROWS.key: 1}):
+        arrive(job, list(texts))
+        assert arrive(job, list(markers)) == [(n, 0, "APD1", None, None, 1, 1, 0) for n in exports]
+    assert tasks == [len(exports), 2 * len(exports)]
+
+
 @pytest.mark.parametrize("crash", ["before the commit", "after the commit"])
 def test_a_batch_that_is_offered_again_counts_once(spark, tmp_path, arrive, monkeypatch, crash):
     job = monitors.TimelineMonitor(spark, tmp_path / "out")

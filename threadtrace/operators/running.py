@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtrace.operators.slices import SLICE, Slices, task_keys
+from threadtrace.settings import TASK_ROWS
 
 _IS_DATA = "_is_data"
 
@@ -55,6 +56,7 @@ def with_running(
     slices: Slices | None,
     *,
     in_key_order: bool = False,
+    row_count: int = 0,
     **totals: Running,
 ) -> DataFrame:
     """Add one column per entry of ``totals``, taken within ``keys`` along ``order``, nulls last.
@@ -62,12 +64,18 @@ def with_running(
     Slice numbers must never fall along that order. The result is partitioned by ``task_keys``, so
     further work on those columns needs no shuffle. With ``in_key_order`` it is partitioned by
     ranges of them, so that sorting within the partitions sorts the whole result.
+
+    Spark sizes tasks by compressed bytes, which gives a task millions of narrow rows to sort. With
+    the ``row_count`` of ``rows``, each gets about ``TASK_ROWS``, once that keeps all cores busy.
     """
+    spark = rows.sparkSession
+    needed = -(-row_count // TASK_ROWS.get(spark))
+    tasks = [needed] if needed > spark.sparkContext.defaultParallelism else []
 
     def partitioned(table: DataFrame) -> DataFrame:
-        if not in_key_order:
-            return table
-        return table.repartitionByRange(*map(F.asc_nulls_last, task_keys(keys, slices)))
+        if in_key_order:
+            return table.repartitionByRange(*tasks, *map(F.asc_nulls_last, task_keys(keys, slices)))
+        return table.repartition(*tasks, *task_keys(keys, slices)) if tasks else table
 
     values = rows.withColumns({name: F.expr(total.value) for name, total in totals.items()})
     if slices is None:

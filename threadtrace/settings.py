@@ -86,6 +86,8 @@ class Tunable:
 LARGE_GROUP_ROWS = Tunable("spark.threadtrace.largeGroupRows", 100_000)
 # About how many rows a slice has.
 SLICE_ROWS = Tunable("spark.threadtrace.sliceRows", 1 << 15)
+# About how many rows one task sorts for running totals, where the rows have been counted.
+TASK_ROWS = Tunable("spark.threadtrace.taskRows", 1 << 18)
 # How many members of one conversation are paired with each other in one task.
 TILE_MEMBERS = Tunable("spark.threadtrace.tileMembers", 256)
 # A delivered file of more bytes than the first is read by several tasks, in pieces of the second.

@@ -107,6 +107,7 @@ def _assemble(records: DataFrame, slices: Slices | None, stretches: DataFrame) -
         ["export_id"],
         ["file_offset"],
         slices,
+        row_count=records.count(),
         marker_offset=through(F.max, "if(kind = 'marker', file_offset, NULL)"),
         # A record that was sent twice sorts next to itself.
         previous_offset=before(F.max, "file_offset"),
